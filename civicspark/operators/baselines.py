@@ -1,0 +1,57 @@
+"""Forecasts that need no model, and which any model has to beat."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civicspark.operators.hierarchy import MIN_WEEKS, NODE
+from civicspark.operators.metrics import backtest_scores
+from civicspark.operators.splits import fold_weeks
+
+# The naive forecast averages the weeks at most this many days before the last one, which makes two.
+NAIVE_DAYS = 7
+
+
+def naive_baselines(series: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
+    """Each series' naive forecast and two versions of "the same week last year".
+
+    ``seasonal_naive`` takes the largest week number that the series ever has, in the previous calendar
+    year. ``seasonal_latest`` takes the number of its last week, in the previous ISO year.
+    """
+    whole = f"OVER (PARTITION BY {', '.join(keys)})"
+    largest_week = "weekofyear(ds) = largest_week AND year(ds) = year(last_ds) - 1"
+    latest_week = """
+        weekofyear(ds) = weekofyear(last_ds)
+        AND extract(YEAROFWEEK FROM ds) = extract(YEAROFWEEK FROM last_ds) - 1"""
+    return (
+        series.selectExpr("*", f"max(ds) {whole} AS last_ds", f"max(weekofyear(ds)) {whole} AS largest_week")
+        .groupBy(*keys, "last_ds")
+        .agg(
+            F.expr(f"avg(y) FILTER (WHERE ds >= date_sub(last_ds, {NAIVE_DAYS})) AS naive"),
+            F.expr(f"avg(y) FILTER (WHERE {largest_week}) AS seasonal_naive"),
+            F.expr(f"avg(y) FILTER (WHERE {latest_week}) AS seasonal_latest"),
+        )
+    )
+
+
+def backtest_baselines(series: DataFrame, keys: Sequence[str] = NODE, min_weeks: int = MIN_WEEKS) -> DataFrame:
+    """RMSE and MAPE of the ``naive`` and ``seasonal`` method on the folds that the models are tested on.
+
+    The seasonal method repeats the latest training week of the same number, or else the naive value.
+    """
+    fold = f"PARTITION BY {', '.join(keys)}, fold"
+    recent = f"PARTITION BY {', '.join(keys)} ORDER BY ds RANGE {NAIVE_DAYS} PRECEDING"
+    predictions = (
+        fold_weeks(series.selectExpr(*keys, "ds", "y", f"avg(y) OVER ({recent}) AS recent"), keys, min_weeks=min_weeks)
+        .selectExpr(
+            "*",
+            f"max_by(y, IF(is_test, NULL, ds)) OVER ({fold}, weekofyear(ds)) AS same_week",
+            f"max(IF(row_no = n_train, recent, NULL)) OVER ({fold}) AS naive",
+        )
+        .where("is_test")
+        .selectExpr("*", "stack(2, 'naive', naive, 'seasonal', nvl(same_week, naive)) AS (method, yhat)")
+    )
+    return backtest_scores(predictions, [*keys, "method"], "rmse", "mape")

@@ -1,0 +1,18 @@
+"""Declared schemas of the input tables, for formats and streams that can't supply their own."""
+
+REQUEST_LOG = """
+    request_id bigint, service_type string, neighbourhood string, opened_date string, closed_date string,
+    address string, latitude double, longitude double, channel string, source_file string,
+    received_at timestamp"""
+
+REQUEST_FEED = """
+    service_request_id bigint, service_name string, status string, requested_datetime timestamp,
+    updated_datetime timestamp, address string, neighborhood string, latitude double, longitude double"""
+
+FEED_DOWNLOADS = f"{REQUEST_FEED}, fetched_at timestamp"
+
+BUDGET = "fiscal_year int, department string, program string, budget bigint"
+
+WEEKLY_COUNTS = "year int, week int, service_category string, neighborhood string, volume bigint, rain double"
+
+FORECAST_LOG = "run_id bigint, ds date, y double, yhat double, yhat_lower double, yhat_upper double"
