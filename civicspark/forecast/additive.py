@@ -20,17 +20,20 @@ from civicspark.forecast.histories import (
     TRAINING_WEEKS,
     array_rmse,
     attach_histories,
+    each_week,
     node_histories,
     spread_by_node,
     to_matrices,
+    with_folds,
+    with_holdout,
 )
 from civicspark.functions.numbers import finite
 from civicspark.operators.hierarchy import LEAF, NODE
 from civicspark.operators.metrics import with_model_interval
 from civicspark.operators.ordering import best_candidate
-from civicspark.operators.splits import training_size, with_folds
 
 DAYS_PER_YEAR = 365.25
+WEEK_TIME = f"(datediff(week.ds, origin) / {DAYS_PER_YEAR}D)"
 
 # The scale of the changes of slope that the model expects: when untuned, and the candidates for tuning.
 FLEXIBILITY = 0.05
@@ -50,9 +53,14 @@ _MODEL = pa.struct([*TREND_FIELDS, ("season", pa.list_(_WAVE)), ("rain_coef", pa
 MODEL_COLUMNS = tuple(_MODEL.names)
 
 _WEEKS_PER_HARMONIC = 10
-_RIDGE = 0.1
-_NOISE_REFITS = 3
-_MIN_NOISE = 1e-10
+# The expected size of a wave or of the rain effect, as a share of the largest volume.
+_EFFECT_SCALE = 0.25
+_MAX_REFITS = 10
+_SETTLED_NOISE = 0.9
+# Volumes are counts, so they carry at least the variance of rounding to whole numbers.
+_ROUNDING_NOISE = 1 / 12
+# Below this share of the squared largest volume, the penalties would drown in floating-point error.
+_MIN_NOISE = 1e-8
 
 
 def histories(series: DataFrame) -> DataFrame:
@@ -71,10 +79,10 @@ def tune(nodes: DataFrame, flexibilities: Sequence[float] = FLEXIBILITIES) -> Da
     A candidate whose fit fails is skipped. ``holdout_yhat`` keeps the winner's predictions for that fifth.
     """
     grid = F.lit([float(value) for value in flexibilities])
-    candidates = with_holdout(spread_by_node(nodes)).select("*", F.posexplode(grid).alias("candidate", "flexibility"))
+    candidates = with_holdout(nodes).select("*", F.posexplode(grid).alias("candidate", "flexibility"))
     tested = with_holdout_error(_with_model(candidates, TRAINING_WEEKS)).drop(*MODEL_COLUMNS)
     usable = tested.withColumn("holdout_rmse", F.expr(f"IF({finite('holdout_rmse')}, holdout_rmse, NULL)"))
-    winners = best_candidate(usable, NODE, "holdout_rmse", "candidate")
+    winners = best_candidate(spread_by_node(usable), NODE, "holdout_rmse", "candidate")
     chosen = winners.withColumn("flexibility", F.expr("IF(n_candidates > 0, flexibility, NULL)"))
     return _with_model(chosen, "weeks").selectExpr(
         *NODE, "n_weeks", "origin IS NOT NULL AS fitted", "flexibility", *MODEL_COLUMNS, "holdout_rmse", "holdout_yhat"
@@ -83,8 +91,9 @@ def tune(nodes: DataFrame, flexibilities: Sequence[float] = FLEXIBILITIES) -> Da
 
 def backtest(nodes: DataFrame, flexibility: float = FLEXIBILITY) -> DataFrame:
     """Predict each fold's test weeks with a model fitted to its training weeks alone."""
-    folds = with_folds(nodes, "n_weeks").withColumn("flexibility", F.lit(float(flexibility)))
-    return predict_weeks(_with_model(folds, TRAINING_WEEKS), [*NODE, "fold"], TEST_WEEKS)
+    folds = with_folds(nodes).withColumn("flexibility", F.lit(float(flexibility)))
+    fitted = _with_model(folds, TRAINING_WEEKS).withColumn("weeks", F.expr(TEST_WEEKS))
+    return predict_weeks(spread_by_node(fitted), [*NODE, "fold"])
 
 
 def predict(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -109,11 +118,9 @@ def usable_models(models: DataFrame) -> DataFrame:
 
 
 def predict_weeks(models: DataFrame, keep: Sequence[str], weeks: str = "weeks") -> DataFrame:
-    """One row per model and entry of its array ``weeks``: the components, ``yhat`` and its 80% interval.
-
-    ``weeks_left`` counts down to 1 at the array's last entry.
-    """
-    components = unpack_weeks(models, weeks).selectExpr(
+    """One row per model and entry of its array ``weeks``: the components, ``yhat`` and its 80% interval."""
+    timed = each_week(models, weeks).withColumn("t", F.expr(WEEK_TIME))
+    components = timed.selectExpr(
         *keep,
         "week.*",
         "weeks_left",
@@ -125,22 +132,9 @@ def predict_weeks(models: DataFrame, keep: Sequence[str], weeks: str = "weeks")
     return with_model_interval(components.withColumn("yhat", F.expr("trend + season + rain_effect")))
 
 
-def unpack_weeks(models: DataFrame, weeks: str = "weeks") -> DataFrame:
-    """Repeat each model per ``week`` of an array, with the week's time ``t``."""
-    return models.selectExpr("*", f"size({weeks}) AS n_entries").selectExpr(
-        "*", f"posexplode({weeks}) AS (position, week)"
-    ).selectExpr("*", "n_entries - position AS weeks_left", f"{_years_to('week.ds')} AS t")
-
-
-def with_holdout(nodes: DataFrame) -> DataFrame:
-    """Add the sizes of each history's training and validation part."""
-    n_train = training_size("n_weeks")
-    return nodes.selectExpr("*", f"{n_train} AS n_train", f"n_weeks - {n_train} AS n_test")
-
-
 def with_holdout_error(models: DataFrame) -> DataFrame:
     """Add each model's predictions for the validation weeks of its row, and their RMSE."""
-    timed = f"transform({TEST_WEEKS}, week -> struct({_years_to('week.ds')} AS t, week.rain_mm AS rain_mm))"
+    timed = f"transform({TEST_WEEKS}, week -> struct({WEEK_TIME} AS t, week.rain_mm AS rain_mm))"
     yhat = f"{trend_at('week.t')} + {_season_at('week.t')} + rain_coef * week.rain_mm"
     predicted = models.withColumn("holdout_yhat", F.expr(f"transform({timed}, week -> {yhat})"))
     return predicted.withColumn("holdout_rmse", F.expr(array_rmse(TEST_WEEKS, "holdout_yhat")))
@@ -170,10 +164,6 @@ def _season_at(t: str) -> str:
     return f"aggregate(season, 0D, (sum, wave) -> sum + wave.sin_coef * sin({angle}) + wave.cos_coef * cos({angle}))"
 
 
-def _years_to(ds: str) -> str:
-    return f"datediff({ds}, origin) / {DAYS_PER_YEAR}D"
-
-
 def _with_model(rows: DataFrame, weeks: str) -> DataFrame:
     # Marked nondeterministic only to keep Spark from fitting again for each use of the result.
     fit_models = F.arrow_udf(_fit_models, from_arrow_type(_MODEL)).asNondeterministic()
@@ -203,12 +193,17 @@ def _fit_model(days: np.ndarray, y: np.ndarray, rain: np.ndarray, flexibility: f
     per_mm = 1 / rain_spread if rain_spread > 1e-9 * abs(rain_mean) else 0.0
 
     base = np.column_stack([np.ones_like(t), t, (rain - rain_mean) * per_mm, np.sin(angles), np.cos(angles)])
-    ridge = np.where(np.arange(base.shape[1]) < 2, 0, _RIDGE)
+    precision = np.where(np.arange(base.shape[1]) < 2, 0, _EFFECT_SCALE**-2)
     knots = t[changepoint_rows(len(t))]
-    regression = HingeRegression(base, ridge, t, knots, y / scale)
-    # The penalty is the noise variance over the flexibility, and the noise is only known from the fit.
-    for _ in range(_NOISE_REFITS):
-        regression.solve(max(np.mean(regression.residuals**2), _MIN_NOISE) / flexibility)
+    regression = HingeRegression(base, t, knots, y / scale)
+    # Both penalties are proportional to the variance of the noise, which is only known from the fit.
+    noise = np.var(y / scale)
+    for _ in range(_MAX_REFITS):
+        assumed = max(noise, _ROUNDING_NOISE / scale**2, _MIN_NOISE)
+        regression.solve(assumed / flexibility, assumed * precision)
+        noise = np.mean(regression.residuals**2)
+        if noise > _SETTLED_NOISE * assumed:
+            break
 
     model = describe_trend(regression, days, knots, scale)
     effects = regression.coefficients[2:] * scale
@@ -217,5 +212,5 @@ def _fit_model(days: np.ndarray, y: np.ndarray, rain: np.ndarray, flexibility: f
         "intercept": model["intercept"] - rain_coef * rain_mean,
         "season": list(zip(harmonics.tolist(), *effects[1:].reshape(2, n_waves).tolist(), strict=True)),
         "rain_coef": rain_coef,
-        "sigma": np.sqrt(np.mean(regression.residuals**2)) * scale,
+        "sigma": np.sqrt(noise) * scale,
     }

@@ -18,14 +18,15 @@ from civicspark.forecast.histories import (
     TRAINING_WEEKS,
     array_rmse,
     attach_histories,
+    each_week,
     node_histories,
     spread_by_node,
     to_matrices,
+    with_folds,
 )
 from civicspark.forecast.trees import Forest, grow_forests
 from civicspark.operators.hierarchy import LEAF, NODE
 from civicspark.operators.ordering import best_candidate
-from civicspark.operators.splits import with_folds
 
 FEATURES = ("lag_mean", "rain_mm")
 
@@ -46,8 +47,8 @@ _SERIES_PER_CHUNK = 128
 
 
 def histories(series: DataFrame) -> DataFrame:
-    """The form in which this family takes its series: without the first week, which has no lagged mean."""
-    return node_histories(series, lagged=True).withColumn("weeks", F.expr("slice(weeks, 2, size(weeks))"))
+    """The form in which this family takes its series."""
+    return node_histories(series, lagged=True)
 
 
 def tune(
@@ -61,7 +62,7 @@ def tune(
     ``cv_yhat`` keeps the winner's predictions for the weeks that the folds tested.
     """
     rates = F.posexplode(F.lit([float(rate) for rate in learning_rates])).alias("rate_no", "learning_rate")
-    folds = with_folds(spread_by_node(nodes), "size(weeks)").select("*", rates)
+    folds = with_folds(_frames(nodes)).select("*", rates)
     candidates = (
         _test_folds(folds, tree_counts, features)
         .groupBy(*NODE, "n_weeks", "learning_rate", "n_trees", F.expr("struct(rate_no, count_no) AS candidate"))
@@ -89,7 +90,7 @@ def backtest(
     nodes: DataFrame, learning_rate: float = LEARNING_RATE, n_trees: int = N_TREES, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Predict each fold's test weeks with a forest grown on its training weeks alone."""
-    folds = with_folds(nodes, "size(weeks)").withColumn("learning_rate", F.lit(float(learning_rate)))
+    folds = with_folds(_frames(nodes)).withColumn("learning_rate", F.lit(float(learning_rate)))
     return (
         _test_folds(folds, [n_trees], features)
         .selectExpr(*NODE, "fold", f"inline(arrays_zip({TEST_WEEKS}, test_yhat)) AS (week, yhat)")
@@ -100,30 +101,19 @@ def backtest(
 def predict(
     models: DataFrame, nodes: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Apply each stored forest to the weeks of its node, carrying along the model's ``keep`` columns.
-
-    ``weeks_left`` counts down to 1 at the node's last week.
-    """
+    """Apply each stored forest to the weeks of its node, carrying along the model's ``keep`` columns."""
 
     def apply_forests(forests: pa.Array, weeks: pa.Array) -> pa.Array:
         pairs = zip(forests, to_matrices(weeks, *features), strict=True)
         return pa.array([to_forest(forest).predict(rows)[:, -1].copy() for forest, rows in pairs], pa.list_(pa.float64()))
 
     grown = models.where("forest IS NOT NULL").select("model_id", *LEAF, "forest", *keep)
+    yhat = "element_at(all_yhat, -weeks_left) AS yhat"
     return (
-        attach_histories(grown, nodes)
+        attach_histories(grown, _frames(nodes))
         .withColumn("all_yhat", F.arrow_udf(apply_forests, "array<double>")("forest", "weeks"))
-        .selectExpr("*", "size(weeks) AS n_entries")
-        .selectExpr("*", "posexplode(weeks) AS (position, week)")
-        .selectExpr(
-            "model_id",
-            *NODE,
-            *keep,
-            "week.*",
-            "n_entries - position AS weeks_left",
-            "all_yhat[position] AS yhat",
-            *_NO_INTERVAL,
-        )
+        .transform(each_week)
+        .selectExpr("model_id", *NODE, *keep, "week.*", "weeks_left", yhat, *_NO_INTERVAL)
     )
 
 
@@ -133,6 +123,11 @@ def to_forest(stored: pa.StructScalar) -> Forest:
     return Forest(stored["base"].as_py(), stored["n_trees"].as_py(), *arrays)
 
 
+def _frames(nodes: DataFrame) -> DataFrame:
+    """The histories without their first week, which has no lagged mean."""
+    return nodes.withColumn("weeks", F.expr("slice(weeks, 2, size(weeks))"))
+
+
 def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence[str]) -> DataFrame:
     """Repeat each fold per ``n_trees``, with the predictions for its test weeks as ``test_yhat``.
 
@@ -150,6 +145,7 @@ def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence
     staged = F.arrow_udf(predict_tests, "array<array<double>>").asNondeterministic()
     return (
         folds.withColumn("staged", staged(F.expr(TRAINING_WEEKS), F.expr(TEST_WEEKS), "learning_rate"))
+        .transform(spread_by_node)
         .selectExpr(*folds.columns, "posexplode(staged) AS (count_no, test_yhat)")
         .withColumn("n_trees", F.get(F.lit(list(tree_counts)), "count_no"))
     )

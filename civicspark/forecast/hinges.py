@@ -19,52 +19,57 @@ def changepoint_rows(n_rows: int) -> np.ndarray:
 class HingeRegression:
     """Fits ``target`` by the ``base`` columns plus one hinge ``max(t - knot, 0)`` per knot.
 
-    The base columns, each with its ``ridge`` penalty, are projected out once. What remains is a small lasso
-    problem in the hinges' coefficients, which can be solved for several penalties in turn.
+    After ``solve``, ``coefficients`` belong to the base columns and ``deltas`` to the hinges. Solving again
+    with other penalties starts from the last solution.
     """
 
-    def __init__(self, base: np.ndarray, ridge: np.ndarray, t: np.ndarray, knots: np.ndarray, target: np.ndarray):
-        columns = np.column_stack([np.maximum(t[:, None] - knots, 0), target])
-        self._explained = np.linalg.solve(base.T @ base + np.diag(ridge), base.T @ columns)
-        self._unexplained = columns - base @ self._explained
-        moments = columns.T @ self._unexplained
-        self._gram = moments[:-1, :-1] + _TOLERANCE * np.eye(len(knots))
-        self._pull = moments[:-1, -1]
-        self.deltas = np.zeros(len(knots))
-
-    @property
-    def coefficients(self) -> np.ndarray:
-        """The base columns' coefficients under the current changes of slope."""
-        return self._explained[:, -1] - self._explained[:, :-1] @ self.deltas
+    def __init__(self, base: np.ndarray, t: np.ndarray, knots: np.ndarray, target: np.ndarray):
+        self._columns = np.column_stack([base, np.maximum(t[:, None] - knots, 0), target])
+        self._moments = self._columns.T @ self._columns
+        self.coefficients, self.deltas = np.zeros(base.shape[1]), np.zeros(len(knots))
 
     @property
     def residuals(self) -> np.ndarray:
-        return self._unexplained[:, -1] - self._unexplained[:, :-1] @ self.deltas
+        return self._columns @ np.concatenate([-self.coefficients, -self.deltas, [1]])
 
-    def solve(self, penalty: float) -> None:
-        """Set ``deltas`` to minimize half the squared error plus ``penalty`` times their absolute sum.
+    def solve(self, penalty: float, ridge: np.ndarray | float = 0.0) -> None:
+        """Minimize half the squared error plus ``penalty`` times the absolute deltas, and any ``ridge`` term.
 
-        Neighbouring hinges are nearly collinear, which makes gradient and coordinate methods crawl. This
-        active-set method (Osborne, Presnell and Turlach, 2000) reaches the exact optimum in a few steps.
+        Projecting out the base columns leaves a small lasso problem in the deltas alone.
         """
-        deltas, signs = self.deltas, np.sign(self.deltas)
-        for _ in range(_MAX_STEPS):
-            active = np.flatnonzero(signs)
-            goal = np.linalg.solve(self._gram[active][:, active], self._pull[active] - penalty * signs[active])
-            flipped = goal * signs[active] < 0
-            if flipped.any():
-                # Walk towards the goal until the first coefficient reaches zero, and retire that one.
-                now = deltas[active]
-                fractions = now[flipped] / (now - goal)[flipped]
-                deltas[active] = now + fractions.min() * (goal - now)
-                retired = active[flipped][fractions.argmin()]
-                deltas[retired] = signs[retired] = 0
-                continue
-            deltas[active] = goal
-            pull = self._pull - self._gram @ deltas
-            pull[active] = 0
-            if np.abs(pull).max(initial=0) <= penalty + _TOLERANCE:
-                return
-            strongest = np.abs(pull).argmax()
-            signs[strongest] = np.sign(pull[strongest])
-        raise np.linalg.LinAlgError("the changes of slope did not converge")
+        n_base = len(self.coefficients)
+        cross = self._moments[:n_base, n_base:]
+        explained = np.linalg.solve(self._moments[:n_base, :n_base] + ridge * np.eye(n_base), cross)
+        left = self._moments[n_base:, n_base:] - cross.T @ explained
+        gram = left[:-1, :-1] + _TOLERANCE * np.eye(len(self.deltas))
+        self.deltas = _solve_lasso(gram, left[:-1, -1], penalty, self.deltas)
+        self.coefficients = explained[:, -1] - explained[:, :-1] @ self.deltas
+
+
+def _solve_lasso(gram: np.ndarray, pull: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
+    """The ``x`` that minimizes ``x' gram x / 2 - pull' x + penalty |x|``.
+
+    Neighbouring hinges are nearly collinear, which makes gradient and coordinate methods crawl. This
+    active-set method (Osborne, Presnell and Turlach, 2000) reaches the exact optimum in a few steps.
+    """
+    x, signs = start.copy(), np.sign(start)
+    for _ in range(_MAX_STEPS):
+        active = np.flatnonzero(signs)
+        goal = np.linalg.solve(gram[active][:, active], pull[active] - penalty * signs[active])
+        flipped = goal * signs[active] < 0
+        if flipped.any():
+            # Walk towards the goal until the first coefficient reaches zero, and retire that one.
+            now = x[active]
+            fractions = now[flipped] / (now - goal)[flipped]
+            x[active] = now + fractions.min() * (goal - now)
+            retired = active[flipped][fractions.argmin()]
+            x[retired] = signs[retired] = 0
+            continue
+        x[active] = goal
+        unmet = pull - gram @ x
+        unmet[active] = 0
+        if np.abs(unmet).max(initial=0) <= penalty + _TOLERANCE:
+            return x
+        strongest = np.abs(unmet).argmax()
+        signs[strongest] = np.sign(unmet[strongest])
+    raise np.linalg.LinAlgError("the changes of slope did not converge")

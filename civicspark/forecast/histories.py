@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from civicspark.operators.hierarchy import LEAF, MIN_WEEKS, NODE
 from civicspark.operators.joins import join_null_safe
 from civicspark.operators.series import with_lag_mean
+from civicspark.operators.splits import N_FOLDS, fold_size, training_size
 from civicspark.session import compute_partitions
 
-TRAINING_WEEKS = "slice(weeks, 1, int(n_train))"
-TEST_WEEKS = "slice(weeks, int(n_train) + 1, int(n_test))"
+TRAINING_WEEKS = "slice(weeks, 1, n_train)"
+TEST_WEEKS = "slice(weeks, n_train + 1, n_test)"
 
 
 def spread_by_node(rows: DataFrame) -> DataFrame:
-    """Deal nodes out over all cores. Any later grouping by node then needs no shuffle."""
+    """Deal nodes out over all cores. A grouping or window by node that follows needs no shuffle of its own."""
     return rows.repartition(compute_partitions(rows.sparkSession), *NODE)
 
 
@@ -40,6 +41,29 @@ def trainable(histories: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     return histories.where(f"n_weeks > {min_weeks}")
 
 
+def with_holdout(histories: DataFrame) -> DataFrame:
+    """Split each history into ``n_train`` training and ``n_test`` validation weeks."""
+    n_train = training_size("size(weeks)")
+    return histories.selectExpr("*", f"{n_train} AS n_train", f"size(weeks) - {n_train} AS n_test")
+
+
+def with_folds(histories: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """Repeat each history per expanding ``fold``, split into ``n_train`` training and ``n_test`` test weeks."""
+    return (
+        histories.where(f"size(weeks) > {n_folds}")
+        .withColumn("n_test", F.expr(f"int({fold_size('size(weeks)', n_folds)})"))
+        .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fold")
+        .withColumn("n_train", F.expr(f"size(weeks) - ({n_folds} - fold) * n_test"))
+    )
+
+
+def each_week(rows: DataFrame, weeks: str = "weeks") -> DataFrame:
+    """Repeat each row per ``week`` of an array, with ``weeks_left`` counting down to 1 at the last."""
+    counted = rows.selectExpr("*", f"size({weeks}) AS n_entries")
+    repeated = counted.selectExpr("*", f"posexplode({weeks}) AS (position, week)")
+    return repeated.selectExpr(*rows.columns, "week", "n_entries - position AS weeks_left")
+
+
 def attach_histories(models: DataFrame, histories: DataFrame) -> DataFrame:
     """Give each model its node's history, and spread the models evenly even if one node has most of them."""
     joined = join_null_safe(models, histories, LEAF)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.forecast import additive
-from civicspark.forecast.histories import TEST_WEEKS, TRAINING_WEEKS, array_mean, array_rmse, attach_histories
-from civicspark.operators.baselines import NAIVE_DAYS
+from civicspark.forecast.baselines import with_naive_holdout_error
+from civicspark.forecast.histories import attach_histories, with_holdout
 from civicspark.operators.hierarchy import LEAF, NODE
 from civicspark.operators.ordering import best_candidate
 
@@ -22,14 +22,8 @@ def best_models(models: DataFrame, nodes: DataFrame) -> DataFrame:
     carrying the last training weeks forward.
     """
     stored = models.select("model_id", *LEAF, *additive.MODEL_COLUMNS, F.struct(*additive.MODEL_COLUMNS).alias("stored"))
-    candidates = attach_histories(additive.usable_models(stored), _with_naive_error(additive.with_holdout(nodes)))
+    candidates = attach_histories(additive.usable_models(stored), with_naive_holdout_error(with_holdout(nodes)))
     scored = additive.with_holdout_error(candidates).selectExpr(*NODE, "model_id", "holdout_rmse AS rmse", "naive_rmse", "stored")
     return best_candidate(scored, NODE, f"round(rmse, {COMPARED_DECIMALS})", "model_id").selectExpr(
         *NODE, "model_id", "n_candidates", "rmse", "naive_rmse", "rmse < naive_rmse AS beats_naive", "stored.*"
     )
-
-
-def _with_naive_error(nodes: DataFrame) -> DataFrame:
-    recent = f"filter({TRAINING_WEEKS}, week -> datediff(weeks[n_train - 1].ds, week.ds) <= {NAIVE_DAYS}).y"
-    error = array_rmse(TEST_WEEKS, f"array_repeat({array_mean(recent)}, int(n_test))")
-    return nodes.withColumn("naive_rmse", F.expr(error))

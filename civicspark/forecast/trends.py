@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from civicspark.forecast.additive import DAYS_PER_YEAR, TREND_FIELDS, describe_trend, trend_at, unpack_weeks
+from civicspark.forecast.additive import DAYS_PER_YEAR, TREND_FIELDS, WEEK_TIME, describe_trend, trend_at
 from civicspark.forecast.hinges import HingeRegression, changepoint_rows
-from civicspark.forecast.histories import to_matrices
+from civicspark.forecast.histories import each_week, to_matrices
 from civicspark.operators.hierarchy import MIN_WEEKS, NODE
 from civicspark.operators.metrics import backtest_scores, with_model_interval
-from civicspark.operators.splits import fold_weeks
+from civicspark.operators.splits import assign_folds, over_training_weeks
 
 BEND_PENALTY = 0.2
 
+_WEEK_NUMBER = "datediff(ds, date'2000-01-03') / 7 AS t"
 _BENT_TREND = pa.struct([*TREND_FIELDS, ("objective", pa.float64())])
 
 
 def fit_lines(series: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Each node's least-squares line: its level in the first week, its change per week, and its RMSE."""
     return (
-        series.withColumn("t", F.expr("unix_date(ds) / 7"))
+        series.selectExpr("*", _WEEK_NUMBER)
         .groupBy(*NODE)
         .agg(
             F.expr("count(*) AS n_weeks"),
@@ -38,22 +39,23 @@ def fit_lines(series: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
 
 def backtest_lines(series: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     """Each node's RMSE, MAPE and coverage when a line through a fold's training weeks predicts its test weeks."""
-    lines = (
-        fold_weeks(series, min_weeks=min_weeks)
-        .selectExpr("*", "IF(is_test, NULL, unix_date(ds)) AS train_day", "IF(is_test, NULL, y) AS train_y")
-        .groupBy(*NODE, "fold")
-        .agg(
-            F.expr("avg(train_day) AS mean_day"),
-            F.expr("avg(train_y) AS mean_y"),
-            F.expr("var_pop(train_day) AS var_day"),
-            F.expr("var_pop(train_y) AS var_y"),
-            F.expr("regr_slope(train_y, train_day) AS slope"),
-            F.expr("collect_list(IF(is_test, struct(ds, y), NULL)) AS tested"),
+    moments = {
+        "mean_t": "avg(t)",
+        "mean_y": "avg(y)",
+        "var_t": "var_pop(t)",
+        "var_y": "var_pop(y)",
+        "covariance": "covar_pop(y, t)",
+    }
+    predictions = (
+        assign_folds(series.selectExpr(*NODE, "ds", "y", _WEEK_NUMBER), min_weeks=min_weeks)
+        .selectExpr("*", *(f"{moment} {over_training_weeks(NODE)} AS {name}" for name, moment in moments.items()))
+        .where("fold >= 0")
+        .withColumn("slope", F.expr("nvl(try_divide(covariance, var_t), 0D)"))
+        .selectExpr(
+            "*", "mean_y + slope * (t - mean_t) AS yhat", "sqrt(greatest(var_y - slope * covariance, 0D)) AS sigma"
         )
-        .withColumn("sigma", F.expr("sqrt(greatest(var_y - slope * slope * var_day, 0D))"))
     )
-    yhat = F.expr("mean_y + slope * (unix_date(ds) - mean_day)")
-    return backtest_scores(with_model_interval(lines.selectExpr("*", "inline(tested)").withColumn("yhat", yhat)), NODE)
+    return backtest_scores(with_model_interval(predictions), NODE)
 
 
 def fit_bent_trends(nodes: DataFrame, penalty: float = BEND_PENALTY) -> DataFrame:
@@ -73,7 +75,7 @@ def fit_bent_trends(nodes: DataFrame, penalty: float = BEND_PENALTY) -> DataFram
 
 def trend_by_week(trends: DataFrame) -> DataFrame:
     """The value of each bent trend in every week of its node."""
-    return unpack_weeks(trends).selectExpr(*NODE, "week.ds", "week.y", f"{trend_at('t')} AS trend", "objective")
+    return each_week(trends).selectExpr(*NODE, "week.ds", "week.y", f"{trend_at(WEEK_TIME)} AS trend", "objective")
 
 
 def turning_points(trends: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def turning_points(trends: DataFrame) -> DataFrame:
 def _fit_bent_trend(days: np.ndarray, y: np.ndarray, penalty: float) -> dict:
     t = (days - days[0]) / (days[-1] - days[0])
     knots, scale = t[changepoint_rows(len(t))], np.abs(y).max() or 1.0
-    regression = HingeRegression(np.column_stack([np.ones_like(t), t]), np.zeros(2), t, knots, y / scale)
+    regression = HingeRegression(np.column_stack([np.ones_like(t), t]), t, knots, y / scale)
     regression.solve(penalty)
     objective = np.sum(regression.residuals**2) / 2 + penalty * np.abs(regression.deltas).sum()
     return describe_trend(regression, days, knots, scale) | {"objective": objective}

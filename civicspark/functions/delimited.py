@@ -21,14 +21,12 @@ def split_fields(column: str, delimiter: str) -> Column:
     if len(delimiter) != 1:
         raise ValueError(f"the delimiter must be one character, not {delimiter!r}")
     line, separator = identifier(column), re.escape(delimiter)
-    field = f'("(?:[^"]++|"")*+"|[^{separator}]*+){separator}'
-    return F.expr(f"""
+    # A line can't hold a line feed, so that can stand for each delimiter that isn't protected.
+    opening = rf'{separator}(?:"((?:[^"]++|"")*+)"(?={separator}|\z))?'
+    one_per_line = rf"substr(regexp_replace({literal(delimiter)} || {line}, {literal(opening)}, '\n$1'), 2)"
+    return F.expr(rf"""
         IF(contains({line}, '"'),
-           transform(
-               regexp_extract_all({line} || {literal(delimiter)}, {literal(field)}),
-               field -> IF(startswith(field, '"') AND endswith(field, '"') AND field != '"',
-                           replace(substr(field, 2, length(field) - 2), '""', '"'),
-                           field)),
+           split(replace({one_per_line}, '""', '"'), '\n'),
            split({line}, {literal(separator)}))""")
 
 

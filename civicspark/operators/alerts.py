@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.numbers import exact_ratio, wide
+from civicspark.functions.windows import over
 from civicspark.operators.hierarchy import LEAF
 from civicspark.operators.series import latest_week
 
@@ -140,17 +141,16 @@ def neighbourhood_insights(
 
 def alert_history(series: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """The alerts that every past week would have raised, and for how many weeks in a row as ``streak``."""
-    leaf = f"PARTITION BY {', '.join(LEAF)}"
     last = "CURRENT ROW" if rule.include_current else "1 PRECEDING"
-    recent = f"OVER ({leaf} ORDER BY ds RANGE BETWEEN {rule.lookback_days} PRECEDING AND {last})"
+    recent = over(LEAF, "ds", f"RANGE BETWEEN {rule.lookback_days} PRECEDING AND {last}")
     deltas = (
         series.selectExpr(*LEAF, "ds", "y AS cur", f"count(*) {recent} AS n_weeks", f"sum(y) {recent} AS total")
         .where("total > 0")
         .selectExpr("*", *_CHANGE)
     )
     # Alerts in consecutive weeks keep a constant distance between their date and their number.
-    episode = f"date_sub(ds, 7 * row_number() OVER ({leaf}, direction ORDER BY ds))"
-    streak = f"row_number() OVER ({leaf}, direction, episode ORDER BY ds) AS streak"
+    episode = f"date_sub(ds, 7 * row_number() {over(['direction', *LEAF], 'ds')})"
+    streak = f"row_number() {over(['episode', 'direction', *LEAF], 'ds')} AS streak"
     return (
         sharp_changes(deltas, rule)
         .withColumn("episode", F.expr(episode))

@@ -7,20 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.session import materialize
-
 BROADCAST_BYTES = 128 * 2**20
 
 
-def measured_lookup(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a lookup table, and mark it for broadcast only if it then proves small.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a lookup table, which should be materialized, and mark it for broadcast only if it is small.
 
     Knowing this beforehand spares the large side its shuffle. A larger lookup is joined by shuffle, where
     adaptive execution splits the partitions of hot keys.
     """
-    stored = materialize(lookup)
-    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.numbers import finite
+from civicspark.functions.windows import over
 from civicspark.operators.joins import join_null_safe
 
 # Half-widths of an 80% interval: in deviations of a model's errors, and in deviations of its predictions
@@ -25,12 +26,12 @@ COVERED = "(y >= yhat_lower AND y <= yhat_upper)"
 HAS_BOUNDS = f"({finite('yhat_lower')} AND {finite('yhat_upper')})"
 
 
-def error_measures(over: str = "") -> Mapping[str, str]:
-    """SQL for RMSE, MAPE as a fraction, and interval coverage: as aggregates, or ``over`` a window."""
+def error_measures(window: str = "") -> Mapping[str, str]:
+    """SQL for RMSE, MAPE as a fraction, and interval coverage: as aggregates, or over a ``window``."""
     return {
-        "rmse": f"sqrt(avg({SQUARED_ERROR}) {over})",
-        "mape": f"avg({RELATIVE_ERROR}) {over}",
-        "coverage": f"avg(double({COVERED})) {over}",
+        "rmse": f"sqrt(avg({SQUARED_ERROR}) {window})",
+        "mape": f"avg({RELATIVE_ERROR}) {window}",
+        "coverage": f"avg(double({COVERED})) {window}",
     }
 
 
@@ -56,9 +57,9 @@ def with_model_interval(predictions: DataFrame, sigma: str = "sigma") -> DataFra
     return predictions.selectExpr("*", f"yhat - {half_width} AS yhat_lower", f"yhat + {half_width} AS yhat_upper")
 
 
-def prediction_spread(over: str = "") -> Column:
+def prediction_spread(window: str = "") -> Column:
     """The population deviation of ``yhat`` as ``spread``, exactly 0 for constant predictions."""
-    return F.expr(f"IF(min(yhat) {over} = max(yhat) {over}, 0D, stddev_pop(yhat) {over}) AS spread")
+    return F.expr(f"IF(min(yhat) {window} = max(yhat) {window}, 0D, stddev_pop(yhat) {window}) AS spread")
 
 
 def with_fallback_interval(predictions: DataFrame) -> DataFrame:
@@ -104,8 +105,7 @@ def with_backtest_scores(tested: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Its folds are equally long, so the mean over its rows is the unweighted mean over its folds.
     """
-    series = ", ".join(keys)
-    per_fold = error_measures(f"OVER (PARTITION BY {series}, fold)")
+    per_fold = error_measures(over(["fold", *keys]))
     return tested.withColumns({name: F.expr(measure) for name, measure in per_fold.items()}).withColumns(
-        {name: F.expr(f"avg({name}) OVER (PARTITION BY {series})") for name in per_fold}
+        {name: F.expr(f"avg({name}) {over(keys)}") for name in per_fold}
     )

@@ -11,7 +11,7 @@ from civicspark.functions.delimited import unless_missing
 from civicspark.functions.numbers import finite
 from civicspark.functions.sql_text import identifier, literal
 from civicspark.functions.timestamps import utc_text
-from civicspark.operators.joins import measured_lookup
+from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.quality import REQUEST_RULES, UNKNOWN, assert_not_null
 from civicspark.operators.taxonomy import STANDARD_KEYWORDS, Keywords, map_categories
 
@@ -123,7 +123,7 @@ def align_records(lines: DataFrame, headers: DataFrame, aliases: Aliases = EXPOR
             array_except(ranked.name, array({canonical})), other -> (other, {_positions_of("other")})
         )) AS others_at""",
     )
-    return lines.join(measured_lookup(layouts), "file_name").selectExpr(
+    return lines.join(broadcast_if_small(layouts), "file_name").selectExpr(
         "file_name AS source_file",
         *(f"{_first_value(f'{name}_at')} AS {name}" for name in CANONICAL_COLUMNS),
         f"transform_values(others_at, (name, positions) -> {_first_value('positions')}) AS other_columns",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.session import materialize
@@ -14,14 +14,13 @@ from civicspark.session import materialize
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Sort all rows and number them from 1 without gaps.
+def number_in_order(ordered: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted table from 1 without gaps.
 
-    Each task sorts and numbers one range of the order. Only the ranges' sizes are collected, to give each
-    its offset. The ranges are stored first, since a recomputation could cut them elsewhere.
+    A sort leaves each task one range of the order, which it numbers by itself. Only the ranges' sizes are
+    collected, to give each its offset. The ranges are stored first, since a second sort could cut them elsewhere.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()))
+    numbered = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     range_no = f"int(shiftright(_id, {_ROW_BITS}))"
     sizes = dict(numbered.groupBy(F.expr(range_no)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.numbers import beyond_deviations, square, wide
+from civicspark.functions.windows import over
 from civicspark.operators.hierarchy import LEAF, NODE
 
 DEVIATIONS = 3
@@ -17,7 +18,7 @@ def with_outlier_flag(
     series: DataFrame, keys: Sequence[str] = LEAF, value: str = "y", deviations: float = DEVIATIONS
 ) -> DataFrame:
     """Add ``is_outlier`` to series of whole numbers. A constant series has none."""
-    whole = f"OVER (PARTITION BY {', '.join(keys)})"
+    whole = over(keys)
     moments = {
         "_count": F.expr(f"count(*) {whole}"),
         "_total": F.expr(f"sum({value}) {whole}"),
@@ -29,7 +30,7 @@ def with_outlier_flag(
 
 def zscore_outliers(series: DataFrame, keys: Sequence[str] = NODE, deviations: float = DEVIATIONS) -> DataFrame:
     """The abnormal weeks of each series, with its mean and deviation and their z-scores."""
-    whole = f"OVER (PARTITION BY {', '.join(keys)})"
+    whole = over(keys)
     described = series.selectExpr(*keys, "ds", "y", f"avg(y) {whole} AS mean_y", f"stddev_pop(y) {whole} AS sd_y")
     return (
         with_outlier_flag(described, keys, "y", deviations)

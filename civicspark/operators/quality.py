@@ -85,7 +85,7 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     differing = {name: wanted for name, wanted in declared.items() if actual[name] != wanted}
     if not differing:
         return rows
-    misfits = rows.select(F.count_if(_misfit(name, actual[name], wanted)) for name, wanted in differing.items())
+    misfits = rows.select([F.count_if(_misfit(name, actual[name], wanted)) for name, wanted in differing.items()])
     problems = [
         f"{count} values of {name} are not {wanted.simpleString()}"
         for (name, wanted), count in zip(differing.items(), misfits.first(), strict=True)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.numbers import percent_change
-from civicspark.operators.ordering import top_ranked, with_position
+from civicspark.operators.ordering import number_in_order, top_ranked
 from civicspark.operators.taxonomy import STANDARD_KEYWORDS, Keywords, map_categories
+from civicspark.session import materialize
 
 TOP_AREAS = 10
 
@@ -44,7 +45,7 @@ def neighbourhood_scorecard(weekly: DataFrame) -> DataFrame:
         )
         .withColumn("change_pct", F.expr(percent_change("volume", previous)))
     )
-    numbered = with_position(cards, ["year", F.desc("volume"), "neighbourhood"], "position")
+    numbered = number_in_order(materialize(cards).orderBy("year", F.desc("volume"), "neighbourhood"), "position")
     years = numbered.groupBy("year").agg(F.expr("min(position) AS first"), F.expr("sum(volume) AS city_volume"))
     return numbered.join(F.broadcast(years), "year").selectExpr(
         "year",

@@ -6,11 +6,13 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.numbers import percent_change
+from civicspark.functions.windows import over
 from civicspark.operators.hierarchy import LEAF, NODE
+from civicspark.operators.ordering import number_in_order
 
 AVERAGED_ROWS = 4
 
@@ -46,14 +48,23 @@ def with_moving_average(
     rows: int = AVERAGED_ROWS,
 ) -> DataFrame:
     """Add ``moving_avg_<rows>w``, the mean of this row and those before it. Missing weeks are skipped."""
-    trailing = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - rows, 0)
-    return series.withColumn(f"moving_avg_{rows}w", F.avg(value).over(trailing))
+    trailing = over(keys, ", ".join(order), f"ROWS {rows - 1} PRECEDING")
+    return series.withColumn(f"moving_avg_{rows}w", F.expr(f"avg({value}) {trailing}"))
+
+
+def smooth_and_sort(series: DataFrame, keys: Sequence[str] = LEAF) -> DataFrame:
+    """The series with their moving average, sorted by keys and week and numbered as ``sort_position``.
+
+    Each task gets a range of whole series, so the window and the table's order share one shuffle.
+    """
+    smoothed = with_moving_average(series.select(*keys, "ds", "y").repartitionByRange(*keys), keys)
+    return number_in_order(smoothed.sortWithinPartitions(*keys, "ds"), "sort_position")
 
 
 def with_lag_mean(series: DataFrame, keys: Sequence[str] = NODE, rows: int = AVERAGED_ROWS) -> DataFrame:
     """Add ``lag_mean``, the mean ``y`` of up to so many earlier rows; null in a series' first week."""
-    earlier = Window.partitionBy(*keys).orderBy("ds").rowsBetween(-rows, -1)
-    return series.withColumn("lag_mean", F.avg("y").over(earlier))
+    earlier = over(keys, "ds", f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
+    return series.withColumn("lag_mean", F.expr(f"avg(y) {earlier}"))
 
 
 def regression_frame(series: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
@@ -66,7 +77,7 @@ def fill_quiet_weeks(weekly: DataFrame, keys: Sequence[str] = LEAF) -> DataFrame
     """Give each series a row with volume 0 for every missing week from its first to the table's latest."""
     # Asking for a positive volume keeps the subquery's aggregation equal to the table's, so they share it.
     latest = weekly.selectExpr("max(week_start) FILTER (WHERE volume > 0)").scalar()
-    following = F.lead("week_start").over(Window.partitionBy(*keys).orderBy("week_start"))
+    following = F.expr(f"lead(week_start) {over(keys, 'week_start')}")
     return (
         weekly.withColumn("until", F.coalesce(F.date_sub(following, 7), latest))
         .selectExpr("*", "explode(sequence(0, datediff(until, week_start), 7)) AS days")
@@ -79,21 +90,15 @@ def year_over_year(series: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
 
     def days_ago(days: int) -> str:
         frame = f"RANGE BETWEEN {days} PRECEDING AND {days} PRECEDING"
-        return f"max(y) OVER (PARTITION BY {', '.join(keys)} ORDER BY day {frame})"
+        return f"max(y) {over(keys, 'ds', frame)}"
 
     # The previous ISO year has 52 or 53 weeks, and may have no week of this number at all.
     same_number = " ".join(
         f"WHEN weekofyear(date_sub(ds, {days})) THEN {days_ago(days)}" for days in (52 * 7, 53 * 7)
     )
     return (
-        series.withColumn("day", F.unix_date("ds"))
-        .selectExpr(
-            *keys,
-            "ds",
-            "y",
-            f"{days_ago(7)} AS prev_week_y",
-            f"CASE weekofyear(ds) {same_number} END AS prev_year_y",
-        )
+        series.select(*keys, "ds", "y")
+        .selectExpr("*", f"{days_ago(7)} AS prev_week_y", f"CASE weekofyear(ds) {same_number} END AS prev_year_y")
         .selectExpr(
             "*",
             f"{percent_change('y', 'prev_week_y')} AS week_change_pct",

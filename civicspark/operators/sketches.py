@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ HOT_SPOT_SHARE = 0.001
 _REGISTER_BITS = 13
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1000
+# A frequent-items sketch with m counters overcounts by at most 3.5 / m of all rows.
+_COUNTERS_PER_HOT_SPOT = 40
 
-_SITE = "xxhash64(neighbourhood, address)"
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -25,7 +28,7 @@ def distinct_sites(requests: DataFrame) -> DataFrame:
     """Per node, its requests with an address and an estimate of the distinct addresses among them."""
     leaves = (
         requests.where(is_given("address"))
-        .selectExpr(*LEAF, f"{_SITE} AS site")
+        .selectExpr(*LEAF, "xxhash64(neighbourhood, address) AS site")
         .groupBy(*LEAF)
         .agg(F.expr("count(*) AS n_requests"), F.expr(f"hll_sketch_agg(site, {_REGISTER_BITS}) AS sites"))
     )
@@ -48,21 +51,21 @@ def closing_time_quantiles(requests: DataFrame) -> DataFrame:
 
 
 def frequent_sites(requests: DataFrame, share: float = HOT_SPOT_SHARE) -> DataFrame:
-    """The addresses that draw at least ``share`` of all requests with an address.
+    """The addresses that draw at least ``share`` of all requests with an address, found in one pass.
 
-    A first pass keeps a summary of ``2 / share`` counters, which is sure to hold every such address. A
-    second pass counts just those candidates, with all other requests pooled in one group for the total.
+    Estimates are never too low, so no such address is missed. They are too high by less than a tenth of the
+    threshold, which may let in an address just below it.
     """
-    sites = requests.where(is_given("address")).selectExpr("neighbourhood", "address", f"{_SITE} AS site")
-    candidates = sites.freqItems(["site"], share / 2).selectExpr("explode(site_freqItems) AS site", "true AS listed")
-    counts = (
-        sites.join(F.broadcast(candidates), "site", "left")
-        .groupBy(*(F.expr(f"IF(listed, {name}, NULL) AS {name}") for name in ("neighbourhood", "address")))
-        .agg(F.expr("count(*) AS est_requests"))
-    )
     top, bottom = exact_ratio(share)
+    leaders, counters = math.ceil(2 / share), math.ceil(_COUNTERS_PER_HOT_SPOT / share)
+    # The sketch counts plain strings. Leading with the first name's length keeps any two sites apart.
+    site = "concat(length(neighbourhood), ':', neighbourhood, address)"
     return (
-        counts.selectExpr("collect_list(struct(*)) AS counts", "sum(est_requests) AS n_total")
-        .selectExpr("inline(counts)", "n_total")
-        .where(f"address IS NOT NULL AND est_requests * {bottom} >= n_total * {top}")
+        requests.where(is_given("address"))
+        .selectExpr(f"{site} AS site")
+        .selectExpr(f"approx_top_k(site, {leaders}, {counters}) AS leaders", "count(*) AS n_total")
+        .selectExpr("inline(leaders) AS (site, est_requests)", "n_total")
+        .where(f"est_requests * {bottom} >= n_total * {top}")
+        .selectExpr("*", "int(substring_index(site, ':', 1)) AS cut", "substr(site, instr(site, ':') + 1) AS names")
+        .selectExpr("left(names, cut) AS neighbourhood", "substr(names, cut + 1) AS address", "est_requests", "n_total")
     )

@@ -1,4 +1,8 @@
-"""Splitting series in time, so that models are always tested on weeks later than those they learned from."""
+"""Splitting series in time, so that models are always tested on weeks later than those they learned from.
+
+Folds test equally long stretches that end with the series, and each trains on all weeks before its own.
+A series too short to give every fold a week has none.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.numbers import exact_ratio
+from civicspark.functions.windows import WHOLE_SERIES, over
 from civicspark.operators.hierarchy import NODE
 
 TRAINING_SHARE = 0.8
@@ -20,50 +25,47 @@ def training_size(count: str, share: float = TRAINING_SHARE) -> str:
     return f"int({count} * {top}L div {bottom})"
 
 
-def number_weeks(series: DataFrame, keys: Sequence[str] = NODE) -> DataFrame:
-    """Add each week's ``row_no`` from 1, and its series' ``n_weeks``."""
-    by_time = f"PARTITION BY {', '.join(keys)} ORDER BY ds"
-    whole = f"{by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return series.selectExpr("*", f"row_number() OVER ({by_time}) AS row_no", f"count(*) OVER ({whole}) AS n_weeks")
+def fold_size(count: str, n_folds: int = N_FOLDS) -> str:
+    """SQL for how many of so many weeks each fold tests."""
+    return f"({count} div {n_folds + 1})"
 
 
 def holdout_split(series: DataFrame, keys: Sequence[str] = NODE, share: float = TRAINING_SHARE) -> DataFrame:
-    """Mark the first ``share`` of each series' weeks as ``train`` and the others as ``validation``."""
+    """Number each series' weeks, and mark the first ``share`` as ``train`` and the others as ``validation``."""
     split = F.expr(f"IF(row_no <= {training_size('n_weeks', share)}, 'train', 'validation')")
-    return number_weeks(series, keys).withColumn("split", split).drop("n_weeks")
-
-
-def with_folds(rows: DataFrame, count: str, n_folds: int = N_FOLDS) -> DataFrame:
-    """Repeat each row per ``fold`` of a series of ``count`` weeks, adding ``n_train`` and ``n_test``.
-
-    The folds test equally long stretches that end with the series, and each trains on all weeks before its
-    own. A series too short to give every fold a week has none.
-    """
-    return (
-        rows.where(f"{count} > {n_folds}")
-        .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fold", f"{count} div {n_folds + 1} AS n_test")
-        .withColumn("n_train", F.expr(f"{count} - ({n_folds} - fold) * n_test"))
-    )
+    return _number_weeks(series, keys).withColumn("split", split).drop("n_weeks")
 
 
-def fold_weeks(
+def assign_folds(
     series: DataFrame, keys: Sequence[str] = NODE, n_folds: int = N_FOLDS, min_weeks: int = 0
 ) -> DataFrame:
-    """Each week once per fold that uses it, with ``is_test``, for series of more than ``min_weeks`` weeks."""
-    numbered = number_weeks(series, keys).where(f"n_weeks > {min_weeks}")
-    used = with_folds(numbered, "n_weeks", n_folds).where("row_no <= n_train + n_test")
-    return used.withColumn("is_test", F.expr("row_no > n_train"))
+    """Give each week the ``fold`` that tests it, or -1 if none does, in series of more than ``min_weeks`` weeks."""
+    fold = f"int(greatest({n_folds - 1} - (n_weeks - row_no) div {fold_size('n_weeks', n_folds)}, -1))"
+    return _number_weeks(series, keys).where(f"n_weeks > {max(min_weeks, n_folds)}").withColumn("fold", F.expr(fold))
+
+
+def over_training_weeks(keys: Sequence[str]) -> str:
+    """The SQL window that shows a week, after ``assign_folds``, the training weeks of its fold."""
+    return over(keys, "fold", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
 
 def expanding_folds(series: DataFrame, keys: Sequence[str] = NODE, n_folds: int = N_FOLDS) -> DataFrame:
     """The sizes and boundary dates of each series' folds."""
+    weeks = series.selectExpr(*keys, "ds", f"lag(ds) {over(keys, 'ds')} AS previous_ds")
     return (
-        fold_weeks(series, keys, n_folds)
-        .where("row_no IN (n_train, n_train + 1, n_train + n_test)")
-        .groupBy(*keys, "fold", "n_train", "n_test")
+        assign_folds(weeks, keys, n_folds)
+        .where("fold >= 0")
+        .groupBy(*keys, "fold")
         .agg(
-            F.expr("min(ds) AS train_end"),
-            F.expr("min(ds) FILTER (WHERE is_test) AS test_start"),
+            F.expr("min(row_no) - 1L AS n_train"),
+            F.expr("count(*) AS n_test"),
+            F.expr("min(previous_ds) AS train_end"),
+            F.expr("min(ds) AS test_start"),
             F.expr("max(ds) AS test_end"),
         )
     )
+
+
+def _number_weeks(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    row_no, n_weeks = f"row_number() {over(keys, 'ds')}", f"count(*) {over(keys, 'ds', WHOLE_SERIES)}"
+    return series.selectExpr("*", f"{row_no} AS row_no", f"{n_weeks} AS n_weeks")

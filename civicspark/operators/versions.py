@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.hierarchy import LEAF
 from civicspark.operators.normalize import fill_unknown
-from civicspark.operators.ordering import with_position
+from civicspark.operators.ordering import number_in_order
 from civicspark.operators.taxonomy import STANDARD_KEYWORDS, Keywords, map_categories
 
 REQUEST_ID = "service_request_id"
@@ -42,7 +42,7 @@ def download_changes(downloads: DataFrame) -> DataFrame:
     Repeats are dropped first, which leaves a request at most one row per download.
     """
     content = ", ".join(name for name in downloads.columns if name not in (REQUEST_ID, "fetched_at"))
-    numbered = with_position(downloads.select("fetched_at").distinct(), ["fetched_at"], "download_no")
+    numbered = number_in_order(downloads.select("fetched_at").distinct().orderBy("fetched_at"), "download_no")
     successors = numbered.selectExpr("download_no - 1 AS download_no", "fetched_at AS next_download")
     timeline = numbered.join(successors, "download_no", "left")
 

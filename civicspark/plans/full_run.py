@@ -38,7 +38,7 @@ class RunPaths:
 
 def run_all(
     spark: SparkSession,
-    exports_path: str,
+    input_path: str,
     output_path: str,
     weather_path: str | None = None,
     family: str = "additive",
@@ -61,7 +61,7 @@ def run_all(
     features = partial(build_features, spark, paths.requests, paths.features, weather_path, year_basis="iso")
     report = partial(build_report, spark, paths.features, paths.report, metrics_path=metrics, model_path=paths.models)
     stages = [
-        Stage("normalize", partial(normalize_exports, spark, exports_path, paths.requests), [paths.requests]),
+        Stage("normalize", partial(normalize_exports, spark, input_path, paths.requests), [paths.requests]),
         Stage("features", features, [paths.features]),
         Stage("train", partial(train_models, spark, paths.features, paths.models, family), [paths.models]),
         Stage("evaluate", evaluate, [metrics]),

@@ -56,8 +56,7 @@ def normalize_snapshots(
 def profile_exports(spark: SparkSession, input_path: str) -> DataFrame:
     """List the columns of every export in a folder, reporting the files that can't be read and going on."""
     profile = profile_headers(spark, _find_and_report(spark, input_path, DELIMITER))
-    for file in profile.where("NOT readable").select("file_name", "error").collect():
-        log.warning("Can't read %s: %s", file.file_name, file.error)
+    _report_unreadable(profile)
     return profile
 
 
@@ -78,8 +77,9 @@ def normalize_exports(
 def load_exports(exports: ExportFiles, store: SourceStore, aliases: Aliases = EXPORT_ALIASES) -> None:
     """Replace the outputs of the given files. Loading a file again changes nothing."""
     if exports.names:
-        records = _checked_records(store.spark, exports, read_headers(store.spark, exports), aliases)
-        store.replace(records.where("NOT overlong").drop("overlong"), exports.names)
+        headers = read_headers(store.spark, exports)
+        records = _checked_records(store.spark, exports, headers, aliases).where("NOT overlong").drop("overlong")
+        store.replace(records, exports.names, withheld=_report_unreadable(headers))
 
 
 def normalize_exports_strictly(
@@ -96,7 +96,7 @@ def normalize_exports_strictly(
     requests are stored, not even those of an earlier delivery.
     """
     exports, store = _find_and_report(spark, input_path, delimiter), export_store(spark, output_path)
-    headers = materialize(read_headers(spark, exports))
+    headers = read_headers(spark, exports)
     records = _checked_records(spark, exports, headers, aliases)
     verdicts = materialize(_file_verdicts(headers, records))
 
@@ -136,6 +136,13 @@ def _find_and_report(spark: SparkSession, path: str, delimiter: str) -> ExportFi
     return exports
 
 
+def _report_unreadable(headers: DataFrame) -> list[str]:
+    errors = dict(headers.where("error IS NOT NULL").select("file_name", "error").collect())
+    for name, error in sorted(errors.items()):
+        log.warning("Can't read %s: %s", name, error)
+    return list(errors)
+
+
 def _checked_records(spark: SparkSession, exports: ExportFiles, headers: DataFrame, aliases: Aliases) -> DataFrame:
     records = align_records(read_lines(spark, exports), headers, aliases)
     return normalize_requests(records).withColumn("reasons", reasons(REQUEST_RULES))

@@ -4,3 +4,18 @@ Queries that run a storing job write to a scratch folder and return what they st
 has the same jobs with output paths of your choice. A constant ending in ``_SQL`` states its query's result
 independently in DuckDB's SQL, and the tests hold the two against each other.
 """
+
+TOPICS = (
+    "landing",
+    "cleaning",
+    "loads",
+    "demand",
+    "weather",
+    "series",
+    "baselines",
+    "models",
+    "stored_models",
+    "forecast_runs",
+    "alerts",
+    "reports",
+)

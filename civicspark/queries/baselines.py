@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.forecast import trends
+from civicspark.forecast import baselines, trends
 from civicspark.forecast.histories import node_histories, trainable
-from civicspark.operators import baselines
 from civicspark.queries import inputs
 from civicspark.queries.shared_sql import BASELINES, FOLDS, NODE, NUMBERED, SERIES
 
 
 def naive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive and same-week-last-year forecasts of every series."""
-    return baselines.naive_baselines(inputs.node_series(spark, data_dir))
+    return baselines.naive_baselines(_volume_histories(spark, data_dir))
 
 
 NAIVE_BASELINES_SQL = f"WITH {SERIES}, {BASELINES} FROM baselines"
@@ -87,4 +86,8 @@ def trend_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bent_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.fit_bent_trends(trainable(node_histories(inputs.node_series(spark, data_dir).drop("rain_mm"))))
+    return trends.fit_bent_trends(trainable(_volume_histories(spark, data_dir)))
+
+
+def _volume_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return node_histories(inputs.node_series(spark, data_dir).drop("rain_mm"))

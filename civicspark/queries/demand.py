@@ -11,7 +11,7 @@ from civicspark.operators.hierarchy import LEAF
 from civicspark.operators.weather import join_weather
 from civicspark.plans.features import build_features
 from civicspark.queries import inputs
-from civicspark.queries.shared_sql import COUNTED, DATED, VALID_REQUEST, WEATHER, WEEKLY, category_of, given
+from civicspark.queries.shared_sql import COUNTED, DATED, VALID_REQUEST, WEATHER, WEEKLY, category_of, is_abnormal
 from civicspark.session import scratch_folder
 from civicspark.sources.tables import table_path
 
@@ -41,8 +41,7 @@ WITH {DATED}, {WEATHER}, cells AS (
 SELECT year, week, category, neighbourhood, volume,
     avg(volume) OVER (pair ORDER BY year, week ROWS 3 PRECEDING) AS moving_avg_4w,
     coalesce(rain_mm, 0) AS rain_mm, coalesce(temp_c, 0) AS temp_c,
-    (count(*) OVER pair * volume - sum(volume) OVER pair) ** 2
-        > 9 * (count(*) OVER pair * sum(volume * volume) OVER pair - sum(volume) OVER pair ** 2) AS is_outlier
+    {is_abnormal("volume", "pair")} AS is_outlier
 FROM cells LEFT JOIN weather USING (year, week) WINDOW pair AS (PARTITION BY category, neighbourhood)"""
 
 
@@ -106,9 +105,3 @@ def approx_closing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot spots: addresses that draw at least a thousandth of all requests."""
     return sketches.frequent_sites(inputs.counted_requests(spark, data_dir))
-
-
-FREQUENT_ADDRESSES_SQL = f"""
-WITH {COUNTED}
-SELECT neighbourhood, address, count(*) AS est_requests, (sum(count(*)) OVER ())::bigint AS n_total
-FROM counted WHERE {given("address")} GROUP BY 1, 2 QUALIFY 1000 * est_requests >= n_total"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.versions import download_changes
 from civicspark.plans import incremental
-from civicspark.queries.shared_sql import COUNTED, VALID_REQUEST, in_utc
+from civicspark.queries.shared_sql import COUNTED, VALID_REQUEST, in_utc, is_abnormal
 from civicspark.session import materialize, scratch_folder
 from civicspark.sources.tables import read_table
 
@@ -103,7 +103,6 @@ WITH {COUNTED}, cells AS (
     FROM counted GROUP BY ALL)
 SELECT week_start, category, neighbourhood, volume,
     avg(volume) OVER (pair ORDER BY week_start ROWS 3 PRECEDING) AS moving_avg_4w,
-    (count(*) OVER pair * volume - sum(volume) OVER pair) ** 2
-        > 9 * (count(*) OVER pair * sum(volume * volume) OVER pair - sum(volume) OVER pair ** 2) AS is_outlier,
+    {is_abnormal("volume", "pair")} AS is_outlier,
     CASE early WHEN 0 THEN 'inserted' WHEN volume THEN 'same' ELSE 'updated' END AS change_type
 FROM cells WINDOW pair AS (PARTITION BY category, neighbourhood)"""

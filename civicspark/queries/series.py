@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.operators import hierarchy, outliers, series, splits
-from civicspark.operators.ordering import with_position
 from civicspark.queries import inputs
-from civicspark.queries.shared_sql import FOLDS, NODE, NUMBERED, SERIES, same_node
+from civicspark.queries.shared_sql import FOLDS, NODE, NUMBERED, SERIES, is_abnormal, same_node
 from civicspark.session import materialize, scratch_folder
 from civicspark.sources.tables import store_table
 
@@ -40,8 +39,7 @@ FROM nodes LEFT JOIN series ON {same_node("nodes", "series")} GROUP BY ALL"""
 
 def series_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each leaf series over four rows, and store the table in series order."""
-    smoothed = series.with_moving_average(inputs.leaf_series(spark, data_dir).drop("rain_mm"))
-    ordered = with_position(smoothed, [*hierarchy.LEAF, "ds"], "sort_position")
+    ordered = series.smooth_and_sort(inputs.leaf_series(spark, data_dir))
     return store_table(ordered, f"{scratch_folder(spark, 'smoothed')}/series")
 
 
@@ -61,8 +59,7 @@ SERIES_OUTLIERS_SQL = f"""
 WITH {SERIES}
 SELECT {NODE}, ds, y, avg(y) OVER node AS mean_y, stddev_pop(y) OVER node AS sd_y, (y - mean_y) / sd_y AS zscore
 FROM series WINDOW node AS (PARTITION BY {NODE})
-QUALIFY (count(*) OVER node * y - sum(y) OVER node) ** 2
-    > 9 * (count(*) OVER node * sum(y * y) OVER node - sum(y) OVER node ** 2)"""
+QUALIFY {is_abnormal("y", "node")}"""
 
 
 def clip_outliers_repeatedly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +73,7 @@ WITH RECURSIVE {SERIES}, passes AS (
     UNION ALL
     SELECT *, bool_or(flagged) OVER (PARTITION BY category, neighbourhood) FROM (
         SELECT category, neighbourhood, ds, y, round_no + 1,
-            (count(*) OVER leaf * y - sum(y) OVER leaf) ** 2
-                > 9 * (count(*) OVER leaf * sum(y * y) OVER leaf - sum(y) OVER leaf ** 2) AS flagged
+            {is_abnormal("y", "leaf")} AS flagged
         FROM passes WHERE goes_on AND NOT passes.flagged WINDOW leaf AS (PARTITION BY category, neighbourhood)))
 SELECT category, neighbourhood, ds, y, round_no,
     avg(y) FILTER (NOT goes_on) OVER (PARTITION BY category, neighbourhood) AS clean_mean

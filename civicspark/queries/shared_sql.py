@@ -21,6 +21,12 @@ def same_node(left: str, right: str) -> str:
     return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in ("category", "neighbourhood"))
 
 
+def is_abnormal(value: str, window: str) -> str:
+    n, total = f"count(*) OVER {window}", f"sum({value}) OVER {window}"
+    gap, squares = f"({n} * {value}::hugeint - {total})", f"sum({value}::hugeint * {value}) OVER {window}"
+    return f"{gap} * {gap} > 9 * ({n} * {squares} - {total} * {total})"
+
+
 def category_of(text: str) -> str:
     return f"""CASE
         WHEN lower({text}) LIKE '%graffiti%' THEN 'Urban Maintenance'

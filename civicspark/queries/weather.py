@@ -28,7 +28,7 @@ WEEKLY_WEATHER_SQL = f"WITH {WEATHER} FROM weather"
 
 def weather_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks that have requests, with their bounds and whether their weather still has to be fetched."""
-    return weather.weather_fetch_list(inputs.weekly_volume(spark, data_dir), weekly_weather(spark, data_dir))
+    return weather.weather_fetch_list(inputs.counted_requests(spark, data_dir), weekly_weather(spark, data_dir))
 
 
 WEATHER_FETCH_LIST_SQL = f"""

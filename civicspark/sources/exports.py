@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.functions.delimited import split_fields, unless_missing
-from civicspark.operators.joins import measured_lookup
+from civicspark.operators.joins import broadcast_if_small
 from civicspark.session import materialize
 from civicspark.sources import files
 
@@ -53,7 +53,7 @@ def find_exports(spark: SparkSession, path: str, delimiter: str = DELIMITER) ->
     return ExportFiles(location, tuple(names), delimiter)
 
 
-def read_header_lines(spark: SparkSession, exports: ExportFiles) -> DataFrame:
+def _read_header_lines(spark: SparkSession, exports: ExportFiles) -> DataFrame:
     """Each file's first line that isn't blank, as ``header_line``, or else the ``error`` that says why not."""
     folder = exports.folder
 
@@ -71,14 +71,14 @@ def read_header_lines(spark: SparkSession, exports: ExportFiles) -> DataFrame:
 def read_headers(spark: SparkSession, exports: ExportFiles) -> DataFrame:
     """Each file's ``headers`` as written, or null and an ``error`` for a file that has none."""
     headers = split_fields("header_line", exports.delimiter).alias("headers")
-    return read_header_lines(spark, exports).select("file_name", headers, "error")
+    return materialize(_read_header_lines(spark, exports).select("file_name", headers, "error"))
 
 
 def profile_headers(spark: SparkSession, exports: ExportFiles) -> DataFrame:
     """Each file's delimiter and columns, and how many files share that layout, to reveal schema drift."""
     semicolons = F.col("header_line").contains(";")
     profile = materialize(
-        read_header_lines(spark, exports).select(
+        _read_header_lines(spark, exports).select(
             "file_name",
             F.expr("header_line IS NOT NULL AS readable"),
             F.when(semicolons, ";").when(~semicolons, ",").alias("delimiter"),
@@ -115,7 +115,7 @@ def scan_records(spark: SparkSession, exports: ExportFiles) -> DataFrame:
     values = f"transform(sequence(0, width - 1), i -> {unless_missing('get(fields, i)')})"
     return (
         read_lines(spark, exports)
-        .join(measured_lookup(widths), "file_name")
+        .join(broadcast_if_small(widths), "file_name")
         .where("size(fields) <= width")
         .selectExpr("file_name", f"{values} AS field_values")
     )

@@ -13,11 +13,13 @@ from __future__ import annotations
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicspark.session import run_together
 from civicspark.sources import files
 
 REQUESTS = "requests"
@@ -93,8 +95,11 @@ class SourceStore:
         # A dynamic overwrite passes over outputs that got no rows, which would keep their old ones.
         outdated = {folder for folder, file in earlier.items() if files.exists(self.spark, file)}
         expected = {self._folder(REQUESTS, source) for source in set(sources).difference(withheld)}
-        for folder in sorted(outdated | (expected - self._folders(REQUESTS))):
-            self._nothing().write.mode("overwrite").parquet(folder)
+        rowless = outdated | (expected - self._folders(REQUESTS))
+        run_together(self.spark, *(partial(self._write_empty, folder) for folder in rowless))
+
+    def _write_empty(self, folder: str) -> None:
+        self._nothing().write.mode("overwrite").parquet(folder)
 
     def _one_file_per_output(self, sources: Collection[str]) -> dict[str, str]:
         wanted = {self._folder(zone, source) for zone in (REQUESTS, QUARANTINE) for source in sources}

@@ -29,8 +29,8 @@ def stream_open_backlog(spark: SparkSession, watch: Watch, output_path: str) ->
     """
     current = current_request_table(spark, f"{output_path}/{CURRENT_REQUESTS}")
 
-    def refresh(downloads: DataFrame) -> None:
+    def refresh(downloads: DataFrame, _batch_no: int) -> None:
         upsert_downloads(downloads, current)
         store_table(open_backlog(current.read()), f"{output_path}/{BACKLOG}")
 
-    return watch.start(watch.parquet_rows(spark, FEED_DOWNLOADS), refresh)
+    return watch.start(watch.parquet_rows(spark, FEED_DOWNLOADS), refresh, output_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,28 +27,46 @@ _VOLUME = "week_start date, category string, neighbourhood string, volume bigint
 
 def weekly_volume_table(spark: SparkSession, path: str) -> MergeTable:
     """The table that ``stream_weekly_volume`` maintains."""
-    return MergeTable(spark, path, f"{_VOLUME}, n_late bigint, last_received timestamp, quarter date", "quarter")
+    schema = f"{_VOLUME}, n_late bigint, last_received timestamp, last_batch bigint, quarter date"
+    return MergeTable(spark, path, schema, "quarter")
 
 
 def stream_weekly_volume(spark: SparkSession, watch: Watch, output_path: str) -> StreamingQuery:
     """Keep a table of weekly volumes current, with how many requests arrived after their week had ended.
 
-    Requests can be months late and none may be dropped, so there is no watermark and the state lives on
-    disk. Each batch rewrites only the quarters in which a volume changed.
+    Requests can be months late and none may be dropped, so no watermark could ever release a week's state.
+    The stored table serves as the state instead, and a batch rewrites only the quarters that it adds to.
     """
+    table = weekly_volume_table(spark, output_path)
+    return watch.start(watch.parquet_rows(spark, REQUEST_LOG), partial(add_batch, table), output_path)
+
+
+def add_batch(table: MergeTable, arrivals: DataFrame, batch_no: int) -> None:
+    """Add a batch of requests to the weekly volumes. Each row notes its last batch, and ignores a repeat of it."""
     cells = (
-        counted_requests(watch.parquet_rows(spark, REQUEST_LOG))
+        counted_requests(arrivals)
         .withColumn("received_on", utc_date("received_at"))
         .groupBy(*CELL)
         .agg(
-            F.expr("count(*) AS volume"),
-            F.expr("count_if(datediff(received_on, week_start) >= 7) AS n_late"),
-            F.expr("max(received_at) AS last_received"),
+            F.expr("count(*) AS added"),
+            F.expr("count_if(datediff(received_on, week_start) >= 7) AS added_late"),
+            F.expr("max(received_at) AS received_at"),
         )
         .withColumn("quarter", F.trunc("week_start", "quarter"))
     )
-    table = weekly_volume_table(spark, output_path)
-    return watch.start(cells, lambda changed: table.upsert(changed, replace_by(CELL)))
+
+    def add_once(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        is_new = f"added IS NOT NULL AND nvl(last_batch < {batch_no}, true)"
+        return stored.join(changes, [*CELL, "quarter"], "full").selectExpr(
+            *CELL,
+            f"nvl(volume, 0) + IF({is_new}, added, 0) AS volume",
+            f"nvl(n_late, 0) + IF({is_new}, added_late, 0) AS n_late",
+            "greatest(last_received, received_at) AS last_received",
+            f"IF({is_new}, {batch_no}, last_batch) AS last_batch",
+            "quarter",
+        )
+
+    table.upsert(cells, add_once)
 
 
 def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -76,7 +95,7 @@ def stream_trend_alerts(
     )
     recent = MergeTable(spark, f"{output_path}/{RECENT_WEEKS}", _VOLUME, "week_start")
 
-    def refresh(changed: DataFrame) -> None:
+    def refresh(changed: DataFrame, _batch_no: int) -> None:
         with cached(changed):
             weeks = [*map(date.fromisoformat, recent.partitions()), changed.selectExpr("max(week_start)").first()[0]]
             as_of = max(filter(None, weeks), default=None)
@@ -85,4 +104,4 @@ def stream_trend_alerts(
                 recent.upsert(relevant, replace_by(CELL))
         store_table(dated_alerts(series_frame(recent.read()), rule, as_of), f"{output_path}/{ALERTS}")
 
-    return watch.start(cells, refresh)
+    return watch.start(cells, refresh, output_path)

@@ -20,11 +20,13 @@ def stream_exports(spark: SparkSession, watch: Watch, output_path: str) -> Strea
     reads every file under its own header and splits large ones. A repeated batch rewrites its own outputs.
     """
     folder = files.qualify(spark, watch.folder)
-    reader = watch.reader(spark, _BINARY_FILE).format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
+    # Without the recursive lookup, Spark would take a subfolder such as year=2020 for the table's only partition.
+    listing = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
+    reader = watch.reader(spark, _BINARY_FILE).format("binaryFile").options(**listing)
 
-    def load(arrivals: DataFrame) -> None:
+    def load(arrivals: DataFrame, _batch_no: int) -> None:
         places = (row.path.rpartition("/") for row in arrivals.collect())
         names = tuple(name for parent, _, name in places if parent == folder)
         load_exports(ExportFiles(folder, names), export_store(spark, output_path))
 
-    return watch.start(reader.load(watch.folder).select("path"), load)
+    return watch.start(reader.load(watch.folder).select("path"), load, output_path)

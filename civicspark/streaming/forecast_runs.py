@@ -34,4 +34,4 @@ def stream_run_metrics(spark: SparkSession, watch: Watch, output_path: str) -> S
         .withColumns({"passed": F.expr(f"mape < {MAX_MAPE}D"), "bucket": id_bucket("run_id")})
     )
     table = run_metrics_table(spark, output_path)
-    return watch.start(runs, lambda changed: table.upsert(changed, replace_by(["run_id"])))
+    return watch.start(runs, lambda changed, _: table.upsert(changed, replace_by(["run_id"])), output_path)

@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Watch:
     """A folder in which files appear whole, and how a stream works through them.
 
-    Without an ``interval`` such as ``"5 minutes"``, the stream stops once it has caught up. The number of
-    ``state_partitions``, by default the number of cores, is fixed by the first start from a checkpoint.
+    Without an ``interval`` such as ``"5 minutes"``, the stream stops once it has caught up. Its number of
+    shuffle and state ``partitions``, by default the number of cores, is fixed by its first start.
     """
 
     folder: str
-    checkpoint: str
     interval: str | None = None
     files_per_batch: int = 1000
-    state_partitions: int | None = None
+    partitions: int | None = None
 
     def reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
@@ -38,27 +31,18 @@ class Watch:
         """The stream of rows in the arriving Parquet files."""
         return self.reader(spark, schema).parquet(self.folder)
 
-    def start(self, stream: DataFrame, store: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Start passing each batch's new or changed rows to ``store``."""
+    def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_path: str) -> StreamingQuery:
+        """Start passing each batch's new or changed rows to ``store``, together with the batch's number.
+
+        Progress is saved inside the output folder, so that neither can be reset without the other.
+        """
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").trigger(**trigger)
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        # A stream copies the session's settings as it starts, so they needn't outlast the call.
-        with _settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
-            return writer.foreachBatch(lambda batch, _: store(batch)).start(checkpointLocation=self.checkpoint)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
+        # A stream copies the session's settings as it starts, so the change needn't outlast the call.
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start(checkpointLocation=f"{output_path}/_progress")
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)

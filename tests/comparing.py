@@ -11,6 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first, with timestamps in UTC."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=_sort_key)
+
+
+def column_of(result: DataFrame, column: str, by: str) -> list:
+    """One column's values in the order of another."""
+    return [value for _, value in rows_of(result, by, column)]
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL with each Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
@@ -43,6 +55,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
 
 
+def _sort_key(value: object) -> tuple:
+    return (value is not None, [*map(_sort_key, value)] if isinstance(value, (tuple, list)) else value)
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     def plain(column: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
         if pa.types.is_timestamp(column.type):
