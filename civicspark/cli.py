@@ -84,7 +84,9 @@ def merge_requests(spark: SparkSession, input_path: str, output_path: str, load_
     incremental.merge_requests(spark.read.parquet(input_path), table, load_id)
 
 
-def run_stream(spark: SparkSession, stream: str, input_path: str, output_path: str, interval: str | None = None) -> None:
+def run_stream(
+    spark: SparkSession, stream: str, input_path: str, output_path: str, interval: str | None = None
+) -> None:
     """Process the files that have arrived in a folder since the last time."""
     STREAMS[stream](spark, Watch(input_path, interval), output_path).awaitTermination()
 

@@ -38,9 +38,10 @@ LEARNING_RATES = (0.01, 0.1)
 TREE_COUNTS = (50, 100)
 
 FOREST = pa.struct(
-    [("base", pa.float64()), ("n_trees", pa.int32()), ("feature", pa.list_(pa.int8())), ("value", pa.list_(pa.float32()))]
+    {"base": pa.float64(), "n_trees": pa.int32(), "feature": pa.list_(pa.int8()), "value": pa.list_(pa.float32())}
 )
 
+_PREDICTIONS = pa.list_(pa.float64())
 _NO_INTERVAL = ("double(NULL) AS yhat_lower", "double(NULL) AS yhat_upper")
 # Enough series to amortize NumPy's call overhead, and few enough to stay in the processor's cache.
 _SERIES_PER_CHUNK = 128
@@ -105,7 +106,7 @@ def predict(
 
     def apply_forests(forests: pa.Array, weeks: pa.Array) -> pa.Array:
         pairs = zip(forests, to_matrices(weeks, *features), strict=True)
-        return pa.array([to_forest(forest).predict(rows)[:, -1].copy() for forest, rows in pairs], pa.list_(pa.float64()))
+        return pa.array([to_forest(forest).predict(rows)[:, -1].copy() for forest, rows in pairs], _PREDICTIONS)
 
     grown = models.where("forest IS NOT NULL").select("model_id", *LEAF, "forest", *keep)
     yhat = "element_at(all_yhat, -weeks_left) AS yhat"
@@ -139,7 +140,8 @@ def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence
         for training, test, rate in _in_chunks(batches):
             forests = grow_forests(to_matrices(training, *features, "y"), rate.to_numpy(), max(stages) + 1, DEPTH)
             pairs = zip(forests, to_matrices(test, *features), strict=True)
-            yield pa.array([list(forest.predict(rows).T[stages]) for forest, rows in pairs], pa.list_(pa.list_(pa.float64())))
+            predictions = [list(forest.predict(rows).T[stages]) for forest, rows in pairs]
+            yield pa.array(predictions, pa.list_(_PREDICTIONS))
 
     # Marked nondeterministic only to keep Spark from fitting again for each use of the result.
     staged = F.arrow_udf(predict_tests, "array<array<double>>").asNondeterministic()

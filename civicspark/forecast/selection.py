@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.forecast import additive
+from civicspark.forecast.additive import MODEL_COLUMNS, usable_models, with_holdout_error
 from civicspark.forecast.baselines import with_naive_holdout_error
 from civicspark.forecast.histories import attach_histories, with_holdout
 from civicspark.operators.hierarchy import LEAF, NODE
@@ -21,9 +21,12 @@ def best_models(models: DataFrame, nodes: DataFrame) -> DataFrame:
     Ties go to the lowest ``model_id``, and failed fits don't compete. ``naive_rmse`` is the error of
     carrying the last training weeks forward.
     """
-    stored = models.select("model_id", *LEAF, *additive.MODEL_COLUMNS, F.struct(*additive.MODEL_COLUMNS).alias("stored"))
-    candidates = attach_histories(additive.usable_models(stored), with_naive_holdout_error(with_holdout(nodes)))
-    scored = additive.with_holdout_error(candidates).selectExpr(*NODE, "model_id", "holdout_rmse AS rmse", "naive_rmse", "stored")
-    return best_candidate(scored, NODE, f"round(rmse, {COMPARED_DECIMALS})", "model_id").selectExpr(
+    usable = usable_models(models.select("model_id", *LEAF, *MODEL_COLUMNS, F.struct(*MODEL_COLUMNS).alias("stored")))
+    candidates = (
+        attach_histories(usable, with_naive_holdout_error(with_holdout(nodes)))
+        .transform(with_holdout_error)
+        .selectExpr(*NODE, "model_id", "holdout_rmse AS rmse", "naive_rmse", "stored")
+    )
+    return best_candidate(candidates, NODE, f"round(rmse, {COMPARED_DECIMALS})", "model_id").selectExpr(
         *NODE, "model_id", "n_candidates", "rmse", "naive_rmse", "rmse < naive_rmse AS beats_naive", "stored.*"
     )

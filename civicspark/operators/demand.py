@@ -1,4 +1,4 @@
-"""From single requests to weekly demand, and an account of the rows lost on the way.
+"""From single requests to weekly demand.
 
 Every job here aggregates before it shuffles, so a neighbourhood or source with a large share of the
 requests costs no more than any other.
@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.functions.reuse import computed_once
 from civicspark.functions.timestamps import parse_timestamp, utc_date
 from civicspark.functions.weeks import (
     FIRST_YEAR,
@@ -20,14 +21,14 @@ from civicspark.functions.weeks import (
     first_monday_week_start,
     iso_week_start,
 )
-from civicspark.operators.quality import REQUEST_RULES, accepted, is_given, passes
-from civicspark.operators.taxonomy import STANDARD_KEYWORDS, Keywords, map_categories
+from civicspark.operators.quality import REQUEST_RULES, accepted
+from civicspark.operators.taxonomy import ensure_category
 
 YearBasis = Literal["calendar", "iso"]
 
 CELL = ("week_start", "category", "neighbourhood")
 
-_IN_ISO_YEARS = (
+IN_PLAUSIBLE_YEARS = (
     f"opened_at >= timestamp'{date.fromisocalendar(FIRST_YEAR, 1, 1)} 00:00:00Z'"
     f" AND opened_at < timestamp'{date.fromisocalendar(LAST_YEAR + 1, 1, 1)} 00:00:00Z'"
 )
@@ -35,8 +36,7 @@ _IN_ISO_YEARS = (
 
 def with_instant(requests: DataFrame, column: str, name: str) -> DataFrame:
     """Add the instant that a text column names, null where it is unreadable."""
-    # Spark copies a plain expression into every filter that uses it. A generator's result is computed once.
-    return requests.withColumn(name, F.explode(F.array(parse_timestamp(column))))
+    return requests.withColumn(name, computed_once(parse_timestamp(column)))
 
 
 def drop_bad_dates(requests: DataFrame) -> DataFrame:
@@ -50,13 +50,13 @@ def with_calendar(requests: DataFrame) -> DataFrame:
     return dated.withColumns(calendar_parts("_opened_on")).drop("_opened_on")
 
 
-def counted_requests(log: DataFrame, keywords: Keywords = STANDARD_KEYWORDS) -> DataFrame:
-    """The raw requests that count as demand, with category and calendar parts.
+def counted_requests(log: DataFrame) -> DataFrame:
+    """The raw or normalized requests that count as demand, with category and calendar parts.
 
     They name a type and a neighbourhood, and were opened at a readable time in a plausible year.
     """
-    dated = drop_bad_dates(accepted(log, REQUEST_RULES)).where(_IN_ISO_YEARS)
-    return map_categories(with_calendar(dated), keywords=keywords)
+    dated = drop_bad_dates(accepted(log, REQUEST_RULES)).where(IN_PLAUSIBLE_YEARS)
+    return ensure_category(with_calendar(dated))
 
 
 def weekly_volume(requests: DataFrame, year_basis: YearBasis = "iso") -> DataFrame:
@@ -106,27 +106,3 @@ def week_key_audit(requests: DataFrame) -> DataFrame:
             "n_misfiled",
         )
     )
-
-
-def quality_by_source(log: DataFrame) -> DataFrame:
-    """Per source file, its missing values and the fate of each row: rejected, undatable, implausible, counted."""
-    missing = {
-        "missing_type": "service_type",
-        "missing_area": "neighbourhood",
-        "missing_opened": "opened_date",
-        "missing_closed": "closed_date",
-        "missing_address": "address",
-    }
-    valid = passes(REQUEST_RULES)
-    return (
-        with_instant(log, "opened_date", "opened_at")
-        .groupBy("source_file")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            *(F.expr(f"count_if(NOT {is_given(column)}) AS {name}") for name, column in missing.items()),
-            F.expr(f"count_if(NOT ({valid})) AS n_rejected"),
-            F.expr(f"count_if({valid} AND opened_at IS NULL) AS n_bad_date"),
-            F.expr(f"count_if({valid} AND NOT ({_IN_ISO_YEARS})) AS n_bad_year"),
-            F.expr(f"count_if({valid} AND {_IN_ISO_YEARS}) AS n_counted"),
-        )
-    )

@@ -39,6 +39,11 @@ def map_categories(
     return _first_match(rows, column, choices, literal(OTHER), "category")
 
 
+def ensure_category(requests: DataFrame) -> DataFrame:
+    """Add the standard category, unless the requests have already been given one."""
+    return requests if "category" in requests.columns else map_categories(requests)
+
+
 def category_counts(requests: DataFrame) -> DataFrame:
     """The number of requests per category."""
     return requests.groupBy("category").agg(F.expr("count(*) AS n_requests"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.hierarchy import LEAF
+from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.normalize import fill_unknown
 from civicspark.operators.ordering import number_in_order
-from civicspark.operators.taxonomy import STANDARD_KEYWORDS, Keywords, map_categories
+from civicspark.operators.taxonomy import map_categories
 
 REQUEST_ID = "service_request_id"
 
@@ -49,7 +52,7 @@ def download_changes(downloads: DataFrame) -> DataFrame:
     by_time = f"OVER (PARTITION BY {REQUEST_ID} ORDER BY download_no)"
     listings = (
         downloads.distinct()
-        .join(timeline, "fetched_at")
+        .join(broadcast_if_small(timeline), "fetched_at")
         .selectExpr(REQUEST_ID, *timeline.columns, f"struct({content}) AS now")
         .selectExpr(
             "*",
@@ -71,13 +74,13 @@ def download_changes(downloads: DataFrame) -> DataFrame:
     )
 
 
-def open_backlog(current: DataFrame, keywords: Keywords = STANDARD_KEYWORDS) -> DataFrame:
-    """Per category and neighbourhood, all requests, those not closed, and the oldest of these."""
+def open_backlog(current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per category, neighbourhood and any columns ``by``: all requests, those not closed, and the oldest of these."""
     is_open = "NOT (lower(trim(status)) <=> 'closed')"
     placed = fill_unknown(current.withColumnRenamed("neighborhood", "neighbourhood"))
     return (
-        map_categories(placed, "service_name", keywords)
-        .groupBy(*LEAF)
+        map_categories(placed, "service_name")
+        .groupBy(*LEAF, *by)
         .agg(
             F.expr("count(*) AS n_requests"),
             F.expr(f"count_if({is_open}) AS n_open"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicspark.operators.demand import YearBasis, drop_bad_dates, weekly_volume, with_calendar
 from civicspark.operators.features import weekly_features
 from civicspark.operators.quality import FEATURE_RULES, REQUEST_RULES, accepted
-from civicspark.operators.taxonomy import map_categories
+from civicspark.operators.taxonomy import ensure_category
 from civicspark.operators.weather import weekly_weather
 from civicspark.plans.gates import quarantine, quarantine_path
 from civicspark.session import materialize
@@ -34,9 +34,7 @@ def build_features(
     if ``strict``, they fail the job. Features meant for training need the ``iso`` year basis, the only one
     under which year and week name one week.
     """
-    requests = accepted(read_requests(spark, input_path), REQUEST_RULES)
-    if "category" not in requests.columns:
-        requests = map_categories(requests)
+    requests = ensure_category(accepted(read_requests(spark, input_path), REQUEST_RULES))
     if not weather_path:
         log.warning("No weather source given; rain and temperature will be 0")
     weather = weekly_weather(spark.read.parquet(weather_path)) if weather_path else None

@@ -86,11 +86,12 @@ def summarize_run(spark: SparkSession, paths: RunPaths) -> DataFrame:
         F.expr("sum(n_outliers) AS n_outliers"),
         F.expr("avg(rain_mm) AS mean_rain_mm"),
     )
+    ranking = spark.read.parquet(f"{paths.report}/ranking")
     insights = spark.read.parquet(f"{paths.report}/insights").where("direction != 'none'")
     for findings in (
         spark.read.parquet(paths.models).select(*LEAF, "status"),
         spark.read.parquet(f"{paths.evaluation}/{VERDICTS}").select(*LEAF, *METRIC_COLUMNS),
-        spark.read.parquet(f"{paths.report}/ranking").selectExpr("string(NULL) AS category", "neighbourhood", "area_rank"),
+        ranking.selectExpr("string(NULL) AS category", "neighbourhood", "area_rank"),
         insights.selectExpr(*LEAF, "direction AS alert"),
     ):
         summary = join_null_safe(summary, findings, LEAF, "left")

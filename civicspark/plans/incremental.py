@@ -25,7 +25,8 @@ def source_names(requests: DataFrame) -> list[str]:
 
 def refresh_sources(deliveries: DataFrame, output_path: str, load_id: int) -> SourceStore:
     """Replace the outputs of the source files that ``deliveries`` holds in full, noting the load on their rows."""
-    requests = normalize_requests(deliveries).withColumns({"load_id": F.lit(load_id), "reasons": reasons(REQUEST_RULES)})
+    marks = {"load_id": F.lit(load_id), "reasons": reasons(REQUEST_RULES)}
+    requests = normalize_requests(deliveries).withColumns(marks)
     store = SourceStore(deliveries.sparkSession, output_path, requests.schema)
     store.replace(requests, source_names(deliveries), regroup=True)
     return store
@@ -36,10 +37,13 @@ def current_request_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, f"{FEED_DOWNLOADS}, first_seen timestamp, last_seen timestamp, bucket int", "bucket")
 
 
-def upsert_downloads(downloads: DataFrame, table: MergeTable) -> None:
-    """Merge downloads of the feed into the current requests. A stale version never replaces a newer one."""
+def upsert_downloads(downloads: DataFrame, table: MergeTable) -> list[str]:
+    """Merge downloads of the feed into the current requests, and return the buckets that this touched.
+
+    A stale version in a later download never replaces a newer one.
+    """
     versions = as_versions(downloads).withColumn("bucket", id_bucket(REQUEST_ID))
-    table.upsert(versions, lambda stored, arrived: current_versions(stored.unionByName(arrived)))
+    return table.upsert(versions, lambda stored, arrived: current_versions(stored.unionByName(arrived)))
 
 
 def weekly_feature_table(spark: SparkSession, path: str) -> MergeTable:

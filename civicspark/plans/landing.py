@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.functions.timestamps import utc_stamp
+from civicspark.functions.timestamps import parse_timestamp, utc_stamp
+from civicspark.operators.quality import assert_not_null
 from civicspark.sources.raw_zone import read_download, write_snapshot, write_snapshots
 
 log = logging.getLogger(__name__)
@@ -38,9 +39,11 @@ def land_requests(
 
 def land_downloads(downloads: DataFrame, city: str, raw_dir: str) -> list[str]:
     """Land each download of the feed under the stamp of its ``fetched_at``, and return the snapshots' names."""
-    timed = downloads.withColumn("fetched_at", F.expr("CAST(fetched_at AS timestamp)"))
+    if dict(downloads.dtypes)["fetched_at"] == "string":
+        downloads = downloads.withColumn("fetched_at", parse_timestamp("fetched_at"))
     name = F.concat(F.lit(f"{city}_{REQUEST_DATASET}_"), utc_stamp("fetched_at"), F.lit(".csv"))
-    names = write_snapshots(timed.withColumn("snapshot", name).drop("fetched_at"), raw_dir)
+    named = assert_not_null(downloads, "fetched_at").withColumn("snapshot", name)
+    names = write_snapshots(named.drop("fetched_at"), raw_dir)
     log.info("Landed %d snapshots in %s", len(names), raw_dir)
     return names
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.operators import demand, taxonomy
+from civicspark.operators import deliveries, demand, taxonomy
 from civicspark.operators.hierarchy import as_weekly_counts
 from civicspark.operators.quality import COUNT_RULES, REQUEST_RULES, TRAINING_RULES
 from civicspark.plans.gates import quarantine
 from civicspark.plans.normalization import normalize_table
-from civicspark.queries.shared_sql import DATED, VALID_REQUEST, category_of, given, in_utc, or_unknown
+from civicspark.queries import inputs
+from civicspark.queries.shared_sql import COUNTED, DATED, VALID_REQUEST, category_of, given, in_utc, or_unknown
 from civicspark.session import scratch_folder
 from civicspark.sources.tables import read_table, table_path
 
@@ -86,7 +87,7 @@ FROM request_log WHERE NOT {VALID_REQUEST}"""
 
 def request_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of each export, from missing values to what reaches the weekly counts."""
-    return demand.quality_by_source(read_table(spark, data_dir, "request_log"))
+    return deliveries.quality_by_source(read_table(spark, data_dir, "request_log"))
 
 
 QUALITY_BY_SOURCE_SQL = f"""
@@ -105,6 +106,33 @@ SELECT source_file, count(*) AS n_rows,
 FROM fates GROUP BY source_file"""
 
 
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each category's weekly volumes are so many weeks after the week has ended."""
+    return deliveries.reporting_delay(inputs.counted_requests(spark, data_dir))
+
+
+REPORTING_DELAY_SQL = f"""
+WITH {COUNTED}, delays AS (
+    SELECT category, greatest(({in_utc("received_at")}::date - week_start) // 7, 0)::int AS weeks_late,
+        cume_dist() OVER (PARTITION BY category ORDER BY weeks_late) AS completeness
+    FROM counted)
+SELECT category, weeks_late, count(*) AS n_requests, completeness FROM delays GROUP BY ALL"""
+
+
+def repeated_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each export are new tickets, and how many repeat one and so inflate the volumes."""
+    return deliveries.repeated_tickets(read_table(spark, data_dir, "request_log"))
+
+
+REPEATED_TICKETS_SQL = """
+SELECT source_file, count(*) AS n_rows, count(*) FILTER (delivery = 1) AS n_new,
+    count(*) FILTER (delivery > 1) AS n_repeats, n_repeats / n_rows AS repeat_share
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, source_file) AS delivery
+    FROM request_log)
+GROUP BY source_file"""
+
+
 def validate_weekly_counts(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Quarantine the weekly tallies that break a training rule. One that only lacks rain is still ``usable``."""
     counts = as_weekly_counts(read_table(spark, data_dir, "weekly_counts"))

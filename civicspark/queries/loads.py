@@ -29,9 +29,12 @@ def refresh_source_outputs(spark: SparkSession, data_dir: str, *, cutoff: dateti
     grown = incremental.source_names(log.where(~is_early))
     store = incremental.refresh_sources(log.where(F.col("source_file").isin(grown)), path, load_id=2)
 
-    final = store.requests().groupBy("source_file").agg(F.expr("count(*) AS n_rows"), F.expr("max(load_id) AS last_load"))
-    return final.join(first, "source_file", "left").selectExpr(
-        "source_file", "nvl(first_rows, 0) AS first_rows", "n_rows", "last_load"
+    return (
+        store.requests()
+        .groupBy("source_file")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("max(load_id) AS last_load"))
+        .join(first, "source_file", "left")
+        .selectExpr("source_file", "nvl(first_rows, 0) AS first_rows", "n_rows", "last_load")
     )
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.forecast import additive, boosted, pooled
+from civicspark.forecast import additive, boosted, comparison, pooled
 from civicspark.forecast.histories import trainable
 from civicspark.operators.hierarchy import LEAF, NODE
 from civicspark.operators.metrics import with_backtest_scores
 from civicspark.operators.series import regression_frame
 from civicspark.plans.training import Training, train_models, write_forecasts
 from civicspark.queries import inputs
-from civicspark.session import scratch_folder
+from civicspark.session import materialize, scratch_folder
 from civicspark.sources.tables import store_table, table_path
 
 _PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
@@ -36,6 +36,11 @@ def backtest_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.drop("yhat_lower", "yhat_upper")
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every long series, how the baselines, a straight line and the additive model rank on the same folds."""
+    return comparison.forecast_skill(materialize(inputs.node_series(spark, data_dir)))
+
+
 def train_additive_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and store an additive model per node; return its holdout and, once reloaded, its final predictions."""
     training = _train(spark, data_dir, "additive")

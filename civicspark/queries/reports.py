@@ -18,8 +18,8 @@ _LOCATED = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0
 def build_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report's tables, and return them as one: the top ten with heat points, and the insights."""
     report = build_report(spark, table_path(data_dir, "weekly_counts"), scratch_folder(spark, "report"))
-    placed = ("area_rank", "volume", "latitude", "longitude")
-    ranking = report.heat_points.selectExpr("'ranking' AS section", "string(NULL) AS category", "neighbourhood", *placed)
+    placed = ("neighbourhood", "area_rank", "volume", "latitude", "longitude")
+    ranking = report.heat_points.selectExpr("'ranking' AS section", "string(NULL) AS category", *placed)
     insights = report.insights.selectExpr("'insight' AS section", *LEAF, "cur AS volume", "delta_pct", "message")
     return ranking.unionByName(insights, allowMissingColumns=True)
 

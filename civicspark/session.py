@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -62,9 +61,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under the shared root that lasts as long as this application."""
-    folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-    files.make_folder(spark, folder, until_exit=True)
-    return folder
+    return files.new_temporary_folder(spark, shared_root(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -37,13 +37,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str, *, until_exit: bool = False) -> None:
-    """Make a folder unless it exists. With ``until_exit``, a folder made here goes when the JVM ends."""
+def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        system.mkdirs(location)
-        if until_exit:
-            system.deleteOnExit(location)
+    system.mkdirs(location)
+
+
+def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder of a new, random name under ``parent``, which goes away when this application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -67,7 +72,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder under ``parent``, and remove it once the block has succeeded.
+    """Make a folder of a new, random name under ``parent``, and remove it once the block has succeeded.
 
     After a failure it stays, since it may hold the only copy of rows that a recovery needs.
     """

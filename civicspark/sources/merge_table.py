@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicspark.session import cached
 from civicspark.sources import files
-from civicspark.sources.tables import read_stored
+from civicspark.sources.tables import read_stored, replace_partitions
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -43,9 +43,10 @@ class MergeTable:
     schema: str
     partition: str
 
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first upsert."""
-        return read_stored(self.spark, self.path, self.schema)
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows of all partitions or the given ones; none before the first upsert."""
+        rows = read_stored(self.spark, self.path, self.schema)
+        return rows if partitions is None else rows.where(self._partition_text.isin(list(partitions)))
 
     def partitions(self) -> list[str]:
         """The stored values of the partition column as text, in order, found without reading any rows."""
@@ -53,20 +54,25 @@ class MergeTable:
         names = files.list_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def upsert(self, changes: DataFrame, merge: Merge) -> None:
-        """Replace the partitions that ``changes`` touch with ``merge(their stored rows, changes)``.
+    def upsert(self, changes: DataFrame, merge: Merge) -> list[str]:
+        """Replace the partitions that ``changes`` touch with ``merge(their stored rows, changes)``, and name them.
 
         ``merge`` must change nothing when it sees the same changes again. An upsert whose outcome is
         unknown can then simply be repeated.
         """
         self._finish_interrupted()
         if not self.partitions():
-            self._publish(merge(self.read().limit(0), changes).hint("rebalance", self.partition))
-            return
+            self._publish(merge(self.read([]), changes).hint("rebalance", self.partition))
+            return self.partitions()
         with cached(changes):
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+            touched = [row[0] for row in changes.select(self._partition_text).distinct().collect()]
             if touched:
-                self._replace(merge(self.read().where(F.col(self.partition).isin(touched)), changes))
+                self._replace(merge(self.read(touched), changes))
+        return touched
+
+    @property
+    def _partition_text(self) -> Column:
+        return F.col(self.partition).cast("string")
 
     def _replace(self, merged: DataFrame) -> None:
         with files.staging_folder(self.spark, f"{self.path}/_pending") as pending:
@@ -85,5 +91,4 @@ class MergeTable:
         files.move(self.spark, f"{pending}/_COMPLETE", f"{pending}/_PUBLISHED")
 
     def _publish(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+        replace_partitions(rows, self.path, self.partition)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from civicspark.session import run_together
 from civicspark.sources import files
+from civicspark.sources.tables import replace_partitions
 
 REQUESTS = "requests"
 QUARANTINE = "quarantine"
@@ -89,8 +90,7 @@ class SourceStore:
         routed = rows.withColumns({"zone": zone, "output_name": output_name()})
         if regroup:
             routed = routed.hint("rebalance", "zone", "output_name")
-        writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("zone", "output_name").parquet(self.root)
+        replace_partitions(routed, self.root, "zone", "output_name")
 
         # A dynamic overwrite passes over outputs that got no rows, which would keep their old ones.
         outdated = {folder for folder, file in earlier.items() if files.exists(self.spark, file)}

@@ -1,4 +1,4 @@
-"""Whole Parquet tables, and metrics as JSON records."""
+"""Parquet tables, and metrics as JSON records."""
 
 from __future__ import annotations
 
@@ -32,6 +32,11 @@ def store_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Overwrite those partitions of the Parquet table at ``path`` that ``rows`` fall into, and no others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 def write_metrics(metrics: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the JSON records at ``path`` with one record of keys and the three metrics per row."""
     metrics.select(*keys, *METRIC_COLUMNS).write.mode("overwrite").json(path)

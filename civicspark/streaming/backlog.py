@@ -3,34 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicspark.operators.hierarchy import LEAF
 from civicspark.operators.versions import open_backlog
 from civicspark.plans.incremental import current_request_table, upsert_downloads
 from civicspark.sources.schemas import FEED_DOWNLOADS
-from civicspark.sources.tables import read_stored, store_table
+from civicspark.sources.tables import read_stored, replace_partitions, store_table
 from civicspark.streaming.watch import Watch
 
+# The tables that the stream keeps in its output folder.
 BACKLOG = "backlog"
+BACKLOG_BY_BUCKET = "backlog_by_bucket"
 CURRENT_REQUESTS = "current_requests"
 
+_BACKLOG = "category string, neighbourhood string, n_requests bigint, n_open bigint, oldest_open timestamp"
+
 
 def read_backlog(spark: SparkSession, output_path: str) -> DataFrame:
     """The backlog that ``stream_open_backlog`` currently holds."""
-    schema = "category string, neighbourhood string, n_requests bigint, n_open bigint, oldest_open timestamp"
-    return read_stored(spark, f"{output_path}/{BACKLOG}", schema)
+    return read_stored(spark, f"{output_path}/{BACKLOG}", _BACKLOG)
 
 
 def stream_open_backlog(spark: SparkSession, watch: Watch, output_path: str) -> StreamingQuery:
     """Keep the current version of every request, and from those the backlog per category and neighbourhood.
 
-    A request can close or move to another group, which running totals can't take back. So the stream's
-    state is the table of current versions, and the backlog is aggregated from it after each batch.
+    A request can close or move to another group, which running totals can't take back. So the stream's state
+    is the table of current versions. A batch recounts the buckets of it that it touched, and adds up all buckets.
     """
     current = current_request_table(spark, f"{output_path}/{CURRENT_REQUESTS}")
+    subtotal_path = f"{output_path}/{BACKLOG_BY_BUCKET}"
 
     def refresh(downloads: DataFrame, _batch_no: int) -> None:
-        upsert_downloads(downloads, current)
-        store_table(open_backlog(current.read()), f"{output_path}/{BACKLOG}")
+        touched = upsert_downloads(downloads, current)
+        replace_partitions(open_backlog(current.read(touched), [current.partition]), subtotal_path, current.partition)
+        totals = (
+            read_stored(spark, subtotal_path, _BACKLOG)
+            .groupBy(*LEAF)
+            .agg(
+                F.expr("sum(n_requests) AS n_requests"),
+                F.expr("sum(n_open) AS n_open"),
+                F.expr("min(oldest_open) AS oldest_open"),
+            )
+        )
+        store_table(totals, f"{output_path}/{BACKLOG}")
 
     return watch.start(watch.parquet_rows(spark, FEED_DOWNLOADS), refresh, output_path)

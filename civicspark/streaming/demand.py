@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicspark.functions.timestamps import SECONDS_PER_DAY, utc_date
+from civicspark.functions.timestamps import SECONDS_PER_DAY
 from civicspark.operators.alerts import STANDARD_RULE, AlertRule, dated_alerts
+from civicspark.operators.deliveries import with_weeks_late
 from civicspark.operators.demand import CELL, counted_requests
 from civicspark.operators.series import series_frame
 from civicspark.session import cached
@@ -19,6 +20,7 @@ from civicspark.sources.schemas import REQUEST_LOG
 from civicspark.sources.tables import read_stored, store_table
 from civicspark.streaming.watch import Watch
 
+# The tables that the stream of alerts keeps in its output folder.
 ALERTS = "alerts"
 RECENT_WEEKS = "recent_weeks"
 
@@ -44,12 +46,11 @@ def stream_weekly_volume(spark: SparkSession, watch: Watch, output_path: str) ->
 def add_batch(table: MergeTable, arrivals: DataFrame, batch_no: int) -> None:
     """Add a batch of requests to the weekly volumes. Each row notes its last batch, and ignores a repeat of it."""
     cells = (
-        counted_requests(arrivals)
-        .withColumn("received_on", utc_date("received_at"))
+        with_weeks_late(counted_requests(arrivals))
         .groupBy(*CELL)
         .agg(
             F.expr("count(*) AS added"),
-            F.expr("count_if(datediff(received_on, week_start) >= 7) AS added_late"),
+            F.expr("count_if(weeks_late > 0) AS added_late"),
             F.expr("max(received_at) AS received_at"),
         )
         .withColumn("quarter", F.trunc("week_start", "quarter"))

@@ -20,7 +20,7 @@ SERVICE_TYPES = [
     *("Pothole", "GRAFFITI on mattress", "Mattress with graffiti", "Streetlight over POTHOLE", "Street Light Out"),
     *("Large Item", "Noise", "noise", "CAFÉ patio", "路面の相談", "50% b_f (urgent)", "it's a \\ ${x}", " ", "unknown"),
 ]
-AREAS = ["Quillmere Centre"] * 6 + ["quillmere centre", "Café", "Café", " ", "a_b", "b", "Ｚ", "😀", "1:2"]
+AREAS = ["Quillmere Centre"] * 6 + ["quillmere centre", "Café", "Cafe\u0301", " ", "a_b", "b", "Ｚ", "😀", "1:2"]
 ADDRESSES = ["1 Elm St"] * 4 + ['2, "Oak"', "3\\", " 4 ", "5\nb", "6\r\nb", '""', "#7", "NA", "null", "é", "\t"]
 MISSING = [None, "", "Unknown"]
 ODD_TIMES = [
@@ -136,9 +136,9 @@ class _Draw(random.Random):
         }
         fields = ["Pothole", "Elm", "2025-01-05", '"a;""b"""', "46.5", "-1e2", "46,81", " x ", "\\", "#1", "inf"]
         rows = [("blank.csv", 1, "  "), ("header.csv", 7, "service_type;opened"), ("good.csv", 2, "Pothole;Elm;soon")]
-        rows.append(("good.csv", 1, "﻿service_type;neighbourhood;opened"))
+        rows.append(("good.csv", 1, "\ufeffservice_type;neighbourhood;opened"))
         for name, header in headers.items():
-            lines = [*self.choice([[], ["", "  "]]), self.choice(["", "﻿"]) + ";".join(header)]
+            lines = [*self.choice([[], ["", "  "]]), self.choice(["", "\ufeff"]) + ";".join(header)]
             for _ in range(60):
                 width = self.mostly(len(header), range(len(header) + 3), 0.3)
                 values = (self.mostly(self.choice(fields), ["", "NA", '"null"', '""', "Unknown"]) for _ in range(width))
@@ -162,9 +162,9 @@ class _Draw(random.Random):
         return self.with_repeats(rows)
 
     def budget_lines(self) -> list[tuple]:
-        amounts = [0, -7, 1200, 2**40, None]
+        years, amounts = [2024, 2025, 1900, None], [0, -7, 1200, 2**40, None]
         rows = [
-            (self.choice([2024, 2025, 1900, None]), self.text(ADDRESSES), self.text(SERVICE_TYPES), self.choice(amounts))
+            (self.choice(years), self.text(ADDRESSES), self.text(SERVICE_TYPES), self.choice(amounts))
             for _ in range(150)
         ]
         return self.with_repeats([*rows, (None,) * 4, (2030, "", "", None)])
@@ -184,7 +184,8 @@ class _Draw(random.Random):
         rows += [(2025, week, "Other", "tie", volume, 0.0) for week, volume in enumerate([19] * 4 + [24], start=22)]
         rows += [(2025, week, "a", "tie", volume, 0.0) for week, volume in enumerate([31, 49], start=25)]
         for _ in range(200):
-            year, week = self.choice([2021, 2022, 1999, 2101, 2**31 - 1, None]), self.choice([1, 53, 0, 2**31 - 1, None])
+            year = self.choice([2021, 2022, 1999, 2101, 2**31 - 1, None])
+            week = self.choice([1, 53, 0, 2**31 - 1, None])
             rows.append((year, week, self.text(CATEGORIES), self.text(["x"]), self.choice([5, 0, -1, None]), 1.0))
         return rows + [row for row in rows if row[3] == "b"]
 
@@ -212,8 +213,10 @@ class _Draw(random.Random):
     def forecast_log(self) -> list[tuple]:
         rows = []
         for _ in range(900):
-            run_id, monday = self.choice([1, self.randrange(40), -(2**61)]), date(2022, 1, 3) + timedelta(weeks=self.randrange(170))
-            y, yhat = self.mostly(float(self.randint(8, 12)), [None, NAN]), self.mostly(self.uniform(5, 15), [None, INF])
+            run_id = self.choice([1, self.randrange(40), -(2**61)])
+            monday = date(2022, 1, 3) + timedelta(weeks=self.randrange(170))
+            y = self.mostly(float(self.randint(8, 12)), [None, NAN])
+            yhat = self.mostly(self.uniform(5, 15), [None, INF])
             rows.append((run_id, monday, y, yhat, self.mostly(9.0, [None, -INF], 0.3), self.mostly(11.0, [None, NAN])))
         day = date(2025, 1, 6)
         rows += [(101, day, 0.1, 0.1, None, None)] * 7
@@ -222,11 +225,12 @@ class _Draw(random.Random):
 
     def weather_responses(self) -> list[tuple]:
         broken = [None, "", "<html>", '{"hourly": [{"temp": 1}, {"te', '{"hourly": []}', '{"hourly": null}', "{}", "[]"]
+        bare_hours = [{}, {"rain": None, "x": [1]}]
         rows = []
         for response_id in range(500):
             year, week, _ = (date(2025, 6, 23) - timedelta(weeks=self.randrange(180))).isocalendar()
             hours = [
-                self.mostly({"temp": self.randint(-5, 25), "rain": {"1h": self.random()}}, [{}, {"rain": None, "x": [1]}])
+                self.mostly({"temp": self.randint(-5, 25), "rain": {"1h": self.random()}}, bare_hours)
                 for _ in range(self.randint(1, 4))
             ]
             payload = self.mostly(json.dumps({"lat": 1, "hourly": hours}), broken)
@@ -234,7 +238,8 @@ class _Draw(random.Random):
         return rows
 
     def taxonomy_rules(self) -> list[tuple]:
-        keywords = ["pothole", "POTHOLE", "café", "路面", "50%", "b_f", "(urgent)", "n.ise", " ", "'s a \\ ${x}", "", None]
+        keywords = ["pothole", "POTHOLE", "café", "路面", "50%", "b_f", "(urgent)", "n.ise", "'s a \\ ${x}"]
+        keywords += [" ", "", None]
         return [
             (rule_id, self.choice([-1, 5, 5, None]), self.choice(keywords), self.choice(["A", "it's", "", None]))
             for rule_id in range(-2, 30)

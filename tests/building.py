@@ -54,7 +54,8 @@ def request(
 
 def listing(request_id: int, status: str | None, updated: str | None, fetched: str, area: str | None = "Elm") -> tuple:
     """A row of a feed download."""
-    return (request_id, "Pothole", status, utc("2025-01-01"), updated and utc(updated), None, area, 1.0, 2.0, utc(fetched))
+    times = (utc("2025-01-01"), updated and utc(updated))
+    return (request_id, "Pothole", status, *times, None, area, 1.0, 2.0, utc(fetched))
 
 
 def write_files(folder: Path, texts: dict[str, str]) -> str:

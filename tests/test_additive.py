@@ -28,7 +28,8 @@ def test_a_planted_trend_season_and_rain_effect_are_recovered(spark):
 
 def test_under_two_years_there_is_no_season_and_constant_rain_has_no_effect(spark):
     fitted = additive.fit(histories(spark, [0.1] * 208, short=PLANTED[:105], long=PLANTED[:106]))
-    assert rows_of(fitted.selectExpr("neighbourhood", "size(season)", "rain_coef")) == [("long", 10, 0), ("short", 0, 0)]
+    effects = fitted.selectExpr("neighbourhood", "size(season)", "rain_coef")
+    assert rows_of(effects) == [("long", 10, 0), ("short", 0, 0)]
 
 
 def test_a_constant_series_is_fitted_exactly(spark):
@@ -93,7 +94,8 @@ def test_widening_intervals_cover_wandering_trends_where_constant_ones_fail(spar
 
 
 def test_a_turning_point_is_found_where_it_was_planted(spark):
-    bent = trends.fit_bent_trends(histories(spark, bent=400 - 3 * np.abs(WEEKS - 99), straight=100 + WEEKS), penalty=0.01)
+    nodes = histories(spark, bent=400 - 3 * np.abs(WEEKS - 99), straight=100 + WEEKS)
+    bent = trends.fit_bent_trends(nodes, penalty=0.01)
     points = trends.turning_points(bent).toPandas().sort_values("ds")
     assert set(points.neighbourhood) == {"bent"}
     assert points.ds[(points.slope_before - points.slope_after).idxmax()] == monday(99)

@@ -40,7 +40,7 @@ def test_short_records_are_padded_and_long_ones_skipped(spark, tmp_path):
 
 
 def test_only_the_first_filled_line_is_the_header(spark, tmp_path):
-    texts = {"a.csv": "\n  \n﻿a;b\n\na;b\n", "b.csv": "﻿a\r\n\r\n1\r\n2"}
+    texts = {"a.csv": "\n  \n\ufeffa;b\n\na;b\n", "b.csv": "\ufeffa\r\n\r\n1\r\n2"}
     assert scan(spark, tmp_path, texts) == [("a.csv", ["a", "b"]), ("b.csv", ["1"]), ("b.csv", ["2"])]
 
 
@@ -57,14 +57,15 @@ def test_a_long_quoted_field_is_read_whole(spark, tmp_path):
 def test_a_large_file_is_read_by_several_tasks(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     folder = write_files(tmp_path, {"a.csv": "n;x\n" + "".join(f"{n};x\n" for n in range(2000))})
-    records = scan_records(spark, find_exports(spark, folder)).selectExpr("int(field_values[0])", "spark_partition_id()")
-    numbers, tasks = zip(*rows_of(records), strict=True)
+    records = scan_records(spark, find_exports(spark, folder))
+    numbers, tasks = zip(*rows_of(records.selectExpr("int(field_values[0])", "spark_partition_id()")), strict=True)
     assert list(numbers) == list(range(2000))
     assert len(set(tasks)) > 4
 
 
 def test_the_profile_reports_unreadable_files_and_goes_on(spark, tmp_path, caplog):
-    texts = {"a.csv": 'x;"y;z"\n', "b.csv": '"x";"y;z"\n1\n', "c.csv": " x,y\n", "d.csv": "\n \n", "e.csv": "", "_f.csv": "x"}
+    texts = {"a.csv": 'x;"y;z"\n', "b.csv": '"x";"y;z"\n1\n', "c.csv": " x,y\n"}
+    texts |= {"d.csv": "\n \n", "e.csv": "", "_f.csv": "x"}
     assert rows_of(profile_exports(spark, write_files(tmp_path, texts)).drop("error")) == [
         ("_f.csv", False, None, None, None),
         ("a.csv", True, ";", ["x", "y;z"], 2),
@@ -125,7 +126,12 @@ def test_an_empty_folder_is_reported_and_an_absent_one_fails(spark, tmp_path, ca
 
 def test_strictly_one_invalid_record_withholds_its_file_and_no_other(spark, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out"
-    texts = {"bad.csv": HEADER + "x;Elm;x\nx;;x\n", "blank.csv": "\n", "good.csv": HEADER + "x;Elm;x\n;;;\n", "new.csv": HEADER}
+    texts = {
+        "bad.csv": HEADER + "x;Elm;x\nx;;x\n",
+        "blank.csv": "\n",
+        "good.csv": HEADER + "x;Elm;x\n;;;\n",
+        "new.csv": HEADER,
+    }
     assert rows_of(normalize_exports_strictly(spark, write_files(raw, texts), str(out))) == [
         ("bad.csv", "failed", 2, 0, 1, None, 0),
         ("blank.csv", "unreadable", 0, 0, 0, None, 0),

@@ -1,5 +1,3 @@
-import itertools
-
 import pytest
 
 from civicspark.operators.demand import CELL, counted_requests, weekly_volume
@@ -78,7 +76,7 @@ def test_neither_order_nor_repetition_of_downloads_matters(spark, tmp_path, orde
 def test_a_request_that_skips_a_download_is_removed_and_added_again(spark):
     days = ["2025-05-01", "2025-05-08", "2025-05-15"]
     rows = [listing(1, "open", None, days[0]), listing(1, "open", None, days[2])]
-    rows += itertools.starmap(listing, [(2, None, None, days[0]), (2, None, None, days[1]), (2, "x", None, days[2])])
+    rows += [listing(2, status, None, day) for status, day in zip([None, None, "x"], days, strict=True)]
     changes = download_changes(spark.createDataFrame(rows, FEED_DOWNLOADS))
     assert rows_of(changes) == [
         (utc(days[0]), 1, "added", None, "open"),
@@ -106,4 +104,5 @@ def test_a_redelivery_replaces_its_source_even_with_no_valid_rows(spark, tmp_pat
     deliver(1, request(source="a.csv"), request(source="a"), request(source="b/c.csv"))
     for _ in range(2):
         store = deliver(2, request(source="a.csv"), request(source="a.csv"), request(source="b/c.csv", area=None))
-        assert rows_of(store.counts("source_file", "load_id")) == [("a", 1, 1, 0), ("a.csv", 2, 2, 0), ("b/c.csv", 2, 0, 1)]
+        counts = store.counts("source_file", "load_id")
+        assert rows_of(counts) == [("a", 1, 1, 0), ("a.csv", 2, 2, 0), ("b/c.csv", 2, 0, 1)]

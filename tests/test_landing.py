@@ -13,7 +13,7 @@ from tests.awkward_tables import write_table
 from tests.building import listing, write_files
 from tests.comparing import rows_of
 
-TEXT = st.none() | st.text(alphabet='a,"\\\n\r \t#\'é😀﻿', max_size=5)
+TEXT = st.none() | st.text(alphabet='a,"\\\n\r \t#\'é😀\ufeff', max_size=5)
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -27,11 +27,14 @@ def test_the_gate_wants_finite_metrics_and_a_mape_strictly_below_one(spark):
 
 
 def test_publishing_again_replaces_the_records(spark, tmp_path, caplog):
-    rows = [(1, monday(0), 10.0, 12.0, 9.0, 13.0), (2, monday(0), 1.0, 2.0, None, None), (3, monday(0), None, 1.0, None, None)]
+    pairs = {1: (10.0, 12.0), 2: (1.0, 2.0), 3: (None, 1.0)}
+    rows = [(run_id, monday(0), *pair, 9.0, 13.0) for run_id, pair in pairs.items()]
     source, out = write_table(tmp_path, "forecast_log", rows), tmp_path / "out"
-    publish_run_metrics(spark, source, str(out))
-    assert column_of(publish_run_metrics(spark, source, str(out)), "status", by="run_id") == ["saved", "failed", "no_data"]
-    records = [json.loads(line) for part in (out / "metrics.json").glob("*.json") for line in part.read_text().splitlines()]
+    for _ in range(2):
+        published = publish_run_metrics(spark, source, str(out))
+    assert column_of(published, "status", by="run_id") == ["saved", "failed", "no_data"]
+    lines = "".join(part.read_text() for part in (out / "metrics.json").glob("*.json")).splitlines()
+    records = [json.loads(line) for line in lines]
     assert records == [{"run_id": 1, "rmse": 2.0, "mape": 0.2, "coverage": 1.0}]
     assert "1 runs fail" in caplog.text
 

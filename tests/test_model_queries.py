@@ -77,9 +77,8 @@ def test_backtest_additive(run, weeks):
     last, plain = tested.query("fold == 3"), expected.query("fold == 3")
     assert rmse(last, last.yhat).sum() <= 0.95 * rmse(plain, plain.training_mean).sum()
 
-    nodes = tested.assign(
-        relative=(tested.y - tested.yhat).abs() / tested.y, inside=tested.y.between(tested.yhat_lower, tested.yhat_upper)
-    ).groupby(list(NODE))
+    inside = tested.y.between(tested.yhat_lower, tested.yhat_upper)
+    nodes = tested.assign(relative=(tested.y - tested.yhat).abs() / tested.y, inside=inside).groupby(list(NODE))
     np.testing.assert_allclose(nodes.rmse.max(), rmse(tested, tested.yhat, [*NODE, "fold"]).groupby(list(NODE)).mean())
     np.testing.assert_allclose(nodes[["mape", "coverage"]].min(), nodes[["relative", "inside"]].mean())
 
@@ -92,6 +91,16 @@ def test_backtest_boosted(run, weeks):
     assert tested.coverage.isna().all()
 
 
+def test_forecast_skill(spark, data_dir, weeks):
+    scores = models.forecast_skill(spark, data_dir).toPandas().fillna(dict.fromkeys(LEAF, ""))
+    table = scores.pivot(index=list(NODE), columns="method")
+    assert table.rmse.columns.tolist() == ["additive", "linear", "naive", "seasonal"]
+    assert len(table) == weeks.groupby(list(NODE)).ngroups
+    np.testing.assert_allclose(table.skill, 1 - table.rmse.div(table.rmse.naive, axis=0))
+    np.testing.assert_array_equal(table.method_rank, table.rmse.rank(axis=1, method="first"))
+    assert table.skill.additive.median() > 0
+
+
 def test_train_additive_hierarchy(run, weeks):
     trained = run(models.train_additive_hierarchy)
     assert_same_weeks(trained, weeks)
@@ -120,7 +129,8 @@ def test_fit_boosted_pooled(spark, data_dir, all_weeks):
     dates = sorted(set(frame.ds))
     is_test = frame.ds >= dates[len(dates) * 4 // 5]
     assert_same_weeks(scored, frame[is_test], "lag_mean", "rain_mm")
-    assert rmse(scored, scored.yhat, ["level"]).item() <= 0.75 * rmse(scored, frame.y[~is_test].mean(), ["level"]).item()
+    training_mean = frame.y[~is_test].mean()
+    assert rmse(scored, scored.yhat, ["level"]).item() <= 0.75 * rmse(scored, training_mean, ["level"]).item()
 
 
 def test_forecast_next_weeks(run, all_weeks, weeks):

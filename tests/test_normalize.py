@@ -19,7 +19,8 @@ def test_aliases_of_one_column_merge_by_precedence(spark):
 
 
 def test_missing_text_becomes_unknown_and_coordinates_stay_numbers(spark):
-    schema = "service_type string, neighbourhood string, opened string, address string, latitude double, longitude string"
+    texts = "service_type string, neighbourhood string, opened string, address string"
+    schema = f"{texts}, latitude double, longitude string"
     rows = spark.createDataFrame([("", " Elm ", None, None, math.nan, "1d")], schema)
     assert rows_of(normalize_requests(rows)) == [("Unknown", " Elm ", "Unknown", "Unknown", None, None, "Other")]
 

@@ -34,7 +34,8 @@ def test_every_row_is_either_accepted_or_rejected_with_its_reasons(log):
 
 def test_limits_of_weekly_rows_are_included(spark):
     rows = [(2000, 1, 1), (2100, 53, 1), (1999, 1, 1), (2020, 54, 0), (None, 1, 1)]
-    weekly = spark.createDataFrame(rows, "year int, week int, volume int").selectExpr("*", "'a' category", "'b' neighbourhood")
+    schema = "category string, neighbourhood string, year int, week int, volume int"
+    weekly = spark.createDataFrame([("a", "b", *row) for row in rows], schema)
     assert rows_of(rejected(weekly, FEATURE_RULES), "reasons") == [("week,volume",), ("year",), ("year",)]
 
 

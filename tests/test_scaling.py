@@ -78,7 +78,11 @@ def test_a_run_with_a_third_of_the_rows_is_split_across_tasks(spark, setting):
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     log = spark.range(0, 60_000, 1, 8).selectExpr(
-        "IF(id % 3 = 0, -1, id div 30) AS run_id", "sin(id) AS y", "cos(id) AS yhat", "0D AS yhat_lower", "1D AS yhat_upper"
+        "IF(id % 3 = 0, -1, id div 30) AS run_id",
+        "sin(id) AS y",
+        "cos(id) AS yhat",
+        "0D AS yhat_lower",
+        "1D AS yhat_upper",
     )
     assert "skew=true" in final_plan(forecast_metrics(log, ["run_id"]))
 
@@ -104,7 +108,8 @@ def test_ranking_ties_go_to_the_smaller_code_point(spark):
 
 
 def test_the_best_candidate_skips_failures(spark):
-    rows = spark.createDataFrame([("a", 1, None), ("a", 3, 0.5), ("a", 2, 0.5), ("a", 0, 0.7)], "key string, i int, score double")
+    candidates = [("a", 1, None), ("a", 3, 0.5), ("a", 2, 0.5), ("a", 0, 0.7)]
+    rows = spark.createDataFrame(candidates, "key string, i int, score double")
     assert rows_of(best_candidate(rows, ["key"], "score", "i")) == [("a", 2, 0.5, 3)]
 
 

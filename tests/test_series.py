@@ -73,7 +73,8 @@ def test_the_holdout_is_the_last_fifth_rounded_up(spark):
 
 def test_folds_are_the_same_on_rows_and_on_histories(spark):
     series = series_of(spark, long=[1] * 103, five=[1] * 5, short=[1] * 4)
-    expected = [("five", fold, fold + 1, 1) for fold in range(4)] + [("long", fold, 23 + 20 * fold, 20) for fold in range(4)]
+    expected = [("five", fold, fold + 1, 1) for fold in range(4)]
+    expected += [("long", fold, 23 + 20 * fold, 20) for fold in range(4)]
     for folds in (expanding_folds(series), with_folds(node_histories(series))):
         assert rows_of(folds, "neighbourhood", "fold", "n_train", "n_test") == expected
 
@@ -81,7 +82,8 @@ def test_folds_are_the_same_on_rows_and_on_histories(spark):
 def test_the_two_seasonal_baselines_pick_different_weeks(spark):
     weeks = {date(2024, 1, 15): 5, date(2024, 12, 23): 7, date(2025, 1, 6): 10, date(2025, 1, 13): 20}
     series = series_of(spark, elm=[weeks.get(monday(week)) for week in range(220)])
-    assert rows_of(naive_baselines(node_histories(series)), "naive", "seasonal_naive", "seasonal_latest") == [(15, 7, 5)]
+    baselines = naive_baselines(node_histories(series))
+    assert rows_of(baselines, "naive", "seasonal_naive", "seasonal_latest") == [(15, 7, 5)]
 
 
 @pytest.mark.parametrize(("names", "count"), [((None, ""), 3), (("Other", "oak"), 2), (("other", None), 0)])

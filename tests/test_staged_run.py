@@ -34,7 +34,12 @@ def attempts(spark, tmp_path):
 
 def test_a_stage_that_dies_while_writing_is_retried_and_leaves_no_trace(spark, tmp_path, stage, run):
     run(stage("a"), stage("b", failures=2))
-    assert attempts(spark, tmp_path) == [("a", 1, "succeeded"), ("b", 1, "failed"), ("b", 2, "failed"), ("b", 3, "succeeded")]
+    assert attempts(spark, tmp_path) == [
+        ("a", 1, "succeeded"),
+        ("b", 1, "failed"),
+        ("b", 2, "failed"),
+        ("b", 3, "succeeded"),
+    ]
     assert rows_of(spark.read.parquet(str(tmp_path / "b"))) == [(n,) for n in range(100)]
 
 

@@ -74,9 +74,11 @@ def test_a_request_that_moves_or_closes_leaves_its_old_backlog(spark, deliver, o
     deliver(backlog.stream_open_backlog, "request_snapshots", first)
     assert rows_of(backlog.read_backlog(spark, out), "neighbourhood", "n_open") == [("Elm", 1), ("Unknown", 1)]
 
-    second = [listing(1, "open", "2025-05-02", "2025-05-08", area="Oak"), listing(2, " Closed", "2025-05-02", "2025-05-08")]
+    times = ("2025-05-02", "2025-05-08")
+    second = [listing(1, "open", *times, area="Oak"), listing(2, " Closed", *times)]
     deliver(backlog.stream_open_backlog, "request_snapshots", second + first)
-    assert rows_of(backlog.read_backlog(spark, out).drop("category")) == [("Elm", 1, 0, None), ("Oak", 1, 1, utc("2025-01-01"))]
+    groups = backlog.read_backlog(spark, out).drop("category")
+    assert rows_of(groups) == [("Elm", 1, 0, None), ("Oak", 1, 1, utc("2025-01-01"))]
 
 
 def test_a_run_can_fall_out_of_its_gate(spark, deliver, out):
@@ -99,5 +101,6 @@ def test_each_export_is_processed_once(spark, tmp_path, out):
     first = "opened;local area;service_type\nx;Elm;Pothole\nx;;Pothole\n"
     assert counts_after({"a [1].csv": first, "year=2020/b.csv": first, "c.txt": first}) == [("a [1].csv", 1, 1)]
     written = data_files(tmp_path / "out")
-    assert counts_after({"b.csv": "service_type;opened;neighborhood\nx;x;x\n"}) == [("a [1].csv", 1, 1), ("b.csv", 1, 0)]
+    second = "service_type;opened;neighborhood\nx;x;x\n"
+    assert counts_after({"b.csv": second}) == [("a [1].csv", 1, 1), ("b.csv", 1, 0)]
     assert written < data_files(tmp_path / "out")
