@@ -17,6 +17,7 @@ from civicspark.operators.quality import DataQualityError
 from civicspark.plans import evaluation, features, full_run, incremental, landing, normalization, report, training
 from civicspark.plans.staged_run import StageFailedError
 from civicspark.session import build_session
+from civicspark.sources.exports import DELIMITER
 from civicspark.sources.tables import store_table
 from civicspark.streaming import backlog, demand, exports, forecast_runs
 from civicspark.streaming.watch import Watch
@@ -45,6 +46,7 @@ OPTIONS = {
     "metrics_path": ("--metrics", {"help": "metrics that must exist before the report is built"}),
     "output_path": ("--output", {}),
     "weather_path": ("--weather", {"help": "a table of stored weather responses"}),
+    "rules_path": ("--rules", {"help": "a table of keyword rules to use instead of the standard keywords"}),
     "centroids_path": ("--centroids", {"help": "a table of neighbourhood, latitude and longitude"}),
     "delimiter": ("--delimiter", {"help": "the character between fields (default: semicolon)"}),
     "year_basis": ("--year-basis", {"choices": ["calendar", "iso"], "help": "use iso for training"}),
@@ -68,6 +70,17 @@ def profile(spark: SparkSession, input_path: str, output_path: str | None = None
     _store_or_show(normalization.profile_exports(spark, input_path), output_path)
 
 
+def normalize_strictly(
+    spark: SparkSession, input_path: str, output_path: str, delimiter: str = DELIMITER, rules_path: str | None = None
+) -> None:
+    """Normalize CSV exports all or nothing per file, and end with an error if any file was withheld."""
+    outcomes = normalization.normalize_exports_strictly(
+        spark, input_path, output_path, delimiter=delimiter, rules_path=rules_path
+    )
+    if withheld := outcomes.where("status != 'written'").count():
+        raise DataQualityError(f"{withheld} files were not written")
+
+
 def refresh_sources(spark: SparkSession, input_path: str, output_path: str, load_id: int) -> None:
     """Replace the outputs of the source files that a table of requests redelivers."""
     incremental.refresh_sources(spark.read.parquet(input_path), output_path, load_id)
@@ -105,7 +118,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "land-budget": landing.land_budget,
     "profile": profile,
     "normalize": normalization.normalize_exports,
-    "normalize-strict": normalization.normalize_exports_strictly,
+    "normalize-strict": normalize_strictly,
     "normalize-table": normalization.normalize_table,
     "normalize-snapshots": normalization.normalize_snapshots,
     "features": features.build_features,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from civicspark.forecast.hinges import HingeRegression, changepoint_rows
+from civicspark.forecast.hinges import HingeRegression
 from civicspark.forecast.histories import (
     TEST_WEEKS,
     TRAINING_WEEKS,
@@ -146,11 +146,11 @@ def trend_at(t: str) -> str:
     return f"aggregate(changepoints, intercept + slope * {t}, (sum, change) -> sum + {change})"
 
 
-def describe_trend(regression: HingeRegression, days: np.ndarray, knots: np.ndarray, scale: float) -> dict:
+def describe_trend(regression: HingeRegression, days: np.ndarray, scale: float) -> dict:
     """The trend of a fit on time from 0 to 1 and volumes divided by ``scale``, in years and requests."""
     years = (days[-1] - days[0]) / DAYS_PER_YEAR
     intercept, slope = regression.coefficients[:2] * scale
-    changes = zip(knots * years, regression.deltas * scale / years, strict=True)
+    changes = zip(regression.knots * years, regression.deltas * scale / years, strict=True)
     return {
         "origin": int(days[0]),
         "intercept": intercept,
@@ -184,33 +184,41 @@ def _fit_models(weeks: pa.Array, flexibilities: pa.Array) -> pa.Array:
 def _fit_model(days: np.ndarray, y: np.ndarray, rain: np.ndarray, flexibility: float) -> dict:
     """The most probable model if changes of slope are Laplace-distributed with scale ``flexibility``."""
     elapsed = days - days[0]
-    t = elapsed / elapsed[-1]
-    scale = np.abs(y).max() or 1.0
+    t, scale = elapsed / elapsed[-1], np.abs(y).max() or 1.0
     n_waves = min(MAX_HARMONICS, len(y) // _WEEKS_PER_HARMONIC) if elapsed[-1] >= MIN_DAYS_FOR_SEASON else 0
     harmonics = np.arange(1, n_waves + 1)
     angles = 2 * np.pi / DAYS_PER_YEAR * elapsed[:, None] * harmonics
-    rain_mean, rain_spread = rain.mean(), rain.std()
-    per_mm = 1 / rain_spread if rain_spread > 1e-9 * abs(rain_mean) else 0.0
-
-    base = np.column_stack([np.ones_like(t), t, (rain - rain_mean) * per_mm, np.sin(angles), np.cos(angles)])
-    precision = np.where(np.arange(base.shape[1]) < 2, 0, _EFFECT_SCALE**-2)
-    knots = t[changepoint_rows(len(t))]
-    regression = HingeRegression(base, t, knots, y / scale)
-    # Both penalties are proportional to the variance of the noise, which is only known from the fit.
-    noise = np.var(y / scale)
-    for _ in range(_MAX_REFITS):
-        assumed = max(noise, _ROUNDING_NOISE / scale**2, _MIN_NOISE)
-        regression.solve(assumed / flexibility, assumed * precision)
-        noise = np.mean(regression.residuals**2)
-        if noise > _SETTLED_NOISE * assumed:
-            break
+    per_mm = _inverse_spread(rain)
+
+    base = np.column_stack([np.ones_like(t), t, (rain - rain.mean()) * per_mm, np.sin(angles), np.cos(angles)])
+    regression = HingeRegression(base, t, y / scale)
+    noise = _solve_with_unknown_noise(regression, flexibility, max(_ROUNDING_NOISE / scale**2, _MIN_NOISE))
 
-    model = describe_trend(regression, days, knots, scale)
-    effects = regression.coefficients[2:] * scale
+    trend, effects = describe_trend(regression, days, scale), regression.coefficients[2:] * scale
     rain_coef = effects[0] * per_mm
-    return model | {
-        "intercept": model["intercept"] - rain_coef * rain_mean,
+    return trend | {
+        "intercept": trend["intercept"] - rain_coef * rain.mean(),
         "season": list(zip(harmonics.tolist(), *effects[1:].reshape(2, n_waves).tolist(), strict=True)),
         "rain_coef": rain_coef,
         "sigma": np.sqrt(noise) * scale,
     }
+
+
+def _solve_with_unknown_noise(regression: HingeRegression, flexibility: float, least_noise: float) -> float:
+    """Solve and return the noise variance. Both penalties are proportional to it, so refit until it settles."""
+    precision = np.where(np.arange(len(regression.coefficients)) < 2, 0, _EFFECT_SCALE**-2)
+    noise = np.var(regression.residuals)
+    for _ in range(_MAX_REFITS):
+        assumed = max(noise, least_noise)
+        regression.solve(assumed / flexibility, assumed * precision)
+        noise = np.mean(regression.residuals**2)
+        if noise > _SETTLED_NOISE * assumed:
+            break
+    return noise
+
+
+def _inverse_spread(values: np.ndarray) -> float:
+    """The factor that standardizes a regressor, or 0 if it is constant but for rounding."""
+    size = np.abs(values).max() or 1.0
+    relative_spread = (values / size).std()
+    return 1 / (relative_spread * size) if relative_spread > 1e-9 else 0.0

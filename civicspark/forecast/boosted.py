@@ -73,16 +73,9 @@ def tune(
             F.expr("first(weeks) AS weeks"),
         )
     )
-
-    def fit_forests(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for weeks, rate, n_trees in _in_chunks(batches):
-            forests = _grow(to_matrices(weeks, *features, "y"), rate.to_numpy(), n_trees.to_numpy())
-            yield pa.array(forests, FOREST)
-
-    forest = F.arrow_udf(fit_forests, from_arrow_type(FOREST))("weeks", "learning_rate", "n_trees")
     return (
         best_candidate(candidates, NODE, "cv_rmse", "candidate")
-        .withColumn("forest", forest)
+        .transform(_with_forest, features)
         .selectExpr(*NODE, "n_weeks", "true AS fitted", "learning_rate", "n_trees", "forest", "cv_rmse", "cv_yhat")
     )
 
@@ -129,6 +122,18 @@ def _frames(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("weeks", F.expr("slice(weeks, 2, size(weeks))"))
 
 
+def _with_forest(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``forest`` grown on all weeks with each row's ``learning_rate`` and ``n_trees``."""
+
+    def fit_forests(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for weeks, rate, n_trees in _in_chunks(batches):
+            forests = _grow_by_size(to_matrices(weeks, *features, "y"), rate.to_numpy(), n_trees.to_numpy())
+            yield pa.array(forests, FOREST)
+
+    forest = F.arrow_udf(fit_forests, from_arrow_type(FOREST))
+    return nodes.withColumn("forest", forest("weeks", "learning_rate", "n_trees"))
+
+
 def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence[str]) -> DataFrame:
     """Repeat each fold per ``n_trees``, with the predictions for its test weeks as ``test_yhat``.
 
@@ -159,7 +164,8 @@ def _in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[pa.Arra
             yield [column.slice(start, _SERIES_PER_CHUNK) for column in columns]
 
 
-def _grow(samples: list[np.ndarray], rates: np.ndarray, tree_counts: np.ndarray) -> list[Forest]:
+def _grow_by_size(samples: list[np.ndarray], rates: np.ndarray, tree_counts: np.ndarray) -> list[Forest]:
+    """One forest per sample, growing those of equally many trees together."""
     forests = {}
     for count in np.unique(tree_counts).tolist():
         chosen = np.flatnonzero(tree_counts == count)

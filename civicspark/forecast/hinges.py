@@ -17,16 +17,17 @@ def changepoint_rows(n_rows: int) -> np.ndarray:
 
 
 class HingeRegression:
-    """Fits ``target`` by the ``base`` columns plus one hinge ``max(t - knot, 0)`` per knot.
+    """Fits ``target`` by the ``base`` columns plus one hinge ``max(t - knot, 0)`` per changepoint.
 
     After ``solve``, ``coefficients`` belong to the base columns and ``deltas`` to the hinges. Solving again
     with other penalties starts from the last solution.
     """
 
-    def __init__(self, base: np.ndarray, t: np.ndarray, knots: np.ndarray, target: np.ndarray):
-        self._columns = np.column_stack([base, np.maximum(t[:, None] - knots, 0), target])
+    def __init__(self, base: np.ndarray, t: np.ndarray, target: np.ndarray):
+        self.knots = t[changepoint_rows(len(t))]
+        self._columns = np.column_stack([base, np.maximum(t[:, None] - self.knots, 0), target])
         self._moments = self._columns.T @ self._columns
-        self.coefficients, self.deltas = np.zeros(base.shape[1]), np.zeros(len(knots))
+        self.coefficients, self.deltas = np.zeros(base.shape[1]), np.zeros(len(self.knots))
 
     @property
     def residuals(self) -> np.ndarray:

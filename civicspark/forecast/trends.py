@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from civicspark.forecast.additive import DAYS_PER_YEAR, TREND_FIELDS, WEEK_TIME, describe_trend, trend_at
-from civicspark.forecast.hinges import HingeRegression, changepoint_rows
+from civicspark.forecast.hinges import HingeRegression
 from civicspark.forecast.histories import each_week, to_matrices
 from civicspark.operators.hierarchy import MIN_WEEKS, NODE
 from civicspark.operators.metrics import backtest_scores, with_model_interval
@@ -94,9 +94,8 @@ def turning_points(trends: DataFrame) -> DataFrame:
 
 
 def _fit_bent_trend(days: np.ndarray, y: np.ndarray, penalty: float) -> dict:
-    t = (days - days[0]) / (days[-1] - days[0])
-    knots, scale = t[changepoint_rows(len(t))], np.abs(y).max() or 1.0
-    regression = HingeRegression(np.column_stack([np.ones_like(t), t]), t, knots, y / scale)
+    t, scale = (days - days[0]) / (days[-1] - days[0]), np.abs(y).max() or 1.0
+    regression = HingeRegression(np.column_stack([np.ones_like(t), t]), t, y / scale)
     regression.solve(penalty)
     objective = np.sum(regression.residuals**2) / 2 + penalty * np.abs(regression.deltas).sum()
-    return describe_trend(regression, days, knots, scale) | {"objective": objective}
+    return describe_trend(regression, days, scale) | {"objective": objective}

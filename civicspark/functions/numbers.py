@@ -7,7 +7,7 @@ from decimal import Decimal
 
 def finite(value: str) -> str:
     """True unless the value is null, NaN or infinite. Spark orders NaN above infinity."""
-    return f"coalesce(abs({value}) < double('inf'), false)"
+    return f"coalesce(abs(double({value})) < double('inf'), false)"
 
 
 def wide(value: str) -> str:

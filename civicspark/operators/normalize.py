@@ -13,7 +13,7 @@ from civicspark.functions.sql_text import identifier, literal
 from civicspark.functions.timestamps import utc_text
 from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.quality import REQUEST_RULES, UNKNOWN, assert_not_null
-from civicspark.operators.taxonomy import STANDARD_KEYWORDS, Keywords, map_categories
+from civicspark.operators.taxonomy import map_categories, map_categories_by_rules
 
 Aliases = Mapping[str, str]
 
@@ -79,18 +79,15 @@ def fill_unknown(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"IF({name} != '', {name}, '{UNKNOWN}')") for name in present})
 
 
-def normalize_requests(
-    rows: DataFrame, aliases: Aliases = EXPORT_ALIASES, keywords: Keywords = STANDARD_KEYWORDS
-) -> DataFrame:
-    """Give raw requests the canonical columns and a category. No row is dropped and no text is trimmed."""
-    return (
-        rows.transform(clean_headers)
-        .transform(alias_columns, aliases)
-        .transform(standardize_types)
-        .transform(fill_unknown)
-        .transform(map_categories, keywords=keywords)
-        .transform(assert_not_null, "category")
-    )
+def normalize_requests(rows: DataFrame, aliases: Aliases = EXPORT_ALIASES, rules: DataFrame | None = None) -> DataFrame:
+    """Give raw requests the canonical columns and a category. No row is dropped and no text is trimmed.
+
+    Categories come from the standard keywords, or from a city's own table of ``rules``.
+    """
+    renamed = alias_columns(clean_headers(rows), aliases)
+    filled = fill_unknown(standardize_types(renamed))
+    categorized = map_categories(filled) if rules is None else map_categories_by_rules(filled, rules).drop("rule_id")
+    return assert_not_null(categorized, "category")
 
 
 def resolve_header_aliases(headers: DataFrame, aliases: Aliases = EXPORT_ALIASES) -> DataFrame:

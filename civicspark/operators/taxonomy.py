@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from civicspark.functions.reuse import computed_once
 from civicspark.functions.sql_text import identifier, literal
 from civicspark.operators.joins import join_null_safe
 from civicspark.operators.ordering import top_ranked
@@ -72,7 +73,8 @@ def map_categories_by_rules(
 def unmapped_service_types(requests: DataFrame, limit: int = 20) -> DataFrame:
     """The most frequent service types left in Other, with their share of it: where new rules gain most."""
     texts = (
-        requests.where(f"category = '{OTHER}' AND {is_given('service_type')}")
+        requests.withColumn("unmapped", computed_once(F.col("category") == OTHER))
+        .where(f"unmapped AND {is_given('service_type')}")
         .groupBy(F.lower("service_type").alias("service_text"))
         .agg(F.expr("count(*) AS n_requests"))
     )

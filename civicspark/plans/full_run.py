@@ -43,6 +43,7 @@ def run_all(
     weather_path: str | None = None,
     family: str = "additive",
     *,
+    rules_path: str | None = None,
     resume: bool = False,
     pause_seconds: float = PAUSE_SECONDS,
 ) -> RunPaths:
@@ -58,10 +59,11 @@ def run_all(
         if failed := verdicts.where("level = 'global' AND NOT passed").collect():
             raise DataQualityError(f"the global model has a MAPE of {failed[0].mape:.3f}")
 
+    normalize = partial(normalize_exports, spark, input_path, paths.requests, rules_path=rules_path)
     features = partial(build_features, spark, paths.requests, paths.features, weather_path, year_basis="iso")
     report = partial(build_report, spark, paths.features, paths.report, metrics_path=metrics, model_path=paths.models)
     stages = [
-        Stage("normalize", partial(normalize_exports, spark, input_path, paths.requests), [paths.requests]),
+        Stage("normalize", normalize, [paths.requests]),
         Stage("features", features, [paths.features]),
         Stage("train", partial(train_models, spark, paths.features, paths.models, family), [paths.models]),
         Stage("evaluate", evaluate, [metrics]),

@@ -1,4 +1,7 @@
-"""The normalize stage: from raw requests in any form to validated requests with categories."""
+"""The normalize stage: from raw requests in any form to validated requests with categories.
+
+Every job takes an optional ``rules_path``, a table of keyword rules to use instead of the standard keywords.
+"""
 
 from __future__ import annotations
 
@@ -37,20 +40,30 @@ class NormalizedTable:
     per_category: dict[str, int]
 
 
-def normalize_table(spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False) -> NormalizedTable:
+def normalize_table(
+    spark: SparkSession, input_path: str, output_path: str, *, rules_path: str | None = None, strict: bool = False
+) -> NormalizedTable:
     """Normalize a Parquet table of requests into one table, with its invalid rows in a quarantine beside it.
 
     If ``strict``, any invalid row fails the job before the table is touched.
     """
-    return _store_normalized(normalize_requests(spark.read.parquet(input_path)), output_path, strict)
+    requests = normalize_requests(spark.read.parquet(input_path), rules=_read_rules(spark, rules_path))
+    return _store_normalized(requests, output_path, strict)
 
 
 def normalize_snapshots(
-    spark: SparkSession, raw_dir: str, names: Sequence[str], output_path: str, *, strict: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    names: Sequence[str],
+    output_path: str,
+    *,
+    rules_path: str | None = None,
+    strict: bool = False,
 ) -> NormalizedTable:
-    """Like ``normalize_table``, for landed downloads of the feed with their own delimiter and headers."""
+    """Normalize landed downloads of the feed, which has its own delimiter and headers, into one table."""
     downloads = read_snapshots(spark, raw_dir, names, REQUEST_FEED).withColumnRenamed("snapshot", "source_file")
-    return _store_normalized(normalize_requests(downloads, FEED_ALIASES), output_path, strict)
+    requests = normalize_requests(downloads, FEED_ALIASES, _read_rules(spark, rules_path))
+    return _store_normalized(requests, output_path, strict)
 
 
 def profile_exports(spark: SparkSession, input_path: str) -> DataFrame:
@@ -67,19 +80,22 @@ def normalize_exports(
     *,
     delimiter: str = DELIMITER,
     aliases: Aliases = EXPORT_ALIASES,
+    rules_path: str | None = None,
 ) -> SourceStore:
     """Normalize a CSV export, or a folder of them, into one output per file, quarantining invalid records."""
     store = export_store(spark, output_path)
-    load_exports(_find_and_report(spark, input_path, delimiter), store, aliases)
+    load_exports(_find_and_report(spark, input_path, delimiter), store, aliases, rules_path)
     return store
 
 
-def load_exports(exports: ExportFiles, store: SourceStore, aliases: Aliases = EXPORT_ALIASES) -> None:
+def load_exports(
+    exports: ExportFiles, store: SourceStore, aliases: Aliases = EXPORT_ALIASES, rules_path: str | None = None
+) -> None:
     """Replace the outputs of the given files. Loading a file again changes nothing."""
     if exports.names:
         headers = read_headers(store.spark, exports)
-        records = _checked_records(store.spark, exports, headers, aliases).where("NOT overlong").drop("overlong")
-        store.replace(records, exports.names, withheld=_report_unreadable(headers))
+        records = _checked_records(store.spark, exports, headers, aliases, rules_path).where("NOT overlong")
+        store.replace(records.drop("overlong"), exports.names, withheld=_report_unreadable(headers))
 
 
 def normalize_exports_strictly(
@@ -89,6 +105,7 @@ def normalize_exports_strictly(
     *,
     delimiter: str = DELIMITER,
     aliases: Aliases = EXPORT_ALIASES,
+    rules_path: str | None = None,
 ) -> DataFrame:
     """Normalize CSV exports all or nothing per file, and return each file's outcome.
 
@@ -97,7 +114,7 @@ def normalize_exports_strictly(
     """
     exports, store = _find_and_report(spark, input_path, delimiter), export_store(spark, output_path)
     headers = read_headers(spark, exports)
-    records = _checked_records(spark, exports, headers, aliases)
+    records = _checked_records(spark, exports, headers, aliases, rules_path)
     verdicts = materialize(_file_verdicts(headers, records))
 
     refused = verdicts.where("status != 'written'").collect()
@@ -143,9 +160,15 @@ def _report_unreadable(headers: DataFrame) -> list[str]:
     return list(errors)
 
 
-def _checked_records(spark: SparkSession, exports: ExportFiles, headers: DataFrame, aliases: Aliases) -> DataFrame:
+def _read_rules(spark: SparkSession, rules_path: str | None) -> DataFrame | None:
+    return spark.read.parquet(rules_path) if rules_path else None
+
+
+def _checked_records(
+    spark: SparkSession, exports: ExportFiles, headers: DataFrame, aliases: Aliases, rules_path: str | None
+) -> DataFrame:
     records = align_records(read_lines(spark, exports), headers, aliases)
-    return normalize_requests(records).withColumn("reasons", reasons(REQUEST_RULES))
+    return normalize_requests(records, {}, _read_rules(spark, rules_path)).withColumn("reasons", reasons(REQUEST_RULES))
 
 
 def _file_verdicts(headers: DataFrame, records: DataFrame) -> DataFrame:

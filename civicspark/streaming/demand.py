@@ -98,11 +98,12 @@ def stream_trend_alerts(
 
     def refresh(changed: DataFrame, _batch_no: int) -> None:
         with cached(changed):
-            weeks = [*map(date.fromisoformat, recent.partitions()), changed.selectExpr("max(week_start)").first()[0]]
-            as_of = max(filter(None, weeks), default=None)
-            if as_of:
-                relevant = changed.where(F.col("week_start") >= as_of - timedelta(days=rule.lookback_days))
-                recent.upsert(relevant, replace_by(CELL))
+            newest = changed.selectExpr("max(week_start)").collect()[0][0]
+            if newest is None:
+                return
+            as_of = max([newest, *map(date.fromisoformat, recent.partitions())])
+            relevant = changed.where(F.col("week_start") >= as_of - timedelta(days=rule.lookback_days))
+            recent.upsert(relevant, replace_by(CELL))
         store_table(dated_alerts(series_frame(recent.read()), rule, as_of), f"{output_path}/{ALERTS}")
 
     return watch.start(cells, refresh, output_path)

@@ -11,6 +11,7 @@ from civicspark.functions.delimited import split_fields
 from civicspark.operators.normalize import resolve_header_aliases
 from civicspark.plans.normalization import export_store, normalize_exports, normalize_exports_strictly, profile_exports
 from civicspark.sources.exports import find_exports, read_headers, scan_records
+from tests.awkward_tables import write_table
 from tests.building import data_files, write_files
 from tests.comparing import column_of, rows_of
 
@@ -110,11 +111,12 @@ def test_a_corrected_file_replaces_just_its_own_output_and_quarantine(spark, tmp
     assert untouched and untouched <= data_files(out)
 
 
-def test_another_delimiter_and_own_aliases(spark, tmp_path):
+def test_another_delimiter_with_own_aliases_and_rules(spark, tmp_path):
     folder = write_files(tmp_path / "raw", {"a.csv": "What,Where,When\nPothole,Elm;Oak,soon\n"})
     aliases = {"what": "service_type", "where": "neighbourhood", "when": "opened_date"}
-    store = normalize_exports(spark, folder, str(tmp_path / "out"), delimiter=",", aliases=aliases)
-    assert rows_of(store.requests(), "neighbourhood", "category") == [("Elm;Oak", "Road Repair")]
+    rules = write_table(tmp_path, "taxonomy_rules", [(1, 1, "hole", "Roads")])
+    store = normalize_exports(spark, folder, str(tmp_path / "out"), delimiter=",", aliases=aliases, rules_path=rules)
+    assert rows_of(store.requests(), "neighbourhood", "category") == [("Elm;Oak", "Roads")]
 
 
 def test_an_empty_folder_is_reported_and_an_absent_one_fails(spark, tmp_path, caplog):

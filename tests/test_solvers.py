@@ -16,7 +16,7 @@ def test_hinge_regression_meets_the_conditions_of_the_optimum(seed, n_rows, pena
     days = np.cumsum(draw.choice([1, 1, 1, 2, 60], n_rows))
     t, target = (days - days[0]) / (days[-1] - days[0]), np.cumsum(draw.normal(0, 0.1, n_rows))
     base, knots = np.column_stack([np.ones(n_rows), t]), t[changepoint_rows(n_rows)]
-    regression = HingeRegression(base, t, knots, target)
+    regression = HingeRegression(base, t, target)
     regression.solve(1.0)
     regression.solve(penalty)
 

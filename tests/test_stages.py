@@ -114,6 +114,12 @@ def test_the_whole_run_from_exports_to_report(spark, tmp_path):
     assert stages == ["normalize", "features", "train", "evaluate", "report"]
 
 
+def test_a_run_over_nothing_but_invalid_records_reports_no_change(spark, tmp_path):
+    paths = run_all(spark, write_files(tmp_path / "raw", {"a.csv": export([1], "")}), str(tmp_path / "run"))
+    assert summarize_run(spark, paths).isEmpty()
+    assert rows_of(spark.read.parquet(f"{paths.report}/insights"), "direction") == [("none",)]
+
+
 def test_the_run_fails_without_a_report_if_the_global_model_misses_its_gate(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"elm.csv": export([1, 30] * 55, "Elm")})
     with pytest.raises(DataQualityError, match="global model"):
