@@ -126,7 +126,7 @@ def predict_weeks(models: DataFrame, keep: Sequence[str], weeks: str = "weeks")
         "weeks_left",
         "sigma",
         f"{trend_at('t')} AS trend",
-        f"{_season_at('t')} AS season",
+        f"{_compiled_season_at('t')} AS season",
         "rain_coef * week.rain_mm AS rain_effect",
     )
     return with_model_interval(components.withColumn("yhat", F.expr("trend + season + rain_effect")))
@@ -160,8 +160,18 @@ def describe_trend(regression: HingeRegression, days: np.ndarray, scale: float)
 
 
 def _season_at(t: str) -> str:
-    angle = f"2 * pi() * wave.harmonic * {t}"
-    return f"aggregate(season, 0D, (sum, wave) -> sum + wave.sin_coef * sin({angle}) + wave.cos_coef * cos({angle}))"
+    return f"aggregate(season, 0D, (sum, wave) -> sum + {_wave_at('wave', t)})"
+
+
+def _compiled_season_at(t: str) -> str:
+    """The same as a plain sum for the usual number of waves. Spark compiles that, but interprets lambdas."""
+    waves = (f"IF(size(season) > {k}, {_wave_at(f'season[{k}]', t)}, 0D)" for k in range(MAX_HARMONICS))
+    return f"IF(array_size(season) <= {MAX_HARMONICS}, {' + '.join(waves)}, {_season_at(t)})"
+
+
+def _wave_at(wave: str, t: str) -> str:
+    angle = f"2 * pi() * {wave}.harmonic * {t}"
+    return f"({wave}.sin_coef * sin({angle}) + {wave}.cos_coef * cos({angle}))"
 
 
 def _with_model(rows: DataFrame, weeks: str) -> DataFrame:

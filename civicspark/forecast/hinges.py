@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 
+# The slope may change at this many rows, spread evenly over this leading share of a series.
 N_CHANGEPOINTS = 25
+CHANGEPOINT_RANGE = Fraction(4, 5)
 
 _MAX_STEPS = 1000
 _TOLERANCE = 1e-11
 
 
 def changepoint_rows(n_rows: int) -> np.ndarray:
-    """The rows at which the slope may change, spread evenly over the first 80 percent of a series."""
-    rows = np.unique(np.arange(1, N_CHANGEPOINTS + 1) * (n_rows * 4 // 5 - 1) // N_CHANGEPOINTS)
+    """The rows at which the slope may change. A short series has fewer of them."""
+    rows = np.unique(np.arange(1, N_CHANGEPOINTS + 1) * (int(n_rows * CHANGEPOINT_RANGE) - 1) // N_CHANGEPOINTS)
     return rows[rows > 0]
 
 

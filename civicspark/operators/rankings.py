@@ -46,6 +46,7 @@ def neighbourhood_scorecard(weekly: DataFrame) -> DataFrame:
         .withColumn("change_pct", F.expr(percent_change("volume", previous)))
     )
     numbered = number_in_order(materialize(cards).orderBy("year", F.desc("volume"), "neighbourhood"), "position")
+    # One row per year, so safe to broadcast.
     years = numbered.groupBy("year").agg(F.expr("min(position) AS first"), F.expr("sum(volume) AS city_volume"))
     return numbered.join(F.broadcast(years), "year").selectExpr(
         "year",

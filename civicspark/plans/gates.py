@@ -31,6 +31,7 @@ def quarantine_path(output_path: str) -> str:
 def quarantine(rows: DataFrame, rules: Rules, path: str, *, strict: bool = False) -> GateReport:
     """Overwrite the table at ``path`` with the rows that break a rule. If ``strict``, any such row is an error."""
     stored = store_table(rejected(rows, rules), path)
+    # At most one row per combination of rules.
     combinations = dict(stored.groupBy("reasons").count().collect())
     violations = Counter(dict.fromkeys(rules, 0))
     for broken, count in combinations.items():

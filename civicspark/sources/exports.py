@@ -100,7 +100,7 @@ def read_lines(spark: SparkSession, exports: ExportFiles) -> DataFrame:
     # No line holds a line feed, so with it as separator and quote the reader hands over lines untouched.
     lines = spark.read.csv(paths, schema="line string", header=True, sep="\n", quote="\n", lineSep="\n")
     return lines.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        f"{files.decoded_name('_metadata.file_name')} AS file_name",
         r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
     ).select("file_name", split_fields("line", exports.delimiter).alias("fields"))
 

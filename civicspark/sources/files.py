@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -34,7 +34,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The listing crosses from the JVM as one text, since a call per entry is slow for large folders.
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -88,7 +92,12 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def decoded_name(name: str) -> str:
+    """SQL for a part of a path from a scan's ``_metadata``, where it is percent-encoded."""
+    return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     context = spark.sparkContext
-    location = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)(path)
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location

@@ -71,8 +71,7 @@ def read_snapshots(spark: SparkSession, raw_dir: str, names: Sequence[str], sche
     """
     rows = _read(spark, [f"{raw_dir}/{name}" for name in names], schema)
     folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    name = f"IF(contains(_metadata.file_path, '%'), url_decode(replace({folder}, '+', '%2B')), {folder})"
-    return rows.select(F.expr(name).alias("snapshot"), *rows.columns)
+    return rows.select(F.expr(files.decoded_name(folder)).alias("snapshot"), *rows.columns)
 
 
 def _read(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:

@@ -3,9 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from civicspark.forecast import additive
+from civicspark.forecast.histories import trainable
+from civicspark.forecast.outlook import forecast_with_trend_uncertainty
 from civicspark.operators.hierarchy import LEAF, NODE
-from civicspark.queries import baselines, models
+from civicspark.operators.series import latest_week
+from civicspark.queries import baselines, inputs, models
 from civicspark.queries.shared_sql import NUMBERED
 from tests.comparing import run_sql
 
@@ -151,6 +156,15 @@ def test_forecast_trend_uncertainty(run, weeks):
     assert (np.diff(widths) > 0).all()
 
 
+def test_widening_intervals_cover_four_fifths_of_a_held_out_year(spark, data_root):
+    series = inputs.node_series(spark, str(data_root / "sf0.1")).checkpoint()
+    cut = F.date_sub(latest_week(series), 364)
+    fitted = additive.fit(trainable(additive.histories(series.where(F.col("ds") <= cut))))
+    forecasts = by_node(forecast_with_trend_uncertainty(fitted, cut, 52).toPandas())
+    held_out = forecasts.merge(by_node(series.toPandas()), on=KEY)
+    assert held_out.y.between(held_out.yhat_lower, held_out.yhat_upper).mean() == pytest.approx(0.8, abs=0.03)
+
+
 def test_fit_changepoint_trend_is_optimal(run, weeks):
     fitted = run(baselines.fit_changepoint_trend)
     assert_same_weeks(fitted, weeks)

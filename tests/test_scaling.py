@@ -5,10 +5,22 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from civicspark.operators.features import weekly_features
 from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.metrics import forecast_metrics
 from civicspark.operators.ordering import best_candidate, number_in_order, top_ranked
-from civicspark.queries import alerts, baselines, cleaning, demand, forecast_runs, loads, reports, series, stored_models
+from civicspark.queries import (
+    alerts,
+    baselines,
+    cleaning,
+    demand,
+    forecast_runs,
+    inputs,
+    loads,
+    reports,
+    series,
+    stored_models,
+)
 from civicspark.session import scratch_folder
 from tests.comparing import rows_of
 
@@ -72,6 +84,14 @@ def test_an_aggregate_used_twice_scans_the_requests_once(spark, data_dir, query)
     assert "ReusedExchange" in final_plan(query(spark, data_dir))
 
 
+def test_features_share_one_shuffle_for_both_windows_and_broadcast_the_weather(spark, data_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    weekly, readings = (query(spark, data_dir).checkpoint() for query in (inputs.weekly_volume, inputs.weekly_weather))
+    plan = final_plan(weekly_features(weekly, readings))
+    assert shuffles(plan) == plan.count(" Sort [") == 1
+    assert "BroadcastHashJoin" in plan
+
+
 def test_a_run_with_a_third_of_the_rows_is_split_across_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.shuffle.partitions", "64")
