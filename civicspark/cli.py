@@ -151,14 +151,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and return the exit code: 1 for bad data, a missing input or a stage that kept failing."""
+    """Run one job and return the exit code: 1 for bad data, a wrong path or a stage that kept failing."""
     arguments = vars(build_parser().parse_args(argv))
     master, job = arguments.pop("master"), JOBS[arguments.pop("command")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civicspark").setLevel(logging.INFO)
     try:
         job(spark or build_session(master), **arguments)
-    except (DataQualityError, FileNotFoundError, StageFailedError) as error:
+    except (DataQualityError, FileExistsError, FileNotFoundError, StageFailedError) as error:
         log.error("%s", error)
         return 1
     return 0

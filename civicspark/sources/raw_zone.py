@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicspark.sources import files
+from civicspark.sources.tables import overwrite
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "timeZone": "UTC"}
 
@@ -39,7 +40,7 @@ def read_download(spark: SparkSession, source: str) -> DataFrame:
 
 def write_snapshot(rows: DataFrame, raw_dir: str, name: str) -> None:
     """Land rows as one snapshot, replacing any earlier one of that name."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(f"{raw_dir}/{_checked(name)}")
+    overwrite(rows, f"{raw_dir}/{_checked(name)}", "csv", **_WRITE_OPTIONS)
 
 
 def write_snapshots(rows: DataFrame, raw_dir: str) -> list[str]:

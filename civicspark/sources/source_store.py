@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from civicspark.session import run_together
 from civicspark.sources import files
-from civicspark.sources.tables import replace_partitions
+from civicspark.sources.tables import overwrite, replace_partitions
 
 REQUESTS = "requests"
 QUARANTINE = "quarantine"
@@ -96,10 +96,7 @@ class SourceStore:
         outdated = {folder for folder, file in earlier.items() if files.exists(self.spark, file)}
         expected = {self._folder(REQUESTS, source) for source in set(sources).difference(withheld)}
         rowless = outdated | (expected - self._folders(REQUESTS))
-        run_together(self.spark, *(partial(self._write_empty, folder) for folder in rowless))
-
-    def _write_empty(self, folder: str) -> None:
-        self._nothing().write.mode("overwrite").parquet(folder)
+        run_together(self.spark, *(partial(overwrite, self._nothing(), folder, "parquet") for folder in rowless))
 
     def _one_file_per_output(self, sources: Collection[str]) -> dict[str, str]:
         wanted = {self._folder(zone, source) for zone in (REQUESTS, QUARANTINE) for source in sources}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from civicspark.sources import files
 
 METRIC_COLUMNS = ("rmse", "mape", "coverage")
 
+_SPARK_FILE = re.compile(r"\.?(part-\d|_SUCCESS|_temporary|_metadata|_common_metadata|__magic|spark-staging)")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name."""
@@ -26,9 +29,20 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
 
 
+def overwrite(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Write ``rows`` in place of an earlier output at ``path``.
+
+    Spark's overwrite discards whatever lies there, so a path that holds anything but Spark's own files is refused.
+    """
+    foreign = [name for name in files.list_names(rows.sparkSession, path) if not _SPARK_FILE.match(name)]
+    if foreign:
+        raise FileExistsError(f"not overwriting {path}, since {foreign[0]} is no part of an earlier output")
+    rows.write.save(path, file_format, "overwrite", **options)
+
+
 def store_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Overwrite the Parquet table at ``path`` and return what is stored there."""
-    rows.write.mode("overwrite").options(**options).parquet(path)
+    overwrite(rows, path, "parquet", **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -39,7 +53,7 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 
 def write_metrics(metrics: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the JSON records at ``path`` with one record of keys and the three metrics per row."""
-    metrics.select(*keys, *METRIC_COLUMNS).write.mode("overwrite").json(path)
+    overwrite(metrics.select(*keys, *METRIC_COLUMNS), path, "json")
 
 
 def read_metrics(spark: SparkSession, path: str, *key_fields: str, indented: bool = False) -> DataFrame:

@@ -25,7 +25,8 @@ class Watch:
     partitions: int | None = None
 
     def reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark would skip a file that arrives with a modification time a week behind the newest.
+        return spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
     def parquet_rows(self, spark: SparkSession, schema: str) -> DataFrame:
         """The stream of rows in the arriving Parquet files."""

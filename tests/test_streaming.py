@@ -1,6 +1,7 @@
 """Every stream is stopped after each delivery and started again from its saved progress."""
 
 import itertools
+import os
 from datetime import date
 
 import pytest
@@ -92,7 +93,7 @@ def test_a_run_can_fall_out_of_its_gate(spark, deliver, out):
     assert metrics_after((1, monday(1), 2.0, 9.0, None, None)) == [(1, 2, 5, 1.8, 1, False), other]
 
 
-def test_each_export_is_processed_once(spark, tmp_path, out):
+def test_each_export_is_processed_once_however_old_it_is(spark, tmp_path, out):
     def counts_after(texts):
         watch = Watch(write_files(tmp_path / "raw files", texts), files_per_batch=1)
         exports.stream_exports(spark, watch, out).awaitTermination()
@@ -102,5 +103,7 @@ def test_each_export_is_processed_once(spark, tmp_path, out):
     assert counts_after({"a [1].csv": first, "year=2020/b.csv": first, "c.txt": first}) == [("a [1].csv", 1, 1)]
     written = data_files(tmp_path / "out")
     second = "service_type;opened;neighborhood\nx;x;x\n"
-    assert counts_after({"b.csv": second}) == [("a [1].csv", 1, 1), ("b.csv", 1, 0)]
+    write_files(tmp_path / "raw files", {"b.csv": second})
+    os.utime(tmp_path / "raw files" / "b.csv", (1e9, 1e9))
+    assert counts_after({}) == [("a [1].csv", 1, 1), ("b.csv", 1, 0)]
     assert written < data_files(tmp_path / "out")
