@@ -31,6 +31,7 @@ INSUFFICIENT_HISTORY = "insufficient_history"
 _FEATURE_NAMES = {"category": "service_category", "neighbourhood": "neighborhood", "rain_mm": "rain"}
 _WEEK_MEASURES = ("sum(volume) AS y", "nvl(avg(rain), 0D) AS rain_mm")
 _CATEGORIES_PER_BLOCK = 256
+_MAX_BROADCAST_BLOCKS = 200
 
 
 def as_weekly_counts(table: DataFrame) -> DataFrame:
@@ -107,8 +108,8 @@ def node_key() -> Column:
 def key_grid(nodes: DataFrame) -> DataFrame:
     """A leaf node for every category in every neighbourhood of ``nodes``, whether or not it has rows.
 
-    Categories are packed into blocks of a few hundred, and each neighbourhood is joined to every block, so
-    neither list has to fit into one task.
+    Categories are packed into blocks of a few hundred, and each neighbourhood is joined to every block. A few
+    blocks are broadcast; many spread the join over as many keys. So neither list has to fit into one task.
     """
     categories = nodes.where("level = 'category'")
     n_blocks = max(1, math.ceil(categories.count() / _CATEGORIES_PER_BLOCK))
@@ -118,7 +119,7 @@ def key_grid(nodes: DataFrame) -> DataFrame:
     return (
         nodes.where("level = 'neighbourhood'")
         .selectExpr("neighbourhood", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        .join(blocks, "block")
+        .join(F.broadcast(blocks) if n_blocks <= _MAX_BROADCAST_BLOCKS else blocks, "block")
         .selectExpr("'leaf' AS level", "explode(categories) AS category", "neighbourhood")
     )
 

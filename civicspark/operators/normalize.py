@@ -33,7 +33,7 @@ TEXT_COLUMNS = ("service_type", "neighbourhood", "opened_date", "closed_date", "
 COORDINATES = ("latitude", "longitude")
 CANONICAL_COLUMNS = TEXT_COLUMNS + COORDINATES
 
-_DECIMAL_NUMBER = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def clean_headers(rows: DataFrame) -> DataFrame:

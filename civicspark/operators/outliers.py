@@ -46,38 +46,46 @@ def clip_repeatedly(series: DataFrame, keys: Sequence[str] = LEAF, deviations: f
     ``round_no``, and with the mean of the weeks that remain. A series is folded within one row, so any
     number of passes takes one shuffle.
     """
-    # A pass only takes values from the two ends, so the range of those it keeps says what it flagged.
-    kept_after_pass = f"""
-        aggregate(
-            state.kept,
-            struct(0L AS total, {wide("0")} AS squares),
-            (sums, y) -> struct(sums.total + y AS total, sums.squares + {square("y")} AS squares),
-            sums -> filter(
-                state.kept,
-                y -> NOT {beyond_deviations("y", "size(state.kept)", "sums.total", "sums.squares", deviations)}))"""
-    next_state = f"""
-        transform(array({kept_after_pass}), kept -> struct(
-            kept AS kept,
-            array_append(state.ranges, struct(array_min(kept) AS low, array_max(kept) AS high)) AS ranges,
-            size(kept) = size(state.kept) AS settled))[0]"""
-    # Every pass but the last flags a week, so a series settles within as many passes as it has weeks.
-    outcome = f"""
-        aggregate(
-            weeks,
-            struct(
-                weeks.y AS kept,
-                CAST(array() AS array<struct<low: bigint, high: bigint>>) AS ranges,
-                false AS settled),
-            (state, week) -> IF(state.settled, state, {next_state}),
-            state -> struct(
-                state.ranges AS ranges,
-                try_divide(aggregate(state.kept, 0L, (sum, y) -> sum + y), size(state.kept)) AS clean_mean))"""
+    # A pass only takes values from the two ends, so a week has survived each pass whose kept range holds it.
     survived = "size(filter(outcome.ranges, kept -> y >= kept.low AND y <= kept.high))"
     return (
         series.groupBy(*keys)
         .agg(F.expr("collect_list(struct(ds, y)) AS weeks"))
-        .withColumn("outcome", F.expr(outcome))
+        .withColumn("outcome", F.expr(_clip_until_settled("weeks.y", deviations)))
         .selectExpr(*keys, "outcome", "inline(weeks)")
         .where(f"{survived} < size(outcome.ranges)")
         .selectExpr(*keys, "ds", "y", f"{survived} + 1 AS round_no", "outcome.clean_mean")
     )
+
+
+def _clip_until_settled(values: str, deviations: float) -> str:
+    """SQL for the ``ranges`` of values that the passes keep, and the ``clean_mean`` of those kept in the end.
+
+    Every pass but the last drops a value, so folding over the values gives as many passes as can be needed.
+    """
+    no_ranges = "CAST(array() AS array<struct<low: bigint, high: bigint>>)"
+    start = f"struct({values} AS kept, {no_ranges} AS ranges, false AS settled)"
+    # Transforming a one-element array names the pass's result, so that it is computed only once.
+    one_pass = f"""
+        transform(array({_without_outliers("state.kept", deviations)}), kept -> struct(
+            kept AS kept,
+            array_append(state.ranges, struct(array_min(kept) AS low, array_max(kept) AS high)) AS ranges,
+            size(kept) = size(state.kept) AS settled))[0]"""
+    mean = "try_divide(aggregate(state.kept, 0L, (sum, y) -> sum + y), size(state.kept))"
+    return f"""
+        aggregate(
+            {values},
+            {start},
+            (state, unused) -> IF(state.settled, state, {one_pass}),
+            state -> struct(state.ranges AS ranges, {mean} AS clean_mean))"""
+
+
+def _without_outliers(values: str, deviations: float) -> str:
+    """SQL for an array of whole numbers less those that are abnormal within it."""
+    abnormal = beyond_deviations("y", f"size({values})", "sums.total", "sums.squares", deviations)
+    return f"""
+        aggregate(
+            {values},
+            struct(0L AS total, {wide("0")} AS squares),
+            (sums, y) -> struct(sums.total + y AS total, sums.squares + {square("y")} AS squares),
+            sums -> filter({values}, y -> NOT {abnormal}))"""

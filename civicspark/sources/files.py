@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -35,9 +35,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     # The listing crosses from the JVM as one text, since a call per entry is slow for large folders.
-    jvm = spark.sparkContext._jvm
-    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
@@ -98,6 +97,10 @@ def decoded_name(name: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    """Hadoop's file system and path objects for a path."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, name)
