@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from civicspark import queries
 from civicspark.forecast.families import FAMILIES
 from civicspark.operators.quality import DataQualityError
-from civicspark.plans import evaluation, features, full_run, incremental, landing, normalization, report, training
+from civicspark.plans import (
+    evaluation,
+    features,
+    full_run,
+    incremental,
+    landing,
+    normalization,
+    report,
+    training,
+    validation,
+)
 from civicspark.plans.staged_run import StageFailedError
 from civicspark.session import build_session
 from civicspark.sources.exports import DELIMITER
@@ -121,8 +131,13 @@ JOBS: dict[str, Callable[..., object]] = {
     "normalize-strict": normalize_strictly,
     "normalize-table": normalization.normalize_table,
     "normalize-snapshots": normalization.normalize_snapshots,
+    "validate-requests": validation.validate_requests,
+    "validate-counts": validation.validate_counts,
     "features": features.build_features,
+    "smooth": features.smooth_series,
     "train": training.train_models,
+    "train-pooled": training.train_pooled_model,
+    "select-models": training.select_models,
     "forecast": training.write_forecasts,
     "evaluate": evaluation.evaluate_models,
     "publish-metrics": evaluation.publish_run_metrics,

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.operators.demand import YearBasis, drop_bad_dates, weekly_volume, with_calendar
 from civicspark.operators.features import weekly_features
+from civicspark.operators.hierarchy import leaf_series, weekly_panel
 from civicspark.operators.quality import FEATURE_RULES, REQUEST_RULES, accepted
+from civicspark.operators.series import smooth_and_sort
 from civicspark.operators.taxonomy import ensure_category
 from civicspark.operators.weather import weekly_weather
-from civicspark.plans.gates import quarantine, quarantine_path
+from civicspark.plans.gates import store_behind_gate
 from civicspark.session import materialize
 from civicspark.sources.source_store import read_requests
 from civicspark.sources.tables import store_table
@@ -40,5 +43,11 @@ def build_features(
     weather = weekly_weather(spark.read.parquet(weather_path)) if weather_path else None
 
     weekly = materialize(weekly_volume(with_calendar(drop_bad_dates(requests)), year_basis))
-    quarantine(weekly, FEATURE_RULES, quarantine_path(output_path), strict=strict)
-    return store_table(weekly_features(accepted(weekly, FEATURE_RULES), weather), output_path)
+    finish = partial(weekly_features, weather=weather)
+    stored, _ = store_behind_gate(weekly, FEATURE_RULES, output_path, finish, strict=strict)
+    return stored
+
+
+def smooth_series(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Store each leaf series of weekly tallies with its moving average, sorted by category, neighbourhood and week."""
+    return store_table(smooth_and_sort(leaf_series(weekly_panel(spark.read.parquet(input_path)))), output_path)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from civicspark.operators.quality import DataQualityError, Rules, rejected
+from civicspark.operators.quality import DataQualityError, Rules, accepted, rejected
+from civicspark.session import run_together
 from civicspark.sources.tables import store_table
 
 log = logging.getLogger(__name__)
@@ -42,3 +44,26 @@ def quarantine(rows: DataFrame, rules: Rules, path: str, *, strict: bool = False
     if strict and report.n_rejected:
         raise DataQualityError(f"validation failed for {report.n_rejected} rows, which are listed in {path}")
     return report
+
+
+def store_behind_gate(
+    rows: DataFrame,
+    rules: Rules,
+    output_path: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda good: good,
+    *,
+    strict: bool = False,
+) -> tuple[DataFrame, GateReport]:
+    """Overwrite a table with ``finish`` of the good rows, and its quarantine with the others.
+
+    If ``strict``, any bad row fails the job before the table is touched.
+    """
+
+    def set_aside() -> GateReport:
+        return quarantine(rows, rules, quarantine_path(output_path), strict=strict)
+
+    def store() -> DataFrame:
+        return store_table(finish(accepted(rows, rules)), output_path)
+
+    report, stored = (set_aside(), store()) if strict else run_together(rows.sparkSession, set_aside, store)
+    return stored, report

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.operators.normalize import EXPORT_ALIASES, FEED_ALIASES, Aliases, align_records, normalize_requests
-from civicspark.operators.quality import REQUEST_RULES, accepted, reasons
+from civicspark.operators.quality import REQUEST_RULES, reasons
 from civicspark.operators.taxonomy import category_counts
-from civicspark.plans.gates import GateReport, quarantine, quarantine_path
-from civicspark.session import materialize, run_together
+from civicspark.plans.gates import GateReport, store_behind_gate
+from civicspark.session import materialize
 from civicspark.sources.exports import DELIMITER, ExportFiles, find_exports, profile_headers, read_headers, read_lines
 from civicspark.sources.raw_zone import read_snapshots
 from civicspark.sources.schemas import REQUEST_FEED
 from civicspark.sources.source_store import SourceStore, output_name
-from civicspark.sources.tables import store_table
 
 log = logging.getLogger(__name__)
 
@@ -134,13 +133,7 @@ def export_store(spark: SparkSession, path: str) -> SourceStore:
 
 
 def _store_normalized(requests: DataFrame, output_path: str, strict: bool) -> NormalizedTable:
-    def set_aside() -> GateReport:
-        return quarantine(requests, REQUEST_RULES, quarantine_path(output_path), strict=strict)
-
-    def store() -> DataFrame:
-        return store_table(accepted(requests, REQUEST_RULES), output_path)
-
-    gate, stored = (set_aside(), store()) if strict else run_together(requests.sparkSession, set_aside, store)
+    stored, gate = store_behind_gate(requests, REQUEST_RULES, output_path, strict=strict)
     per_category = dict(category_counts(stored).collect())
     log.info("Stored requests per category in %s: %s", output_path, per_category)
     return NormalizedTable(stored, gate, per_category)

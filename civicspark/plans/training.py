@@ -1,4 +1,4 @@
-"""The training stage, and forecasts for the coming weeks."""
+"""The training stage, the other jobs that store models, and forecasts for the coming weeks."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.forecast import additive
+from civicspark.forecast import additive, pooled
 from civicspark.forecast.families import family_named, fit_hierarchy
 from civicspark.forecast.histories import trainable
 from civicspark.forecast.outlook import HORIZON, forecast_ahead, forecast_with_trend_uncertainty
-from civicspark.operators.hierarchy import MIN_WEEKS, NODE, Rollup, node_series, weekly_panel
+from civicspark.forecast.selection import best_models
+from civicspark.operators.hierarchy import LEAF, MIN_WEEKS, NODE, Rollup, leaf_series, node_series, weekly_panel
 from civicspark.operators.metrics import backtest_scores
-from civicspark.operators.series import latest_week
+from civicspark.operators.series import latest_week, regression_frame
 from civicspark.session import materialize, run_together
 from civicspark.sources.tables import METRIC_COLUMNS, store_table
 
@@ -58,6 +59,22 @@ def train_models(
     return Training(models, nodes, scores)
 
 
+def train_pooled_model(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Store one tree model for all leaves, trained on the first four fifths of the weeks.
+
+    Returns the other weeks as scored by the stored model.
+    """
+    series = leaf_series(weekly_panel(spark.read.parquet(input_path)))
+    training, test = pooled.split_in_time(materialize(regression_frame(series, LEAF)))
+    return pooled.predict(store_table(pooled.fit(training), output_path), test)
+
+
+def select_models(spark: SparkSession, model_path: str, features_path: str, output_path: str) -> DataFrame:
+    """Keep each node's best of several stored additive models, by holdout error, in a model table of its own."""
+    nodes = additive.histories(node_series(weekly_panel(spark.read.parquet(features_path))))
+    return store_table(best_models(spark.read.parquet(model_path), nodes), output_path)
+
+
 def write_forecasts(
     spark: SparkSession, input_path: str, output_path: str, horizon: int = HORIZON, *, widening: bool = False
 ) -> DataFrame:

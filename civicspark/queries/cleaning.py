@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.operators import deliveries, demand, taxonomy
-from civicspark.operators.hierarchy import as_weekly_counts
-from civicspark.operators.quality import COUNT_RULES, REQUEST_RULES, TRAINING_RULES
-from civicspark.plans.gates import quarantine
+from civicspark.operators.quality import COUNT_RULES, REQUEST_RULES
 from civicspark.plans.normalization import normalize_table
+from civicspark.plans.validation import validate_counts, validate_requests
 from civicspark.queries import inputs
 from civicspark.queries.shared_sql import COUNTED, DATED, VALID_REQUEST, category_of, given, in_utc, or_unknown
 from civicspark.session import scratch_folder
@@ -73,7 +72,7 @@ FROM texts WINDOW by_size AS (ORDER BY n_requests DESC, service_text) QUALIFY ty
 def request_rejects(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Quarantine the requests that lack a required value, and return them with their reasons."""
     path = f"{scratch_folder(spark, 'rejects')}/quarantine"
-    report = quarantine(read_table(spark, data_dir, "request_log"), REQUEST_RULES, path, strict=strict)
+    report = validate_requests(spark, table_path(data_dir, "request_log"), path, strict=strict)
     return report.quarantined.select("request_id", "source_file", *REQUEST_RULES, "reasons")
 
 
@@ -135,8 +134,8 @@ GROUP BY source_file"""
 
 def validate_weekly_counts(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Quarantine the weekly tallies that break a training rule. One that only lacks rain is still ``usable``."""
-    counts = as_weekly_counts(read_table(spark, data_dir, "weekly_counts"))
-    report = quarantine(counts, TRAINING_RULES, f"{scratch_folder(spark, 'tallies')}/quarantine", strict=strict)
+    path = f"{scratch_folder(spark, 'tallies')}/quarantine"
+    report = validate_counts(spark, table_path(data_dir, "weekly_counts"), path, strict=strict)
     return report.quarantined.selectExpr(*COUNT_RULES, "reasons", "reasons = 'rain' AS usable")
 
 

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.forecast import additive, boosted, comparison, pooled
+from civicspark.forecast import additive, boosted, comparison
 from civicspark.forecast.histories import trainable
 from civicspark.operators.hierarchy import LEAF, NODE
 from civicspark.operators.metrics import with_backtest_scores
-from civicspark.operators.series import regression_frame
-from civicspark.plans.training import Training, train_models, write_forecasts
+from civicspark.plans.training import Training, train_models, train_pooled_model, write_forecasts
 from civicspark.queries import inputs
 from civicspark.session import materialize, scratch_folder
-from civicspark.sources.tables import store_table, table_path
+from civicspark.sources.tables import table_path
 
 _PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
 
@@ -59,11 +58,9 @@ def train_boosted_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one tree model on all leaf series together, store it, and score the latest fifth of the weeks."""
-    folder = scratch_folder(spark, "pooled")
-    frame = store_table(regression_frame(inputs.leaf_series(spark, data_dir), LEAF), f"{folder}/frame")
-    training, test = pooled.split_in_time(frame)
-    model = store_table(pooled.fit(training), f"{folder}/model")
-    return pooled.predict(model, test).select(*LEAF, "ds", "y", "lag_mean", "rain_mm", "yhat")
+    output_path = f"{scratch_folder(spark, 'pooled')}/model"
+    scored = train_pooled_model(spark, table_path(data_dir, "weekly_counts"), output_path)
+    return scored.select(*LEAF, "ds", "y", "lag_mean", "rain_mm", "yhat")
 
 
 def forecast_next_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

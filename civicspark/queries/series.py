@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.operators import hierarchy, outliers, series, splits
+from civicspark.plans.features import smooth_series
 from civicspark.queries import inputs
 from civicspark.queries.shared_sql import FOLDS, NODE, NUMBERED, SERIES, is_abnormal, same_node
 from civicspark.session import materialize, scratch_folder
-from civicspark.sources.tables import store_table
+from civicspark.sources.tables import table_path
 
 
 def hierarchy_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,7 @@ FROM nodes LEFT JOIN series ON {same_node("nodes", "series")} GROUP BY ALL"""
 
 def series_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each leaf series over four rows, and store the table in series order."""
-    ordered = series.smooth_and_sort(inputs.leaf_series(spark, data_dir))
-    return store_table(ordered, f"{scratch_folder(spark, 'smoothed')}/series")
+    return smooth_series(spark, table_path(data_dir, "weekly_counts"), f"{scratch_folder(spark, 'smoothed')}/series")
 
 
 MOVING_AVERAGE_SQL = f"""

@@ -1,18 +1,19 @@
 """The stage jobs from stored input to stored output, alone and chained."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from civicspark.operators.quality import DataQualityError
 from civicspark.plans.evaluation import evaluate_models
-from civicspark.plans.features import build_features
+from civicspark.plans.features import build_features, smooth_series
 from civicspark.plans.full_run import run_all, summarize_run
 from civicspark.plans.report import build_report
 from civicspark.plans.staged_run import read_attempts
-from civicspark.plans.training import train_models
+from civicspark.plans.training import select_models, train_models
 from civicspark.sources.tables import read_metrics
 from tests.awkward_tables import write_table
-from tests.building import monday, request, tallies, write_files
-from tests.comparing import column_of, rows_of
+from tests.building import data_files, monday, request, tallies, write_files
+from tests.comparing import assert_same_rows, column_of, rows_of
 
 
 @pytest.fixture
@@ -59,6 +60,13 @@ def test_training_records_every_node_and_its_models_can_be_evaluated(spark, coun
     assert all(verdict.passed and verdict.mape < 0.1 for verdict in verdicts)
 
 
+def test_upper_nodes_can_be_trained_and_evaluated_on_their_typical_leaf(spark, counts, tmp_path):
+    models = train_models(spark, counts, str(tmp_path / "models"), rollup="mean").models
+    assert models.where("level = 'global'").first().intercept == pytest.approx((53 + 20) / 2, abs=1)
+    verdicts = evaluate_models(spark, str(tmp_path / "models"), counts, str(tmp_path / "out"), rollup="mean")
+    assert all(verdict.mape < 0.1 for verdict in verdicts.collect())
+
+
 def test_training_checks_its_input_first(spark, counts, tmp_path):
     spark.read.parquet(counts).drop("rain").write.parquet(str(tmp_path / "dry"))
     with pytest.raises(DataQualityError, match="absent: rain"):
@@ -79,6 +87,24 @@ def test_only_passing_models_get_metrics_and_series(spark, counts, tmp_path, cap
     assert "1 models fail" in caplog.text
 
 
+def test_the_selected_model_is_stored_with_its_coefficients_unchanged(spark, counts, tmp_path):
+    lists = ([(0.5, 0.25), None], [(1, 0.1, None)])
+    intercepts = {1: None, 2: 900.0, 4: 53.0, 3: 53.0}
+    rows = [(model_id, "a", "x", monday(0), level, 0.1, *lists, 0.0, None) for model_id, level in intercepts.items()]
+    saved = write_table(tmp_path, "saved_models", rows)
+    winners, expected = select_models(spark, saved, counts, str(tmp_path / "best")), spark.read.parquet(saved)
+    assert_same_rows(winners.select(*expected.columns), expected.where("model_id = 3"))
+    assert rows_of(winners, "n_candidates") == [(3,)]
+
+
+def test_the_smoothed_table_lies_in_order_across_its_files(spark, counts, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    smooth_series(spark, counts, str(tmp_path / "smooth"))
+    parts = [pq.read_table(part)["sort_position"].to_pylist() for part in sorted(data_files(tmp_path / "smooth"))]
+    assert len(parts) > 1
+    assert [position for part in parts for position in part] == list(range(1, 202))
+
+
 def test_the_report_stops_before_writing_if_an_input_is_missing(spark, counts, tmp_path):
     with pytest.raises(FileNotFoundError, match="no_metrics"):
         build_report(spark, counts, str(tmp_path / "report"), metrics_path=str(tmp_path / "no_metrics"))
