@@ -22,7 +22,7 @@ from civicspark.forecast.histories import (
     attach_histories,
     each_week,
     node_histories,
-    spread_by_node,
+    spread,
     to_matrices,
     with_folds,
     with_holdout,
@@ -82,7 +82,7 @@ def tune(nodes: DataFrame, flexibilities: Sequence[float] = FLEXIBILITIES) -> Da
     candidates = with_holdout(nodes).select("*", F.posexplode(grid).alias("candidate", "flexibility"))
     tested = with_holdout_error(_with_model(candidates, TRAINING_WEEKS)).drop(*MODEL_COLUMNS)
     usable = tested.withColumn("holdout_rmse", F.expr(f"IF({finite('holdout_rmse')}, holdout_rmse, NULL)"))
-    winners = best_candidate(spread_by_node(usable), NODE, "holdout_rmse", "candidate")
+    winners = best_candidate(spread(usable, *NODE), NODE, "holdout_rmse", "candidate")
     chosen = winners.withColumn("flexibility", F.expr("IF(n_candidates > 0, flexibility, NULL)"))
     return _with_model(chosen, "weeks").selectExpr(
         *NODE, "n_weeks", "origin IS NOT NULL AS fitted", "flexibility", *MODEL_COLUMNS, "holdout_rmse", "holdout_yhat"
@@ -93,7 +93,7 @@ def backtest(nodes: DataFrame, flexibility: float = FLEXIBILITY) -> DataFrame:
     """Predict each fold's test weeks with a model fitted to its training weeks alone."""
     folds = with_folds(nodes).withColumn("flexibility", F.lit(float(flexibility)))
     fitted = _with_model(folds, TRAINING_WEEKS).withColumn("weeks", F.expr(TEST_WEEKS))
-    return predict_weeks(spread_by_node(fitted), [*NODE, "fold"])
+    return predict_weeks(spread(fitted, *NODE), [*NODE, "fold"])
 
 
 def predict(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

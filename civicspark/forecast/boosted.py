@@ -20,7 +20,7 @@ from civicspark.forecast.histories import (
     attach_histories,
     each_week,
     node_histories,
-    spread_by_node,
+    spread,
     to_matrices,
     with_folds,
 )
@@ -63,7 +63,7 @@ def tune(
     ``cv_yhat`` keeps the winner's predictions for the weeks that the folds tested.
     """
     rates = F.posexplode(F.lit([float(rate) for rate in learning_rates])).alias("rate_no", "learning_rate")
-    folds = with_folds(_frames(nodes)).select("*", rates)
+    folds = spread(with_folds(_frames(nodes)).select("*", rates), *NODE, "fold", "rate_no")
     candidates = (
         _test_folds(folds, tree_counts, features)
         .groupBy(*NODE, "n_weeks", "learning_rate", "n_trees", F.expr("struct(rate_no, count_no) AS candidate"))
@@ -152,7 +152,7 @@ def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence
     staged = F.arrow_udf(predict_tests, "array<array<double>>").asNondeterministic()
     return (
         folds.withColumn("staged", staged(F.expr(TRAINING_WEEKS), F.expr(TEST_WEEKS), "learning_rate"))
-        .transform(spread_by_node)
+        .transform(spread, *NODE)
         .selectExpr(*folds.columns, "posexplode(staged) AS (count_no, test_yhat)")
         .withColumn("n_trees", F.get(F.lit(list(tree_counts)), "count_no"))
     )

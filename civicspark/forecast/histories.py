@@ -21,15 +21,16 @@ TRAINING_WEEKS = "slice(weeks, 1, n_train)"
 TEST_WEEKS = "slice(weeks, n_train + 1, n_test)"
 
 
-def spread_by_node(rows: DataFrame) -> DataFrame:
-    """Deal nodes out over all cores. A grouping or window by node that follows needs no shuffle of its own."""
-    return rows.repartition(compute_partitions(rows.sparkSession), *NODE)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all cores. A grouping or window by the same keys that follows needs no shuffle."""
+    return rows.repartition(compute_partitions(rows.sparkSession), *keys)
 
 
 def node_histories(series: DataFrame, *, lagged: bool = False) -> DataFrame:
     """Pack each node's series into one row. With ``lagged``, its weeks also carry their ``lag_mean``."""
-    spread = spread_by_node(series)
-    weeks = with_lag_mean(spread) if lagged else spread
+    weeks = spread(series, *NODE)
+    if lagged:
+        weeks = with_lag_mean(weeks)
     values = ", ".join(name for name in weeks.columns if name not in (*NODE, "ds"))
     return weeks.groupBy(*NODE).agg(
         F.expr("count(*) AS n_weeks"), F.expr(f"sort_array(collect_list(struct(ds, {values}))) AS weeks")
@@ -66,8 +67,7 @@ def each_week(rows: DataFrame, weeks: str = "weeks") -> DataFrame:
 
 def attach_histories(models: DataFrame, histories: DataFrame) -> DataFrame:
     """Give each model its node's history, and spread the models evenly even if one node has most of them."""
-    joined = join_null_safe(models, histories, LEAF)
-    return joined.repartition(compute_partitions(models.sparkSession), "model_id")
+    return spread(join_null_safe(models, histories, LEAF), "model_id")
 
 
 def array_mean(values: str) -> str:

@@ -23,7 +23,7 @@ class DataQualityError(ValueError):
 
 def is_given(column: str) -> str:
     """SQL that holds if a text is neither null, empty nor the placeholder for a missing value."""
-    return f"coalesce({column} NOT IN ('', '{UNKNOWN}'), false)"
+    return f"({column} IS NOT NULL AND {column} NOT IN ('', '{UNKNOWN}'))"
 
 
 REQUEST_RULES: Rules = {name: is_given(name) for name in ("service_type", "neighbourhood", "opened_date")}
