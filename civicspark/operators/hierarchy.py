@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicspark.functions.numbers import finite
 from civicspark.functions.weeks import iso_week_start
 from civicspark.operators.quality import COUNT_RULES, accepted, conform
-from civicspark.sources.schemas import WEEKLY_COUNTS
+from civicspark.schemas import WEEKLY_COUNTS
 
 Rollup = Literal["sum", "mean"]
 

@@ -10,8 +10,8 @@ from civicspark.operators.features import with_series_features
 from civicspark.operators.normalize import normalize_requests
 from civicspark.operators.quality import REQUEST_RULES, reasons
 from civicspark.operators.versions import REQUEST_ID, as_versions, current_versions
+from civicspark.schemas import FEED_DOWNLOADS
 from civicspark.sources.merge_table import MergeTable, id_bucket
-from civicspark.sources.schemas import FEED_DOWNLOADS
 from civicspark.sources.source_store import SourceStore
 
 # This decides where a series is stored, so changing it needs a rebuild of the feature table.

@@ -9,17 +9,17 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.operators.normalize import EXPORT_ALIASES, FEED_ALIASES, Aliases, align_records, normalize_requests
 from civicspark.operators.quality import REQUEST_RULES, reasons
 from civicspark.operators.taxonomy import category_counts
 from civicspark.plans.gates import GateReport, store_behind_gate
+from civicspark.schemas import REQUEST_FEED
 from civicspark.session import materialize
 from civicspark.sources.exports import DELIMITER, ExportFiles, find_exports, profile_headers, read_headers, read_lines
 from civicspark.sources.raw_zone import read_snapshots
-from civicspark.sources.schemas import REQUEST_FEED
 from civicspark.sources.source_store import SourceStore, output_name
 
 log = logging.getLogger(__name__)
@@ -91,10 +91,12 @@ def load_exports(
     exports: ExportFiles, store: SourceStore, aliases: Aliases = EXPORT_ALIASES, rules_path: str | None = None
 ) -> None:
     """Replace the outputs of the given files. Loading a file again changes nothing."""
-    if exports.names:
-        headers = read_headers(store.spark, exports)
-        records = _checked_records(store.spark, exports, headers, aliases, rules_path).where("NOT overlong")
-        store.replace(records.drop("overlong"), exports.names, withheld=_report_unreadable(headers))
+    if not exports.names:
+        return
+    headers, seen = read_headers(store.spark, exports), Observation()
+    records = _checked_records(store.spark, exports, headers, aliases, rules_path).observe(seen, *_record_counts())
+    store.replace(records.where("NOT overlong").drop("overlong"), exports.names, withheld=_report_unreadable(headers))
+    log.info("Loaded %d files into %s: %s", len(exports.names), store.root, seen.get)
 
 
 def normalize_exports_strictly(
@@ -164,12 +166,17 @@ def _checked_records(
     return normalize_requests(records, {}, _read_rules(spark, rules_path)).withColumn("reasons", reasons(REQUEST_RULES))
 
 
-def _file_verdicts(headers: DataFrame, records: DataFrame) -> DataFrame:
-    counts = records.groupBy(F.expr("source_file AS file_name")).agg(
+def _record_counts() -> list[Column]:
+    """The kept records, those skipped for having too many fields, and the invalid ones among the kept."""
+    return [
         F.expr("count_if(NOT overlong) AS n_records"),
         F.expr("count_if(overlong) AS n_skipped"),
         F.expr("count_if(NOT overlong AND reasons != '') AS n_invalid"),
-    )
+    ]
+
+
+def _file_verdicts(headers: DataFrame, records: DataFrame) -> DataFrame:
+    counts = records.groupBy(F.expr("source_file AS file_name")).agg(*_record_counts())
     status = "CASE WHEN headers IS NULL THEN 'unreadable' WHEN n_invalid > 0 THEN 'failed' ELSE 'written' END"
     return (
         headers.join(counts, "file_name", "left")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from civicspark.plans import landing
 from civicspark.plans.normalization import normalize_snapshots
 from civicspark.queries.shared_sql import category_of, given, in_utc, or_unknown
+from civicspark.schemas import BUDGET, REQUEST_FEED
 from civicspark.session import scratch_folder
 from civicspark.sources.raw_zone import read_snapshots
-from civicspark.sources.schemas import BUDGET, REQUEST_FEED
 from civicspark.sources.tables import read_table, table_path
 
 CITY = "quillmere"

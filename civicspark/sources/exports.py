@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import io
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -53,32 +53,20 @@ def find_exports(spark: SparkSession, path: str, delimiter: str = DELIMITER) ->
     return ExportFiles(location, tuple(names), delimiter)
 
 
-def _read_header_lines(spark: SparkSession, exports: ExportFiles) -> DataFrame:
-    """Each file's first line that isn't blank, as ``header_line``, or else the ``error`` that says why not."""
-    folder = exports.folder
-
-    def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner_path = _arrow_file_system(folder)
-        schema = pa.schema([(name, pa.string()) for name in ("file_name", "header_line", "error")])
-        for batch in batches:
-            heads = [_read_head(system, inner_path, name) for name in batch["file_name"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(heads, schema)
-
-    names = spark.createDataFrame(pa.table({"file_name": pa.array(exports.names, pa.string())}))
-    return names.mapInArrow(read_heads, "file_name string, header_line string, error string")
-
-
 def read_headers(spark: SparkSession, exports: ExportFiles) -> DataFrame:
-    """Each file's ``headers`` as written, or null and an ``error`` for a file that has none."""
+    """Each file's ``headers`` as written, or null and an ``error`` for a file that has none.
+
+    A failing read fails its task, which Spark retries. Taking it for a blank file would drop the file's records.
+    """
     headers = split_fields("header_line", exports.delimiter).alias("headers")
-    return materialize(_read_header_lines(spark, exports).select("file_name", headers, "error"))
+    return materialize(_read_header_lines(spark, exports, _read_head).select("file_name", headers, "error"))
 
 
 def profile_headers(spark: SparkSession, exports: ExportFiles) -> DataFrame:
     """Each file's delimiter and columns, and how many files share that layout, to reveal schema drift."""
     semicolons = F.col("header_line").contains(";")
     profile = materialize(
-        _read_header_lines(spark, exports).select(
+        _read_header_lines(spark, exports, _try_read_head).select(
             "file_name",
             F.expr("header_line IS NOT NULL AS readable"),
             F.when(semicolons, ";").when(~semicolons, ",").alias("delimiter"),
@@ -132,17 +120,36 @@ def _arrow_file_system(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def _read_header_lines(spark: SparkSession, exports: ExportFiles, read_head: Callable[..., dict]) -> DataFrame:
+    """Each file's first line that isn't blank, as ``header_line``, or else the ``error`` that says why not."""
+    folder = exports.folder
+
+    def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inner_path = _arrow_file_system(folder)
+        schema = pa.schema([(name, pa.string()) for name in ("file_name", "header_line", "error")])
+        for batch in batches:
+            heads = [read_head(system, inner_path, name) for name in batch["file_name"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(heads, schema)
+
+    names = spark.createDataFrame(pa.table({"file_name": pa.array(exports.names, pa.string())}))
+    return names.mapInArrow(read_heads, "file_name string, header_line string, error string")
+
+
 def _read_head(system: arrow_fs.FileSystem, folder: str, name: str) -> dict[str, str]:
     if not _visible(name):
         return {"file_name": name, "error": "Spark can't read a file named with a colon or a leading _ or ."}
-    try:
-        with io.BufferedReader(system.open_input_stream(f"{folder}/{name}")) as stream:
-            line = stream.readline().removeprefix(BOM_UTF8)
-            while line and not line.strip(_BLANK):
-                line = stream.readline()
-    except OSError as error:
-        return {"file_name": name, "error": str(error)}
+    with io.BufferedReader(system.open_input_stream(f"{folder}/{name}")) as stream:
+        line = stream.readline().removeprefix(BOM_UTF8)
+        while line and not line.strip(_BLANK):
+            line = stream.readline()
     if not line:
         return {"file_name": name, "error": "the file has no header"}
     header = line.removeprefix(BOM_UTF8).removesuffix(b"\n").removesuffix(b"\r")
     return {"file_name": name, "header_line": header.decode(errors="replace")}
+
+
+def _try_read_head(system: arrow_fs.FileSystem, folder: str, name: str) -> dict[str, str]:
+    try:
+        return _read_head(system, folder, name)
+    except OSError as error:
+        return {"file_name": name, "error": str(error)}

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicspark.operators.hierarchy import LEAF
 from civicspark.operators.versions import open_backlog
 from civicspark.plans.incremental import current_request_table, upsert_downloads
-from civicspark.sources.schemas import FEED_DOWNLOADS
+from civicspark.schemas import FEED_DOWNLOADS
 from civicspark.sources.tables import read_stored, replace_partitions, store_table
 from civicspark.streaming.watch import Watch
 

@@ -14,9 +14,9 @@ from civicspark.operators.alerts import STANDARD_RULE, AlertRule, dated_alerts
 from civicspark.operators.deliveries import with_weeks_late
 from civicspark.operators.demand import CELL, counted_requests
 from civicspark.operators.series import series_frame
+from civicspark.schemas import REQUEST_LOG
 from civicspark.session import cached
 from civicspark.sources.merge_table import MergeTable, replace_by
-from civicspark.sources.schemas import REQUEST_LOG
 from civicspark.sources.tables import read_stored, store_table
 from civicspark.streaming.watch import Watch
 

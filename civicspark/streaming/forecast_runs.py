@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.operators.metrics import COVERED, HAS_BOUNDS, MAX_MAPE, error_columns, scorable
+from civicspark.schemas import FORECAST_LOG
 from civicspark.sources.merge_table import MergeTable, id_bucket, replace_by
-from civicspark.sources.schemas import FORECAST_LOG
 from civicspark.streaming.watch import Watch
 
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from civicspark.functions.timestamps import parse_timestamp, utc_stamp, utc_text
 from civicspark.functions.weeks import first_monday_week_start, iso_week_start
 from civicspark.operators.demand import counted_requests, drop_bad_dates, weekly_volume, with_calendar
-from civicspark.sources.schemas import REQUEST_LOG
+from civicspark.schemas import REQUEST_LOG
 from tests.building import request, utc
 from tests.comparing import column_of, rows_of
 

@@ -6,11 +6,12 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from civicspark.functions.delimited import split_fields
 from civicspark.operators.normalize import resolve_header_aliases
 from civicspark.plans.normalization import export_store, normalize_exports, normalize_exports_strictly, profile_exports
-from civicspark.sources.exports import find_exports, read_headers, scan_records
+from civicspark.sources.exports import ExportFiles, find_exports, profile_headers, read_headers, scan_records
 from tests.awkward_tables import write_table
 from tests.building import data_files, write_files
 from tests.comparing import column_of, rows_of
@@ -119,6 +120,26 @@ def test_another_delimiter_with_own_aliases_and_rules(spark, tmp_path):
     assert rows_of(store.requests(), "neighbourhood", "category") == [("Elm;Oak", "Roads")]
 
 
+def test_skipped_and_invalid_records_are_counted_in_the_log(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "civicspark")
+    raw = write_files(tmp_path / "raw", {"a.csv": HEADER + "x;Elm;x\nx;;x\nx;Elm;x;x\n"})
+    normalize_exports(spark, raw, str(tmp_path / "out"))
+    assert "{'n_records': 2, 'n_skipped': 1, 'n_invalid': 1}" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["blank.csv", "_hidden.csv"])
+def test_a_folder_of_only_unreadable_files_gives_no_rows(spark, tmp_path, name):
+    store = normalize_exports(spark, write_files(tmp_path / "raw", {name: ""}), str(tmp_path / "out"))
+    assert store.requests().isEmpty()
+
+
+def test_a_failing_read_stops_a_load_but_not_a_profile(spark, tmp_path):
+    vanished = ExportFiles(f"file:{tmp_path}", ("gone.csv",))
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        read_headers(spark, vanished)
+    assert rows_of(profile_headers(spark, vanished), "readable") == [(False,)]
+
+
 def test_an_empty_folder_is_reported_and_an_absent_one_fails(spark, tmp_path, caplog):
     assert normalize_exports(spark, write_files(tmp_path / "raw", {}), str(tmp_path / "out")).requests().isEmpty()
     assert "No CSV files found" in caplog.text

@@ -4,8 +4,8 @@ from civicspark.operators.demand import CELL, counted_requests, weekly_volume
 from civicspark.operators.features import with_series_features
 from civicspark.operators.versions import download_changes
 from civicspark.plans import incremental
+from civicspark.schemas import FEED_DOWNLOADS, REQUEST_LOG
 from civicspark.sources.merge_table import MergeTable, replace_by
-from civicspark.sources.schemas import FEED_DOWNLOADS, REQUEST_LOG
 from civicspark.sources.tables import read_table
 from tests.building import data_files, listing, request, utc
 from tests.comparing import assert_same_rows, rows_of

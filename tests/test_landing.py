@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from civicspark.plans.landing import land_budget, land_requests
 from civicspark.plans.normalization import normalize_snapshots
+from civicspark.schemas import BUDGET, REQUEST_FEED
 from civicspark.sources.raw_zone import read_snapshots, write_snapshot
-from civicspark.sources.schemas import BUDGET, REQUEST_FEED
 from tests.awkward_tables import write_table
 from tests.building import listing, write_files
 from tests.comparing import rows_of

@@ -5,7 +5,7 @@ import pytest
 
 from civicspark.operators.metrics import actual_vs_predicted, forecast_metrics, passes_gate
 from civicspark.plans.evaluation import publish_run_metrics
-from civicspark.sources.schemas import FORECAST_LOG
+from civicspark.schemas import FORECAST_LOG
 from civicspark.sources.tables import read_metrics
 from tests.awkward_tables import write_table
 from tests.building import monday, write_files

@@ -11,7 +11,7 @@ from civicspark.operators.quality import (
     rejected,
 )
 from civicspark.plans.gates import quarantine
-from civicspark.sources.schemas import REQUEST_LOG
+from civicspark.schemas import REQUEST_LOG
 from tests.building import request
 from tests.comparing import rows_of
 

@@ -10,7 +10,7 @@ from civicspark.operators import hierarchy
 from civicspark.operators.outliers import clip_repeatedly, zscore_outliers
 from civicspark.operators.series import regression_frame, slice_series, smooth_and_sort, with_moving_average
 from civicspark.operators.splits import expanding_folds, holdout_split
-from civicspark.sources.schemas import WEEKLY_COUNTS
+from civicspark.schemas import WEEKLY_COUNTS
 from tests.building import monday, series_of, tallies
 from tests.comparing import column_of, rows_of
 

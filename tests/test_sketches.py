@@ -6,6 +6,8 @@ import pytest
 from civicspark.operators import sketches
 from civicspark.operators.hierarchy import LEAF
 from civicspark.queries import demand, inputs
+from civicspark.queries.shared_sql import COUNTED, instant_of
+from tests.comparing import rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -74,5 +76,15 @@ def test_the_address_queries_on_whole_tables(spark, any_data_dir):
     check_frequent_sites(demand.approx_frequent_addresses(spark, any_data_dir), counted)
 
 
-def test_closing_times_are_never_negative_or_out_of_order(spark, any_data_dir):
-    assert all(0 <= row.p50_hours <= row.p90_hours for row in demand.approx_closing_time(spark, any_data_dir).collect())
+def test_closing_times_on_whole_tables(spark, any_data_dir):
+    durations = f"""
+        WITH {COUNTED}, closed AS (
+            SELECT *, epoch({instant_of("closed_date")} - opened_at) / 3600 AS hours FROM counted)
+        SELECT category, neighbourhood, list(hours ORDER BY hours) AS hours
+        FROM closed WHERE closed.hours >= 0 GROUP BY ALL ORDER BY ALL"""
+    estimates = rows_of(demand.approx_closing_time(spark, any_data_dir))
+    for (*leaf, n_closed, p50, p90), exact in zip(estimates, run_sql(durations, any_data_dir).to_pylist(), strict=True):
+        assert (*leaf, n_closed) == (exact["category"], exact["neighbourhood"], len(exact["hours"]))
+        for share, estimate in ((0.5, p50), (0.9, p90)):
+            positions = 1 + np.flatnonzero(np.isclose(exact["hours"], estimate, rtol=0, atol=1e-6))
+            assert np.abs(positions - share * n_closed).min() <= 0.002 * n_closed + 1
