@@ -2,36 +2,57 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.functions.sql_text import literal
 from civicspark.operators.demand import CELL, counted_requests, weekly_volume
 from civicspark.operators.features import with_series_features
 from civicspark.operators.normalize import normalize_requests
 from civicspark.operators.quality import REQUEST_RULES, reasons
 from civicspark.operators.versions import REQUEST_ID, as_versions, current_versions
 from civicspark.schemas import FEED_DOWNLOADS
+from civicspark.session import compute_partitions
 from civicspark.sources.merge_table import MergeTable, id_bucket
 from civicspark.sources.source_store import SourceStore
 
 # This decides where a series is stored, so changing it needs a rebuild of the feature table.
 SERIES_BUCKETS = 16
 
+SHARES_PER_TASK = 8
+MIN_ROWS_PER_SHARE = 25_000
+
 
-def source_names(requests: DataFrame) -> list[str]:
-    """The distinct source files: one entry per output folder, as Spark's own commit keeps them too."""
-    return [row.source_file for row in requests.select("source_file").distinct().collect()]
+def source_sizes(requests: DataFrame) -> dict[str, int]:
+    """The rows per source file: one entry per output folder, as Spark's own commit keeps them too."""
+    return dict(requests.groupBy("source_file").count().collect())
 
 
 def refresh_sources(deliveries: DataFrame, output_path: str, load_id: int) -> SourceStore:
     """Replace the outputs of the source files that ``deliveries`` holds in full, noting the load on their rows."""
+    sizes = source_sizes(deliveries)
     marks = {"load_id": F.lit(load_id), "reasons": reasons(REQUEST_RULES)}
-    requests = normalize_requests(deliveries).withColumns(marks)
+    requests = normalize_requests(gather_sources(deliveries, sizes)).withColumns(marks)
     store = SourceStore(deliveries.sparkSession, output_path, requests.schema)
-    store.replace(requests, source_names(deliveries), regroup=True)
+    store.replace(requests, sizes)
     return store
 
 
+def gather_sources(requests: DataFrame, sizes: Mapping[str, int], min_rows: int = MIN_ROWS_PER_SHARE) -> DataFrame:
+    """Bring each source's rows together, so that it is written as few files, but split up the large sources.
+
+    Those are salted into shares several times smaller than a task, which hashing then spreads evenly.
+    """
+    share = max(sum(sizes.values()) / (SHARES_PER_TASK * compute_partitions(requests.sparkSession)), min_rows)
+    large = [f"{literal(source)}, {math.ceil(size / share)}" for source, size in sizes.items() if size > share]
+    n_shares = f"nvl(map({', '.join(large)})[source_file], 1)" if large else "1"
+    salted = requests.withColumn("_salt", F.expr(f"pmod(xxhash64(request_id, received_at), {n_shares})"))
+    return salted.hint("rebalance", "source_file", "_salt").drop("_salt")
+
+
 def current_request_table(spark: SparkSession, path: str) -> MergeTable:
     """The table of every request's current version."""
     return MergeTable(spark, path, f"{FEED_DOWNLOADS}, first_seen timestamp, last_seen timestamp, bucket int", "bucket")

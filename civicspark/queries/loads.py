@@ -26,7 +26,7 @@ def refresh_source_outputs(spark: SparkSession, data_dir: str, *, cutoff: dateti
 
     store = incremental.refresh_sources(log.where(is_early), path, load_id=1)
     first = materialize(store.requests().groupBy("source_file").agg(F.expr("count(*) AS first_rows")))
-    grown = incremental.source_names(log.where(~is_early))
+    grown = list(incremental.source_sizes(log.where(~is_early)))
     store = incremental.refresh_sources(log.where(F.col("source_file").isin(grown)), path, load_id=2)
 
     return (

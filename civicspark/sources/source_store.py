@@ -71,25 +71,14 @@ class SourceStore:
             F.expr("count_if(reasons = '') AS n_valid"), F.expr("count_if(reasons != '') AS n_quarantined")
         )
 
-    def replace(
-        self,
-        rows: DataFrame,
-        sources: Collection[str],
-        *,
-        withheld: Collection[str] = (),
-        regroup: bool = False,
-    ) -> None:
+    def replace(self, rows: DataFrame, sources: Collection[str], *, withheld: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of the given sources, and leave all other sources alone.
 
         A source without valid rows gets an empty output, unless it is ``withheld`` and has none so far.
-        ``regroup`` first brings each source's rows together, splitting large sources, which keeps the
-        number of files down when the input mixes its sources.
         """
         earlier = self._one_file_per_output(sources)
         zone = F.expr(f"IF(reasons = '', '{REQUESTS}', '{QUARANTINE}')")
         routed = rows.withColumns({"zone": zone, "output_name": output_name()})
-        if regroup:
-            routed = routed.hint("rebalance", "zone", "output_name")
         replace_partitions(routed, self.root, "zone", "output_name")
 
         # A dynamic overwrite passes over outputs that got no rows, which would keep their old ones.

@@ -9,6 +9,7 @@ from civicspark.operators.features import weekly_features
 from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.metrics import forecast_metrics
 from civicspark.operators.ordering import best_candidate, number_in_order, top_ranked
+from civicspark.plans.incremental import gather_sources, source_sizes
 from civicspark.queries import (
     alerts,
     baselines,
@@ -107,6 +108,16 @@ def test_a_run_with_a_third_of_the_rows_is_split_across_tasks(spark, setting):
     assert "skew=true" in final_plan(forecast_metrics(log, ["run_id"]))
 
 
+def test_only_a_large_source_is_written_by_several_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = spark.range(3000).selectExpr("id AS request_id", "now() AS received_at")
+    log = log.withColumn("source_file", F.expr("IF(request_id < 1500, 'hot', string(request_id % 50))"))
+    gathered = gather_sources(log, source_sizes(log), min_rows=100).withColumn("task", F.spark_partition_id())
+    tasks = dict(gathered.groupBy("source_file").agg(F.count_distinct("task")).collect())
+    assert tasks.pop("hot") > 1
+    assert set(tasks.values()) == {1}
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = spark.range(100)
