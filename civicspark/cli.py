@@ -50,11 +50,11 @@ OPTIONS = {
     "name": ("--name", {"help": "a snapshot name to use instead of the stamped one"}),
     "names": ("--names", {"nargs": "+", "help": "the snapshots to read"}),
     "data_dir": ("--data", {"help": "a folder of NAME.parquet tables"}),
-    "input_path": ("--input", {}),
+    "input_path": ("--input", {"help": "the file, folder or table to read"}),
     "features_path": ("--features", {"help": "the feature table, or weekly tallies"}),
     "model_path": ("--models", {"help": "a table of stored models"}),
     "metrics_path": ("--metrics", {"help": "metrics that must exist before the report is built"}),
-    "output_path": ("--output", {}),
+    "output_path": ("--output", {"help": "the folder to write"}),
     "weather_path": ("--weather", {"help": "a table of stored weather responses"}),
     "rules_path": ("--rules", {"help": "a table of keyword rules to use instead of the standard keywords"}),
     "centroids_path": ("--centroids", {"help": "a table of neighbourhood, latitude and longitude"}),

@@ -86,11 +86,22 @@ def actual_vs_predicted(predictions: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def forecast_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """RMSE, MAPE and coverage per group, over its scorable rows."""
-    return (
-        actual_vs_predicted(predictions, keys)
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS n_scored"), F.expr("count_if(is_fallback) AS n_fallback"), *error_columns())
+    """RMSE, MAPE and coverage per group, over its scorable rows.
+
+    Only rows without bounds have to meet their group's spread. All others are aggregated before any shuffle.
+    """
+    rows = scorable(predictions)
+    groups = rows.groupBy(*keys).agg(
+        F.expr("count(*) AS n_scored"),
+        F.expr(f"count_if(NOT {HAS_BOUNDS}) AS n_fallback"),
+        *error_columns("rmse", "mape"),
+        F.expr(f"count_if({HAS_BOUNDS} AND {COVERED}) AS in_own"),
+        prediction_spread(),
+    )
+    unbounded = join_null_safe(rows.where(f"NOT {HAS_BOUNDS}"), groups.select(*keys, "spread"), keys)
+    fallbacks = with_fallback_interval(unbounded).groupBy(*keys).agg(F.expr(f"count_if({COVERED}) AS in_fallback"))
+    return join_null_safe(groups, fallbacks, keys, "left").selectExpr(
+        *keys, "n_scored", "n_fallback", "rmse", "mape", "(in_own + nvl(in_fallback, 0)) / n_scored AS coverage"
     )
 
 

@@ -31,7 +31,7 @@ def build_features(
     year_basis: YearBasis = "calendar",
     strict: bool = False,
 ) -> DataFrame:
-    """Overwrite the feature table from a table of requests, and return it as stored.
+    """Build the table of weekly volumes, moving averages, weather and outlier flags from requests.
 
     Weekly rows that break a rule go to a quarantine beside the table before they can affect any average;
     if ``strict``, they fail the job. Features meant for training need the ``iso`` year basis, the only one

@@ -26,10 +26,10 @@ def land_requests(
     name: str | None = None,
     run_time: datetime | None = None,
 ) -> list[str]:
-    """Land the request feed, and return the names of its snapshots.
+    """Land the request feed in the raw zone as stamped CSV snapshots.
 
     A source with a ``fetched_at`` column holds several downloads, and each gets the snapshot of its own
-    time. Any other source, or any source given a ``name``, becomes one snapshot.
+    time. Any other source, or any source given a ``name``, becomes one snapshot. Returns the snapshots' names.
     """
     rows = read_download(spark, source)
     if "fetched_at" in rows.columns and not name:
@@ -56,7 +56,10 @@ def land_budget(
     name: str | None = None,
     run_time: datetime | None = None,
 ) -> str:
-    """Land the budget as it is published, and return the name of its snapshot."""
+    """Land the budget in the raw zone as a stamped CSV snapshot.
+
+    Nothing is validated or summed. Returns the snapshot's name.
+    """
     return _land_whole(read_download(spark, source), raw_dir, name or snapshot_name(city, BUDGET_DATASET, run_time))
 
 

@@ -92,10 +92,11 @@ def _attempt(spark: SparkSession, stage: Stage, number: int, log_path: str) -> E
 
 def _finished_count(spark: SparkSession, stages: Sequence[Stage], log_path: str) -> int:
     """How many leading stages the latest recorded run got through and still have their outputs."""
+    if not files.exists(spark, log_path):
+        return 0
     names = [stage.name for stage in stages]
-    recorded = read_attempts(spark, log_path) if files.exists(spark, log_path) else None
-    latest = recorded and recorded.orderBy("started_at", ascending=False).first()
-    if not latest or latest.stage not in names:
+    latest = read_attempts(spark, log_path).orderBy("started_at", ascending=False).first()
+    if latest is None or latest.stage not in names:
         return 0
     reached = names.index(latest.stage) + (latest.outcome == "succeeded")
     intact = takewhile(lambda stage: all(files.exists(spark, path) for path in stage.outputs), stages[:reached])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.features import weekly_features
 from civicspark.operators.joins import broadcast_if_small
-from civicspark.operators.metrics import forecast_metrics
+from civicspark.operators.metrics import actual_vs_predicted, forecast_metrics
 from civicspark.operators.ordering import best_candidate, number_in_order, top_ranked
 from civicspark.plans.incremental import gather_sources, source_sizes
 from civicspark.queries import (
@@ -93,7 +93,8 @@ def test_features_share_one_shuffle_for_both_windows_and_broadcast_the_weather(s
     assert "BroadcastHashJoin" in plan
 
 
-def test_a_run_with_a_third_of_the_rows_is_split_across_tasks(spark, setting):
+@pytest.mark.parametrize("score", [forecast_metrics, actual_vs_predicted], ids=lambda score: score.__name__)
+def test_a_run_with_a_third_of_the_rows_is_split_across_tasks(spark, setting, score):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.shuffle.partitions", "64")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
@@ -102,10 +103,10 @@ def test_a_run_with_a_third_of_the_rows_is_split_across_tasks(spark, setting):
         "IF(id % 3 = 0, -1, id div 30) AS run_id",
         "sin(id) AS y",
         "cos(id) AS yhat",
-        "0D AS yhat_lower",
+        "double(NULL) AS yhat_lower",
         "1D AS yhat_upper",
     )
-    assert "skew=true" in final_plan(forecast_metrics(log, ["run_id"]))
+    assert "skew=true" in final_plan(score(log, ["run_id"]))
 
 
 def test_only_a_large_source_is_written_by_several_tasks(spark, setting):
