@@ -107,3 +107,19 @@ def test_each_export_is_processed_once_however_old_it_is(spark, tmp_path, out):
     os.utime(tmp_path / "raw files" / "b.csv", (1e9, 1e9))
     assert counts_after({}) == [("a [1].csv", 1, 1), ("b.csv", 1, 0)]
     assert written < data_files(tmp_path / "out")
+
+
+def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, out):
+    watch = Watch(write_files(tmp_path / "inbox", {}), interval="200 milliseconds", partitions=3)
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    query = demand.stream_weekly_volume(spark, watch, out)
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+        for arrived in (1, 2):
+            os.rename(write_table(tmp_path, "request_log", [request()]), f"{watch.folder}/{arrived}.parquet")
+            # The first call may return on a look at the folder that began just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(demand.weekly_volume_table(spark, out).read(), "volume") == [(arrived,)]
+    finally:
+        query.stop()
