@@ -24,7 +24,7 @@ TURNS_PER_PART = 1024
 class Template:
     """A turn is ``opening``, role, ``separator``, text, ``closing`` and a line feed.
 
-    A control string is escaped by a backslash before its last character, so that it no longer occurs at all.
+    A control string is escaped by a backslash before its last character, so no text holds an opening or closing.
     """
 
     opening: str
@@ -32,14 +32,16 @@ class Template:
     closing: str
 
     def __post_init__(self) -> None:
-        if any(not control or "\\" in control for control in (self.opening, self.separator, self.closing)):
-            raise ValueError("control strings must be neither empty nor hold a backslash")
+        if "\\" in self.opening + self.separator + self.closing:
+            raise ValueError("a control string can't hold a backslash")
+        if min(len(self.opening), len(self.closing)) < 2 or not self.separator:
+            raise ValueError("opening and closing need two characters at least, and the separator one")
 
     def parse(self, rendered: Column) -> Column:
         """The ``role`` and ``text`` of each turn: it begins at every opening and ends at the first closing."""
 
         def turn(inner: Column) -> Column:
-            role = F.substring_index(inner, self.separator, 1)
+            role = F.regexp_extract(inner, f"(?s)^(?:{self._escape_pattern}|(?!{re.escape(self.separator)}).)*+", 0)
             text = F.substr(inner, F.length(role) + len(self.separator) + 1)
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
@@ -47,8 +49,8 @@ class Template:
         return F.transform(F.transform(pieces, lambda piece: F.substring_index(piece, self.closing, 1)), turn)
 
     def unescape(self, content: Column) -> Column:
-        escaped = re.escape(f"\\{self.opening[-1]}{self.separator[-1]}{self.closing[-1]}")
-        return F.when(content.contains("\\"), F.regexp_replace(content, rf"\\([{escaped}])", "$1")).otherwise(content)
+        unescaped = F.regexp_replace(content, self._escape_pattern, "$1")
+        return F.when(content.contains("\\"), unescaped).otherwise(content)
 
     def render(self, role: Column, text: Column) -> Column:
         """A turn's ``head`` and ``body`` at the lowest ``escape_level`` that survives the round trip."""
@@ -66,6 +68,11 @@ class Template:
     def tail(self) -> str:
         return f"{self.closing}\n"
 
+    @property
+    def _escape_pattern(self) -> str:
+        escaped = re.escape(f"\\{self.opening[-1]}{self.separator[-1]}{self.closing[-1]}")
+        return rf"\\([{escaped}])"
+
 
 HEADED = Template("### ", ": ", "</turn>")
 CHATML = Template("<|im_start|>", "\n", "<|im_end|>")

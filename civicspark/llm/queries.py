@@ -162,16 +162,18 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ledger.ablations(quality_ledger.with_ledger(read_table(spark, data_dir, "documents")))
 
 
-QUALITY_MEASURES_SQL = r"""
+_FIVE_WORDS = " || ' ' || ".join(f"lead(word, {step}) OVER reading" for step in range(5))
+
+QUALITY_MEASURES_SQL = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
         list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
-windows AS (
-    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, phrase) AS occurrences
-    FROM (SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
-        unnest(list_transform(range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' '))) AS phrase
-        FROM texts)),
+phrases AS (
+    SELECT doc_id, place, {_FIVE_WORDS} AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW reading AS (PARTITION BY doc_id ORDER BY place)),
+windows AS (SELECT doc_id, place, count(phrase) OVER (PARTITION BY doc_id, phrase) AS occurrences FROM phrases),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM windows, range(5) steps(step)
     WHERE occurrences > 1 GROUP BY doc_id)
@@ -181,15 +183,15 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
 
-SHINGLE_CONTAINMENT_SQL = r"""
+SHINGLE_CONTAINMENT_SQL = rf"""
 WITH texts AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION ALL SELECT true, item_id, text FROM benchmark)),
 shingles AS (
-    SELECT DISTINCT is_item, id,
-        unnest(list_transform(range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
-    FROM texts),
+    SELECT DISTINCT is_item, id, {_FIVE_WORDS} AS shingle
+    FROM (SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW reading AS (PARTITION BY is_item, id ORDER BY place) QUALIFY shingle IS NOT NULL),
 items AS (SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles FROM shingles WHERE is_item)
 SELECT id AS doc_id, item_id, n_shingles, count(*) AS n_shared, n_shared / n_shingles AS containment
 FROM shingles JOIN items USING (shingle) WHERE NOT is_item
