@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # back, and looks ahead only from white space, so neither side sees the other. Merges stay within a pre-token.
 STABLE_CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])|(?<=[^\W_\U00010000-\U0010ffff])(?=[!-/:-@\[-`{-~、。，])")
 
-LEAF_SIZE = 2048
+LEAF_SIZE = 1024
 
 _FIRST_WINDOW = 16
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
