@@ -9,7 +9,9 @@ Texts are matched where they are read. Only kinds and offsets are shuffled, neve
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,48 +26,47 @@ PLACEHOLDER = "[REDACTED]"
 
 
 class Kind(NamedTuple):
-    """A kind of part. Group 1 of ``pattern`` is the part; it must end the match, and have ``min_chars`` to count."""
+    """A kind of part. Group 1 of ``pattern`` is the part; it must end the match, and have ``min_chars`` to count.
+
+    If there are ``clues``, every match holds one of them, and a text without any is spared the pattern.
+    """
 
     name: str
     role: str
     weak: bool
     pattern: str
     min_chars: int = 1
+    clues: tuple[str, ...] = ()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]+"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 _SERVICES = "amqps?|ftps?|ldaps?|mariadb|mongodb(?:\\+srv)?|mssql|mysql|postgres(?:ql)?|rediss?|s3|sftp|smtps?|ssh"
+_SIGNS = (":", "=")
+
+_ASSIGNED_SECRET = f"(?i)(?:password|passwd|secret|token|api_?key){_IS}({_VALUE})"
+_RANDOM_WORD = (
+    r"(?<![\w+/.-])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])"
+    r"([A-Za-z0-9+/]++={0,2})"
+)
+_PASSPHRASE = rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin){_IS}([^\s"',;\[]+)"""
+_ACCOUNT = rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:account|app|client|key|user)_?id){_IS}([\w.@-]*\w)"
+_ENDPOINT = (
+    rf"(?i)(?<![a-z])(?:(?:{_SERVICES})://(?:[^\s/@]*+@)?|https?://[^\s/@]*+@"
+    rf"|(?:endpoint(?:_url)?|host(?:name)?|server){_IS}(?:[a-z]++://(?:[^\s/@]*+@)?)?+)({_HOST})"
+)
 
 KINDS = (
-    Kind("assign", "secret", False, f"(?i)(?:password|passwd|secret|token|api_?key){_IS}({_VALUE})", 6),
-    Kind("access", "identifier", False, "(AKIA[A-Z0-9]{16,})"),
+    Kind("assign", "secret", False, _ASSIGNED_SECRET, 6, _SIGNS),
+    Kind("access", "identifier", False, "(AKIA[A-Z0-9]{16,})", clues=("AKIA",)),
     Kind("hex", "secret", False, "([0-9a-f]{24,})"),
-    Kind(
-        "random_word",
-        "secret",
-        True,
-        r"(?<![\w+/.-])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])"
-        r"([A-Za-z0-9+/]++={0,2})",
-    ),
-    Kind("passphrase", "secret", True, f"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin){_IS}([^\\s\"',;\\[]+)", 3),
-    Kind("url_password", "secret", True, r"://[^\s:/@]*+:([^\s/@\[]++)(?=@)"),
-    Kind(
-        "account",
-        "identifier",
-        True,
-        f"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:account|app|client|key|user)_?id){_IS}([\\w.@-]*\\w)",
-        2,
-    ),
-    Kind("url_account", "identifier", True, r"://([^\s:/@\[]++)(?=(?::[^\s/@]*+)?@)"),
-    Kind(
-        "endpoint",
-        "endpoint",
-        True,
-        f"(?i)(?<![a-z])(?:(?:{_SERVICES})://(?:[^\\s/@]*+@)?|https?://[^\\s/@]*+@"
-        f"|(?:endpoint(?:_url)?|host(?:name)?|server){_IS}(?:[a-z]++://(?:[^\\s/@]*+@)?)?+)({_HOST})",
-    ),
+    Kind("random_word", "secret", True, _RANDOM_WORD),
+    Kind("passphrase", "secret", True, _PASSPHRASE, 3, _SIGNS),
+    Kind("url_password", "secret", True, r"://[^\s:/@]*+:([^\s/@\[]++)(?=@)", clues=("://",)),
+    Kind("account", "identifier", True, _ACCOUNT, 2, _SIGNS),
+    Kind("url_account", "identifier", True, r"://([^\s:/@\[]++)(?=(?::[^\s/@]*+)?@)", clues=("://",)),
+    Kind("endpoint", "endpoint", True, _ENDPOINT, clues=_SIGNS),
 )
 _SCOPE_END = Kind("blank_line", "scope", False, r"(\n[ \t\r]*\n)")
 _BLOCK_CHARS = 1024
@@ -142,14 +143,19 @@ def redact_secrets(
 
 
 def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """All matches with their offsets, and as ``scope`` the number of blank lines before them."""
-    listed = [*kinds, _SCOPE_END]
-    found = F.concat(*(_matches(kind, number) for number, kind in enumerate(kinds)))
+    """All matches with their offsets, and as ``scope`` the number of blank lines before them.
+
+    Weak secrets and blank lines matter only beside another part, so they are sought only in texts that have one.
+    """
+    listed, telling, dependent = [*kinds, _SCOPE_END], [], []
+    for number, kind in enumerate(listed):
+        needs_another = kind is _SCOPE_END or kind.weak and kind.role == "secret"
+        (dependent if needs_another else telling).append(_matches(kind, number))
     matches = (
         keyed_texts(docs)
-        .withColumn("found", computed_once(found))
+        .withColumn("found", computed_once(F.concat(F.array(), *telling)))
         .where(F.size("found") > 0)
-        .select(*DOCUMENT_KEY, F.posexplode(F.concat("found", _matches(_SCOPE_END, len(kinds)))))
+        .select(*DOCUMENT_KEY, F.posexplode(F.concat("found", *dependent)))
         .select(*DOCUMENT_KEY, "pos", "col.*")
         .distinct()
     )
@@ -193,4 +199,5 @@ def _matches(kind: Kind, number: int) -> Column:
         return F.struct(F.lit(number).alias("kind_no"), advance.alias("advance"), chars.alias("chars"))
 
     matched = F.filter(pieces, lambda piece: piece["match"].isNotNull())
-    return F.when(F.col("text").rlike(kind.pattern), F.transform(matched, measured)).otherwise(F.array())
+    has_clue = reduce(operator.or_, map(F.col("text").contains, kind.clues), F.lit(not kind.clues))
+    return F.when(has_clue & F.col("text").rlike(kind.pattern), F.transform(matched, measured)).otherwise(F.array())
