@@ -20,6 +20,18 @@ def exact_ratio(threshold: float) -> tuple[int, int]:
     return Decimal(str(threshold)).as_integer_ratio()
 
 
+def ratio_key(numerator: str, denominator: str) -> str:
+    """A sort key for the ratio of two positive whole numbers, exact where doubles would tie or swap close ones.
+
+    It is the quotient to 54 decimals, by long division. Two ratios of 64-bit numbers differ within 38.
+    """
+    digits, rest = [], wide(numerator)
+    for _ in range(4):
+        digits.append(f"{rest} DIV {denominator}")
+        rest = f"(({rest} % {denominator}) * {10**18})"
+    return f"array({', '.join(digits)})"
+
+
 def percent_change(value: str, earlier: str) -> str:
     """The change from ``earlier`` in percent; null if that is null or zero."""
     return f"try_divide(({value} - {earlier}) * 100D, {earlier})"

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.functions.numbers import exact_ratio, wide
+from civicspark.functions.numbers import exact_ratio, ratio_key, wide
 from civicspark.functions.windows import over
-from civicspark.operators.hierarchy import LEAF
+from civicspark.operators.hierarchy import LEAF, leaf_series
 from civicspark.operators.series import latest_week
 
 
@@ -57,6 +57,19 @@ def trailing_period(series: DataFrame, days: int, as_of: Column | None = None) -
     return series.where(F.datediff(end, "ds").between(0, days))
 
 
+def recent_leaves(panel: DataFrame, days: int, as_of: date | None = None) -> tuple[DataFrame, date | None]:
+    """The leaf series of a panel from ``days`` before ``as_of``, and that week, which defaults to the latest.
+
+    Dates are derived, so no filter on them reaches the scan. The bound on the stored year does.
+    """
+    as_of = as_of or panel.selectExpr("max(ds)").collect()[0][0]
+    if as_of is None:
+        return leaf_series(panel), None
+    # Week 53 of a year may begin in the first days of the next.
+    first_year = (as_of - timedelta(days=days + 7)).year
+    return leaf_series(trailing_period(panel.where(f"year >= {first_year}"), days, F.lit(as_of))), as_of
+
+
 def trend_deltas(series: DataFrame, rule: AlertRule = STANDARD_RULE, as_of: Column | date | None = None) -> DataFrame:
     """Each leaf's volume ``cur`` in the week ``as_of`` against its ``baseline``, the mean of its recent weeks.
 
@@ -128,9 +141,10 @@ def neighbourhood_insights(
     series: DataFrame, rule: AlertRule = STANDARD_RULE, wording: Wording = STANDARD_WORDING
 ) -> DataFrame:
     """Every neighbourhood's alerts numbered from the sharpest, or one note that nothing changed."""
-    by_sharpness = "PARTITION BY neighbourhood ORDER BY abs(delta_pct) DESC, category"
+    by_sharpness = f"PARTITION BY neighbourhood ORDER BY {ratio_key(f'abs({_EXCESS})', 'total')} DESC, category"
+    alerts = sharp_changes(trend_deltas(series, rule), rule).withColumn("message", alert_message(wording))
     neighbourhoods = series.select("neighbourhood").distinct()
-    return neighbourhoods.join(worded_alerts(series, rule, wording), "neighbourhood", "left").select(
+    return neighbourhoods.join(alerts, "neighbourhood", "left").select(
         "neighbourhood",
         F.expr(f"row_number() OVER ({by_sharpness}) AS insight_no"),
         "category",

@@ -51,14 +51,14 @@ def reporting_delay(requests: DataFrame) -> DataFrame:
     return delays.withColumn("completeness", F.expr(arrived))
 
 
-def repeated_tickets(log: DataFrame) -> DataFrame:
+def repeated_tickets(requests: DataFrame) -> DataFrame:
     """Per source file, the tickets it delivered first, and its rows that repeat a ticket.
 
-    Volumes count every row, so ``repeat_share`` is how much of a source's volume isn't new demand.
+    Given the requests that count as demand, ``repeat_share`` is how much of a source's volume isn't new.
     """
-    rows = log.groupBy("source_file").agg(F.expr("count(*) AS n_rows"))
+    rows = requests.groupBy("source_file").agg(F.expr("count(*) AS n_rows"))
     firsts = (
-        log.groupBy("request_id")
+        requests.groupBy("request_id")
         .agg(F.expr("min(struct(received_at, source_file)).source_file AS source_file"))
         .groupBy("source_file")
         .agg(F.expr("count(*) AS n_new"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.operators.joins import join_null_safe
 from civicspark.operators.rankings import TOP_AREAS, top_areas
 
 # Placeholder heat points lie on a diagonal through the map's centre, one step in degrees per rank.
@@ -60,6 +61,5 @@ def heatmap_grid(requests: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE)
         )
         .agg(F.expr("count(*) AS volume"))
     )
-    # There are no more categories than keywords, so their peaks are safe to broadcast.
-    peaks = F.broadcast(cells.groupBy("category").agg(F.expr("max(volume) AS peak")))
-    return cells.join(peaks, "category").selectExpr(*cells.columns, "volume / peak AS weight")
+    peaks = cells.groupBy("category").agg(F.expr("max(volume) AS peak"))
+    return join_null_safe(cells, peaks, ["category"]).selectExpr(*cells.columns, "volume / peak AS weight")

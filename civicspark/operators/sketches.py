@@ -20,6 +20,8 @@ _REGISTER_BITS = 13
 _QUANTILE_ACCURACY = 1000
 # A frequent-items sketch with m counters overcounts by at most 3.5 / m of all rows.
 _COUNTERS_PER_HOT_SPOT = 40
+# Three levels of merges of this many sketches each serve a million input splits.
+SKETCHES_PER_MERGE = 100
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -50,20 +52,27 @@ def closing_time_quantiles(requests: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sites(requests: DataFrame, share: float = HOT_SPOT_SHARE) -> DataFrame:
+def frequent_sites(requests: DataFrame, share: float = HOT_SPOT_SHARE, fan_in: int = SKETCHES_PER_MERGE) -> DataFrame:
     """The addresses that draw at least ``share`` of all requests with an address, found in one pass.
 
     Estimates are never too low, so no such address is missed. They are too high by less than a tenth of the
-    threshold, which may let in an address just below it.
+    threshold, which may let in an address just below it. The sketches of the input's splits are merged in a tree.
     """
     top, bottom = exact_ratio(share)
     leaders, counters = math.ceil(2 / share), math.ceil(_COUNTERS_PER_HOT_SPOT / share)
     # The sketch counts plain strings. Leading with the first name's length keeps any two sites apart.
     site = "concat(length(neighbourhood), ':', neighbourhood, address)"
+    merged = [F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n_total) AS n_total")]
     return (
         requests.where(is_given("address"))
-        .selectExpr(f"{site} AS site")
-        .selectExpr(f"approx_top_k(site, {leaders}, {counters}) AS leaders", "count(*) AS n_total")
+        .selectExpr(f"{site} AS site", f"spark_partition_id() DIV {fan_in} AS twig")
+        .groupBy("twig")
+        .agg(F.expr(f"approx_top_k_accumulate(site, {counters}) AS sketch"), F.expr("count(*) AS n_total"))
+        .groupBy(F.expr(f"twig DIV {fan_in}"))
+        .agg(*merged)
+        .groupBy(F.lit("root"))
+        .agg(*merged)
+        .selectExpr(f"approx_top_k_estimate(sketch, {leaders}) AS leaders", "n_total")
         .selectExpr("inline(leaders) AS (site, est_requests)", "n_total")
         .where(f"est_requests * {bottom} >= n_total * {top}")
         .selectExpr("*", "int(substring_index(site, ':', 1)) AS cut", "substr(site, instr(site, ':') + 1) AS names")

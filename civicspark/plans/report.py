@@ -13,10 +13,11 @@ from civicspark.operators.alerts import (
     AlertRule,
     Wording,
     alerts_or_default,
+    recent_leaves,
     worded_alerts,
 )
 from civicspark.operators.demand import counted_requests, weekly_volume
-from civicspark.operators.hierarchy import leaf_series, weekly_panel
+from civicspark.operators.hierarchy import weekly_panel
 from civicspark.operators.maps import located_heat_points, placeholder_heat_points
 from civicspark.operators.rankings import area_totals, neighbourhood_scorecard, top_areas
 from civicspark.session import run_together
@@ -64,7 +65,8 @@ def build_report(
         return ranking, store_table(placeholder_heat_points(ranking), heat_path)
 
     def store_insights() -> DataFrame:
-        alerts = worded_alerts(leaf_series(panel), rule, wording, as_of)
+        series, week = recent_leaves(panel, rule.lookback_days, as_of)
+        alerts = worded_alerts(series, rule, wording, week)
         return store_table(alerts_or_default(alerts, wording), insights_path)
 
     ranked, insights = run_together(spark, store_ranking, store_insights)

@@ -13,7 +13,8 @@ from civicspark.session import materialize
 
 def trend_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category and neighbourhood's latest week against its average over the last five."""
-    return alerts.trend_deltas(inputs.leaf_series(spark, data_dir)).drop("total")
+    series, latest = alerts.recent_leaves(inputs.weekly_panel(spark, data_dir), alerts.STANDARD_RULE.lookback_days)
+    return alerts.trend_deltas(series, as_of=latest).drop("total")
 
 
 TREND_DELTAS_SQL = f"""
@@ -25,7 +26,8 @@ FROM recent"""
 
 def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A worded alert for each series whose latest week moved sharply, or one row saying that none did."""
-    return alerts.alerts_or_default(alerts.worded_alerts(inputs.leaf_series(spark, data_dir)))
+    series, latest = alerts.recent_leaves(inputs.weekly_panel(spark, data_dir), alerts.STANDARD_RULE.lookback_days)
+    return alerts.alerts_or_default(alerts.worded_alerts(series, as_of=latest))
 
 
 TREND_ALERTS_SQL = f"WITH {ALERTS} FROM insights"

@@ -119,16 +119,17 @@ SELECT category, weeks_late, count(*) AS n_requests, completeness FROM delays GR
 
 
 def repeated_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each export are new tickets, and how many repeat one and so inflate the volumes."""
-    return deliveries.repeated_tickets(read_table(spark, data_dir, "request_log"))
+    """How many counted rows of each export are new tickets, and how many repeat one and so inflate the volumes."""
+    return deliveries.repeated_tickets(inputs.counted_requests(spark, data_dir))
 
 
-REPEATED_TICKETS_SQL = """
+REPEATED_TICKETS_SQL = f"""
+WITH {COUNTED}
 SELECT source_file, count(*) AS n_rows, count(*) FILTER (delivery = 1) AS n_new,
     count(*) FILTER (delivery > 1) AS n_repeats, n_repeats / n_rows AS repeat_share
 FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, source_file) AS delivery
-    FROM request_log)
+    FROM counted)
 GROUP BY source_file"""
 
 

@@ -6,12 +6,14 @@ A snapshot is a folder of part files, each with a header, so that all executors
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicspark.session import run_together
 from civicspark.sources import files
 from civicspark.sources.tables import overwrite
 
@@ -50,7 +52,7 @@ def write_snapshots(rows: DataFrame, raw_dir: str) -> list[str]:
     that was landed before takes a second write, over the earlier copy.
     """
     spark, schema = rows.sparkSession, rows.drop("snapshot").schema
-    names = []
+    names, rewrites = [], []
     with files.staging_folder(spark, f"{raw_dir}/_staging") as staging:
         rows.write.mode("append").options(**_WRITE_OPTIONS).partitionBy("snapshot").csv(staging)
         for entry in files.list_names(spark, staging):
@@ -58,10 +60,11 @@ def write_snapshots(rows: DataFrame, raw_dir: str) -> list[str]:
                 continue
             name = _checked(unquote(entry.removeprefix("snapshot=")))
             if files.exists(spark, f"{raw_dir}/{name}"):
-                write_snapshot(_read(spark, [f"{staging}/{entry}"], schema), raw_dir, name)
+                rewrites.append(partial(write_snapshot, _read(spark, [f"{staging}/{entry}"], schema), raw_dir, name))
             else:
                 files.move(spark, f"{staging}/{entry}", f"{raw_dir}/{name}")
             names.append(name)
+        run_together(spark, *rewrites)
     return names
 
 

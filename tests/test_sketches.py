@@ -57,6 +57,14 @@ def test_no_hot_spot_is_missed(requests):
     check_frequent_sites(sketches.frequent_sites(requests), requests)
 
 
+def test_sketches_are_merged_in_a_tree_and_never_all_by_one_task(requests):
+    hot_spots = sketches.frequent_sites(requests, fan_in=2)
+    check_frequent_sites(hot_spots, requests)
+    plan = hot_spots._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "SinglePartition" not in plan
+
+
 def test_quantiles_are_real_durations_of_nearly_the_right_rank(requests):
     hours = "(unix_date(date(closed_date)) * 86400L - unix_seconds(opened_at)) / 3600 AS hours"
     durations = requests.selectExpr(*LEAF, hours).toPandas().groupby(list(LEAF)).hours
