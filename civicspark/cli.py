@@ -22,12 +22,13 @@ from civicspark.plans import (
     landing,
     normalization,
     report,
+    retraining,
     training,
     validation,
 )
 from civicspark.plans.staged_run import StageFailedError
 from civicspark.session import build_session
-from civicspark.sources.exports import DELIMITER
+from civicspark.sources.exports import DELIMITER, PATTERN
 from civicspark.sources.tables import store_table
 from civicspark.streaming import backlog, demand, exports, forecast_runs
 from civicspark.streaming.watch import Watch
@@ -42,6 +43,11 @@ STREAMS = {
     "run-metrics": forecast_runs.stream_run_metrics,
 }
 
+
+def _comma_list(text: str) -> list[str]:
+    return text.split(",")
+
+
 # The option for each argument that a job may take. It is required if the job has no default for it.
 OPTIONS = {
     "city": ("--city", {"help": "the first part of snapshot names"}),
@@ -59,7 +65,11 @@ OPTIONS = {
     "rules_path": ("--rules", {"help": "a table of keyword rules to use instead of the standard keywords"}),
     "centroids_path": ("--centroids", {"help": "a table of neighbourhood, latitude and longitude"}),
     "delimiter": ("--delimiter", {"help": "the character between fields (default: semicolon)"}),
-    "year_basis": ("--year-basis", {"choices": ["calendar", "iso"], "help": "use iso for training"}),
+    "year_basis": ("--year-basis", {"choices": ["calendar", "iso"], "help": "training needs iso, the default"}),
+    "pattern": ("--pattern", {"help": "the file names to take, with * for any characters (default: *.csv)"}),
+    "multiline": ("--multiline", {"action": "store_true", "help": "allow line feeds inside quoted fields"}),
+    "features": ("--inputs", {"type": _comma_list, "help": "what boosted models learn from, like lag_mean,temp_c"}),
+    "feature_lists": ("--inputs", {"type": _comma_list, "nargs": "+", "help": "lists like lag_mean,temp_c"}),
     "family": ("--family", {"choices": list(FAMILIES)}),
     "rollup": ("--rollup", {"choices": ["sum", "mean"], "help": "model a node's total or its typical leaf"}),
     "min_weeks": ("--min-weeks", {"type": int, "help": "train only nodes with more weeks than this"}),
@@ -75,17 +85,35 @@ OPTIONS = {
 }
 
 
-def profile(spark: SparkSession, input_path: str, output_path: str | None = None) -> None:
+def profile(spark: SparkSession, input_path: str, output_path: str | None = None, pattern: str = PATTERN) -> None:
     """List the columns of every export in a folder."""
-    _store_or_show(normalization.profile_exports(spark, input_path), output_path)
+    _store_or_show(normalization.profile_exports(spark, input_path, pattern), output_path)
+
+
+def profile_columns(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str | None = None,
+    pattern: str = PATTERN,
+    delimiter: str = DELIMITER,
+    multiline: bool = False,
+) -> None:
+    """Infer the type of every column of the exports, and count its missing, distinct and numeric values."""
+    columns = normalization.profile_columns(spark, input_path, pattern, delimiter=delimiter, multiline=multiline)
+    _store_or_show(columns, output_path)
 
 
 def normalize_strictly(
-    spark: SparkSession, input_path: str, output_path: str, delimiter: str = DELIMITER, rules_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    delimiter: str = DELIMITER,
+    multiline: bool = False,
+    rules_path: str | None = None,
 ) -> None:
     """Normalize CSV exports all or nothing per file, and end with an error if any file was withheld."""
     outcomes = normalization.normalize_exports_strictly(
-        spark, input_path, output_path, delimiter=delimiter, rules_path=rules_path
+        spark, input_path, output_path, delimiter=delimiter, multiline=multiline, rules_path=rules_path
     )
     if withheld := outcomes.where("status != 'written'").count():
         raise DataQualityError(f"{withheld} files were not written")
@@ -127,6 +155,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "land-requests": landing.land_requests,
     "land-budget": landing.land_budget,
     "profile": profile,
+    "profile-columns": profile_columns,
     "normalize": normalization.normalize_exports,
     "normalize-strict": normalize_strictly,
     "normalize-table": normalization.normalize_table,
@@ -137,8 +166,12 @@ JOBS: dict[str, Callable[..., object]] = {
     "smooth": features.smooth_series,
     "train": training.train_models,
     "train-pooled": training.train_pooled_model,
+    "train-inputs": training.train_on_feature_lists,
+    "validate-models": evaluation.validate_models,
+    "retrain": retraining.retrain_models,
     "select-models": training.select_models,
     "forecast": training.write_forecasts,
+    "forecast-trees": evaluation.write_tree_forecasts,
     "evaluate": evaluation.evaluate_models,
     "publish-metrics": evaluation.publish_run_metrics,
     "report": report.build_report,

@@ -16,21 +16,26 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from civicspark.forecast.hinges import HingeRegression
 from civicspark.forecast.histories import (
+    NODE_KEY,
     TEST_WEEKS,
     TRAINING_WEEKS,
     array_rmse,
     attach_histories,
     each_week,
+    fit_tasks,
     node_histories,
-    spread,
-    to_matrices,
+    to_inputs,
+    week_weight,
     with_folds,
+    with_history,
     with_holdout,
 )
 from civicspark.functions.numbers import finite
-from civicspark.operators.hierarchy import LEAF, NODE
+from civicspark.functions.reuse import computed_once
+from civicspark.operators.hierarchy import LEAF, NODE, node_key
 from civicspark.operators.metrics import with_model_interval
 from civicspark.operators.ordering import best_candidate
+from civicspark.operators.splits import N_FOLDS
 
 DAYS_PER_YEAR = 365.25
 WEEK_TIME = f"(datediff(week.ds, origin) / {DAYS_PER_YEAR}D)"
@@ -39,8 +44,10 @@ WEEK_TIME = f"(datediff(week.ds, origin) / {DAYS_PER_YEAR}D)"
 FLEXIBILITY = 0.05
 FLEXIBILITIES = (0.01, 0.1, 0.5)
 
-MAX_HARMONICS = 10
+HARMONICS = 10
 MIN_DAYS_FOR_SEASON = 730
+FEWEST_WEEKS = N_FOLDS + 1
+FITS_PER_TASK = 10_000
 
 TREND_FIELDS = [
     ("origin", pa.date32()),
@@ -49,13 +56,13 @@ TREND_FIELDS = [
     ("changepoints", pa.list_(pa.struct([("start_t", pa.float64()), ("delta", pa.float64())]))),
 ]
 _WAVE = pa.struct([("harmonic", pa.int32()), ("sin_coef", pa.float64()), ("cos_coef", pa.float64())])
-_MODEL = pa.struct([*TREND_FIELDS, ("season", pa.list_(_WAVE)), ("rain_coef", pa.float64()), ("sigma", pa.float64())])
-MODEL_COLUMNS = tuple(_MODEL.names)
+_MODEL_FIELDS = [*TREND_FIELDS, ("season", pa.list_(_WAVE)), ("rain_coef", pa.float64()), ("sigma", pa.float64())]
+MODEL_COLUMNS = tuple(name for name, _ in _MODEL_FIELDS)
+_FIT = pa.struct([*_MODEL_FIELDS, ("fit_error", pa.string())])
 
-_WEEKS_PER_HARMONIC = 10
+_IS_FITTED = " AND ".join(["origin IS NOT NULL", *map(finite, ("intercept", "slope", "rain_coef"))])
 # The expected size of a wave or of the rain effect, as a share of the largest volume.
 _EFFECT_SCALE = 0.25
-_MAX_REFITS = 10
 _SETTLED_NOISE = 0.9
 # Volumes are counts, so they carry at least the variance of rounding to whole numbers.
 _ROUNDING_NOISE = 1 / 12
@@ -68,32 +75,42 @@ def histories(series: DataFrame) -> DataFrame:
     return node_histories(series)
 
 
+def inputs_of(models: DataFrame) -> tuple[str, ...]:
+    return ("rain_mm",)
+
+
 def fit(nodes: DataFrame, flexibility: float = FLEXIBILITY) -> DataFrame:
-    """Add to each history the coefficients fitted to all its weeks; they are null if the fit fails."""
-    return _with_model(nodes.withColumn("flexibility", F.lit(float(flexibility))), "weeks")
+    """Add to each history the coefficients fitted to all its weeks. A fit that fails fails the job, naming its node."""
+    spread = nodes.repartition(fit_tasks(nodes, 1, FITS_PER_TASK))
+    return _all_fitted(_with_model(spread.withColumn("flexibility", F.lit(float(flexibility))), "weeks"))
 
 
 def tune(nodes: DataFrame, flexibilities: Sequence[float] = FLEXIBILITIES) -> DataFrame:
     """One model per node, refitted on all weeks with the flexibility that did best on the last fifth.
 
-    A candidate whose fit fails is skipped. ``holdout_yhat`` keeps the winner's predictions for that fifth.
+    A candidate whose fit fails is skipped, and a node without a model says why in ``fit_error``. ``holdout_yhat``
+    keeps the winner's predictions for that fifth. Candidates meet without their history, which the winner gets back.
     """
-    grid = F.lit([float(value) for value in flexibilities])
-    candidates = with_holdout(nodes).select("*", F.posexplode(grid).alias("candidate", "flexibility"))
-    tested = with_holdout_error(_with_model(candidates, TRAINING_WEEKS)).drop(*MODEL_COLUMNS)
-    usable = tested.withColumn("holdout_rmse", F.expr(f"IF({finite('holdout_rmse')}, holdout_rmse, NULL)"))
-    winners = best_candidate(spread(usable, *NODE), NODE, "holdout_rmse", "candidate")
+    tasks = fit_tasks(nodes, len(flexibilities), FITS_PER_TASK)
+    grid = F.posexplode(F.lit([float(value) for value in flexibilities])).alias("candidate", "flexibility")
+    tested = with_holdout_error(_with_model(with_holdout(nodes.repartition(tasks)).select("*", grid), TRAINING_WEEKS))
+    results = tested.selectExpr(NODE_KEY, "candidate", "flexibility", "holdout_rmse", "holdout_yhat")
+    usable = results.repartition(tasks, "node").withColumn(
+        "holdout_rmse", F.expr(f"IF({finite('holdout_rmse')}, holdout_rmse, NULL)")
+    )
+    winners = best_candidate(usable, ["node"], "holdout_rmse", "candidate")
     chosen = winners.withColumn("flexibility", F.expr("IF(n_candidates > 0, flexibility, NULL)"))
-    return _with_model(chosen, "weeks").selectExpr(
-        *NODE, "n_weeks", "origin IS NOT NULL AS fitted", "flexibility", *MODEL_COLUMNS, "holdout_rmse", "holdout_yhat"
+    return _with_model(with_history(chosen, nodes, tasks), "weeks").selectExpr(
+        *NODE, "n_weeks", "fit_error IS NULL AS fitted", "flexibility", *_FIT.names, "holdout_rmse", "holdout_yhat"
     )
 
 
 def backtest(nodes: DataFrame, flexibility: float = FLEXIBILITY) -> DataFrame:
-    """Predict each fold's test weeks with a model fitted to its training weeks alone."""
-    folds = with_folds(nodes).withColumn("flexibility", F.lit(float(flexibility)))
-    fitted = _with_model(folds, TRAINING_WEEKS).withColumn("weeks", F.expr(TEST_WEEKS))
-    return predict_weeks(spread(fitted, *NODE), [*NODE, "fold"])
+    """Predict each fold's test weeks with a model fitted to its training weeks alone. No fit may fail."""
+    tasks = fit_tasks(nodes, N_FOLDS, FITS_PER_TASK)
+    folds = with_folds(nodes.repartition(tasks)).withColumn("flexibility", F.lit(float(flexibility)))
+    fitted = _all_fitted(_with_model(folds, TRAINING_WEEKS)).withColumn("weeks", F.expr(TEST_WEEKS))
+    return predict_weeks(fitted.repartition(tasks, *NODE), [*NODE, "fold"])
 
 
 def predict(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -102,19 +119,16 @@ def predict(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> Da
     return predict_weeks(attach_histories(usable, nodes), ["model_id", *NODE, *keep])
 
 
-def usable_models(models: DataFrame) -> DataFrame:
-    """The stored models that aren't failed fits, without list entries that are incomplete."""
+def score(models: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each model with its node's history and ``all_yhat`` for its weeks, or else a ``skip_reason``."""
+    rows = attach_histories(_without_gaps(models).select("model_id", *LEAF, *MODEL_COLUMNS), nodes)
+    judged = rows.withColumn("skip_reason", F.expr(f"IF({_IS_FITTED}, NULL, 'no fit')"))
+    return judged.withColumn("all_yhat", computed_once(F.expr(_predictions("weeks"))))
 
-    def complete(name: str, *fields: str) -> str:
-        return f"coalesce(filter({name}, entry -> {' AND '.join(finite(f'entry.{f}') for f in fields)}), array())"
 
-    fitted = ["origin IS NOT NULL", *map(finite, ("intercept", "slope", "rain_coef"))]
-    return models.where(" AND ".join(fitted)).withColumns(
-        {
-            "changepoints": F.expr(complete("changepoints", "start_t", "delta")),
-            "season": F.expr(complete("season", "harmonic", "sin_coef", "cos_coef")),
-        }
-    )
+def usable_models(models: DataFrame) -> DataFrame:
+    """The stored models that aren't failed fits, without list entries that are incomplete."""
+    return _without_gaps(models.where(_IS_FITTED))
 
 
 def predict_weeks(models: DataFrame, keep: Sequence[str], weeks: str = "weeks") -> DataFrame:
@@ -134,10 +148,8 @@ def predict_weeks(models: DataFrame, keep: Sequence[str], weeks: str = "weeks")
 
 def with_holdout_error(models: DataFrame) -> DataFrame:
     """Add each model's predictions for the validation weeks of its row, and their RMSE."""
-    timed = f"transform({TEST_WEEKS}, week -> struct({WEEK_TIME} AS t, week.rain_mm AS rain_mm))"
-    yhat = f"{trend_at('week.t')} + {_season_at('week.t')} + rain_coef * week.rain_mm"
-    predicted = models.withColumn("holdout_yhat", F.expr(f"transform({timed}, week -> {yhat})"))
-    return predicted.withColumn("holdout_rmse", F.expr(array_rmse(TEST_WEEKS, "holdout_yhat")))
+    predicted = models.withColumn("holdout_yhat", F.expr(_predictions(TEST_WEEKS)))
+    return predicted.withColumn("holdout_rmse", F.expr(array_rmse(TEST_WEEKS, "holdout_yhat", week_weight(models))))
 
 
 def trend_at(t: str) -> str:
@@ -159,14 +171,32 @@ def describe_trend(regression: HingeRegression, days: np.ndarray, scale: float)
     }
 
 
+def _without_gaps(models: DataFrame) -> DataFrame:
+    def complete(name: str, *fields: str) -> str:
+        return f"coalesce(filter({name}, entry -> {' AND '.join(finite(f'entry.{f}') for f in fields)}), array())"
+
+    return models.withColumns(
+        {
+            "changepoints": F.expr(complete("changepoints", "start_t", "delta")),
+            "season": F.expr(complete("season", "harmonic", "sin_coef", "cos_coef")),
+        }
+    )
+
+
+def _predictions(weeks: str) -> str:
+    """SQL for a model's predictions for an array of weeks."""
+    timed = f"transform({weeks}, week -> struct({WEEK_TIME} AS t, week.rain_mm AS rain_mm))"
+    return f"transform({timed}, week -> {trend_at('week.t')} + {_season_at('week.t')} + rain_coef * week.rain_mm)"
+
+
 def _season_at(t: str) -> str:
     return f"aggregate(season, 0D, (sum, wave) -> sum + {_wave_at('wave', t)})"
 
 
 def _compiled_season_at(t: str) -> str:
     """The same as a plain sum for the usual number of waves. Spark compiles that, but interprets lambdas."""
-    waves = (f"IF(size(season) > {k}, {_wave_at(f'season[{k}]', t)}, 0D)" for k in range(MAX_HARMONICS))
-    return f"IF(array_size(season) <= {MAX_HARMONICS}, {' + '.join(waves)}, {_season_at(t)})"
+    waves = (f"IF(size(season) > {k}, {_wave_at(f'season[{k}]', t)}, 0D)" for k in range(HARMONICS))
+    return f"IF(array_size(season) <= {HARMONICS}, {' + '.join(waves)}, {_season_at(t)})"
 
 
 def _wave_at(wave: str, t: str) -> str:
@@ -176,32 +206,43 @@ def _wave_at(wave: str, t: str) -> str:
 
 def _with_model(rows: DataFrame, weeks: str) -> DataFrame:
     # Marked nondeterministic only to keep Spark from fitting again for each use of the result.
-    fit_models = F.arrow_udf(_fit_models, from_arrow_type(_MODEL)).asNondeterministic()
+    fit_models = F.arrow_udf(_fit_models, from_arrow_type(_FIT)).asNondeterministic()
     return rows.withColumn("model", fit_models(F.expr(weeks), "flexibility")).select(*rows.columns, "model.*")
 
 
+def _all_fitted(fits: DataFrame) -> DataFrame:
+    failure = F.raise_error(F.concat(F.lit("can't fit "), node_key(), F.lit(": "), "fit_error"))
+    return fits.withColumn("origin", F.coalesce("origin", failure)).drop("fit_error")
+
+
 def _fit_models(weeks: pa.Array, flexibilities: pa.Array) -> pa.Array:
     models = []
-    for series, flexibility in zip(to_matrices(weeks, "ds", "y", "rain_mm"), flexibilities.to_pylist(), strict=True):
+    for series, flexibility in zip(to_inputs(weeks), flexibilities.to_pylist(), strict=True):
+        if flexibility is None or flexibility <= 0:
+            models.append({"fit_error": "no usable flexibility"})
+            continue
+        weights = series.get("n_cells", np.ones_like(series["y"]))
         try:
             with np.errstate(divide="raise", over="raise", invalid="raise"):
-                models.append(_fit_model(*series.T, flexibility) if flexibility and flexibility > 0 else None)
-        except (np.linalg.LinAlgError, FloatingPointError):
-            models.append(None)
-    return pa.array(models, _MODEL)
+                models.append(_fit_model(series["ds"], series["y"], series["rain_mm"], weights, flexibility))
+        except (np.linalg.LinAlgError, FloatingPointError) as error:
+            models.append({"fit_error": str(error)})
+    return pa.array(models, _FIT)
 
 
-def _fit_model(days: np.ndarray, y: np.ndarray, rain: np.ndarray, flexibility: float) -> dict:
+def _fit_model(days: np.ndarray, y: np.ndarray, rain: np.ndarray, weights: np.ndarray, flexibility: float) -> dict:
     """The most probable model if changes of slope are Laplace-distributed with scale ``flexibility``."""
+    if len(y) == 1:
+        return dict(origin=int(days[0]), intercept=y[0], slope=0, changepoints=[], season=[], rain_coef=0, sigma=0)
     elapsed = days - days[0]
     t, scale = elapsed / elapsed[-1], np.abs(y).max() or 1.0
-    n_waves = min(MAX_HARMONICS, len(y) // _WEEKS_PER_HARMONIC) if elapsed[-1] >= MIN_DAYS_FOR_SEASON else 0
+    n_waves = HARMONICS if elapsed[-1] >= MIN_DAYS_FOR_SEASON else 0
     harmonics = np.arange(1, n_waves + 1)
     angles = 2 * np.pi / DAYS_PER_YEAR * elapsed[:, None] * harmonics
     per_mm = _inverse_spread(rain)
 
     base = np.column_stack([np.ones_like(t), t, (rain - rain.mean()) * per_mm, np.sin(angles), np.cos(angles)])
-    regression = HingeRegression(base, t, y / scale)
+    regression = HingeRegression(base, t, y / scale, weights / weights.mean())
     noise = _solve_with_unknown_noise(regression, flexibility, max(_ROUNDING_NOISE / scale**2, _MIN_NOISE))
 
     trend, effects = describe_trend(regression, days, scale), regression.coefficients[2:] * scale
@@ -215,15 +256,18 @@ def _fit_model(days: np.ndarray, y: np.ndarray, rain: np.ndarray, flexibility: f
 
 
 def _solve_with_unknown_noise(regression: HingeRegression, flexibility: float, least_noise: float) -> float:
-    """Solve and return the noise variance. Both penalties are proportional to it, so refit until it settles."""
+    """Solve and return the noise variance. Both penalties are proportional to it, so refit until it settles.
+
+    It always does: every refit lowers it by a tenth or more, and none follows the one at ``least_noise``.
+    """
     precision = np.where(np.arange(len(regression.coefficients)) < 2, 0, _EFFECT_SCALE**-2)
-    noise = np.var(regression.residuals)
-    for _ in range(_MAX_REFITS):
+    noise, assumed = np.var(regression.residuals), np.inf
+    while noise <= _SETTLED_NOISE * assumed and assumed > least_noise:
         assumed = max(noise, least_noise)
         regression.solve(assumed / flexibility, assumed * precision)
         noise = np.mean(regression.residuals**2)
-        if noise > _SETTLED_NOISE * assumed:
-            break
+    if not np.isfinite(noise):
+        raise FloatingPointError("the errors are not finite")
     return noise
 
 

@@ -1,6 +1,7 @@
-"""The boosted-tree model: one forest per node, predicting a week from its recent mean and its rain.
+"""The boosted-tree model: one forest per node, predicting a week from a list of its features.
 
-Its features need the weeks just before, so it forecasts one week ahead. It states no interval.
+By default these are the recent mean and the rain. The mean needs the weeks just before, so the model forecasts one
+week ahead. It is stored with its list of features, and states no interval.
 """
 
 from __future__ import annotations
@@ -14,19 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from civicspark.forecast.histories import (
+    LAGGED_WEEKS,
+    NODE_KEY,
     TEST_WEEKS,
     TRAINING_WEEKS,
     array_rmse,
     attach_histories,
     each_week,
+    fit_tasks,
     node_histories,
-    spread,
+    to_inputs,
     to_matrices,
+    week_weight,
     with_folds,
+    with_history,
+    with_holdout,
 )
 from civicspark.forecast.trees import Forest, grow_forests
+from civicspark.functions.reuse import computed_once
 from civicspark.operators.hierarchy import LEAF, NODE
 from civicspark.operators.ordering import best_candidate
+from civicspark.operators.splits import N_FOLDS
 
 FEATURES = ("lag_mean", "rain_mm")
 
@@ -37,10 +46,14 @@ N_TREES = 100
 LEARNING_RATES = (0.01, 0.1)
 TREE_COUNTS = (50, 100)
 
+FEWEST_WEEKS = N_FOLDS + 2
+FITS_PER_TASK = 2000
+
 FOREST = pa.struct(
     {"base": pa.float64(), "n_trees": pa.int32(), "feature": pa.list_(pa.int8()), "value": pa.list_(pa.float32())}
 )
 
+_FIT_COLUMNS = (*NODE, "n_weeks", "fitted", "features", "learning_rate", "n_trees", "forest")
 _PREDICTIONS = pa.list_(pa.float64())
 _NO_INTERVAL = ("double(NULL) AS yhat_lower", "double(NULL) AS yhat_upper")
 # Enough series to amortize NumPy's call overhead, and few enough to stay in the processor's cache.
@@ -52,6 +65,11 @@ def histories(series: DataFrame) -> DataFrame:
     return node_histories(series, lagged=True)
 
 
+def inputs_of(models: DataFrame) -> list[str]:
+    """The features that any of the models lists. Each was a column of the training input."""
+    return sorted(name for (name,) in models.selectExpr("explode(features)").distinct().collect())
+
+
 def tune(
     nodes: DataFrame,
     learning_rates: Sequence[float] = LEARNING_RATES,
@@ -60,78 +78,94 @@ def tune(
 ) -> DataFrame:
     """One model per node, refitted on all weeks with the settings of lowest mean RMSE over the time folds.
 
-    ``cv_yhat`` keeps the winner's predictions for the weeks that the folds tested.
+    ``cv_yhat`` keeps the winner's predictions for the weeks that the folds tested. Folds are cut and scored where
+    their history lies. They meet without it, and the winner gets it back.
     """
+    tasks = fit_tasks(nodes, N_FOLDS * len(learning_rates), FITS_PER_TASK)
     rates = F.posexplode(F.lit([float(rate) for rate in learning_rates])).alias("rate_no", "learning_rate")
-    folds = spread(with_folds(_frames(nodes)).select("*", rates), *NODE, "fold", "rate_no")
+    folds = with_folds(_frames(nodes).repartition(tasks)).select("*", rates)
+    error = f"{array_rmse(TEST_WEEKS, 'test_yhat', week_weight(nodes))} AS rmse"
     candidates = (
         _test_folds(folds, tree_counts, features)
-        .groupBy(*NODE, "n_weeks", "learning_rate", "n_trees", F.expr("struct(rate_no, count_no) AS candidate"))
+        .selectExpr(NODE_KEY, "learning_rate", "n_trees", "rate_no", "count_no", "fold", "test_yhat", error)
+        .repartition(tasks, "node")
+        .groupBy("node", "learning_rate", "n_trees", F.expr("struct(rate_no, count_no) AS candidate"))
         .agg(
-            F.expr(f"avg({array_rmse(TEST_WEEKS, 'test_yhat')}) AS cv_rmse"),
+            F.expr("avg(rmse) AS cv_rmse"),
             F.expr("flatten(sort_array(collect_list(struct(fold, test_yhat))).test_yhat) AS cv_yhat"),
-            F.expr("first(weeks) AS weeks"),
         )
     )
-    return (
-        best_candidate(candidates, NODE, "cv_rmse", "candidate")
-        .transform(_with_forest, features)
-        .selectExpr(*NODE, "n_weeks", "true AS fitted", "learning_rate", "n_trees", "forest", "cv_rmse", "cv_yhat")
+    winners = with_history(best_candidate(candidates, ["node"], "cv_rmse", "candidate"), _frames(nodes), tasks)
+    return _with_forest(winners, "weeks", features).select(*_FIT_COLUMNS, "cv_rmse", "cv_yhat")
+
+
+def fit_before_holdout(nodes: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One untuned model per node, grown on the first four fifths of its weeks, the last of which is ``train_end``."""
+    split = with_holdout(_frames(nodes).repartition(fit_tasks(nodes, 1, FITS_PER_TASK))).selectExpr(
+        "*", f"{LEARNING_RATE}D AS learning_rate", f"{N_TREES} AS n_trees", "weeks[n_train - 1].ds AS train_end"
     )
+    return _with_forest(split, TRAINING_WEEKS, features).select(*_FIT_COLUMNS, "train_end")
 
 
 def backtest(
     nodes: DataFrame, learning_rate: float = LEARNING_RATE, n_trees: int = N_TREES, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Predict each fold's test weeks with a forest grown on its training weeks alone."""
-    folds = with_folds(_frames(nodes)).withColumn("learning_rate", F.lit(float(learning_rate)))
+    tasks = fit_tasks(nodes, N_FOLDS, FITS_PER_TASK)
+    folds = with_folds(_frames(nodes).repartition(tasks)).withColumn("learning_rate", F.lit(float(learning_rate)))
     return (
         _test_folds(folds, [n_trees], features)
-        .selectExpr(*NODE, "fold", f"inline(arrays_zip({TEST_WEEKS}, test_yhat)) AS (week, yhat)")
+        .selectExpr(*NODE, "fold", f"arrays_zip({TEST_WEEKS}, test_yhat) AS tested")
+        .repartition(tasks, *NODE)
+        .selectExpr(*NODE, "fold", "inline(tested) AS (week, yhat)")
         .selectExpr(*NODE, "fold", "week.*", "yhat", *_NO_INTERVAL)
     )
 
 
-def predict(
-    models: DataFrame, nodes: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Apply each stored forest to the weeks of its node, carrying along the model's ``keep`` columns."""
+def score(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each model with its node's history and ``all_yhat`` for every week but the first, or else a ``skip_reason``.
 
-    def apply_forests(forests: pa.Array, weeks: pa.Array) -> pa.Array:
-        pairs = zip(forests, to_matrices(weeks, *features), strict=True)
-        return pa.array([to_forest(forest).predict(rows)[:, -1].copy() for forest, rows in pairs], _PREDICTIONS)
+    A model takes the inputs that its own ``features`` list.
+    """
 
-    grown = models.where("forest IS NOT NULL").select("model_id", *LEAF, "forest", *keep)
-    yhat = "element_at(all_yhat, -weeks_left) AS yhat"
+    def apply_forests(forests: pa.Array, features: pa.Array, weeks: pa.Array) -> pa.Array:
+        rows = zip(forests, features.to_pylist(), to_inputs(weeks), strict=True)
+        return pa.array([_apply_forest(*row) if row[0].is_valid else None for row in rows], _PREDICTIONS)
+
+    predictions = F.arrow_udf(apply_forests, "array<double>")("forest", "features", F.expr(LAGGED_WEEKS))
     return (
-        attach_histories(grown, _frames(nodes))
-        .withColumn("all_yhat", F.arrow_udf(apply_forests, "array<double>")("forest", "weeks"))
-        .transform(each_week)
-        .selectExpr("model_id", *NODE, *keep, "week.*", "weeks_left", yhat, *_NO_INTERVAL)
+        attach_histories(models.select("model_id", *LEAF, "forest", "features", *keep), nodes)
+        .withColumn("skip_reason", F.expr("IF(forest IS NULL, 'no fit', NULL)"))
+        .withColumn("all_yhat", computed_once(predictions))
     )
 
 
-def to_forest(stored: pa.StructScalar) -> Forest:
-    """A forest from its stored form."""
+def predict(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Apply each stored forest to the weeks of its node, carrying along the model's ``keep`` columns."""
+    weeks = each_week(score(models, nodes, keep).where("skip_reason IS NULL"), LAGGED_WEEKS)
+    yhat = "element_at(all_yhat, -weeks_left) AS yhat"
+    return weeks.selectExpr("model_id", *NODE, "features", *keep, "week.*", "weeks_left", yhat, *_NO_INTERVAL)
+
+
+def _apply_forest(stored: pa.StructScalar, features: list[str], inputs: dict[str, np.ndarray]) -> np.ndarray:
     arrays = (stored[name].values.to_numpy() for name in ("feature", "value"))
-    return Forest(stored["base"].as_py(), stored["n_trees"].as_py(), *arrays)
+    forest = Forest(stored["base"].as_py(), stored["n_trees"].as_py(), *arrays)
+    return forest.predict(np.column_stack([inputs[name] for name in features]))[:, -1].copy()
 
 
 def _frames(nodes: DataFrame) -> DataFrame:
-    """The histories without their first week, which has no lagged mean."""
-    return nodes.withColumn("weeks", F.expr("slice(weeks, 2, size(weeks))"))
+    return nodes.withColumn("weeks", F.expr(LAGGED_WEEKS))
 
 
-def _with_forest(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``forest`` grown on all weeks with each row's ``learning_rate`` and ``n_trees``."""
+def _with_forest(nodes: DataFrame, weeks: str, features: Sequence[str]) -> DataFrame:
+    """Add the ``forest`` grown on ``weeks`` with each row's ``learning_rate`` and ``n_trees``."""
 
     def fit_forests(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for weeks, rate, n_trees in _in_chunks(batches):
-            forests = _grow_by_size(to_matrices(weeks, *features, "y"), rate.to_numpy(), n_trees.to_numpy())
-            yield pa.array(forests, FOREST)
+        for series, rate, n_trees in _in_chunks(batches):
+            yield pa.array(_grow_by_size(series, features, rate.to_numpy(), n_trees.to_numpy()), FOREST)
 
-    forest = F.arrow_udf(fit_forests, from_arrow_type(FOREST))
-    return nodes.withColumn("forest", forest("weeks", "learning_rate", "n_trees"))
+    forest = F.arrow_udf(fit_forests, from_arrow_type(FOREST))(F.expr(weeks), "learning_rate", "n_trees")
+    return nodes.withColumns({"fitted": F.lit(True), "features": F.lit(list(features)), "forest": forest})
 
 
 def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence[str]) -> DataFrame:
@@ -143,7 +177,7 @@ def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence
 
     def predict_tests(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for training, test, rate in _in_chunks(batches):
-            forests = grow_forests(to_matrices(training, *features, "y"), rate.to_numpy(), max(stages) + 1, DEPTH)
+            forests = _grow(training, features, rate.to_numpy(), max(stages) + 1)
             pairs = zip(forests, to_matrices(test, *features), strict=True)
             predictions = [list(forest.predict(rows).T[stages]) for forest, rows in pairs]
             yield pa.array(predictions, pa.list_(_PREDICTIONS))
@@ -152,7 +186,6 @@ def _test_folds(folds: DataFrame, tree_counts: Sequence[int], features: Sequence
     staged = F.arrow_udf(predict_tests, "array<array<double>>").asNondeterministic()
     return (
         folds.withColumn("staged", staged(F.expr(TRAINING_WEEKS), F.expr(TEST_WEEKS), "learning_rate"))
-        .transform(spread, *NODE)
         .selectExpr(*folds.columns, "posexplode(staged) AS (count_no, test_yhat)")
         .withColumn("n_trees", F.get(F.lit(list(tree_counts)), "count_no"))
     )
@@ -164,11 +197,18 @@ def _in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[pa.Arra
             yield [column.slice(start, _SERIES_PER_CHUNK) for column in columns]
 
 
-def _grow_by_size(samples: list[np.ndarray], rates: np.ndarray, tree_counts: np.ndarray) -> list[Forest]:
-    """One forest per sample, growing those of equally many trees together."""
+def _grow(series: pa.ListArray, features: Sequence[str], rates: np.ndarray, n_trees: int) -> list[Forest]:
+    weighted = "n_cells" in series.type.value_type.names
+    weights = series.flatten().field("n_cells").to_numpy() if weighted else None
+    return grow_forests(to_matrices(series, *features, "y"), rates, n_trees, DEPTH, weights)
+
+
+def _grow_by_size(
+    series: pa.ListArray, features: Sequence[str], rates: np.ndarray, tree_counts: np.ndarray
+) -> list[Forest]:
+    """One forest per series, growing those of equally many trees together."""
     forests = {}
     for count in np.unique(tree_counts).tolist():
         chosen = np.flatnonzero(tree_counts == count)
-        grown = grow_forests([samples[index] for index in chosen], rates[chosen], count, DEPTH)
-        forests.update(zip(chosen, grown, strict=True))
-    return [forests[index] for index in range(len(samples))]
+        forests.update(zip(chosen, _grow(series.take(chosen), features, rates[chosen], count), strict=True))
+    return [forests[index] for index in range(len(series))]

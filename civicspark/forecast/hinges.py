@@ -24,12 +24,13 @@ class HingeRegression:
     """Fits ``target`` by the ``base`` columns plus one hinge ``max(t - knot, 0)`` per changepoint.
 
     After ``solve``, ``coefficients`` belong to the base columns and ``deltas`` to the hinges. Solving again
-    with other penalties starts from the last solution.
+    with other penalties starts from the last solution. ``residuals`` carry the roots of the rows' ``weights``.
     """
 
-    def __init__(self, base: np.ndarray, t: np.ndarray, target: np.ndarray):
+    def __init__(self, base: np.ndarray, t: np.ndarray, target: np.ndarray, weights: np.ndarray | float = 1.0):
         self.knots = t[changepoint_rows(len(t))]
         self._columns = np.column_stack([base, np.maximum(t[:, None] - self.knots, 0), target])
+        self._columns *= np.sqrt(weights).reshape(-1, 1)
         self._moments = self._columns.T @ self._columns
         self.coefficients, self.deltas = np.zeros(base.shape[1]), np.zeros(len(self.knots))
 

@@ -1,45 +1,69 @@
 """Histories: one row per node, holding its ``weeks`` as an array in time order.
 
 A fit is then a function of one row, and a fold or holdout is a slice. The calendar bounds the array to a
-few thousand entries.
+few thousand entries. Weeks that have ``n_cells`` stand for that many leaves, and weigh as much.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.hierarchy import LEAF, MIN_WEEKS, NODE
-from civicspark.operators.joins import join_null_safe
 from civicspark.operators.series import with_lag_mean
 from civicspark.operators.splits import N_FOLDS, fold_size, training_size
-from civicspark.session import compute_partitions
+from civicspark.session import compute_partitions, materialize
 
 TRAINING_WEEKS = "slice(weeks, 1, n_train)"
 TEST_WEEKS = "slice(weeks, n_train + 1, n_test)"
+# All weeks but the first, which has no lagged mean.
+LAGGED_WEEKS = "slice(weeks, 2, size(weeks))"
 
+# A node as one key. Structs compare their nulls as equal, so a join on it can use a partitioning by it.
+NODE_KEY = f"struct({', '.join(LEAF)}) AS node"
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all cores. A grouping or window by the same keys that follows needs no shuffle."""
-    return rows.repartition(compute_partitions(rows.sparkSession), *keys)
+MODELS_PER_TASK = 5000
+
+_SHARES_PER_TASK = 8
 
 
 def node_histories(series: DataFrame, *, lagged: bool = False) -> DataFrame:
-    """Pack each node's series into one row. With ``lagged``, its weeks also carry their ``lag_mean``."""
-    weeks = spread(series, *NODE)
-    if lagged:
-        weeks = with_lag_mean(weeks)
-    values = ", ".join(name for name in weeks.columns if name not in (*NODE, "ds"))
-    return weeks.groupBy(*NODE).agg(
-        F.expr("count(*) AS n_weeks"), F.expr(f"sort_array(collect_list(struct(ds, {values}))) AS weeks")
-    )
+    """Pack each node's series into one stored row. With ``lagged``, its weeks also carry their ``lag_mean``."""
+    weeks = with_lag_mean(series) if lagged else series
+    values = [name for name in weeks.columns if name not in (*NODE, "ds")]
+    packed = F.sort_array(F.collect_list(F.struct("ds", *values))).alias("weeks")
+    return materialize(weeks.groupBy(*NODE).agg(F.expr("count(*) AS n_weeks"), packed))
+
+
+def week_fields(histories: DataFrame) -> list[str]:
+    return histories.schema["weeks"].dataType.elementType.names
+
+
+def week_weight(histories: DataFrame) -> str:
+    """SQL for how much a ``week`` of these histories weighs."""
+    return "week.n_cells" if "n_cells" in week_fields(histories) else "1"
+
+
+def has_history(histories: DataFrame, min_weeks: int = MIN_WEEKS) -> Column:
+    """Whether a node has more than ``min_weeks`` weeks, each counted by its weight."""
+    weighted = "n_cells" in week_fields(histories)
+    return F.expr("aggregate(weeks.n_cells, 0L, (sum, n) -> sum + n)" if weighted else "n_weeks") > min_weeks
 
 
 def trainable(histories: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
-    """The nodes with more than ``min_weeks`` weeks."""
-    return histories.where(f"n_weeks > {min_weeks}")
+    return histories.where(has_history(histories, min_weeks))
+
+
+def fit_tasks(nodes: DataFrame, fits_per_node: int, fits_per_task: int) -> int:
+    """How many tasks the fits of these nodes need. The number grows with the nodes, whatever the cluster's size."""
+    return compute_partitions(nodes.sparkSession, nodes.count() * fits_per_node / fits_per_task)
+
+
+def with_history(winners: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
+    """Give rows that are partitioned by ``node`` into so many tasks their node's history, without moving them."""
+    return nodes.selectExpr("*", NODE_KEY).repartition(tasks, "node").join(winners.hint("merge"), "node").drop("node")
 
 
 def with_holdout(histories: DataFrame) -> DataFrame:
@@ -66,23 +90,46 @@ def each_week(rows: DataFrame, weeks: str = "weeks") -> DataFrame:
 
 
 def attach_histories(models: DataFrame, histories: DataFrame) -> DataFrame:
-    """Give each model its node's history, and spread the models evenly even if one node has most of them."""
-    return spread(join_null_safe(models, histories, LEAF), "model_id")
+    """Give each model its node's history, spreading the models evenly even if one node has most of them.
 
+    A crowded node's models are dealt into shares several times smaller than a task. A history is shuffled once per
+    share of its node, which for all but crowded nodes is once.
+    """
+    n_models = models.count()
+    tasks = compute_partitions(models.sparkSession, n_models / MODELS_PER_TASK)
+    share = 1 + n_models // (_SHARES_PER_TASK * tasks)
+    keyed = models.selectExpr("*", NODE_KEY).drop(*LEAF)
+    # Fewer nodes than there are shares can have more than a share each.
+    crowded = keyed.groupBy("node").agg(F.expr(f"int(ceil(count(*) / {share})) AS n_shares")).where("n_shares > 1")
 
-def array_mean(values: str) -> str:
-    """SQL for the mean of an array; null if it is empty."""
+    def dealt(rows: DataFrame, share_no: str) -> DataFrame:
+        numbered = rows.join(F.broadcast(crowded), "node", "left").selectExpr(*rows.columns, f"{share_no} AS share_no")
+        return numbered.repartition(tasks, "node", "share_no")
+
+    own = dealt(keyed, "pmod(hash(model_id), nvl(n_shares, 1))")
+    copies = dealt(histories.selectExpr("*", NODE_KEY), "explode(sequence(0, nvl(n_shares, 1) - 1))")
+    return own.join(copies.hint("merge"), ["node", "share_no"]).drop("node", "share_no")
+
+
+def weighted_mean(weeks: str, value: str, weight: str = "1") -> str:
+    """SQL for the mean of a ``value`` of each ``week`` of an array; null if that is empty."""
     return f"""
         aggregate(
-            {values},
-            struct(0D AS total, 0 AS n),
-            (sums, value) -> struct(sums.total + value AS total, sums.n + 1 AS n),
+            {weeks},
+            struct(0D AS total, 0D AS n),
+            (sums, week) -> struct(sums.total + {weight} * {value} AS total, sums.n + {weight} AS n),
             sums -> try_divide(sums.total, sums.n))"""
 
 
-def array_rmse(weeks: str, predictions: str) -> str:
+def array_mean(values: str) -> str:
+    """SQL for the mean of an array; null if it is empty."""
+    return weighted_mean(values, "week")
+
+
+def array_rmse(weeks: str, predictions: str, weight: str = "1") -> str:
     """SQL for the root mean squared error of an array of predictions for an array of weeks."""
-    return f"sqrt({array_mean(f'zip_with({weeks}, {predictions}, (week, yhat) -> pow(week.y - yhat, 2))')})"
+    errors = f"zip_with({weeks}, {predictions}, (week, yhat) -> struct(week.y - yhat AS error, {weight} AS weight))"
+    return f"sqrt({weighted_mean(errors, 'pow(week.error, 2)', 'week.weight')})"
 
 
 def to_matrices(weeks: pa.ListArray, *fields: str) -> list[np.ndarray]:
@@ -90,3 +137,9 @@ def to_matrices(weeks: pa.ListArray, *fields: str) -> list[np.ndarray]:
     flat = weeks.flatten()
     columns = [flat.field(name).to_numpy(zero_copy_only=False).astype(np.float64) for name in fields]
     return np.split(np.column_stack(columns), np.cumsum(weeks.value_lengths().to_numpy()))[:-1]
+
+
+def to_inputs(weeks: pa.ListArray) -> list[dict[str, np.ndarray]]:
+    """Inside a task: the fields of each array of weeks by name."""
+    names = weeks.type.value_type.names
+    return [dict(zip(names, matrix.T, strict=True)) for matrix in to_matrices(weeks, *names)]

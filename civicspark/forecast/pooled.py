@@ -1,34 +1,36 @@
-"""One boosted-tree model for all series together, which also serves those too short for a model of their own.
+"""One boosted-tree model for all leaves together, which also serves those too short for a model of their own.
 
-Each feature is cut into quantile bins, and Spark reduces the rows to a count and a mean label per
-combination of bins. With squared error, trees over bins depend on nothing else. Boosting on that bounded
-grid therefore equals boosting on all rows, and takes two passes over them instead of one per level and tree.
+MLlib fits it on all rows, with one distributed pass per tree and level. It is then kept as one row in the format of
+``stored_trees``, so that it is stored and evaluated like any other table of models.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from civicspark.forecast.boosted import DEPTH, FEATURES, FOREST, LEARNING_RATE, N_TREES, to_forest
-from civicspark.forecast.histories import to_matrices
-from civicspark.forecast.trees import grow_forests
-from civicspark.functions.numbers import finite
+from civicspark.forecast.boosted import DEPTH, FEATURES, LEARNING_RATE, N_TREES
+from civicspark.forecast.histories import LAGGED_WEEKS, node_histories, to_inputs
+from civicspark.forecast.stored_trees import MODEL_COLUMNS, Ensemble
+from civicspark.functions.reuse import computed_once
 from civicspark.operators.splits import training_size
+from civicspark.session import scratch_folder
 
-# The most combinations of bins that a fit sees: 128 bins each for two features.
-MAX_GRID_CELLS = 2**14
+FAMILY = "pooled"
+SEED = 42
+# Splits are sought between this many quantile bins of each feature, however many features there are.
+BINS_PER_FEATURE = 1024
 
-# Quantiles are read off a histogram whose steps are this fraction of a value wide.
-_RESOLUTION = 1 / 1024
+_SCHEMA = """
+    model_id bigint, family string, features array<string>, base_score double, learning_rate double,
+    trees array<array<struct<feature: int, threshold: double, left_child: int, right_child: int, value: double>>>"""
 
 
 def split_in_time(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,69 +47,69 @@ def fit(
     learning_rate: float = LEARNING_RATE,
     n_trees: int = N_TREES,
 ) -> DataFrame:
-    """The model of ``y`` as one row: its ``features``, their bin ``edges`` and the ``forest``, null without rows."""
-    edges = _quantile_edges(training, features, math.floor(MAX_GRID_CELLS ** (1 / len(features))))
-    bins = _bin_columns(features)
-
-    def fit_forest(grids: pa.Array) -> pa.Array:
-        (grid,) = to_matrices(grids, *bins, "y", "count")
-        if not len(grid):
-            return pa.nulls(1, FOREST)
-        counts = grid[:, -1].astype(np.int64)
-        return pa.array(grow_forests([grid[:, :-1]], np.array([learning_rate]), n_trees, DEPTH, counts), FOREST)
-
-    return (
-        _with_bins(training, features, edges)
-        .groupBy(*bins)
-        .agg(F.expr("avg(y) AS y"), F.expr("count(*) AS count"))
-        .selectExpr("sort_array(collect_list(struct(*))) AS grid")
-        .select(
-            F.lit(list(features)).alias("features"),
-            F.from_json(F.lit(json.dumps(edges)), "array<array<double>>").alias("edges"),
-            F.arrow_udf(fit_forest, from_arrow_type(FOREST))("grid").alias("forest"),
+    """The model of ``y`` as one row. Without training rows, its ``trees`` are null."""
+    spark, trees = training.sparkSession, None
+    # This also gives MLlib the shared folder, in which it checkpoints its residuals.
+    folder = scratch_folder(spark, FAMILY)
+    if not training.isEmpty():
+        booster = GBTRegressor(
+            maxIter=n_trees, maxDepth=DEPTH, stepSize=learning_rate, maxBins=BINS_PER_FEATURE, seed=SEED, labelCol="y"
         )
-    )
+        fitted = booster.fit(training.select(array_to_vector(F.array(*features)).alias("features"), "y"))
+        trees = _exported_trees(spark, fitted, f"{folder}/model")
+    return spark.createDataFrame([(0, FAMILY, list(features), 0.0, 1.0, trees)], _SCHEMA).coalesce(1)
 
 
 def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``yhat``. The model's size is set by its depth and number of trees, so every task gets a copy."""
-    stored = model.toArrow()
-    if not stored["forest"][0].is_valid:
+    if (ensemble := _ensemble(model)) is None:
         return rows.withColumn("yhat", F.expr("double(NULL)"))
-    features, edges, forest = stored["features"][0].as_py(), stored["edges"][0].as_py(), to_forest(stored["forest"][0])
-
-    def apply_forest(*bins: pa.Array) -> pa.Array:
-        cells, cell_of_row = np.unique(np.column_stack(bins), axis=0, return_inverse=True)
-        return pa.array(forest.predict(cells)[cell_of_row.ravel(), -1])
-
-    yhat = F.arrow_udf(apply_forest, "double")(*_bin_columns(features))
-    return _with_bins(rows, features, edges).select(*rows.columns, yhat.alias("yhat"))
-
-
-def _quantile_edges(rows: DataFrame, features: Sequence[str], n_bins: int) -> list[list[float]]:
-    """Per feature, where each bin but the first begins. Unlike a sketch's, they don't depend on partitioning."""
-    feature = "PARTITION BY feature"
-    rows_below = f"sum(count) OVER ({feature} ORDER BY step) - count"
-    starts = (
-        rows.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in features)})) AS (feature, value)")
-        .where(finite("value"))
-        .groupBy("feature", F.expr(f"floor(asinh(value) / {_RESOLUTION}D) AS step"))
-        .agg(F.expr("count(*) AS count"), F.expr("min(value) AS lowest"))
-        .withColumn("bin", F.expr(f"({rows_below}) * {n_bins} div sum(count) OVER ({feature})"))
-        .where("bin > 0")
-        .groupBy("feature", "bin")
-        .agg(F.expr("min(lowest) AS edge"))
-        .collect()
-    )
-    return [sorted(row.edge for row in starts if row.feature == index) for index in range(len(features))]
-
-
-def _with_bins(rows: DataFrame, features: Sequence[str], edges: list[list[float]]) -> DataFrame:
-    # Bucketizer insists on two bins, which a constant feature doesn't give.
-    splits = [[-math.inf, *(inner or [0.0]), math.inf] for inner in edges]
-    columns = {"inputCols": list(features), "outputCols": _bin_columns(features)}
-    return Bucketizer(splitsArray=splits, handleInvalid="keep", **columns).transform(rows)
-
-
-def _bin_columns(features: Sequence[str]) -> list[str]:
-    return [f"{name}_bin" for name in features]
+
+    def apply_model(*inputs: pa.Array) -> pa.Array:
+        named = zip(ensemble.features, inputs, strict=True)
+        return pa.array(ensemble.predict({name: values.to_numpy(zero_copy_only=False) for name, values in named}))
+
+    return rows.withColumn("yhat", F.arrow_udf(apply_model, "double")(*ensemble.features))
+
+
+def histories(series: DataFrame) -> DataFrame:
+    """The form in which this family takes its series: only the leaves."""
+    return node_histories(series.where("level = 'leaf'"), lagged=True)
+
+
+def inputs_of(model: DataFrame) -> list[str]:
+    return model.select("features").first()[0]
+
+
+def score(model: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each leaf's history with the model's ``all_yhat`` for every week but the first, or else a ``skip_reason``."""
+    rows, ensemble = nodes.withColumn("model_id", F.lit(0).cast("bigint")), _ensemble(model)
+    if ensemble is None:
+        return rows.selectExpr("*", "'no fit' AS skip_reason", "CAST(NULL AS array<double>) AS all_yhat")
+
+    def apply_model(weeks: pa.Array) -> pa.Array:
+        return pa.array([ensemble.predict(inputs) for inputs in to_inputs(weeks)], pa.list_(pa.float64()))
+
+    predictions = computed_once(F.arrow_udf(apply_model, "array<double>")(F.expr(LAGGED_WEEKS)))
+    return rows.selectExpr("*", "string(NULL) AS skip_reason").withColumn("all_yhat", predictions)
+
+
+def _ensemble(model: DataFrame) -> Ensemble | None:
+    stored = model.select(F.struct(*MODEL_COLUMNS)).toArrow()[0][0]
+    return Ensemble.of(stored) if stored["trees"].is_valid else None
+
+
+def _exported_trees(spark: SparkSession, model: GBTRegressionModel, path: str) -> list[list[tuple]]:
+    """The trees with their weights multiplied in. Only MLlib's saved form shows their nodes, root first."""
+    model.save(path)
+    nodes, weights = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect(), model.treeWeights
+
+    def exported(node: Row) -> tuple:
+        if node.leftChild < 0:
+            return None, None, None, None, weights[node.treeID] * node.prediction
+        # MLlib goes left up to its threshold, the stored format strictly below it.
+        threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
+        return node.split.featureIndex, threshold, node.leftChild, node.rightChild, None
+
+    in_order = sorted(nodes, key=lambda node: (node.treeID, node.id))
+    return [[*map(exported, tree)] for _, tree in groupby(in_order, lambda node: node.treeID)]

@@ -16,11 +16,20 @@ from civicspark.functions.sql_text import identifier, literal
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan")
 
 
-def split_fields(column: str, delimiter: str) -> Column:
-    """The fields of a line. Double quotes protect delimiters, and inside them a doubled quote is one."""
+def split_fields(column: str, delimiter: str, multiline: bool = False) -> Column:
+    """The fields of a record. Double quotes protect delimiters, and inside them a doubled quote is one.
+
+    Only a ``multiline`` record may hold line feeds, which takes a slower expression.
+    """
     if len(delimiter) != 1:
         raise ValueError(f"the delimiter must be one character, not {delimiter!r}")
     line, separator = identifier(column), re.escape(delimiter)
+    if multiline:
+        field = rf'{separator}("(?:[^"]++|"")*+"(?={separator}|\z)|[^{separator}]*+)'
+        return F.expr(f"""
+            transform(
+                regexp_extract_all({literal(delimiter)} || {line}, {literal(field)}),
+                field -> IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field))""")
     # A line can't hold a line feed, so that can stand for each delimiter that isn't protected.
     opening = rf'{separator}(?:"((?:[^"]++|"")*+)"(?={separator}|\z))?'
     one_per_line = rf"substr(regexp_replace({literal(delimiter)} || {line}, {literal(opening)}, '\n$1'), 2)"

@@ -8,15 +8,17 @@ few thousand rows, so windows and fits per node are safe at any input size.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.functions.numbers import finite
+from civicspark.functions.sql_text import identifier
 from civicspark.functions.weeks import iso_week_start
-from civicspark.operators.quality import COUNT_RULES, accepted, conform
+from civicspark.operators.joins import BROADCAST_BYTES
+from civicspark.operators.quality import COUNT_RULES, DataQualityError, accepted, conform
 from civicspark.schemas import WEEKLY_COUNTS
 
 Rollup = Literal["sum", "mean"]
@@ -28,14 +30,19 @@ NODE = ("level", *LEAF)
 MIN_WEEKS = 100
 INSUFFICIENT_HISTORY = "insufficient_history"
 
+# The key in the metadata of a table's ``year`` that says which year goes with its weeks.
+YEAR_BASIS = "year_basis"
+
+_ALWAYS_AVAILABLE = ("lag_mean", "rain_mm")
 _FEATURE_NAMES = {"category": "service_category", "neighbourhood": "neighborhood", "rain_mm": "rain"}
 _WEEK_MEASURES = ("sum(volume) AS y", "nvl(avg(rain), 0D) AS rain_mm")
 _CATEGORIES_PER_BLOCK = 256
-_MAX_BROADCAST_BLOCKS = 200
 
 
 def as_weekly_counts(table: DataFrame) -> DataFrame:
     """Check a training input's columns and types. It may be weekly tallies or the feature table."""
+    if "year" in table.columns and table.schema["year"].metadata.get(YEAR_BASIS) == "calendar":
+        raise DataQualityError("weeks keyed by calendar year can't be dated; build the features on the iso basis")
     renames = {name: counted for name, counted in _FEATURE_NAMES.items() if counted not in table.columns}
     return conform(table.withColumnsRenamed(renames), WEEKLY_COUNTS)
 
@@ -62,22 +69,33 @@ def leaf_series(panel: DataFrame) -> DataFrame:
     return panel.groupBy(*LEAF, "ds").agg(*map(F.expr, _WEEK_MEASURES))
 
 
-def node_series(panel: DataFrame, rollup: Rollup = "sum") -> DataFrame:
+def node_series(panel: DataFrame, rollup: Rollup = "sum", inputs: Sequence[str] = ()) -> DataFrame:
     """The series of every node with its mean ``rain_mm``: the input of all models.
 
-    ``y`` is the node's total, or with the ``mean`` rollup that of its typical leaf.
+    ``y`` is the node's total, or with the ``mean`` rollup that of the typical one of its ``n_cells`` leaves. Further
+    model ``inputs`` must be numeric columns of the panel, and are averaged like rain.
     """
+    others = [name for name in dict.fromkeys(inputs) if name not in _ALWAYS_AVAILABLE]
+    if others:
+        panel = conform(panel, ", ".join(f"{identifier(name)} double" for name in others))
+    readings = {name: f"IF({finite(identifier(name))}, {identifier(name)}, NULL)" for name in others}
     if rollup == "mean":
-        return hierarchy_series(panel).selectExpr(*NODE, "ds", "y_mean AS y", "rain_mm")
+        return hierarchy_series(panel, readings).withColumn("y", F.col("y_mean")).drop("y_mean")
     if rollup != "sum":
         raise ValueError(f"unknown rollup {rollup!r}")
-    return aggregate_levels(panel, ["ds"], *_WEEK_MEASURES)
+    means = (f"nvl(avg({reading}), 0D) AS {identifier(name)}" for name, reading in readings.items())
+    return aggregate_levels(panel, ["ds"], *_WEEK_MEASURES, *means)
+
 
+def hierarchy_series(panel: DataFrame, readings: Mapping[str, str] | None = None) -> DataFrame:
+    """The series of every node, with the number of leaves behind each week and their mean volume.
 
-def hierarchy_series(panel: DataFrame) -> DataFrame:
-    """The series of every node, with the number of leaves behind each week and their mean volume."""
+    ``readings`` names SQL expressions that are averaged like rain.
+    """
+    averaged = {identifier(name): reading for name, reading in {"rain_mm": "rain", **(readings or {})}.items()}
     cells = panel.groupBy(*LEAF, "ds").agg(
-        F.expr("sum(volume) AS volume"), F.expr("sum(rain) AS rain_sum"), F.expr("count(rain) AS n_readings")
+        F.expr("sum(volume) AS volume"),
+        *(F.expr(f"struct(sum({value}) AS total, count({value}) AS n) AS {name}") for name, value in averaged.items()),
     )
     return aggregate_levels(
         cells,
@@ -85,7 +103,7 @@ def hierarchy_series(panel: DataFrame) -> DataFrame:
         "sum(volume) AS y",
         "count(*) AS n_cells",
         "sum(volume) / count(*) AS y_mean",
-        "nvl(try_divide(sum(rain_sum), sum(n_readings)), 0D) AS rain_mm",
+        *(f"nvl(try_divide(sum({name}.total), sum({name}.n)), 0D) AS {name}" for name in averaged),
     )
 
 
@@ -108,18 +126,19 @@ def node_key() -> Column:
 def key_grid(nodes: DataFrame) -> DataFrame:
     """A leaf node for every category in every neighbourhood of ``nodes``, whether or not it has rows.
 
-    Categories are packed into blocks of a few hundred, and each neighbourhood is joined to every block. A few
-    blocks are broadcast; many spread the join over as many keys. So neither list has to fit into one task.
+    Categories are packed into blocks of a few hundred, and each neighbourhood is joined to every block. Blocks
+    that measure little are broadcast; many spread the join over as many keys. So neither list has to fit a task.
     """
     categories = nodes.where("level = 'category'")
-    n_blocks = max(1, math.ceil(categories.count() / _CATEGORIES_PER_BLOCK))
+    n_categories, n_bytes = categories.selectExpr("count(*)", "nvl(sum(16 + octet_length(category)), 0)").collect()[0]
+    n_blocks = max(1, math.ceil(n_categories / _CATEGORIES_PER_BLOCK))
     blocks = categories.groupBy(F.expr(f"pmod(hash(category), {n_blocks}) AS block")).agg(
         F.expr("collect_list(category) AS categories")
     )
     return (
         nodes.where("level = 'neighbourhood'")
         .selectExpr("neighbourhood", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        .join(F.broadcast(blocks) if n_blocks <= _MAX_BROADCAST_BLOCKS else blocks, "block")
+        .join(F.broadcast(blocks) if n_bytes <= BROADCAST_BYTES else blocks, "block")
         .selectExpr("'leaf' AS level", "explode(categories) AS category", "neighbourhood")
     )
 

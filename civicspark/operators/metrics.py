@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicspark.functions.numbers import finite
 from civicspark.functions.windows import over
 from civicspark.operators.joins import join_null_safe
+from civicspark.session import materialize
 
 # Half-widths of an 80% interval: in deviations of a model's errors, and in deviations of its predictions
 # for a model that states no interval.
@@ -21,23 +22,30 @@ FALLBACK_WIDTH = 1.28
 MAX_MAPE = 1.0
 
 SQUARED_ERROR = "pow(y - yhat, 2)"
-RELATIVE_ERROR = f"abs(y - yhat) / greatest(abs(y), {sys.float_info.epsilon}D)"
 COVERED = "(y >= yhat_lower AND y <= yhat_upper)"
 HAS_BOUNDS = f"({finite('yhat_lower')} AND {finite('yhat_upper')})"
 
 
-def error_measures(window: str = "") -> Mapping[str, str]:
+def relative_error(y: str = "y", yhat: str = "yhat") -> str:
+    return f"abs({y} - {yhat}) / greatest(abs({y}), {sys.float_info.epsilon}D)"
+
+
+def error_measures(window: str = "", weight: str | None = None) -> Mapping[str, str]:
     """SQL for RMSE, MAPE as a fraction, and interval coverage: as aggregates, or over a ``window``."""
+
+    def mean(value: str) -> str:
+        return f"sum({weight} * {value}) {window} / sum({weight}) {window}" if weight else f"avg({value}) {window}"
+
     return {
-        "rmse": f"sqrt(avg({SQUARED_ERROR}) {window})",
-        "mape": f"avg({RELATIVE_ERROR}) {window}",
-        "coverage": f"avg(double({COVERED})) {window}",
+        "rmse": f"sqrt({mean(SQUARED_ERROR)})",
+        "mape": mean(relative_error()),
+        "coverage": mean(f"double({COVERED})"),
     }
 
 
-def error_columns(*names: str) -> list[Column]:
+def error_columns(*names: str, weight: str | None = None) -> list[Column]:
     """The named error measures as aggregate columns; all three if none is named."""
-    measures = error_measures()
+    measures = error_measures(weight=weight)
     return [F.expr(f"{measures[name]} AS {name}") for name in names or measures]
 
 
@@ -57,9 +65,9 @@ def with_model_interval(predictions: DataFrame, sigma: str = "sigma") -> DataFra
     return predictions.selectExpr("*", f"yhat - {half_width} AS yhat_lower", f"yhat + {half_width} AS yhat_upper")
 
 
-def prediction_spread(window: str = "") -> Column:
+def prediction_spread() -> Column:
     """The population deviation of ``yhat`` as ``spread``, exactly 0 for constant predictions."""
-    return F.expr(f"IF(min(yhat) {window} = max(yhat) {window}, 0D, stddev_pop(yhat) {window}) AS spread")
+    return F.expr("IF(min(yhat) = max(yhat), 0D, stddev_pop(yhat)) AS spread")
 
 
 def with_fallback_interval(predictions: DataFrame) -> DataFrame:
@@ -91,13 +99,14 @@ def forecast_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only rows without bounds have to meet their group's spread. All others are aggregated before any shuffle.
     """
     rows = scorable(predictions)
-    groups = rows.groupBy(*keys).agg(
+    measures = (
         F.expr("count(*) AS n_scored"),
         F.expr(f"count_if(NOT {HAS_BOUNDS}) AS n_fallback"),
         *error_columns("rmse", "mape"),
         F.expr(f"count_if({HAS_BOUNDS} AND {COVERED}) AS in_own"),
         prediction_spread(),
     )
+    groups = materialize(rows.groupBy(*keys).agg(*measures))
     unbounded = join_null_safe(rows.where(f"NOT {HAS_BOUNDS}"), groups.select(*keys, "spread"), keys)
     fallbacks = with_fallback_interval(unbounded).groupBy(*keys).agg(F.expr(f"count_if({COVERED}) AS in_fallback"))
     return join_null_safe(groups, fallbacks, keys, "left").selectExpr(
@@ -106,8 +115,12 @@ def forecast_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def backtest_scores(tested: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
-    """Per group, the unweighted mean over its folds of each fold's error measures."""
-    per_fold = tested.groupBy(*keys, "fold").agg(*error_columns(*names))
+    """Per group, the unweighted mean over its folds of each fold's error measures.
+
+    Within a fold, weeks that have ``n_cells`` weigh as much.
+    """
+    weight = "n_cells" if "n_cells" in tested.columns else None
+    per_fold = tested.groupBy(*keys, "fold").agg(*error_columns(*names, weight=weight))
     return per_fold.groupBy(*keys).agg(*(F.avg(name).alias(name) for name in names or error_measures()))
 
 

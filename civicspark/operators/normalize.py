@@ -33,7 +33,7 @@ TEXT_COLUMNS = ("service_type", "neighbourhood", "opened_date", "closed_date", "
 COORDINATES = ("latitude", "longitude")
 CANONICAL_COLUMNS = TEXT_COLUMNS + COORDINATES
 
-_DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+DECIMAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def clean_headers(rows: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def standardize_types(rows: DataFrame) -> DataFrame:
             changes[name] = utc_text(name) if kind == "timestamp" else F.expr(f"string({name})")
         elif name in COORDINATES and kind == "string":
             number = f"try_cast({name} AS double)"
-            changes[name] = F.expr(f"IF({name} RLIKE r'{_DECIMAL_NUMBER}' AND {finite(number)}, {number}, NULL)")
+            changes[name] = F.expr(f"IF({name} RLIKE r'{DECIMAL_NUMBER}' AND {finite(number)}, {number}, NULL)")
         elif name in COORDINATES:
             changes[name] = F.expr(f"nanvl(double({name}), NULL)")
     return rows.withColumns(changes) if changes else rows

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.operators.demand import YearBasis, drop_bad_dates, weekly_volume, with_calendar
 from civicspark.operators.features import weekly_features
-from civicspark.operators.hierarchy import leaf_series, weekly_panel
+from civicspark.operators.hierarchy import YEAR_BASIS, leaf_series, weekly_panel
 from civicspark.operators.quality import FEATURE_RULES, REQUEST_RULES, accepted
 from civicspark.operators.series import smooth_and_sort
 from civicspark.operators.taxonomy import ensure_category
@@ -28,14 +27,14 @@ def build_features(
     output_path: str,
     weather_path: str | None = None,
     *,
-    year_basis: YearBasis = "calendar",
+    year_basis: YearBasis = "iso",
     strict: bool = False,
 ) -> DataFrame:
     """Build the table of weekly volumes, moving averages, weather and outlier flags from requests.
 
     Weekly rows that break a rule go to a quarantine beside the table before they can affect any average;
-    if ``strict``, they fail the job. Features meant for training need the ``iso`` year basis, the only one
-    under which year and week name one week.
+    if ``strict``, they fail the job. Only under the ``iso`` year basis do year and week name one week. The
+    table notes its basis, and training, evaluation and the report refuse a ``calendar`` one.
     """
     requests = ensure_category(accepted(read_requests(spark, input_path), REQUEST_RULES))
     if not weather_path:
@@ -43,7 +42,10 @@ def build_features(
     weather = weekly_weather(spark.read.parquet(weather_path)) if weather_path else None
 
     weekly = materialize(weekly_volume(with_calendar(drop_bad_dates(requests)), year_basis))
-    finish = partial(weekly_features, weather=weather)
+
+    def finish(volumes: DataFrame) -> DataFrame:
+        return weekly_features(volumes, weather).withMetadata("year", {YEAR_BASIS: year_basis})
+
     stored, _ = store_behind_gate(weekly, FEATURE_RULES, output_path, finish, strict=strict)
     return stored
 

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.functions.sql_text import literal
 from civicspark.operators.demand import CELL, counted_requests, weekly_volume
 from civicspark.operators.features import with_series_features
+from civicspark.operators.hierarchy import LEAF
+from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.normalize import normalize_requests
 from civicspark.operators.quality import REQUEST_RULES, reasons
 from civicspark.operators.versions import REQUEST_ID, as_versions, current_versions
 from civicspark.schemas import FEED_DOWNLOADS
-from civicspark.session import compute_partitions
-from civicspark.sources.merge_table import MergeTable, id_bucket
+from civicspark.session import compute_partitions, materialize
+from civicspark.sources.merge_table import MergeTable
 from civicspark.sources.source_store import SourceStore
 
-# This decides where a series is stored, so changing it needs a rebuild of the feature table.
-SERIES_BUCKETS = 16
-
+ROWS_PER_WRITER = 4_000_000
 SHARES_PER_TASK = 8
 MIN_ROWS_PER_SHARE = 25_000
 
 
-def source_sizes(requests: DataFrame) -> dict[str, int]:
-    """The rows per source file: one entry per output folder, as Spark's own commit keeps them too."""
-    return dict(requests.groupBy("source_file").count().collect())
+def source_sizes(requests: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each ``source_file``."""
+    return materialize(requests.groupBy("source_file").agg(F.expr("count(*) AS n_rows")))
 
 
 def refresh_sources(deliveries: DataFrame, output_path: str, load_id: int) -> SourceStore:
@@ -37,20 +33,23 @@ def refresh_sources(deliveries: DataFrame, output_path: str, load_id: int) -> So
     marks = {"load_id": F.lit(load_id), "reasons": reasons(REQUEST_RULES)}
     requests = normalize_requests(gather_sources(deliveries, sizes)).withColumns(marks)
     store = SourceStore(deliveries.sparkSession, output_path, requests.schema)
-    store.replace(requests, sizes)
+    store.replace(requests, sizes.selectExpr("source_file", "false AS withheld"))
     return store
 
 
-def gather_sources(requests: DataFrame, sizes: Mapping[str, int], min_rows: int = MIN_ROWS_PER_SHARE) -> DataFrame:
+def gather_sources(requests: DataFrame, sizes: DataFrame, min_rows: int = MIN_ROWS_PER_SHARE) -> DataFrame:
     """Bring each source's rows together, so that it is written as few files, but split up the large sources.
 
     Those are salted into shares several times smaller than a task, which hashing then spreads evenly.
     """
-    share = max(sum(sizes.values()) / (SHARES_PER_TASK * compute_partitions(requests.sparkSession)), min_rows)
-    large = [f"{literal(source)}, {math.ceil(size / share)}" for source, size in sizes.items() if size > share]
-    n_shares = f"nvl(map({', '.join(large)})[source_file], 1)" if large else "1"
-    salted = requests.withColumn("_salt", F.expr(f"pmod(xxhash64(request_id, received_at), {n_shares})"))
-    return salted.hint("rebalance", "source_file", "_salt").drop("_salt")
+    total = sizes.selectExpr("nvl(sum(n_rows), 0)").collect()[0][0]
+    tasks = compute_partitions(requests.sparkSession, total / ROWS_PER_WRITER)
+    share = max(total // (SHARES_PER_TASK * tasks), min_rows)
+    large = sizes.where(f"n_rows > {share}").selectExpr("source_file", f"ceil(n_rows / {share}) AS _shares")
+    salted = requests.join(broadcast_if_small(large), "source_file", "left").withColumn(
+        "_salt", F.expr("pmod(xxhash64(request_id, received_at), nvl(_shares, 1))")
+    )
+    return salted.hint("rebalance", "source_file", "_salt").drop("_salt", "_shares")
 
 
 def current_request_table(spark: SparkSession, path: str) -> MergeTable:
@@ -63,7 +62,7 @@ def upsert_downloads(downloads: DataFrame, table: MergeTable) -> list[str]:
 
     A stale version in a later download never replaces a newer one.
     """
-    versions = as_versions(downloads).withColumn("bucket", id_bucket(REQUEST_ID))
+    versions = as_versions(downloads).withColumn("bucket", table.id_bucket(REQUEST_ID, downloads))
     return table.upsert(versions, lambda stored, arrived: current_versions(stored.unionByName(arrived)))
 
 
@@ -79,22 +78,23 @@ def merge_requests(arrivals: DataFrame, table: MergeTable, load_id: int) -> None
     """Add newly arrived requests, however late, to the stored features, which then equal a full rebuild's.
 
     Earlier requests aren't read again. A late request moves its series' mean and deviation, so averages and
-    flags are recomputed from the stored volumes of the buckets it falls into.
+    flags are recomputed from the stored volumes, for the series that the load touches and no others.
     """
-    bucket = F.expr(f"pmod(hash(neighbourhood), {SERIES_BUCKETS}) AS bucket")
-    added = weekly_volume(counted_requests(arrivals)).select(*CELL, bucket, F.expr("volume AS added"))
+    added = materialize(weekly_volume(counted_requests(arrivals)).select(*CELL, F.expr("volume AS added")))
+    touched = broadcast_if_small(added.select(*LEAF).distinct())
 
     def add_once(stored: DataFrame, cells: DataFrame) -> DataFrame:
         is_new = f"added IS NOT NULL AND NOT nvl(array_contains(loads, {load_id}), false)"
-        merged = stored.join(cells, [*CELL, "bucket"], "full").selectExpr(
+        affected, others = (stored.join(touched, list(LEAF), how) for how in ("left_semi", "left_anti"))
+        merged = affected.join(cells, [*CELL, "bucket"], "full").selectExpr(
             *CELL,
             "bucket",
             f"nvl(volume, 0) + IF({is_new}, added, 0) AS volume",
             f"IF({is_new}, array_append(nvl(loads, array()), {load_id}), loads) AS loads",
         )
-        return with_series_features(merged, ["week_start"])
+        return with_series_features(merged, ["week_start"]).unionByName(others)
 
-    table.upsert(added, add_once)
+    table.upsert(added.withColumn("bucket", table.hash_bucket(["neighbourhood"], added)), add_once)
 
 
 def changes_of_load(features: DataFrame, load_id: int) -> DataFrame:

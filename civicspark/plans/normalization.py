@@ -12,13 +12,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.operators.normalize import EXPORT_ALIASES, FEED_ALIASES, Aliases, align_records, normalize_requests
+from civicspark.operators.joins import broadcast_if_small
+from civicspark.operators.normalize import (
+    EXPORT_ALIASES,
+    FEED_ALIASES,
+    Aliases,
+    align_records,
+    normalize_requests,
+    resolve_header_aliases,
+)
+from civicspark.operators.profiles import column_profiles
 from civicspark.operators.quality import REQUEST_RULES, reasons
 from civicspark.operators.taxonomy import category_counts
 from civicspark.plans.gates import GateReport, store_behind_gate
 from civicspark.schemas import REQUEST_FEED
 from civicspark.session import materialize
-from civicspark.sources.exports import DELIMITER, ExportFiles, find_exports, profile_headers, read_headers, read_lines
+from civicspark.sources.exports import (
+    DELIMITER,
+    PATTERN,
+    ExportFiles,
+    find_exports,
+    profile_headers,
+    read_headers,
+    read_lines,
+    scan_records,
+)
 from civicspark.sources.raw_zone import read_snapshots
 from civicspark.sources.source_store import SourceStore, output_name
 
@@ -65,38 +83,53 @@ def normalize_snapshots(
     return _store_normalized(requests, output_path, strict)
 
 
-def profile_exports(spark: SparkSession, input_path: str) -> DataFrame:
+def profile_exports(spark: SparkSession, input_path: str, pattern: str = PATTERN) -> DataFrame:
     """List the columns of every export in a folder, reporting the files that can't be read and going on."""
-    profile = profile_headers(spark, _find_and_report(spark, input_path, DELIMITER))
+    profile = profile_headers(_reported(find_exports(spark, input_path, pattern=pattern)))
     _report_unreadable(profile)
     return profile
 
 
+def profile_columns(
+    spark: SparkSession, input_path: str, pattern: str = PATTERN, *, delimiter: str = DELIMITER, multiline: bool = False
+) -> DataFrame:
+    """Infer the type of every column of the matching exports, and count its missing, distinct and numeric values."""
+    exports = _reported(find_exports(spark, input_path, delimiter, pattern=pattern, multiline=multiline))
+    headers = read_headers(exports)
+    _report_unreadable(headers)
+    return column_profiles(scan_records(exports, headers), resolve_header_aliases(headers))
+
+
 def normalize_exports(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     *,
     delimiter: str = DELIMITER,
+    multiline: bool = False,
     aliases: Aliases = EXPORT_ALIASES,
     rules_path: str | None = None,
 ) -> SourceStore:
     """Normalize a CSV export, or a folder of them, into one output per file, quarantining invalid records."""
     store = export_store(spark, output_path)
-    load_exports(_find_and_report(spark, input_path, delimiter), store, aliases, rules_path)
+    load_exports(_reported(find_exports(spark, input_path, delimiter, multiline=multiline)), store, aliases, rules_path)
     return store
 
 
 def load_exports(
     exports: ExportFiles, store: SourceStore, aliases: Aliases = EXPORT_ALIASES, rules_path: str | None = None
 ) -> None:
-    """Replace the outputs of the given files. Loading a file again changes nothing."""
-    if not exports.names:
+    """Replace the outputs of the given files. Loading a file again changes nothing.
+
+    A file without a header is a broken delivery, and leaves its earlier output as it is.
+    """
+    headers, seen = read_headers(exports), Observation()
+    if _report_unreadable(headers) == exports.totals[0]:
         return
-    headers, seen = read_headers(store.spark, exports), Observation()
-    records = _checked_records(store.spark, exports, headers, aliases, rules_path).observe(seen, *_record_counts())
-    store.replace(records.where("NOT overlong").drop("overlong"), exports.names, withheld=_report_unreadable(headers))
-    log.info("Loaded %d files into %s: %s", len(exports.names), store.root, seen.get)
+    records = _checked_records(exports, headers, aliases, rules_path).observe(seen, *_record_counts())
+    sources = headers.where("error IS NULL").selectExpr("file_name AS source_file", "false AS withheld")
+    store.replace(records.where("NOT overlong").drop("overlong"), sources)
+    log.info("Loaded %d files into %s: %s", exports.totals[0], store.root, seen.get)
 
 
 def normalize_exports_strictly(
@@ -105,28 +138,29 @@ def normalize_exports_strictly(
     output_path: str,
     *,
     delimiter: str = DELIMITER,
+    multiline: bool = False,
     aliases: Aliases = EXPORT_ALIASES,
     rules_path: str | None = None,
 ) -> DataFrame:
     """Normalize CSV exports all or nothing per file, and return each file's outcome.
 
-    A file with any invalid record has ``failed``: those records go to the quarantine, and none of its
-    requests are stored, not even those of an earlier delivery.
+    A file with any invalid record has ``failed``: those records go to the quarantine, and it is left without an
+    output, even if an earlier delivery had one. An ``unreadable`` file changes nothing.
     """
-    exports, store = _find_and_report(spark, input_path, delimiter), export_store(spark, output_path)
-    headers = read_headers(spark, exports)
-    records = _checked_records(spark, exports, headers, aliases, rules_path)
+    exports = _reported(find_exports(spark, input_path, delimiter, multiline=multiline))
+    headers, store = read_headers(exports), export_store(spark, output_path)
+    records = _checked_records(exports, headers, aliases, rules_path)
     verdicts = materialize(_file_verdicts(headers, records))
-
-    refused = verdicts.where("status != 'written'").collect()
-    for file in refused:
+    for file in verdicts.where("status != 'written'").hint("rebalance").toLocalIterator():
         log.warning("Not written: %s, since %s", file.file_name, file.error or f"{file.n_invalid} records are invalid")
-    withheld = [file.file_name for file in refused]
-    kept = records.where("NOT overlong").where((F.col("reasons") != "") | ~F.col("source_file").isin(withheld))
-    store.replace(kept.drop("overlong"), exports.names, withheld=withheld)
 
-    stored = store.requests().groupBy(F.expr("source_file AS file_name")).agg(F.expr("count(*) AS n_written"))
-    return verdicts.drop("error").join(stored, "file_name", "left").fillna(0, ["n_written"])
+    sources = verdicts.where("error IS NULL").selectExpr("file_name AS source_file", "status = 'failed' AS withheld")
+    judged = records.where("NOT overlong").join(broadcast_if_small(sources), "source_file")
+    store.replace(judged.where("reasons != '' OR NOT withheld").drop("overlong", "withheld"), sources)
+
+    stored = store.requests().groupBy("output_name").agg(F.expr("count(*) AS n_written"))
+    outcomes = verdicts.join(stored, "output_name", "left").fillna(0, ["n_written"])
+    return outcomes.select(*verdicts.drop("error").columns, "n_written")
 
 
 def export_store(spark: SparkSession, path: str) -> SourceStore:
@@ -141,29 +175,29 @@ def _store_normalized(requests: DataFrame, output_path: str, strict: bool) -> No
     return NormalizedTable(stored, gate, per_category)
 
 
-def _find_and_report(spark: SparkSession, path: str, delimiter: str) -> ExportFiles:
-    exports = find_exports(spark, path, delimiter)
-    if not exports.names:
-        log.warning("No CSV files found in %s", path)
+def _reported(exports: ExportFiles) -> ExportFiles:
+    if not exports.totals[0]:
+        log.warning("No CSV files found in %s", exports.folder)
     return exports
 
 
-def _report_unreadable(headers: DataFrame) -> list[str]:
-    errors = dict(headers.where("error IS NOT NULL").select("file_name", "error").collect())
-    for name, error in sorted(errors.items()):
-        log.warning("Can't read %s: %s", name, error)
-    return list(errors)
+def _report_unreadable(headers: DataFrame) -> int:
+    """Log each file that has an ``error``, and count them."""
+    count = 0
+    for file in headers.where("error IS NOT NULL").hint("rebalance").toLocalIterator():
+        log.warning("Can't read %s: %s", file.file_name, file.error)
+        count += 1
+    return count
 
 
 def _read_rules(spark: SparkSession, rules_path: str | None) -> DataFrame | None:
     return spark.read.parquet(rules_path) if rules_path else None
 
 
-def _checked_records(
-    spark: SparkSession, exports: ExportFiles, headers: DataFrame, aliases: Aliases, rules_path: str | None
-) -> DataFrame:
-    records = align_records(read_lines(spark, exports), headers, aliases)
-    return normalize_requests(records, {}, _read_rules(spark, rules_path)).withColumn("reasons", reasons(REQUEST_RULES))
+def _checked_records(exports: ExportFiles, headers: DataFrame, aliases: Aliases, rules_path: str | None) -> DataFrame:
+    records = align_records(read_lines(exports, headers), headers, aliases)
+    rules = _read_rules(headers.sparkSession, rules_path)
+    return normalize_requests(records, {}, rules).withColumn("reasons", reasons(REQUEST_RULES))
 
 
 def _record_counts() -> list[Column]:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from civicspark.forecast import additive, pooled
-from civicspark.forecast.families import family_named, fit_hierarchy
-from civicspark.forecast.histories import trainable
+from civicspark.forecast import additive, boosted, pooled
+from civicspark.forecast.families import FIT_FAILED, family_named, fit_hierarchy, model_table
+from civicspark.forecast.histories import has_history, trainable
 from civicspark.forecast.outlook import HORIZON, forecast_ahead, forecast_with_trend_uncertainty
 from civicspark.forecast.selection import best_models
 from civicspark.operators.hierarchy import LEAF, MIN_WEEKS, NODE, Rollup, leaf_series, node_series, weekly_panel
@@ -41,24 +44,60 @@ def train_models(
     *,
     rollup: Rollup = "sum",
     min_weeks: int = MIN_WEEKS,
+    features: Sequence[str] | None = None,
 ) -> Training:
-    """Tune and store one model per node of the hierarchy, from weekly tallies or the feature table."""
+    """Tune and store one model per node of the hierarchy, from weekly tallies or the feature table.
+
+    With the ``mean`` rollup a node learns its typical leaf, and a week counts once per leaf. Boosted models can be
+    given other ``features``: ``lag_mean``, ``rain_mm`` and any numeric column of the input.
+    """
     model = family_named(family)
-    nodes = materialize(model.histories(node_series(weekly_panel(spark.read.parquet(input_path)), rollup)))
+    if features and model is not boosted:
+        raise ValueError("only the boosted family takes a list of features")
+    settings = {"features": features} if features else {}
+    nodes = model.histories(node_series(weekly_panel(spark.read.parquet(input_path)), rollup, features or ()))
+    seen = Observation()
 
     def store_models() -> DataFrame:
-        return store_table(fit_hierarchy(nodes, family, min_weeks), output_path, **_MODEL_TABLE_OPTIONS)
+        models = fit_hierarchy(nodes, family, min_weeks, **settings).withColumn("rollup", F.lit(rollup))
+        observed = models.observe(seen, F.expr(f"count_if(status = '{FIT_FAILED}') AS n_failed"))
+        return store_table(observed, output_path, **_MODEL_TABLE_OPTIONS)
 
     def backtest_city() -> dict[str, float | None] | None:
-        tested = model.backtest(trainable(nodes, min_weeks).where("level = 'global'"))
+        tested = model.backtest(trainable(nodes, min_weeks).where("level = 'global'"), **settings)
         scores = backtest_scores(tested, NODE).select(*METRIC_COLUMNS).collect()
         return scores[0].asDict() if scores else None
 
     models, scores = run_together(spark, store_models, backtest_city)
     log.info("Stored %s models in %s; backtest of the global node: %s", family, output_path, scores)
+    if n_failed := seen.get["n_failed"]:
+        log.warning("%d nodes have no model; their fit_error in %s says why", n_failed, output_path)
     return Training(models, nodes, scores)
 
 
+def train_on_feature_lists(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    feature_lists: Sequence[Sequence[str]],
+    *,
+    min_weeks: int = MIN_WEEKS,
+) -> DataFrame:
+    """Store an untuned tree model per node and list of features, holding out the last fifth of its weeks.
+
+    Nothing is trained if a listed feature is absent. ``validate_models`` then shows what each list is worth.
+    """
+    lists = [list(names) for names in dict.fromkeys(map(tuple, feature_lists))]
+    if not lists or not all(lists):
+        raise ValueError("every model needs at least one feature")
+    panel = weekly_panel(spark.read.parquet(input_path))
+    nodes = boosted.histories(node_series(panel, inputs=[name for names in lists for name in names]))
+    long_enough = has_history(nodes, max(min_weeks, boosted.FEWEST_WEEKS - 1))
+    fits = reduce(DataFrame.union, (boosted.fit_before_holdout(nodes.where(long_enough), names) for names in lists))
+    short = nodes.where(~long_enough).select(*NODE, "n_weeks", F.explode(F.lit(lists)).alias("features"))
+    return store_table(model_table(fits, short, "boosted"), output_path, **_MODEL_TABLE_OPTIONS)
+
+
 def train_pooled_model(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Store one tree model for all leaves, trained on the first four fifths of the weeks.
 

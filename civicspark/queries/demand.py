@@ -30,7 +30,7 @@ def build_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the weekly features: volume, four-row moving average, weather and outlier flag."""
     output_path = f"{scratch_folder(spark, 'features')}/features"
     weather_path = table_path(data_dir, "weather_responses")
-    return build_features(spark, table_path(data_dir, "request_log"), output_path, weather_path)
+    return build_features(spark, table_path(data_dir, "request_log"), output_path, weather_path, year_basis="calendar")
 
 
 WEEKLY_FEATURES_SQL = f"""

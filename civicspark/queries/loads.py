@@ -7,15 +7,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.forecast import additive
+from civicspark.forecast.families import TRAINED
+from civicspark.operators.hierarchy import NODE
+from civicspark.operators.joins import broadcast_if_small
+from civicspark.operators.metrics import error_columns
 from civicspark.operators.versions import download_changes
-from civicspark.plans import incremental
+from civicspark.plans import incremental, retraining
 from civicspark.queries.shared_sql import COUNTED, VALID_REQUEST, in_utc, is_abnormal
 from civicspark.session import materialize, scratch_folder
-from civicspark.sources.tables import read_table
+from civicspark.sources.tables import read_table, table_path
 
 REDELIVERY_TIME = datetime(2025, 1, 15, tzinfo=UTC)
 SECOND_FEED_LOAD_TIME = datetime(2025, 6, 1, tzinfo=UTC)
 LATE_LOAD_TIME = datetime(2025, 6, 18, tzinfo=UTC)
+RETRAINING_TIME = datetime(2025, 6, 29, tzinfo=UTC)
 
 
 def refresh_source_outputs(spark: SparkSession, data_dir: str, *, cutoff: datetime = REDELIVERY_TIME) -> DataFrame:
@@ -26,8 +32,8 @@ def refresh_source_outputs(spark: SparkSession, data_dir: str, *, cutoff: dateti
 
     store = incremental.refresh_sources(log.where(is_early), path, load_id=1)
     first = materialize(store.requests().groupBy("source_file").agg(F.expr("count(*) AS first_rows")))
-    grown = list(incremental.source_sizes(log.where(~is_early)))
-    store = incremental.refresh_sources(log.where(F.col("source_file").isin(grown)), path, load_id=2)
+    grown = broadcast_if_small(incremental.source_sizes(log.where(~is_early)))
+    store = incremental.refresh_sources(log.join(grown, "source_file", "left_semi"), path, load_id=2)
 
     return (
         store.requests()
@@ -109,3 +115,59 @@ SELECT week_start, category, neighbourhood, volume,
     {is_abnormal("volume", "pair")} AS is_outlier,
     CASE early WHEN 0 THEN 'inserted' WHEN volume THEN 'same' ELSE 'updated' END AS change_type
 FROM cells WINDOW pair AS (PARTITION BY category, neighbourhood)"""
+
+
+def retrain_changed_nodes(spark: SparkSession, data_dir: str, *, cutoff: datetime = RETRAINING_TIME) -> DataFrame:
+    """Train on what arrived before ``cutoff``, merge in the rest, and retrain only the series that this changed.
+
+    Returns what happened to each node, and the errors of its first and its final model over its final weeks.
+    """
+    folder, weather_path = scratch_folder(spark, "retrained"), table_path(data_dir, "weather_responses")
+    volumes = incremental.weekly_feature_table(spark, f"{folder}/features")
+    log = read_table(spark, data_dir, "request_log")
+    is_early = F.col("received_at") < F.lit(cutoff)
+
+    def models_after(arrivals: DataFrame, load_id: int) -> DataFrame:
+        incremental.merge_requests(arrivals, volumes, load_id)
+        stored = retraining.retrain_models(spark, volumes.path, f"{folder}/models", weather_path)
+        return stored.withColumn("load_id", F.lit(load_id))
+
+    first = materialize(models_after(log.where(is_early), 1))
+    both = first.unionByName(models_after(log.where(~is_early), 2))
+    predictions = additive.predict(both, retraining.stored_histories(spark, volumes.path, weather_path), ["load_id"])
+    errors = predictions.groupBy("model_id", "load_id").agg(*error_columns("rmse"))
+    state = "first(struct(status, history_hash, n_weeks, volume, rmse)) FILTER (WHERE load_id = {}) AS {}"
+    action = f"""
+        CASE
+            WHEN new.status != '{TRAINED}' THEN new.status
+            WHEN NOT old.status <=> '{TRAINED}' THEN 'added'
+            WHEN old.history_hash = new.history_hash THEN 'kept'
+            ELSE 'refitted'
+        END"""
+    return (
+        both.join(errors, ["model_id", "load_id"], "left")
+        .groupBy(*NODE)
+        .agg(F.expr(state.format(1, "old")), F.expr(state.format(2, "new")))
+        .selectExpr(
+            *NODE,
+            "new.n_weeks",
+            "new.volume",
+            "new.volume - nvl(old.volume, 0) AS n_new",
+            f"{action} AS action",
+            "old.rmse AS old_rmse",
+            "new.rmse",
+        )
+    )
+
+
+# All of the result but the errors, in whose place stands the deviation that they must stay near or below.
+NODE_CHANGES_SQL = f"""
+WITH {COUNTED}, weeks AS (
+    SELECT ['leaf', 'category', 'neighbourhood', 'global'][1 + grouping(category, neighbourhood)] AS level,
+        category, neighbourhood, count(*) AS y, count(*) FILTER ({in_utc("received_at")} >= '2025-06-29') AS late
+    FROM counted GROUP BY week_start, CUBE (category, neighbourhood))
+SELECT level, category, neighbourhood, count(*) AS n_weeks, sum(y)::bigint AS volume, sum(late)::bigint AS n_new,
+    CASE WHEN n_weeks <= 100 THEN 'insufficient_history' WHEN count(*) FILTER (y > late) <= 100 THEN 'added'
+        WHEN n_new = 0 THEN 'kept' ELSE 'refitted' END AS action,
+    stddev_pop(y) AS sd
+FROM weeks GROUP BY level, category, neighbourhood"""

@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.forecast import additive, boosted, comparison
 from civicspark.forecast.histories import trainable
-from civicspark.operators.hierarchy import LEAF, NODE
+from civicspark.operators.hierarchy import LEAF, NODE, Rollup
 from civicspark.operators.metrics import with_backtest_scores
-from civicspark.plans.training import Training, train_models, train_pooled_model, write_forecasts
+from civicspark.plans.evaluation import validate_models
+from civicspark.plans.features import build_features
+from civicspark.plans.training import (
+    Training,
+    train_models,
+    train_on_feature_lists,
+    train_pooled_model,
+    write_forecasts,
+)
 from civicspark.queries import inputs
 from civicspark.session import materialize, scratch_folder
 from civicspark.sources.tables import table_path
 
+WITHOUT_WEATHER = ("lag_mean",)
+WITH_WEATHER = ("lag_mean", "rain_mm", "temp_c")
+
 _PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
 
 
@@ -42,10 +53,24 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_additive_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and store an additive model per node; return its holdout and, once reloaded, its final predictions."""
-    training = _train(spark, data_dir, "additive")
-    scored = additive.predict(training.models, training.histories, ["flexibility", "holdout_yhat"])
-    held_out = "try_element_at(holdout_yhat, -weeks_left) AS holdout_yhat"
-    return scored.selectExpr(*NODE, "ds", "y", "flexibility", held_out, "yhat")
+    return _reloaded_additive(_train(spark, data_dir, "additive"), "y")
+
+
+def train_typical_leaf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and store additive models of the mean leaf under the city, each neighbourhood and each category."""
+    training = _train(spark, data_dir, "additive", "mean")
+    return _reloaded_additive(training, "y AS y_mean", "n_cells").where("level != 'leaf'")
+
+
+def train_chosen_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From requests to stored tree models with and without weather, each validated on its own list of features."""
+    folder = scratch_folder(spark, "chosen")
+    features, models = f"{folder}/features", f"{folder}/models"
+    build_features(spark, table_path(data_dir, "request_log"), features, table_path(data_dir, "weather_responses"))
+    train_on_feature_lists(spark, features, models, [WITHOUT_WEATHER, WITH_WEATHER])
+    return validate_models(spark, models, features, f"{folder}/validation").selectExpr(
+        *NODE, "array_join(features, ',') AS features", "ds", "split", "y", *WITH_WEATHER, "yhat", "rmse"
+    )
 
 
 def train_boosted_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +100,12 @@ def forecast_trend_uncertainty(spark: SparkSession, data_dir: str, *, horizon: i
     return write_forecasts(spark, table_path(data_dir, "weekly_counts"), output_path, horizon, widening=True)
 
 
-def _train(spark: SparkSession, data_dir: str, family: str) -> Training:
+def _train(spark: SparkSession, data_dir: str, family: str, rollup: Rollup = "sum") -> Training:
     output_path = f"{scratch_folder(spark, family)}/models"
-    return train_models(spark, table_path(data_dir, "weekly_counts"), output_path, family)
+    return train_models(spark, table_path(data_dir, "weekly_counts"), output_path, family, rollup=rollup)
+
+
+def _reloaded_additive(training: Training, *targets: str) -> DataFrame:
+    scored = additive.predict(training.models, training.histories, ["flexibility", "holdout_yhat"])
+    held_out = "try_element_at(holdout_yhat, -weeks_left) AS holdout_yhat"
+    return scored.selectExpr(*NODE, "ds", *targets, "flexibility", held_out, "yhat")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -82,13 +83,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def compute_partitions(spark: SparkSession) -> int:
-    """How many tasks a stage gets whose cost lies in arithmetic rather than bytes.
+def compute_partitions(spark: SparkSession, work: float) -> int:
+    """How many tasks a stage gets that has ``work`` times what suits one task: that many, but one per core at least.
 
-    Adaptive execution sizes tasks by their input, and would put all model fits of a small table on one core.
+    Adaptive execution sizes tasks by their input's bytes, and would put all model fits of a small table on one core.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

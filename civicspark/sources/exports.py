@@ -1,72 +1,98 @@
 """Folders of raw CSV exports, where every file has its own header.
 
-Headers are read from the heads of the files alone. The records of all files are then read in one scan,
-large files in parallel splits, and each line is joined to its file's header. The number of layouts
-therefore has no bearing on the number of scans.
+The listing, the headers and the files' byte ranges are all tables. Tasks read the ranges, so large files are read
+in parallel, and each line is joined to its file's header, so the number of layouts has no bearing on the scan.
+
+Spark's own file readers won't do here. They pass over names that begin with ``_`` or ``.``, fail on colons, take
+lines of control characters for blank, and can't split a file whose records span lines.
 """
 
 from __future__ import annotations
 
 import io
-from codecs import BOM_UTF8
+import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote
+from functools import cached_property, partial
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.functions.delimited import split_fields, unless_missing
 from civicspark.operators.joins import broadcast_if_small
-from civicspark.session import materialize
+from civicspark.session import compute_partitions, materialize
 from civicspark.sources import files
+from civicspark.sources.file_tasks import for_each_row
+from civicspark.sources.record_ranges import RecordReader
 
-SUFFIX = ".csv"
+PATTERN = "*.csv"
 DELIMITER = ";"
+LISTING = "file_name string, n_bytes bigint"
 
-# Spark's CSV reader takes a line of these bytes for blank; the header search has to agree with it.
-_BLANK = bytes(range(33))
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_MIN_RANGE_BYTES = 2**20
+_HEADERS_PER_TASK = 1000
+_FILES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
 class ExportFiles:
-    """Some of the files that lie directly in one folder."""
+    """Files of one folder. ``listing`` has the columns of ``LISTING``, and should be materialized.
+
+    With ``multiline``, a line feed inside a quoted field belongs to the value, at the price of a second pass.
+    """
 
     folder: str
-    names: tuple[str, ...]
+    listing: DataFrame
     delimiter: str = DELIMITER
+    multiline: bool = False
 
+    @cached_property
+    def totals(self) -> tuple[int, int]:
+        """The number of files and of their bytes."""
+        return tuple(self.listing.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").collect()[0])
 
-def find_exports(spark: SparkSession, path: str, delimiter: str = DELIMITER) -> ExportFiles:
-    """The file at ``path``, or the ``.csv`` files of the folder at ``path`` without its subfolders."""
-    files.require(spark, path)
+
+def find_exports(
+    spark: SparkSession, path: str, delimiter: str = DELIMITER, *, pattern: str = PATTERN, multiline: bool = False
+) -> ExportFiles:
+    """The file at ``path``, or the files of the folder at ``path`` that ``matching_files`` gives."""
     location = files.qualify(spark, path)
-    system, inner_path = _arrow_file_system(location)
-    if system.get_file_info(inner_path).is_file:
-        folder, _, name = location.rpartition("/")
-        return ExportFiles(folder, (name,), delimiter)
-    entries = system.get_file_info(arrow_fs.FileSelector(inner_path))
-    names = sorted(entry.base_name for entry in entries if entry.is_file and entry.base_name.endswith(SUFFIX))
-    return ExportFiles(location, tuple(names), delimiter)
+    system, inner_path = files.arrow_location(location)
+    if (entry := system.get_file_info(inner_path)).is_file:
+        listing = spark.createDataFrame(pa.table({"file_name": [entry.base_name], "n_bytes": [entry.size]}))
+        return ExportFiles(location.rpartition("/")[0], listing, delimiter, multiline)
+    files.require(spark, path)
+    listing = for_each_row(spark.range(1, numPartitions=1), lambda _: matching_files(location, pattern), LISTING)
+    return ExportFiles(location, materialize(listing), delimiter, multiline)
+
 
+def matching_files(folder: str, pattern: str) -> Iterator[dict]:
+    """The files whose whole path within ``folder`` matches. A ``*`` stands for any characters but a slash."""
+    system, inner_path = files.arrow_location(folder)
+    wanted = re.compile("[^/]*".join(map(re.escape, pattern.split("*"))))
+    for entry in system.get_file_info(FileSelector(inner_path, recursive="/" in pattern)):
+        name = entry.path.removeprefix(inner_path).lstrip("/")
+        if entry.is_file and wanted.fullmatch(name):
+            yield {"file_name": name, "n_bytes": entry.size}
 
-def read_headers(spark: SparkSession, exports: ExportFiles) -> DataFrame:
-    """Each file's ``headers`` as written, or null and an ``error`` for a file that has none.
+
+def read_headers(exports: ExportFiles) -> DataFrame:
+    """Each file's ``headers`` as written and where its records lie, or null and an ``error`` if it has no header.
 
     A failing read fails its task, which Spark retries. Taking it for a blank file would drop the file's records.
     """
-    headers = split_fields("header_line", exports.delimiter).alias("headers")
-    return materialize(_read_header_lines(spark, exports, _read_head).select("file_name", headers, "error"))
+    headers = split_fields("header_line", exports.delimiter, exports.multiline).alias("headers")
+    return materialize(_read_header_lines(exports).select("file_name", headers, "error", "body_start", "n_bytes"))
 
 
-def profile_headers(spark: SparkSession, exports: ExportFiles) -> DataFrame:
+def profile_headers(exports: ExportFiles) -> DataFrame:
     """Each file's delimiter and columns, and how many files share that layout, to reveal schema drift."""
     semicolons = F.col("header_line").contains(";")
     profile = materialize(
-        _read_header_lines(spark, exports, _try_read_head).select(
+        _read_header_lines(exports, tolerated=(OSError,)).select(
             "file_name",
             F.expr("header_line IS NOT NULL AS readable"),
             F.when(semicolons, ";").when(~semicolons, ",").alias("delimiter"),
@@ -82,74 +108,98 @@ def profile_headers(spark: SparkSession, exports: ExportFiles) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, exports: ExportFiles) -> DataFrame:
-    """The ``fields`` of every line that follows its file's header and isn't blank, with the ``file_name``."""
-    paths = [files.without_wildcards(f"{exports.folder}/{name}") for name in exports.names if _visible(name)]
-    # No line holds a line feed, so with it as separator and quote the reader hands over lines untouched.
-    lines = spark.read.csv(paths, schema="line string", header=True, sep="\n", quote="\n", lineSep="\n")
-    return lines.selectExpr(
-        f"{files.decoded_name('_metadata.file_name')} AS file_name",
-        r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
-    ).select("file_name", split_fields("line", exports.delimiter).alias("fields"))
+def read_lines(exports: ExportFiles, headers: DataFrame) -> DataFrame:
+    """The ``fields`` of every record that follows its file's header, with the ``file_name``.
+
+    A final carriage return belongs to the line end. Lines of nothing but spaces and tabs are no records.
+    """
+    spark, (n_files, n_bytes) = headers.sparkSession, exports.totals
+    task_bytes = files.bytes_per_scan_task(spark)
+    tasks = compute_partitions(spark, n_bytes / task_bytes + n_files / _FILES_PER_TASK)
+    range_bytes = min(task_bytes, max(_MIN_RANGE_BYTES, n_bytes // tasks))
+    ranges = (
+        headers.where("body_start < n_bytes")
+        .selectExpr("file_name", f"explode(sequence(body_start, n_bytes - 1, {range_bytes})) AS start")
+        .selectExpr("*", f"start + {range_bytes} AS end", "false AS starts_in_quotes")
+        .repartition(tasks)
+    )
+    opened = _opener(exports)
+    if exports.multiline:
+        ranges = _with_quote_states(ranges, opened).repartition(tasks)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            name = row.pop("file_name")
+            with opened(name) as reader:
+                for lines in reader.records(**row):
+                    yield pa.record_batch({"file_name": pa.repeat(name, len(lines)), "line": pa.array(lines, "str")})
+
+    return (
+        ranges.mapInArrow(read, "file_name string, line string")
+        .where(r"ltrim(' \t', line) NOT IN ('', '\r')")
+        .withColumn("line", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        .select("file_name", split_fields("line", exports.delimiter, exports.multiline).alias("fields"))
+    )
 
 
-def scan_records(spark: SparkSession, exports: ExportFiles) -> DataFrame:
+def scan_records(exports: ExportFiles, headers: DataFrame | None = None) -> DataFrame:
     """Read ragged files leniently, giving each record's ``field_values`` in the order of its header.
 
     A record with more fields than its header is skipped, a shorter one is padded with nulls, and
     missing-value markers become null.
     """
-    widths = read_headers(spark, exports).selectExpr("file_name", "array_size(headers) AS width")
+    headers = read_headers(exports) if headers is None else headers
+    widths = headers.selectExpr("file_name", "array_size(headers) AS width")
     values = f"transform(sequence(0, width - 1), i -> {unless_missing('get(fields, i)')})"
     return (
-        read_lines(spark, exports)
+        read_lines(exports, headers)
         .join(broadcast_if_small(widths), "file_name")
         .where("size(fields) <= width")
         .selectExpr("file_name", f"{values} AS field_values")
     )
 
 
-def _visible(name: str) -> bool:
-    return not name.startswith(("_", ".")) and ":" not in name
+@contextmanager
+def _opened(folder: str, delimiter: str, multiline: bool, name: str) -> Iterator[RecordReader]:
+    system, inner_path = files.arrow_location(folder)
+    with io.BufferedReader(system.open_input_file(f"{inner_path}/{name}")) as file:
+        yield RecordReader(file, delimiter, multiline)
 
 
-def _arrow_file_system(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+def _opener(exports: ExportFiles) -> Callable:
+    """What a task needs to open one of the files by its name."""
+    return partial(_opened, exports.folder, exports.delimiter, exports.multiline)
 
 
-def _read_header_lines(spark: SparkSession, exports: ExportFiles, read_head: Callable[..., dict]) -> DataFrame:
-    """Each file's first line that isn't blank, as ``header_line``, or else the ``error`` that says why not."""
-    folder = exports.folder
+def _read_header_lines(exports: ExportFiles, tolerated: tuple[type[Exception], ...] = ()) -> DataFrame:
+    """Each file's first record as ``header_line``, or else the ``error`` that says why not."""
+    opened = _opener(exports)
 
-    def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, inner_path = _arrow_file_system(folder)
-        schema = pa.schema([(name, pa.string()) for name in ("file_name", "header_line", "error")])
-        for batch in batches:
-            heads = [read_head(system, inner_path, name) for name in batch["file_name"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(heads, schema)
+    def read_head(file: dict) -> list[dict]:
+        try:
+            with opened(file["file_name"]) as reader:
+                head = reader.header()
+        except tolerated as error:
+            return [file | {"error": str(error)}]
+        found = {"header_line": head[0], "body_start": head[1]} if head else {"error": "the file has no header"}
+        return [file | found]
 
-    names = spark.createDataFrame(pa.table({"file_name": pa.array(exports.names, pa.string())}))
-    return names.mapInArrow(read_heads, "file_name string, header_line string, error string")
+    tasks = compute_partitions(exports.listing.sparkSession, exports.totals[0] / _HEADERS_PER_TASK)
+    schema = f"{LISTING}, header_line string, body_start bigint, error string"
+    return for_each_row(exports.listing.repartition(tasks), read_head, schema)
 
 
-def _read_head(system: arrow_fs.FileSystem, folder: str, name: str) -> dict[str, str]:
-    if not _visible(name):
-        return {"file_name": name, "error": "Spark can't read a file named with a colon or a leading _ or ."}
-    with io.BufferedReader(system.open_input_stream(f"{folder}/{name}")) as stream:
-        line = stream.readline().removeprefix(BOM_UTF8)
-        while line and not line.strip(_BLANK):
-            line = stream.readline()
-    if not line:
-        return {"file_name": name, "error": "the file has no header"}
-    header = line.removeprefix(BOM_UTF8).removesuffix(b"\n").removesuffix(b"\r")
-    return {"file_name": name, "header_line": header.decode(errors="replace")}
+def _with_quote_states(ranges: DataFrame, opened: Callable) -> DataFrame:
+    """Find which ranges begin inside a quoted field. Each is read for both cases, and the outcomes are chained."""
 
+    def read_ends(row: dict) -> Iterator[dict]:
+        with opened(row["file_name"]) as reader:
+            yield row | {"ends": reader.ends_in_quotes(row["start"], row["end"])}
 
-def _try_read_head(system: arrow_fs.FileSystem, folder: str, name: str) -> dict[str, str]:
-    try:
-        return _read_head(system, folder, name)
-    except OSError as error:
-        return {"file_name": name, "error": str(error)}
+    earlier = "OVER (PARTITION BY file_name ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        for_each_row(ranges, read_ends, "file_name string, start bigint, end bigint, ends array<boolean>")
+        .withColumn("earlier", F.expr(f"collect_list(ends) {earlier}"))
+        .withColumn("starts_in_quotes", F.expr("aggregate(earlier, false, (inside, after) -> after[int(inside)])"))
+        .drop("ends", "earlier")
+    )

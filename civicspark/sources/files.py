@@ -6,10 +6,14 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
@@ -65,10 +69,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file such as a marker or a log entry."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
@@ -96,6 +114,20 @@ def decoded_name(name: str) -> str:
     return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
 
 
+def arrow_location(qualified: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a path from ``qualify``. Unlike Hadoop's, they also work inside tasks."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), rest
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def bytes_per_scan_task(spark: SparkSession) -> int:
+    """How much of a file the session wants one task to read."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return _java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)

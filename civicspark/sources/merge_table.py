@@ -3,15 +3,20 @@
 An upsert rewrites only the partitions that its changes fall into. Replacing partitions is not atomic, so
 their new content is first written in full under ``_pending``. If the job dies while replacing them, the
 next upsert finishes from that copy. The table itself stays plain Parquet. It takes one writer at a time.
+
+A table of buckets sizes them by its first load, and keeps that choice in ``_layout.json``.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicspark.session import cached
 from civicspark.sources import files
@@ -19,14 +24,12 @@ from civicspark.sources.tables import read_stored, replace_partitions
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# These two decide where rows are stored, so changing them needs a rebuild of the tables that use them.
-IDS_PER_STRETCH = 1_000_000
-ID_BUCKETS = 64
+MIN_BUCKETS = 16
 
 
-def id_bucket(column: str) -> Column:
-    """A partition value that keeps stretches of ids together, so changes to recent ids touch few partitions."""
-    return F.expr(f"int(pmod({column} div {IDS_PER_STRETCH}, {ID_BUCKETS}))")
+def bucket_count(n_rows: int) -> int:
+    """Buckets grow in number as fast as in size: a billion rows get 4,000 of a quarter million each."""
+    return max(MIN_BUCKETS, math.ceil(math.sqrt(n_rows) / 8))
 
 
 def replace_by(key: Sequence[str]) -> Merge:
@@ -40,7 +43,7 @@ class MergeTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType | str
     partition: str
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -54,6 +57,34 @@ class MergeTable:
         names = files.list_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def id_bucket(self, column: str, changes: DataFrame) -> Column:
+        """A partition value that keeps stretches of ids together, so that changes to recent ids touch few buckets.
+
+        Around the first load's ids the stretches are equally wide. Far from them they widen, so that neither stray ids
+        nor a small first load can lead to countless buckets.
+        """
+
+        def measure() -> dict | None:
+            quantiles = f"percentile_approx(double({column}), array(0.05, 0.5, 0.95))"
+            n_rows, spread = changes.selectExpr("count(*)", quantiles).collect()[0]
+            if not n_rows:
+                return None
+            (low, middle, high), n_buckets = spread, bucket_count(n_rows)
+            return {"middle": middle, "width": max((high - low) / n_buckets, 1.0), "even_buckets": 2 * n_buckets}
+
+        layout = self._layout(measure) or {"middle": 0.0, "width": 1.0, "even_buckets": 1}
+        stretches = (F.col(column).cast("double") - layout["middle"]) / layout["width"]
+        distance = layout["even_buckets"] * F.asinh(F.abs(stretches) / layout["even_buckets"])
+        return F.floor(F.signum(stretches) * distance).cast("int")
+
+    def hash_bucket(self, columns: Sequence[str], changes: DataFrame) -> Column:
+        """A partition value that keeps the rows together that agree in ``columns``."""
+
+        def measure() -> dict | None:
+            return {"buckets": bucket_count(n_rows)} if (n_rows := changes.count()) else None
+
+        return F.pmod(F.hash(*columns), F.lit((self._layout(measure) or {"buckets": 1})["buckets"]))
+
     def upsert(self, changes: DataFrame, merge: Merge) -> list[str]:
         """Replace the partitions that ``changes`` touch with ``merge(their stored rows, changes)``, and name them.
 
@@ -74,6 +105,18 @@ class MergeTable:
     def _partition_text(self) -> Column:
         return F.col(self.partition).cast("string")
 
+    def _layout(self, measure: Callable[[], dict | None]) -> dict | None:
+        """The stored layout. A new table takes the one that ``measure`` gives, which is none for an empty load."""
+        path = f"{self.path}/_layout.json"
+        if files.exists(self.spark, path):
+            return json.loads(files.read_text(self.spark, path))
+        if self.partitions():
+            raise FileNotFoundError(f"{path} is missing, so it is unknown where rows belong; rebuild the table")
+        if layout := measure():
+            files.write_text(self.spark, f"{path}.part", json.dumps(layout))
+            files.move(self.spark, f"{path}.part", path)
+        return layout
+
     def _replace(self, merged: DataFrame) -> None:
         with files.staging_folder(self.spark, f"{self.path}/_pending") as pending:
             merged.hint("rebalance", self.partition).write.mode("append").parquet(pending)

@@ -5,27 +5,35 @@
     <root>/zone=requests/output_name=<stem>_normalized.parquet/
     <root>/zone=quarantine/output_name=<stem>_normalized.parquet/
 
-Both zones are partitions of one table, so that one pass over the input writes valid and invalid rows.
+Both zones are partitions of one table, so that one pass over the input writes valid and invalid rows. An
+output for which a redelivery has no rows is kept under ``<root>/_superseded``, where no reader of the table sees it.
 """
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Collection
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civicspark.session import run_together
+from civicspark.session import materialize
 from civicspark.sources import files
-from civicspark.sources.tables import overwrite, replace_partitions
+from civicspark.sources.file_tasks import for_each_row
+from civicspark.sources.tables import read_stored, replace_partitions
 
 REQUESTS = "requests"
 QUARANTINE = "quarantine"
+SUPERSEDED = "_superseded"
 
+_EMPTY_FILE = "part-00000-empty.parquet"
 _CSV_OUTPUT = "_normalized.parquet"
 # A different ending for other names keeps the outputs of "june" and "june.csv" apart.
 _OTHER_OUTPUT = ".normalized.parquet"
@@ -71,43 +79,57 @@ class SourceStore:
             F.expr("count_if(reasons = '') AS n_valid"), F.expr("count_if(reasons != '') AS n_quarantined")
         )
 
-    def replace(self, rows: DataFrame, sources: Collection[str], *, withheld: Collection[str] = ()) -> None:
-        """Make ``rows`` the whole content of the given sources, and leave all other sources alone.
+    def replace(self, rows: DataFrame, sources: DataFrame) -> None:
+        """Make ``rows`` the whole content of the ``sources``, and leave all other sources alone.
 
-        A source without valid rows gets an empty output, unless it is ``withheld`` and has none so far.
+        ``sources`` has a ``source_file`` and whether it is ``withheld``. Such a source is left without an output of
+        requests, while any other gets one, if only an empty one.
         """
-        earlier = self._one_file_per_output(sources)
+        outputs = sources.select(
+            F.explode(F.lit([REQUESTS, QUARANTINE])).alias("zone"), output_name().alias("name"), "withheld"
+        ).selectExpr("zone", "name", f"zone = '{REQUESTS}' AND NOT withheld AS required", "string(NULL) AS file")
+        if files.list_names(self.spark, self.root):
+            outputs = materialize(self._with_first_file(outputs))
         zone = F.expr(f"IF(reasons = '', '{REQUESTS}', '{QUARANTINE}')")
         routed = rows.withColumns({"zone": zone, "output_name": output_name()})
         replace_partitions(routed, self.root, "zone", "output_name")
 
-        # A dynamic overwrite passes over outputs that got no rows, which would keep their old ones.
-        outdated = {folder for folder, file in earlier.items() if files.exists(self.spark, file)}
-        expected = {self._folder(REQUESTS, source) for source in set(sources).difference(withheld)}
-        rowless = outdated | (expected - self._folders(REQUESTS))
-        run_together(self.spark, *(partial(overwrite, self._nothing(), folder, "parquet") for folder in rowless))
-
-    def _one_file_per_output(self, sources: Collection[str]) -> dict[str, str]:
-        wanted = {self._folder(zone, source) for zone in (REQUESTS, QUARANTINE) for source in sources}
-        present = wanted & (self._folders(REQUESTS) | self._folders(QUARANTINE))
-        return {
-            folder: f"{folder}/{name}" for folder in present for name in files.list_names(self.spark, folder)[-1:]
-        }
-
-    def _folders(self, zone: str) -> set[str]:
-        parent = f"{self.root}/zone={zone}"
-        return {f"{parent}/{name}" for name in files.list_names(self.spark, parent)}
-
-    def _folder(self, zone: str, source: str) -> str:
-        name = source[:-4] + _CSV_OUTPUT if source.endswith(".csv") else source + _OTHER_OUTPUT
-        encoded = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", name)
-        return f"{self.root}/zone={zone}/output_name={encoded}"
+        # A dynamic overwrite passes over the outputs that got no rows. They still have their old files, or none.
+        outdated = f"file = earlier_file AND NOT (required AND file = '{_EMPTY_FILE}')"
+        passed_over = self._with_first_file(outputs).where(f"{outdated} OR required AND file IS NULL")
+        archive = f"{self.root}/{SUPERSEDED}/{uuid.uuid4().hex}"
+        for output in passed_over.hint("rebalance").toLocalIterator():
+            folder = _folder(output.zone, output.name)
+            if output.file:
+                files.make_folder(self.spark, f"{archive}/zone={output.zone}")
+                files.move(self.spark, f"{self.root}/{folder}", f"{archive}/{folder}")
+            if output.required:
+                files.write_bytes(self.spark, f"{self.root}/{folder}/{_EMPTY_FILE}", self._empty_file())
+
+    def _with_first_file(self, outputs: DataFrame) -> DataFrame:
+        """Look into each output's folder for a ``file``. The one found before becomes ``earlier_file``."""
+        root = files.qualify(self.spark, self.root)
+
+        def look(output: dict) -> Iterator[dict]:
+            system, inner_path = files.arrow_location(root)
+            folder = FileSelector(f"{inner_path}/{_folder(output['zone'], output['name'])}", allow_not_found=True)
+            names = (entry.base_name for entry in system.get_file_info(folder))
+            first = min((name for name in names if name.startswith("part-")), default=None)
+            yield output | {"earlier_file": output["file"], "file": first}
+
+        schema = "zone string, name string, required boolean, earlier_file string, file string"
+        return for_each_row(outputs, look, schema)
+
+    def _empty_file(self) -> bytes:
+        content, schema = io.BytesIO(), self.spark.read.schema(self.schema).parquet().schema
+        pq.write_table(to_arrow_schema(schema).empty_table(), content)
+        return content.getvalue()
 
     def _read(self, zone: str) -> DataFrame:
-        folder = f"{self.root}/zone={zone}"
-        if not files.exists(self.spark, folder):
-            return self._nothing().withColumn("output_name", output_name())
-        return self.spark.read.schema(self.schema).parquet(folder)
+        rows = read_stored(self.spark, f"{self.root}/zone={zone}", self.schema)
+        return rows if "output_name" in rows.columns else rows.withColumn("output_name", output_name())
+
 
-    def _nothing(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet()
+def _folder(zone: str, name: str) -> str:
+    encoded = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    return f"zone={zone}/output_name={encoded}"

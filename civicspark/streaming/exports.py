@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.plans.normalization import export_store, load_exports
+from civicspark.session import materialize
 from civicspark.sources import files
-from civicspark.sources.exports import SUFFIX, ExportFiles
+from civicspark.sources.exports import PATTERN, ExportFiles
+from civicspark.streaming.arrivals import arriving_files
 from civicspark.streaming.watch import Watch
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def stream_exports(spark: SparkSession, watch: Watch, output_path: str) -> StreamingQuery:
     """Add each arriving export's valid rows to the request table, and its invalid ones to the quarantine.
 
-    The stream carries just the names of new files. Each batch of them then goes through the batch job, which
+    The stream carries just the names of new files. Each delivery of them then goes through the batch job, which
     reads every file under its own header and splits large ones. A repeated batch rewrites its own outputs.
     """
     folder = files.qualify(spark, watch.folder)
-    # Without the recursive lookup, Spark would take a subfolder such as year=2020 for the table's only partition.
-    listing = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    reader = watch.reader(spark, _BINARY_FILE).format("binaryFile").options(**listing)
 
     def load(arrivals: DataFrame, _batch_no: int) -> None:
-        places = (row.path.rpartition("/") for row in arrivals.collect())
-        names = tuple(name for parent, _, name in places if parent == folder)
-        load_exports(ExportFiles(folder, names), export_store(spark, output_path))
+        listing = materialize(arrivals)
+        first, end = listing.selectExpr("nvl(min(delivery), 0)", "nvl(max(delivery) + 1, 0)").collect()[0]
+        for delivery in range(first, end):
+            load_exports(ExportFiles(folder, listing.where(f"delivery = {delivery}")), export_store(spark, output_path))
 
-    return watch.start(reader.load(watch.folder).select("path"), load, output_path)
+    return watch.start(arriving_files(spark, watch, PATTERN, f"{output_path}/_arrivals"), load, output_path)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.operators.metrics import COVERED, HAS_BOUNDS, MAX_MAPE, error_columns, scorable
 from civicspark.schemas import FORECAST_LOG
-from civicspark.sources.merge_table import MergeTable, id_bucket, replace_by
+from civicspark.session import cached
+from civicspark.sources.merge_table import MergeTable, replace_by
 from civicspark.streaming.watch import Watch
 
 
@@ -31,7 +32,12 @@ def stream_run_metrics(spark: SparkSession, watch: Watch, output_path: str) -> S
             *error_columns("rmse", "mape"),
             F.expr(f"avg(double({COVERED})) FILTER (WHERE {HAS_BOUNDS}) AS own_coverage"),
         )
-        .withColumns({"passed": F.expr(f"mape < {MAX_MAPE}D"), "bucket": id_bucket("run_id")})
+        .withColumn("passed", F.expr(f"mape < {MAX_MAPE}D"))
     )
     table = run_metrics_table(spark, output_path)
-    return watch.start(runs, lambda changed, _: table.upsert(changed, replace_by(["run_id"])), output_path)
+
+    def store(changed: DataFrame, _batch_no: int) -> None:
+        with cached(changed):
+            table.upsert(changed.withColumn("bucket", table.id_bucket("run_id", changed)), replace_by(["run_id"]))
+
+    return watch.start(runs, store, output_path)

@@ -34,6 +34,7 @@ CATEGORIES = ["Road Repair", "Other", "a", "a_a"]
 
 _TIME = pa.timestamp("us", "UTC")
 _TEXT, _INT, _LONG, _REAL = pa.string(), pa.int32(), pa.int64(), pa.float64()
+_TREE_NODE = pa.struct({"feature": _INT, "threshold": _REAL, "left_child": _INT, "right_child": _INT, "value": _REAL})
 SCHEMAS = {
     "request_log": {
         "request_id": _LONG,
@@ -67,6 +68,13 @@ SCHEMAS = {
         "season": pa.list_(pa.struct({"harmonic": _INT, "sin_coef": _REAL, "cos_coef": _REAL})),
         **dict.fromkeys(("rain_coef", "sigma"), _REAL),
     },
+    "saved_forests": {
+        "model_id": _LONG,
+        **dict.fromkeys(("category", "neighbourhood"), _TEXT),
+        "features": pa.list_(_TEXT),
+        **dict.fromkeys(("base_score", "learning_rate"), _REAL),
+        "trees": pa.list_(pa.list_(_TREE_NODE)),
+    },
     "forecast_log": {
         "run_id": _LONG,
         "ds": pa.date32(),
@@ -131,10 +139,13 @@ class _Draw(random.Random):
             "no_area.csv": ["service request type", "opened"],
             "same.csv": ["service request type", "opened"],
             "comma.csv": ['a,"b,c",d'],
+            **dict.fromkeys(("_late.csv", ".dot.csv"), ["service_type", "neighbourhood", "opened"]),
+            "export_06:00.csv": ["service_type", "neighbourhood", "opened", "Remarks"],
             "upper.CSV": ["service_type", "neighbourhood", "opened"],
             "year=2020/old.csv": ["service_type", "neighbourhood", "opened"],
         }
         fields = ["Pothole", "Elm", "2025-01-05", '"a;""b"""', "46.5", "-1e2", "46,81", " x ", "\\", "#1", "inf"]
+        fields += ['" large  item "', "x\r"]
         rows = [("blank.csv", 1, "  "), ("header.csv", 7, "service_type;opened"), ("good.csv", 2, "Pothole;Elm;soon")]
         rows.append(("good.csv", 1, "\ufeffservice_type;neighbourhood;opened"))
         for name, header in headers.items():
@@ -142,7 +153,7 @@ class _Draw(random.Random):
             for _ in range(60):
                 width = self.mostly(len(header), range(len(header) + 3), 0.3)
                 values = (self.mostly(self.choice(fields), ["", "NA", '"null"', '""', "Unknown"]) for _ in range(width))
-                lines.append(self.mostly(";".join(values), [";".join(header), " "]))
+                lines.append(self.mostly(";".join(values), [";".join(header), " ", " \t\r", "\x0c"]))
             rows += [(name, 2 * number + 1, line) for number, line in enumerate(lines)]
         return rows
 
@@ -210,6 +221,32 @@ class _Draw(random.Random):
         ]
         return [(model_id - 3, *model) for model_id, model in enumerate(self.with_repeats(models))]
 
+    def saved_forests(self) -> list[tuple]:
+        def leaf() -> tuple | None:
+            return self.mostly((None, NAN, -4, None, self.mostly(self.uniform(-9, 9), [None, INF], 0.01)), [None], 0.01)
+
+        def split(left: int, right: int) -> tuple:
+            feature, threshold = self.mostly(self.randrange(2), [-1, 3], 0.02), self.choice([4.0, 4.5, 18.0, 600.0])
+            left = self.mostly(left, [0, 5, None], 0.03)
+            return feature, self.mostly(threshold, [None, NAN], 0.01), left, right, None
+
+        def tree() -> list | None:
+            shapes = [[leaf()], [split(2, 1), leaf(), split(3, 4), leaf(), leaf()]]
+            return self.mostly(self.choice(shapes), [[], None], 0.02)
+
+        inputs = ["lag_mean", "rain_mm", "temp_c"]
+        return [
+            (
+                model_id,
+                self.choice([*CATEGORIES, None, None, ""]),
+                self.choice([*AREAS, None, None, "nowhere"]),
+                self.mostly(self.sample(inputs, 2), [None, [], [*inputs, "wind"], ["lag_mean", None]]),
+                *(self.mostly(usual, [None, NAN], 0.03) for usual in (self.choice([4.0, 20.0]), 0.3)),
+                self.mostly([tree() for _ in range(self.choice([0, 1, 5]))], [None], 0.03),
+            )
+            for model_id in range(-3, 300)
+        ]
+
     def forecast_log(self) -> list[tuple]:
         rows = []
         for _ in range(900):

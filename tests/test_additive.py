@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civicspark.forecast import additive, outlook, trends
+from civicspark.forecast import additive, hinges, outlook, trends
 from civicspark.forecast.families import fit_hierarchy
 from civicspark.operators.hierarchy import NODE
 from tests.building import monday, series_of
@@ -32,6 +32,29 @@ def test_under_two_years_there_is_no_season_and_constant_rain_has_no_effect(spar
     assert rows_of(effects) == [("long", 10, 0), ("short", 0, 0)]
 
 
+def test_a_sparse_series_of_two_years_gets_all_harmonics(spark):
+    sparse = [y if week % 9 == 0 else None for week, y in enumerate((PLANTED + NOISE).tolist()[:109])]
+    fitted = additive.fit(histories(spark, elm=sparse))
+    assert rows_of(fitted.selectExpr("n_weeks", "size(season)")) == [(13, 10)]
+    assert np.isfinite(additive.predict_weeks(fitted, NODE).toPandas().yhat).all()
+
+
+def test_a_fit_that_fails_stops_the_job_and_names_its_node(spark, monkeypatch):
+    monkeypatch.setattr(hinges, "_MAX_STEPS", 1)
+    with pytest.raises(Exception, match="can't fit Other_elm: the changes of slope did not converge"):
+        additive.predict_weeks(additive.fit(histories(spark, elm=PLANTED)), NODE).collect()
+
+
+def test_weeks_weigh_as_much_as_their_leaves(spark):
+    volumes, n_cells = np.array([10.0, 30, 10, 30, 10, 30]), np.array([1, 9, 1, 9, 1, 9])
+    series = series_of(spark, elm=volumes).withColumn("n_cells", F.expr("IF(y = 30, 9L, 1L)"))
+    fitted = additive.predict_weeks(additive.fit(additive.histories(series), 1e-9), NODE)
+    line = np.polyval(np.polyfit(WEEKS[:6], volumes, 1, w=np.sqrt(n_cells)), WEEKS[:6])
+    np.testing.assert_allclose(column_of(fitted, "yhat", by="ds"), line)
+    tuned = additive.tune(additive.histories(series)).first()
+    assert tuned.holdout_rmse**2 == pytest.approx(np.average((volumes[4:] - tuned.holdout_yhat) ** 2, weights=[1, 9]))
+
+
 def test_a_constant_series_is_fitted_exactly(spark):
     fitted = additive.predict_weeks(additive.fit(histories(spark, elm=[7] * 150)), NODE).toPandas()
     np.testing.assert_allclose(fitted[["yhat_lower", "yhat", "yhat_upper"]], 7)

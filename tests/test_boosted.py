@@ -1,5 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from civicspark.forecast import boosted, pooled
 from civicspark.operators.hierarchy import NODE
@@ -55,9 +58,9 @@ def test_results_do_not_depend_on_how_series_are_batched(spark, setting):
 
 
 def test_the_pooled_model_serves_a_series_it_never_saw_and_survives_storage(spark, tmp_path):
-    frame = regression_frame(series_of(spark, RAIN, old=STEP, new=[None] * 200 + STEP[200:].tolist()))
+    frame = regression_frame(series_of(spark, RAIN, old=STEP, new=[None] * 200 + STEP[200:].tolist())).checkpoint()
     training, test = pooled.split_in_time(frame)
-    model = pooled.fit(training)
+    model = pooled.fit(training, n_trees=3)
     scored = pooled.predict(store_table(model, str(tmp_path)), test)
     assert_same_rows(scored, pooled.predict(model, test))
 
@@ -67,8 +70,11 @@ def test_the_pooled_model_serves_a_series_it_never_saw_and_survives_storage(spar
     np.testing.assert_allclose(rows.yhat, rows.y, atol=0.01)
 
 
-def test_the_pooled_model_has_bounded_bins_however_the_rows_are_partitioned(spark):
-    rows = spark.range(20_000).selectExpr("id / 7 AS lag_mean", "0D AS rain_mm", "id div 100 AS y")
-    model, shuffled = (pooled.fit(table, n_trees=5).first() for table in (rows, rows.repartition(5)))
-    assert [len(edges) for edges in model.edges] == [127, 0]
-    assert model == shuffled
+def test_the_stored_pooled_model_predicts_as_its_trainer_does_even_on_thresholds(spark):
+    rows = spark.range(0, 600, 1, 3).selectExpr("id % 40 / 2 AS lag_mean", "id % 7 / 2 AS rain_mm", "sin(id) * id AS y")
+    rows = rows.withColumn("features", array_to_vector(F.array(*boosted.FEATURES)))
+    whole = rows.where("lag_mean % 1 = 0 AND rain_mm % 1 = 0")
+    settings = {"maxDepth": 6, "stepSize": 0.3, "maxBins": pooled.BINS_PER_FEATURE, "seed": 42, "labelCol": "y"}
+    expected = GBTRegressor(maxIter=4, **settings).fit(whole).transform(rows).drop("features")
+    scored = pooled.predict(pooled.fit(whole, n_trees=4), expected).toPandas()
+    np.testing.assert_allclose(scored.yhat, scored.prediction, atol=1e-9)

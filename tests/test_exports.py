@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,13 @@ from pyspark.errors import PythonException
 
 from civicspark.functions.delimited import split_fields
 from civicspark.operators.normalize import resolve_header_aliases
-from civicspark.plans.normalization import export_store, normalize_exports, normalize_exports_strictly, profile_exports
+from civicspark.plans.normalization import (
+    export_store,
+    normalize_exports,
+    normalize_exports_strictly,
+    profile_columns,
+    profile_exports,
+)
 from civicspark.sources.exports import ExportFiles, find_exports, profile_headers, read_headers, scan_records
 from tests.awkward_tables import write_table
 from tests.building import data_files, write_files
@@ -19,8 +26,8 @@ from tests.comparing import column_of, rows_of
 HEADER = "Service Request Type;Local Area;Opened\n"
 
 
-def scan(spark, folder, texts):
-    return rows_of(scan_records(spark, find_exports(spark, write_files(folder, texts))))
+def scan(spark, folder, texts, **options):
+    return rows_of(scan_records(find_exports(spark, write_files(folder, texts), **options)))
 
 
 FIELDS = st.lists(st.text(alphabet='ab;,|"\\ $1é', max_size=6), min_size=1, max_size=5)
@@ -51,6 +58,49 @@ def test_only_csv_files_directly_in_the_folder_are_taken(spark, tmp_path):
     assert scan(spark, tmp_path / "in box", dict.fromkeys(names, "a\n1\n")) == [(names[0], ["1"])]
 
 
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
+    names = [".dot.csv", "_late.csv", "export_06:00.csv", "ok.csv"]
+    assert scan(spark, tmp_path, dict.fromkeys(names, "a\n1\n")) == [(name, ["1"]) for name in names]
+    assert rows_of(scan_records(find_exports(spark, str(tmp_path / names[2])))) == [(names[2], ["1"])]
+
+
+def test_only_spaces_tabs_and_one_carriage_return_are_blank(spark, tmp_path):
+    records = scan(spark, tmp_path, {"a.csv": "\t\r\na\n \t \r\n\x0c\n\x00\n\r\r\n\r \nx\ry\r\n"})
+    assert [values for _, values in records] == [["\x00"], ["\x0c"], ["\r"], ["\r "], ["x\ry"]]
+
+
+def test_a_quoted_line_feed_ends_a_record_unless_records_may_span_lines(spark, tmp_path):
+    texts = {"a.csv": 'a;b\n1;"two\n\nlines"\r\n5" pipe;x\n'}
+    assert [values for _, values in scan(spark, tmp_path, texts, multiline=True)] == [
+        ["1", "two\n\nlines"],
+        ['5" pipe', "x"],
+    ]
+    assert len(scan(spark, tmp_path, texts)) == 3
+
+
+def test_records_that_span_lines_stay_whole_wherever_a_file_is_split(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "400")
+    draw = random.Random(0)
+    records = [[f"{n:03}", "".join(draw.choices(['"', ";", "\n", "\n", "é", " "], k=20))] for n in range(200)]
+    records[77][1] *= 100
+    text = io.StringIO()
+    csv.writer(text, delimiter=";").writerows([["no", "two\nlines"], *records])
+    assert [values for _, values in scan(spark, tmp_path, {"a.csv": text.getvalue()}, multiline=True)] == records
+
+
+def test_columns_are_profiled_in_the_files_that_match_a_pattern(spark, tmp_path, caplog):
+    texts = {"x_1.csv.bak": "N;Opened;t;e\n 1 ;1.;1;NA\n-2;3e5;1,5\n-2;4\n9;9;9;9;9\n", "x_2.csv": "only\n"}
+    texts |= {"x_blank.csv": "", "X_3.csv": "a\n", "x_/4.csv": "a\n"}
+    assert rows_of(profile_columns(spark, write_files(tmp_path, texts), "x_*.csv*")) == [
+        ("x_1.csv.bak", 1, "N", "n", "integer", 3, 0, 2, 3),
+        ("x_1.csv.bak", 2, "Opened", "opened_date", "decimal", 3, 0, 3, 3),
+        ("x_1.csv.bak", 3, "t", "t", "text", 2, 1, 2, 1),
+        ("x_1.csv.bak", 4, "e", "e", "empty", 0, 3, 0, 0),
+        ("x_2.csv", 1, "only", "only", "empty", 0, 0, 0, 0),
+    ]
+    assert "Can't read x_blank.csv" in caplog.text
+
+
 def test_a_long_quoted_field_is_read_whole(spark, tmp_path):
     remark = 'said ""no""; ' * 20_000
     assert scan(spark, tmp_path, {"a.csv": f'a;b\n"{remark}";end\n'}) == [("a.csv", [remark.replace('""', '"'), "end"])]
@@ -59,7 +109,7 @@ def test_a_long_quoted_field_is_read_whole(spark, tmp_path):
 def test_a_large_file_is_read_by_several_tasks(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     folder = write_files(tmp_path, {"a.csv": "n;x\n" + "".join(f"{n};x\n" for n in range(2000))})
-    records = scan_records(spark, find_exports(spark, folder))
+    records = scan_records(find_exports(spark, folder))
     numbers, tasks = zip(*rows_of(records.selectExpr("int(field_values[0])", "spark_partition_id()")), strict=True)
     assert list(numbers) == list(range(2000))
     assert len(set(tasks)) > 4
@@ -69,7 +119,7 @@ def test_the_profile_reports_unreadable_files_and_goes_on(spark, tmp_path, caplo
     texts = {"a.csv": 'x;"y;z"\n', "b.csv": '"x";"y;z"\n1\n', "c.csv": " x,y\n"}
     texts |= {"d.csv": "\n \n", "e.csv": "", "_f.csv": "x"}
     assert rows_of(profile_exports(spark, write_files(tmp_path, texts)).drop("error")) == [
-        ("_f.csv", False, None, None, None),
+        ("_f.csv", True, ",", ["x"], 1),
         ("a.csv", True, ";", ["x", "y;z"], 2),
         ("b.csv", True, ";", ["x", "y;z"], 2),
         ("c.csv", True, ",", [" x", "y"], 1),
@@ -81,7 +131,7 @@ def test_the_profile_reports_unreadable_files_and_goes_on(spark, tmp_path, caplo
 
 def test_colliding_headers_are_ranked_by_alias_then_position(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "Local Area; NEIGHBORHOOD\t;neighbourhood;Ward;local area\n"})
-    resolved = resolve_header_aliases(read_headers(spark, find_exports(spark, folder)))
+    resolved = resolve_header_aliases(read_headers(find_exports(spark, folder)))
     assert column_of(resolved, "precedence", by="field_no") == [3, 2, 1, 1, 4]
     assert column_of(resolved, "column_name", by="field_no") == ["neighbourhood"] * 3 + ["ward", "neighbourhood"]
 
@@ -112,6 +162,14 @@ def test_a_corrected_file_replaces_just_its_own_output_and_quarantine(spark, tmp
     assert untouched and untouched <= data_files(out)
 
 
+def test_a_blank_redelivery_keeps_the_earlier_rows_and_a_bare_header_empties_them(spark, tmp_path):
+    raw, out = tmp_path / "raw", str(tmp_path / "out")
+    normalize_exports(spark, write_files(raw, dict.fromkeys(("_a.csv", "b:.csv"), HEADER + "x;Oak;x\n")), out)
+    store = normalize_exports(spark, write_files(raw, {"_a.csv": "", "b:.csv": HEADER}), out)
+    assert rows_of(store.counts("source_file")) == [("_a.csv", 1, 0)]
+    assert spark.read.parquet(f"{out}/zone=requests/output_name=b%3A_normalized.parquet").isEmpty()
+
+
 def test_another_delimiter_with_own_aliases_and_rules(spark, tmp_path):
     folder = write_files(tmp_path / "raw", {"a.csv": "What,Where,When\nPothole,Elm;Oak,soon\n"})
     aliases = {"what": "service_type", "where": "neighbourhood", "when": "opened_date"}
@@ -134,10 +192,10 @@ def test_a_folder_of_only_unreadable_files_gives_no_rows(spark, tmp_path, name):
 
 
 def test_a_failing_read_stops_a_load_but_not_a_profile(spark, tmp_path):
-    vanished = ExportFiles(f"file:{tmp_path}", ("gone.csv",))
+    vanished = ExportFiles(f"file:{tmp_path}", spark.sql("SELECT 'gone.csv' AS file_name, 9L AS n_bytes"))
     with pytest.raises(PythonException, match="FileNotFoundError"):
-        read_headers(spark, vanished)
-    assert rows_of(profile_headers(spark, vanished), "readable") == [(False,)]
+        read_headers(vanished)
+    assert rows_of(profile_headers(vanished), "readable") == [(False,)]
 
 
 def test_an_empty_folder_is_reported_and_an_absent_one_fails(spark, tmp_path, caplog):
@@ -166,3 +224,5 @@ def test_strictly_one_invalid_record_withholds_its_file_and_no_other(spark, tmp_
 
     normalize_exports_strictly(spark, write_files(raw, {"good.csv": texts["bad.csv"]}), str(out))
     assert rows_of(export_store(spark, str(out)).counts("source_file")) == [("bad.csv", 0, 1), ("good.csv", 0, 1)]
+    assert [folder.name for folder in (out / "zone=requests").iterdir()] == ["output_name=new_normalized.parquet"]
+    assert len(data_files(out / "_superseded")) == 1

@@ -1,14 +1,16 @@
+import numpy as np
 import pytest
 
 from civicspark.operators.demand import CELL, counted_requests, weekly_volume
 from civicspark.operators.features import with_series_features
 from civicspark.operators.versions import download_changes
-from civicspark.plans import incremental
+from civicspark.plans import incremental, retraining
+from civicspark.queries import loads
 from civicspark.schemas import FEED_DOWNLOADS, REQUEST_LOG
 from civicspark.sources.merge_table import MergeTable, replace_by
 from civicspark.sources.tables import read_table
-from tests.building import data_files, listing, request, utc
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import data_files, listing, monday, request, utc
+from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
 
 
 @pytest.fixture
@@ -59,14 +61,14 @@ def test_an_upsert_that_dies_while_merging_changes_nothing(table):
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
 def test_neither_order_nor_repetition_of_downloads_matters(spark, tmp_path, order):
-    loads = [
+    downloads = [
         [listing(1, "open", None, "2025-05-01"), listing(2, "open", None, "2025-05-01", area=None)],
         [listing(1, "closed", "2025-05-03", "2025-05-08"), listing(2, "open", None, "2025-05-08")],
         [listing(1, "stale", "2025-05-02", "2025-05-15")] * 2,
     ]
     current = incremental.current_request_table(spark, str(tmp_path))
     for index in order:
-        incremental.upsert_downloads(spark.createDataFrame(loads[index], FEED_DOWNLOADS), current)
+        incremental.upsert_downloads(spark.createDataFrame(downloads[index], FEED_DOWNLOADS), current)
     assert rows_of(current.read(), "service_request_id", "status", "neighborhood", "first_seen", "last_seen") == [
         (1, "closed", "Elm", utc("2025-05-01"), utc("2025-05-15")),
         (2, "open", "Elm", utc("2025-05-01"), utc("2025-05-08")),
@@ -89,10 +91,10 @@ def test_a_request_that_skips_a_download_is_removed_and_added_again(spark):
 
 def test_merged_loads_equal_a_rebuild_even_when_one_is_repeated(spark, data_root, tmp_path):
     log = read_table(spark, str(data_root / "sf0.001"), "request_log")
-    loads = {1: "year(received_at) < 2023", 2: "year(received_at) = 2023", 3: "year(received_at) > 2023"}
+    periods = {1: "year(received_at) < 2023", 2: "year(received_at) = 2023", 3: "year(received_at) > 2023"}
     features = incremental.weekly_feature_table(spark, str(tmp_path))
     for load_id in (3, 1, 2, 1):
-        incremental.merge_requests(log.where(loads[load_id]), features, load_id)
+        incremental.merge_requests(log.where(periods[load_id]), features, load_id)
     rebuilt = with_series_features(weekly_volume(counted_requests(log)).select(*CELL, "volume"), ["week_start"])
     assert_same_rows(features.read().select(*rebuilt.columns), rebuilt)
 
@@ -106,3 +108,59 @@ def test_a_redelivery_replaces_its_source_even_with_no_valid_rows(spark, tmp_pat
         store = deliver(2, request(source="a.csv"), request(source="a.csv"), request(source="b/c.csv", area=None))
         counts = store.counts("source_file", "load_id")
         assert rows_of(counts) == [("a", 1, 1, 0), ("a.csv", 2, 2, 0), ("b/c.csv", 2, 0, 1)]
+
+
+def test_a_small_load_of_dense_ids_leaves_most_files_untouched(spark, tmp_path):
+    def load(ids, fetched):
+        rows = spark.createDataFrame([listing(n, fetched, fetched, fetched) for n in ids], FEED_DOWNLOADS)
+        incremental.upsert_downloads(rows, incremental.current_request_table(spark, str(tmp_path)))
+        return data_files(tmp_path)
+
+    before = load(range(7_000_000, 7_002_000), "2025-05-01")
+    after = load([*range(7_001_950, 7_002_050), 2**62], "2025-05-08")
+    assert len(before) > 10 and len(before - after) <= 2
+    versions = spark.read.parquet(str(tmp_path)).groupBy("status").count()
+    assert rows_of(versions) == [("2025-05-01", 1950), ("2025-05-08", 101)]
+
+
+def test_a_tiny_first_load_does_not_lead_to_countless_buckets(spark, tmp_path):
+    table = incremental.current_request_table(spark, str(tmp_path))
+    table.id_bucket("id", spark.range(2))
+    later = spark.range(0, 10**9, 1000)
+    assert later.select(table.id_bucket("id", later)).distinct().count() < 1000
+
+
+def test_a_late_request_rewrites_only_the_bucket_of_its_series(spark, tmp_path):
+    features = incremental.weekly_feature_table(spark, str(tmp_path))
+    first = [request(area=str(n)) for n in range(99)]
+    incremental.merge_requests(spark.createDataFrame(first, REQUEST_LOG), features, 1)
+    before = data_files(tmp_path)
+    incremental.merge_requests(spark.createDataFrame([request("2024-01-01", "7")], REQUEST_LOG), features, 2)
+    assert len(before) > 10 and len(before - data_files(tmp_path)) == 1
+    assert features.read().count() == 100
+
+
+def test_retraining_equals_training_anew_and_repeating_it_writes_nothing(spark, tmp_path):
+    features = incremental.weekly_feature_table(spark, str(tmp_path / "features"))
+
+    def retrain(name):
+        return retraining.retrain_models(spark, features.path, str(tmp_path / name), min_weeks=9).drop("bucket")
+
+    weeks = {"Elm": range(12), "Oak": range(12), "Ash": range(9)}
+    first = [request(str(monday(n)), area) for area, own in weeks.items() for n in own for _ in range(1 + n % 3)]
+    for load_id, rows in enumerate([first, [request(str(monday(9)), area) for area in ("Elm", "Ash")]]):
+        incremental.merge_requests(spark.createDataFrame(rows, REQUEST_LOG), features, load_id)
+        retrain("models")
+    written = data_files(tmp_path / "models")
+    assert_same_rows(retrain("models"), retrain("anew"))
+    assert data_files(tmp_path / "models") == written
+
+
+def test_only_the_nodes_with_new_requests_are_refitted(spark, data_dir):
+    result, expected = loads.retrain_changed_nodes(spark, data_dir).toArrow(), run_sql(loads.NODE_CHANGES_SQL, data_dir)
+    assert_same_table(result.drop_columns(["old_rmse", "rmse"]), expected.drop_columns("sd"))
+    nodes = result.to_pandas().merge(expected.to_pandas())
+    kept, refitted = nodes[nodes.action == "kept"], nodes[nodes.action == "refitted"]
+    np.testing.assert_array_equal(kept.rmse, kept.old_rmse)
+    assert len(kept) and (refitted.rmse != refitted.old_rmse).mean() > 0.9
+    assert ((nodes.rmse <= 1.05 * nodes.sd) == (nodes.action != "insufficient_history")).all()

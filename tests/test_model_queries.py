@@ -11,7 +11,7 @@ from civicspark.forecast.outlook import forecast_with_trend_uncertainty
 from civicspark.operators.hierarchy import LEAF, NODE
 from civicspark.operators.series import latest_week
 from civicspark.queries import baselines, inputs, models
-from civicspark.queries.shared_sql import NUMBERED
+from civicspark.queries.shared_sql import NUMBERED, WEATHER, WEEKLY
 from tests.comparing import run_sql
 
 KEY = [*NODE, "ds"]
@@ -119,6 +119,44 @@ def test_train_additive_hierarchy(run, weeks):
     assert rmse(trained, trained.yhat).sum() <= 0.9 * line_rmse(trained).sum()
 
 
+def test_train_typical_leaf(run, all_weeks):
+    trained = run(models.train_typical_leaf).rename(columns={"y_mean": "y"})
+    enough = all_weeks.groupby(list(NODE)).n_cells.transform("sum") > 100
+    expected = all_weeks[enough].query("level != 'leaf' and n >= 5").reset_index(drop=True)
+    assert_same_weeks(trained, expected.assign(y=expected.y_mean), "n_cells")
+    assert (trained.holdout_yhat.isna() == (5 * expected.row_no <= 4 * expected.n)).all()
+
+    errors = np.zeros(2)
+    for _, node in trained.groupby(list(NODE)):
+        days = np.array([(day - node.ds.iloc[0]).days for day in node.ds])
+        line = np.polyval(np.polyfit(days, node.y, 1, w=np.sqrt(node.n_cells)), days)
+        errors += [np.sqrt(np.average((node.y - yhat) ** 2, weights=node.n_cells)) for yhat in (node.yhat, line)]
+        assert np.average(node.yhat, weights=node.n_cells) == pytest.approx(np.average(node.y, weights=node.n_cells))
+    assert errors[0] <= 0.9 * errors[1]
+
+
+def test_train_chosen_features(run, data_dir):
+    sql = f"""
+        WITH {WEEKLY}, {WEATHER}, weekly_counts AS (
+            SELECT year, week, category AS service_category, neighbourhood AS neighborhood, volume, 0 AS rain
+            FROM weekly), {NUMBERED}
+        SELECT numbered.* EXCLUDE (rain_mm), coalesce(weather.rain_mm, 0) AS rain_mm, coalesce(temp_c, 0) AS temp_c,
+            avg(y) OVER (
+                PARTITION BY category, neighbourhood ORDER BY ds ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS lag_mean,
+            IF(5 * (row_no - 1) <= 4 * (n - 1), 'train', 'validation') AS split
+        FROM numbered LEFT JOIN weather ON year = isoyear(ds) AND week = week(ds)"""
+    expected = by_node(run_sql(sql, data_dir).to_pandas()).query("n > 100 and row_no > 1")
+    training_errors = {}
+    for features, scored in run(models.train_chosen_features).groupby("features"):
+        assert_same_weeks(scored.reset_index(), expected, "split", "lag_mean", "rain_mm", "temp_c")
+        training, held_out = scored.query("split == 'train'"), scored.query("split == 'validation'")
+        np.testing.assert_allclose(scored.groupby(list(NODE)).rmse.min(), rmse(held_out, held_out.yhat))
+        assert (scored.groupby([*NODE, *features.split(",")]).yhat.nunique() == 1).all()
+        training_errors[features] = rmse(training, training.yhat).sum()
+    lagged = rmse(training, training.lag_mean).sum()
+    assert training_errors["lag_mean,rain_mm,temp_c"] < training_errors["lag_mean"] < lagged
+
+
 def test_train_boosted_hierarchy(run, weeks):
     trained, expected = run(models.train_boosted_hierarchy), with_folds(weeks.query("row_no > 1").reset_index())
     assert_same_weeks(trained, expected)
@@ -187,6 +225,8 @@ def test_fit_changepoint_trend_is_optimal(run, weeks):
         models.backtest_boosted,
         models.train_additive_hierarchy,
         models.train_boosted_hierarchy,
+        models.train_typical_leaf,
+        models.train_chosen_features,
         models.fit_boosted_pooled,
         models.forecast_trend_uncertainty,
     ],

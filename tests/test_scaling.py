@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from civicspark.forecast import additive, boosted
+from civicspark.forecast.histories import attach_histories
 from civicspark.operators.features import weekly_features
 from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.metrics import actual_vs_predicted, forecast_metrics
@@ -23,6 +25,7 @@ from civicspark.queries import (
     stored_models,
 )
 from civicspark.session import scratch_folder
+from tests.building import series_of
 from tests.comparing import rows_of
 
 
@@ -109,6 +112,34 @@ def test_a_run_with_a_third_of_the_rows_is_split_across_tasks(spark, setting, sc
     assert "skew=true" in final_plan(score(log, ["run_id"]))
 
 
+@pytest.mark.parametrize(("family", "fits_per_node"), [(additive, 3), (boosted, 8)], ids=["additive", "boosted"])
+def test_tuning_grows_in_tasks_and_moves_no_history_per_fit(spark, monkeypatch, capsys, family, fits_per_node):
+    monkeypatch.setattr(family, "FITS_PER_TASK", fits_per_node)
+    for n_nodes in (300, 600):
+        nodes = family.histories(series_of(spark, **{str(n): range(8) for n in range(n_nodes)}))
+        family.tune(nodes).explain("formatted")
+        exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", capsys.readouterr().out)
+        assert all(f"{n_nodes})" in partitioning for _, partitioning in exchanges)
+        assert sorted(("weeks#" in columns, "_yhat#" in columns) for columns, _ in exchanges) == [
+            (False, True),
+            *[(True, False)] * 2,
+        ]
+
+
+def test_the_models_of_a_crowded_node_are_spread_over_tasks(spark):
+    nodes = additive.histories(series_of(spark, crowded=[1, 2], other=[3]))
+    names = ("'Other' AS category", "IF(id < 990, 'crowded', 'other') AS neighbourhood")
+    attached = attach_histories(spark.range(1000).selectExpr("id AS model_id", *names), nodes)
+    per_task = [count for _, count in attached.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000
+    assert max(per_task) < 3000 / spark.sparkContext.defaultParallelism
+
+
+def test_alerts_read_only_the_latest_years(spark, data_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    assert "GreaterThanOrEqual(year,2025)" in final_plan(alerts.trend_deltas(spark, data_dir))
+
+
 def test_only_a_large_source_is_written_by_several_tasks(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     log = spark.range(3000).selectExpr("id AS request_id", "now() AS received_at")

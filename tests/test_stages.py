@@ -1,15 +1,19 @@
 """The stage jobs from stored input to stored output, alone and chained."""
 
+from datetime import date
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
+from civicspark.forecast import pooled
 from civicspark.operators.quality import DataQualityError
 from civicspark.plans.evaluation import evaluate_models
 from civicspark.plans.features import build_features, smooth_series
 from civicspark.plans.full_run import run_all, summarize_run
 from civicspark.plans.report import build_report
 from civicspark.plans.staged_run import read_attempts
-from civicspark.plans.training import select_models, train_models
+from civicspark.plans.training import select_models, train_models, train_pooled_model
 from civicspark.sources.tables import read_metrics
 from tests.awkward_tables import write_table
 from tests.building import data_files, monday, request, tallies, write_files
@@ -37,6 +41,36 @@ def test_features_without_weather_and_with_an_implausible_year(spark, tmp_path):
     assert not (tmp_path / "strict").exists()
 
 
+def test_the_last_days_of_a_year_are_dated_rightly_or_refused(spark, tmp_path):
+    log, features = write_table(tmp_path, "request_log", [request("2024-12-30")]), str(tmp_path / "features")
+    models, out = str(tmp_path / "models"), str(tmp_path / "out")
+    build_features(spark, log, features)
+    assert train_models(spark, features, models).histories.first().weeks[0].ds == date(2024, 12, 30)
+
+    assert rows_of(build_features(spark, log, features, year_basis="calendar"), "year", "week") == [(2024, 1)]
+    for job in (partial(train_models, spark), partial(evaluate_models, spark, models), partial(build_report, spark)):
+        with pytest.raises(DataQualityError, match="iso basis"):
+            job(features, out)
+
+
+def test_a_list_of_features_is_stored_and_used_again_by_the_evaluation(spark, counts, tmp_path):
+    warm, models = str(tmp_path / "warm"), str(tmp_path / "models")
+    with pytest.raises(DataQualityError, match="absent: temp_c"):
+        train_models(spark, counts, models, "boosted", features=["temp_c"])
+    spark.read.parquet(counts).selectExpr("*", "volume / 2 AS temp_c").write.parquet(warm)
+    stored = train_models(spark, warm, models, "boosted", features=["temp_c"]).models
+    assert stored.where("node_key = 'a_x'").first().features == ["temp_c"]
+    assert evaluate_models(spark, models, warm, str(tmp_path / "out")).where("level = 'leaf'").first().rmse < 0.01
+
+
+def test_the_pooled_model_is_evaluated_on_every_leaf(spark, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(pooled, "fit", partial(pooled.fit, n_trees=3))
+    train_pooled_model(spark, counts, str(tmp_path / "model"))
+    verdicts = evaluate_models(spark, str(tmp_path / "model"), counts, str(tmp_path / "out"))
+    assert rows_of(verdicts, "neighbourhood", "n_weeks", "passed") == [("x", 100, True), ("y", 99, True)]
+    assert all(verdict.mape < 0.05 for verdict in verdicts.collect())
+
+
 @pytest.mark.parametrize("family", ["additive", "boosted"])
 def test_training_records_every_node_and_its_models_can_be_evaluated(spark, counts, tmp_path, family):
     training = train_models(spark, counts, str(tmp_path / "models"), family)
@@ -63,7 +97,7 @@ def test_training_records_every_node_and_its_models_can_be_evaluated(spark, coun
 def test_upper_nodes_can_be_trained_and_evaluated_on_their_typical_leaf(spark, counts, tmp_path):
     models = train_models(spark, counts, str(tmp_path / "models"), rollup="mean").models
     assert models.where("level = 'global'").first().intercept == pytest.approx((53 + 20) / 2, abs=1)
-    verdicts = evaluate_models(spark, str(tmp_path / "models"), counts, str(tmp_path / "out"), rollup="mean")
+    verdicts = evaluate_models(spark, str(tmp_path / "models"), counts, str(tmp_path / "out"))
     assert all(verdict.mape < 0.1 for verdict in verdicts.collect())
 
 

@@ -109,6 +109,22 @@ def test_each_export_is_processed_once_however_old_it_is(spark, tmp_path, out):
     assert written < data_files(tmp_path / "out")
 
 
+def test_an_export_stream_that_died_repeats_its_batch_and_catches_up(spark, tmp_path, out, monkeypatch):
+    def die(*arguments):
+        raise OSError("made-up crash")
+
+    text = "service_type;opened;neighborhood\nx;x;x\n"
+    watch = Watch(write_files(tmp_path / "raw", {"_a.csv": text}))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(exports, "load_exports", die)
+        exports.stream_exports(spark, watch, out).awaitTermination()
+
+    write_files(tmp_path / "raw", {".b.csv": text, "c_06:00.csv": text})
+    exports.stream_exports(spark, watch, out).awaitTermination()
+    counts = rows_of(export_store(spark, out).counts("source_file"))
+    assert counts == [(".b.csv", 1, 0), ("_a.csv", 1, 0), ("c_06:00.csv", 1, 0)]
+
+
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, out):
     watch = Watch(write_files(tmp_path / "inbox", {}), interval="200 milliseconds", partitions=3)
     configured = spark.conf.get("spark.sql.shuffle.partitions")
