@@ -15,11 +15,9 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, groupby
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,7 +155,7 @@ def _write_file(folder: str, part: int, segments: Iterator[list[_Documents]]) ->
     if (runs := next(segments, None)) is None:
         return
     name = f"tokens-{part:06d}-{uuid.uuid4().hex}.dac"
-    system, location = _locate(folder, name)
+    system, location = files.arrow_location(f"{folder}/{name}")
     listed, start = [], 0
     with system.open_output_stream(location) as file:
         while runs:
@@ -188,9 +186,5 @@ def _read_segment(read_at: dac.ReadAt) -> _Documents:
 
 
 def _open(folder: str, name: str) -> pa.NativeFile:
-    system, location = _locate(folder, name)
+    system, location = files.arrow_location(f"{folder}/{name}")
     return system.open_input_file(location)
-
-
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{folder}/{name}", safe="/:@"))
