@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicspark.functions.reuse import computed_once
-from civicspark.llm.rows import with_fields
+from civicspark.llm.rows import small_side, with_fields
+from civicspark.operators.joins import join_null_safe
+from civicspark.operators.ordering import number_in_order
+from civicspark.session import materialize
 
 TURNS_PER_PART = 1024
 
@@ -86,34 +89,29 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving one row per conversation and ``part``.
 
-    A part covers ``turns_per_part`` turn numbers, so an ordinary conversation is just part 0, and an endless one is
-    spread over many tasks. Its parts concatenate to the whole. The columns are ``formatted``, ``n_turns``,
+    A conversation of more than ``turns_per_part`` turns has ``n_parts`` parts of that many, numbered from 0, which
+    concatenate to the whole and are built by different tasks. The other columns are ``formatted``, ``n_turns``,
     ``n_escaped`` and ``loss_spans``: ``start`` and exclusive ``end`` of each trained role's text, in code points.
 
-    Null roles and texts are empty. Turns without a number come last, in a null part. Ties are ordered by role and
-    text, and repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation. Other columns are
-    ignored.
+    Null roles and texts are empty, and turns without a number come last. Ties are ordered by role and text, and
+    repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation. Other columns are ignored.
     """
-    rows = turns.select(
-        "conv_id",
-        part_of_turn(turns_per_part).alias("part"),
-        "turn",
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    part = ["conv_id", "part", "n_parts"]
     # Rendering follows the shuffle, which so carries each text once.
     rendered = (
-        rows.withColumn("position", F.row_number().over(in_order))
+        _in_parts(rows, turns_per_part)
+        .withColumn("position", F.row_number().over(Window.partitionBy(*part).orderBy(*_turn_order())))
         .withColumn("rendered", computed_once(template.render(F.col("role"), F.col("text"))))
-        .select("conv_id", "part", "position", F.col("role").isin(*trained_roles).alias("trained"), "rendered.*")
+        .select(*part, "position", F.col("role").isin(*trained_roles).alias("trained"), "rendered.*")
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*part).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("head") + F.length("body") + len(template.tail)).over(so_far) - len(template.tail)
     piece = F.concat("head", "body", F.lit(template.tail)).alias("piece")
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return (
         rendered.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy(*part)
         .agg(
             F.array_join(F.sort_array(F.collect_list(F.struct("position", piece)))["piece"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
@@ -133,8 +131,28 @@ def read_back(formatted: DataFrame, template: Template = HEADED) -> DataFrame:
     return with_fields(formatted, F.struct(turns.alias("turns"), loss_text.alias("loss_text")), ["turns", "loss_text"])
 
 
-def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
-    return F.expr(f"turn DIV {turns_per_part}")
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Only the turns of long conversations are numbered, by a distributed sort."""
+    whole = ("*", "0L AS part", "1L AS n_parts")
+    long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    if long_ids.isEmpty():
+        return rows.selectExpr(*whole)
+    long_ids = small_side(long_ids)
+    short, long = (join_null_safe(rows, long_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    # A stored number of its own lets the sort split up even the repeats of one row.
+    distinguished = materialize(long.withColumn("copy", F.monotonically_increasing_id()))
+    numbered = number_in_order(distinguished.orderBy("conv_id", *_turn_order(), "copy"), "place")
+    extents = numbered.groupBy("conv_id").agg(
+        F.expr("min(place) AS first_place"), F.expr(f"1 + (count(*) - 1) DIV {turns_per_part} AS n_parts")
+    )
+    parts = join_null_safe(numbered, small_side(extents), ["conv_id"]).selectExpr(
+        *rows.columns, f"(place - first_place) DIV {turns_per_part} AS part", "n_parts"
+    )
+    return short.selectExpr(*whole).union(parts)
 
 
 def _escape(content: Column, controls: Sequence[str], level: int) -> Column:

@@ -66,21 +66,18 @@ def conversation_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_
     parts = chat.read_back(chat.format_conversations(turns, turns_per_part=turns_per_part)).selectExpr(
         "conv_id",
         "part",
+        "n_parts",
         "bigint(size(turns)) AS n_turns",
         r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS transcript",
         "loss_text",
         "bigint(length(formatted)) AS formatted_chars",
         "n_escaped",
     )
-    beyond_first = ~chat.part_of_turn(turns_per_part).eqNullSafe(0)
-    long_ids = as_lookup(turns.where(beyond_first).select("conv_id").distinct())
-    whole = parts.drop("part")
-    if not long_ids.isEmpty():
-        in_order = "array_join(sort_array(collect_list(struct(isnull(part), part, {0}))).{0}, '') AS {0}"
-        totals = [F.expr(f"sum({name}) AS {name}") for name in ("n_turns", "formatted_chars", "n_escaped")]
-        texts = [F.expr(in_order.format(name)) for name in ("transcript", "loss_text")]
-        long = join_null_safe(parts, long_ids, ["conv_id"], "left_semi").groupBy("conv_id").agg(*totals, *texts)
-        whole = join_null_safe(whole, long_ids, ["conv_id"], "left_anti").unionByName(long)
+    in_order = "array_join(sort_array(collect_list(struct(part, {0}))).{0}, '') AS {0}"
+    texts = [F.expr(in_order.format(name)) for name in ("transcript", "loss_text")]
+    totals = [F.expr(f"sum({name}) AS {name}") for name in ("n_turns", "formatted_chars", "n_escaped")]
+    long = parts.where("n_parts > 1").groupBy("conv_id").agg(*totals, *texts)
+    whole = parts.where("n_parts = 1").drop("part", "n_parts").unionByName(long)
     return whole.selectExpr(
         "conv_id",
         "n_turns",
