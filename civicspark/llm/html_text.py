@@ -4,13 +4,15 @@ Every element gets a density: its characters per tag, weighed down by its share
 children's densities, and peaks where many dense blocks stand together. The container with the largest sum is main
 content. The lowest density on its path to the body is the threshold that other regions must reach to count as well.
 
-Elements that declare themselves as page furniture, by tag, role, class or id, are left out of all measures.
+Where markup says more than density can, it is heeded. Elements that declare themselves as page furniture are left out
+of all measures, the container of the headline is favoured, and the search for other regions ends with the story.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,8 @@ from civicspark.llm.rows import whole_text
 
 # A region beside the densest one needs this share of its density sum. Lone notices and teasers stay below.
 MIN_REGION_SHARE = 0.25
+# The density sum of the container that sets text under a headline counts this many times, so that a short story wins.
+HEADLINE_WEIGHT = 4
 # A container of several links that make up this share of its text is a menu, also within the main content.
 MENU_LINK_SHARE = 0.8
 
@@ -54,15 +58,18 @@ def main_text(html: str) -> str:
 
     threshold, least_sum = min(density[element] for element in path), MIN_REGION_SHARE * sums[path[0]]
     regions = [path[0]]
-    for inner, outer in zip(path, path[1:], strict=False):
-        if outer is not body and outer.has_title and not any(region.has_title for region in regions):
-            regions = [outer]
-            continue
-        beside = [child for child in outer.children if child is not inner and child.chars]
-        dense = [densest.get(child, child) for child in beside if density[child] >= threshold]
-        regions += [region for region in dense if sums[region] >= least_sum]
-        regions += [child for child in beside if child.tag == "h1" and not child.links and not inner.has_title]
-    return _joined(sorted(set(regions), key=lambda region: region.position))
+    for inner, outer in pairwise(path):
+        if inner.has_title:
+            break
+        for child in outer.children:
+            if child is inner or not child.chars:
+                continue
+            is_prose = child.tag not in CONTAINERS and not child.has_blocks
+            if child.has_title and not child.links or is_prose and outer.has_title and outer is not body:
+                regions.append(child)
+            elif density[child] >= threshold and sums[region := densest.get(child, child)] >= least_sum:
+                regions.append(region)
+    return _joined(sorted(regions, key=lambda region: region.position))
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
@@ -91,6 +98,8 @@ def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Elem
             chars, tags = chars - block.chars, tags - block.tags - 1
             link_chars, links = link_chars - block.link_chars, links - block.links
         sums[element] = sum(map(density.get, blocks)) + composite_density(chars, tags, link_chars, links, share)
+        if element.has_title and _heads_text(element):
+            sums[element] *= HEADLINE_WEIGHT
 
         candidates = [element] if element.tag in CONTAINERS else []
         candidates += [densest[child] for child in blocks if child in densest]
@@ -99,6 +108,12 @@ def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Elem
     return density, sums, densest
 
 
+def _heads_text(element: Element) -> bool:
+    """Whether a headline and paragraphs stand directly in an element."""
+    tags = {child.tag for child in element.children if child.chars}
+    return "p" in tags and not tags.isdisjoint(("h1", "header"))
+
+
 def _joined(regions: list[Element]) -> str:
     text = " ".join("".join(_pieces(region)) for region in regions)
     return b" ".join(text.encode().split()).decode()

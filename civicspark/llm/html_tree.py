@@ -38,6 +38,9 @@ _FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" say what an element goes with, not what it is.
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+_MAX_BYLINE_CHARS = 40
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Numbers of thousands of digits are refused by the decoder. Any of eight digits is beyond Unicode all the same.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -65,9 +68,10 @@ def parse(html: str) -> list[Element]:
     for element in reversed(builder.elements):
         element.chars += sum(len(text.strip()) for text in element.content if isinstance(text, str))
         element.link_chars = element.chars if element.in_link else element.link_chars
-        # A name such as "has-sidebar", or a form, may also stand on the wrapper of the whole page.
-        wraps_page = element.has_main or element.has_title and 2 * element.chars > builder.chars
-        element.furniture |= element.suspect and not wraps_page
+        if element.suspect or _is_thread(element):
+            # A form or a telling name may also stand on a wrapper of the story.
+            is_story = element.has_title and (element.tag == "article" or 5 * element.chars > builder.chars)
+            element.furniture |= not (is_story or element.has_main)
         if element.furniture:
             element.content = []
         elif parent := element.parent:
@@ -88,6 +92,26 @@ def parse(html: str) -> list[Element]:
     return kept
 
 
+def _is_thread(element: Element) -> bool:
+    """Whether an element is mostly a series of boxes that each open with a byline, as readers' comments are."""
+    if not element.has_blocks or element.parent is None:
+        return False
+    boxes = [child for child in _filled_children(element) if child.has_blocks]
+    return len(boxes) > 1 and 2 * sum(box.chars for box in boxes) > element.chars and all(map(_is_post, boxes))
+
+
+def _is_post(box: Element) -> bool:
+    parts = _filled_children(box)
+    if box.tag not in ("article", "div", "li", "section") or len(parts) < 2:
+        return False
+    may_be_prose = parts[0].tag in ("h1", "h2", "h3") or parts[0].tag in ("h4", "p") and not parts[0].links
+    return parts[0].chars <= _MAX_BYLINE_CHARS and not may_be_prose
+
+
+def _filled_children(element: Element) -> list[Element]:
+    return [child for child in element.content if isinstance(child, Element) and child.chars and not child.furniture]
+
+
 class _TreeBuilder(HTMLParser):
     """Nests elements as a browser would in the common cases: implied ends, stray end tags and void elements."""
 
@@ -140,7 +164,8 @@ class _TreeBuilder(HTMLParser):
         if attrs:
             hidden = "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style", "")) is not None
             element.furniture |= hidden or attrs.get("role", "").lower() in _FURNITURE_ROLES
-            words = {word.lower() for word in _NAME_WORD.findall(f"{attrs.get('class', '')} {attrs.get('id', '')}")}
+            names = _DESCRIPTION.sub("", f"{attrs.get('class', '')} {attrs.get('id', '')}")
+            words = {word.lower() for word in _NAME_WORD.findall(names)}
             in_code = self._depths["pre"] or self._depths["code"]
             element.suspect |= not in_code and not words.isdisjoint(_FURNITURE_WORDS)
             is_header |= "header" in words and tag in CONTAINERS

@@ -11,7 +11,7 @@ from civicspark.llm import bpe, queries
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, documents, library_encoding, ranks_path, with_clashes
 
-PIECES = ["a", "the", "re", "ll", "s", "'", " ", "  ", "\n", "\t", "\xa0", "\x1c", "1", "²", ".", "_", "é", "😀", "路", "。"]
+PIECES = ["the", "re", "ll", "  ", *"as' \n\t\xa0\x1c1²._é😀路。"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 
 
@@ -80,7 +80,7 @@ def test_null_ids_and_an_empty_table(spark):
 
 
 def test_the_query_digests_every_document(spark, data_dir, sample_texts):
-    encoded = {doc_id: np.array(library_encoding().encode_ordinary(text), "<u4") for doc_id, text in sample_texts.items()}
+    encoded = {n: np.array(library_encoding().encode_ordinary(text), "<u4") for n, text in sample_texts.items()}
     assert rows_of(queries.byte_bpe_round_trip(spark, data_dir)) == [
         (doc_id, len(ids), sha256(ids).hexdigest(), sha256(sample_texts[doc_id].encode()).hexdigest())
         for doc_id, ids in sorted(encoded.items())

@@ -74,7 +74,8 @@ def test_ablations_equal_applying_each_changed_policy(spark, data_dir):
 def test_the_standard_policy_agrees_with_the_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     judged = queries.quality_verdicts(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.995
     assert kept[0] < 0.01
 
