@@ -6,13 +6,15 @@ return the columns that they were given, whatever these are called. An empty tab
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.llm import bpe, contamination, credentials, quality_ledger, simhash
 from civicspark.llm.queries import BYTE_RANKS
 from civicspark.llm.vocabularies import vocabulary_path
-from civicspark.session import scratch_folder
+from civicspark.session import build_session, scratch_folder
 from civicspark.sources.tables import read_table, store_table
 
 
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder for each stage's table")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
