@@ -42,7 +42,7 @@ def current_versions(versions: DataFrame) -> DataFrame:
 def download_changes(downloads: DataFrame) -> DataFrame:
     """The requests that each download added, changed or removed, compared with the download before it.
 
-    Repeats are dropped first, which leaves a request at most one row per download.
+    Repeats are dropped on the way into the one shuffle, which leaves a request at most one row per download.
     """
     content = ", ".join(name for name in downloads.columns if name not in (REQUEST_ID, "fetched_at"))
     numbered = number_in_order(downloads.select("fetched_at").distinct().orderBy("fetched_at"), "download_no")
@@ -51,9 +51,10 @@ def download_changes(downloads: DataFrame) -> DataFrame:
 
     by_time = f"OVER (PARTITION BY {REQUEST_ID} ORDER BY download_no)"
     listings = (
-        downloads.distinct()
+        downloads.groupBy(REQUEST_ID)
+        .agg(F.expr(f"array_distinct(collect_set(struct(fetched_at, struct({content}) AS now))) AS listed"))
+        .selectExpr(REQUEST_ID, "inline(listed)")
         .join(broadcast_if_small(timeline), "fetched_at")
-        .selectExpr(REQUEST_ID, *timeline.columns, f"struct({content}) AS now")
         .selectExpr(
             "*",
             f"IF(lag(download_no) {by_time} = download_no - 1, lag(now) {by_time}, NULL) AS before",

@@ -50,14 +50,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_root(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds checkpoints and intermediate tables.
 
-    Only a single-machine session that names none falls back to a temporary folder.
+    Only a single-machine session that names none falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="civicspark-")
+        root = files.new_temporary_folder(spark, tempfile.gettempdir(), "civicspark")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")

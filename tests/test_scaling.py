@@ -77,6 +77,10 @@ def test_number_of_shuffles(spark, data_dir, query, expected):
     assert shuffles(final_plan(query(spark, data_dir))) == expected
 
 
+def test_downloads_are_shuffled_once_to_find_their_changes(spark, data_dir):
+    assert final_plan(loads.snapshot_changes(spark, data_dir)).count("hashpartitioning(service_request_id") == 1
+
+
 def test_weekly_volume_reads_three_columns_and_parses_each_date_once(spark, data_dir):
     plan = final_plan(demand.weekly_volume(spark, data_dir))
     assert "ReadSchema: struct<service_type:string,neighbourhood:string,opened_date:string>" in plan
