@@ -109,9 +109,10 @@ def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Elem
 
 
 def _heads_text(element: Element) -> bool:
-    """Whether a headline and paragraphs stand directly in an element."""
-    tags = {child.tag for child in element.children if child.chars}
-    return "p" in tags and not tags.isdisjoint(("h1", "header"))
+    """Whether a headline stands directly in an element, and so does most of its other text."""
+    headline = sum(child.chars for child in element.children if child.has_title and child.tag in ("h1", "header"))
+    nested = sum(child.chars for child in element.children if child.has_blocks and child.tag != "header")
+    return headline > 0 and 2 * (nested + element.link_chars) < element.chars - headline
 
 
 def _joined(regions: list[Element]) -> str:

@@ -61,8 +61,8 @@ class Element:
 def parse(html: str) -> list[Element]:
     """The elements that aren't furniture, in page order. The first is the body, which is always there."""
     builder = _TreeBuilder()
-    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    builder.close()
+    # The space flushes the last text. Closing the parser would also turn a cut-off tag or comment into text.
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html) + " ")
     body = builder.elements[0]
 
     for element in reversed(builder.elements):
@@ -126,6 +126,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
+            self._end(("title",), ())
             return
         if tag in BLOCKS:
             self._end(("p",), ("td", "th", "button"))
@@ -142,7 +143,9 @@ class _TreeBuilder(HTMLParser):
             self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        self._end(("title" if tag == "head" else tag,), ())
+        self._end((tag,), ())
+        if tag in ("br", "p"):
+            self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].furniture:
