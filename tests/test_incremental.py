@@ -156,11 +156,13 @@ def test_retraining_equals_training_anew_and_repeating_it_writes_nothing(spark,
     assert data_files(tmp_path / "models") == written
 
 
-def test_only_the_nodes_with_new_requests_are_refitted(spark, data_dir):
-    result, expected = loads.retrain_changed_nodes(spark, data_dir).toArrow(), run_sql(loads.NODE_CHANGES_SQL, data_dir)
+def test_only_the_nodes_with_new_requests_are_refitted(spark, any_data_dir, data_dir):
+    result = loads.retrain_changed_nodes(spark, any_data_dir).toArrow()
+    expected = run_sql(loads.NODE_CHANGES_SQL, any_data_dir)
     assert_same_table(result.drop_columns(["old_rmse", "rmse"]), expected.drop_columns("sd"))
     nodes = result.to_pandas().merge(expected.to_pandas())
     kept, refitted = nodes[nodes.action == "kept"], nodes[nodes.action == "refitted"]
     np.testing.assert_array_equal(kept.rmse, kept.old_rmse)
-    assert len(kept) and (refitted.rmse != refitted.old_rmse).mean() > 0.9
+    if any_data_dir == data_dir:
+        assert len(kept) and (refitted.rmse != refitted.old_rmse).mean() > 0.9
     assert ((nodes.rmse <= 1.05 * nodes.sd) == (nodes.action != "insufficient_history")).all()
