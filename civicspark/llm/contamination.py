@@ -8,6 +8,9 @@ Items are partitioned by size, in powers of two, and each partition is tuned to
 That item may lack only so many shingles, so a signature that is longer by ``SURE_HITS`` is hit at least that often by
 any document that contains one of the partition's items. No such pair is missed. A document is sketched by its hashes up
 to the largest one in any signature, and the candidates are verified on the shingles themselves.
+
+Shingles and texts pass a bit filter of fixed size before each join. So only likely matches are shuffled, even where
+the benchmark is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ SURE_HITS = 3
 
 # A shingle of more items than this is stock phrasing, and enters a signature only for want of others.
 _STOCK_ITEMS = 8
+_FILTER_WORD_BITS = 21
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -73,8 +77,9 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, min_containment: f
     texts = keyed_texts(docs)
     candidates = materialize(_candidates(_shingles(texts, words), materialize(_signatures(item_shingles, needed))))
 
-    suspects = join_null_safe(texts, small_side(candidates.select(*DOCUMENT_KEY)), DOCUMENT_KEY, "left_semi")
-    present = _shingles(suspects, words).join(small_side(item_shingles.select("hash")), "hash", "left_semi")
+    likely = _possibly_among(texts, candidates, "text_hash")
+    suspects = join_null_safe(likely, small_side(candidates.select(*DOCUMENT_KEY)), DOCUMENT_KEY, "left_semi")
+    present = _possibly_among(_shingles(suspects, words), item_shingles, "hash")
     wanted = candidates.join(small_side(item_shingles), "item")
     return (
         join_null_safe(wanted, present.distinct(), [*DOCUMENT_KEY, *words], "left_semi")
@@ -104,7 +109,8 @@ def _candidates(doc_shingles: DataFrame, signatures: DataFrame) -> DataFrame:
     ceiling = signatures.agg(F.max("hash")).first()[0]
     sketches = doc_shingles.select(*DOCUMENT_KEY, "hash").where(F.col("hash") <= F.lit(ceiling))
     return (
-        sketches.join(small_side(signatures), "hash")
+        _possibly_among(sketches, signatures, "hash")
+        .join(small_side(signatures), "hash")
         .groupBy(*DOCUMENT_KEY, "item", "min_hits")
         .agg(F.count_distinct("slot").alias("hits"))
         .where("hits >= min_hits")
@@ -112,6 +118,18 @@ def _candidates(doc_shingles: DataFrame, signatures: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_among(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """All rows whose column ``hashed`` occurs in ``wanted``, and few others.
+
+    The filter has at most 2^21 words of 64 bits, whatever the size of ``wanted``, so it is safe to broadcast.
+    """
+    word_no = F.expr(f"{hashed} & {2**_FILTER_WORD_BITS - 1}")
+    bit = f"shiftleft(1L, int(shiftright({hashed}, {_FILTER_WORD_BITS}) & 63))"
+    bit_filter = wanted.groupBy(word_no.alias("word_no")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    probed = rows.withColumn("word_no", word_no).join(F.broadcast(bit_filter), "word_no")
+    return probed.where(f"bits & {bit} != 0").drop("word_no", "bits")
+
+
 def _shingles(texts: DataFrame, words: list[str]) -> DataFrame:
     """In place of ``text``, one row per shingle with its words in the columns ``words``, and their ``hash``."""
     others = [name for name in texts.columns if name != "text"]
