@@ -47,7 +47,7 @@ LEARNING_RATES = (0.01, 0.1)
 TREE_COUNTS = (50, 100)
 
 FEWEST_WEEKS = N_FOLDS + 2
-FITS_PER_TASK = 2000
+FITS_PER_TASK = 1000
 
 FOREST = pa.struct(
     {"base": pa.float64(), "n_trees": pa.int32(), "feature": pa.list_(pa.int8()), "value": pa.list_(pa.float32())}

@@ -31,7 +31,8 @@ _SHARES_PER_TASK = 8
 
 def node_histories(series: DataFrame, *, lagged: bool = False) -> DataFrame:
     """Pack each node's series into one stored row. With ``lagged``, its weeks also carry their ``lag_mean``."""
-    weeks = with_lag_mean(series) if lagged else series
+    # Packing before the shuffle would shrink nothing.
+    weeks = with_lag_mean(series) if lagged else series.repartition(*NODE)
     values = [name for name in weeks.columns if name not in (*NODE, "ds")]
     packed = F.sort_array(F.collect_list(F.struct("ds", *values))).alias("weeks")
     return materialize(weeks.groupBy(*NODE).agg(F.expr("count(*) AS n_weeks"), packed))
@@ -95,20 +96,22 @@ def attach_histories(models: DataFrame, histories: DataFrame) -> DataFrame:
     A crowded node's models are dealt into shares several times smaller than a task. A history is shuffled once per
     share of its node, which for all but crowded nodes is once.
     """
-    n_models = models.count()
+    own, copies = models.selectExpr("*", NODE_KEY).drop(*LEAF), histories.selectExpr("*", NODE_KEY)
+    sizes = own.groupBy("node").count()
+    n_models, most = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").collect()[0]
     tasks = compute_partitions(models.sparkSession, n_models / MODELS_PER_TASK)
-    share = 1 + n_models // (_SHARES_PER_TASK * tasks)
-    keyed = models.selectExpr("*", NODE_KEY).drop(*LEAF)
-    # Fewer nodes than there are shares can have more than a share each.
-    crowded = keyed.groupBy("node").agg(F.expr(f"int(ceil(count(*) / {share})) AS n_shares")).where("n_shares > 1")
-
-    def dealt(rows: DataFrame, share_no: str) -> DataFrame:
-        numbered = rows.join(F.broadcast(crowded), "node", "left").selectExpr(*rows.columns, f"{share_no} AS share_no")
-        return numbered.repartition(tasks, "node", "share_no")
-
-    own = dealt(keyed, "pmod(hash(model_id), nvl(n_shares, 1))")
-    copies = dealt(histories.selectExpr("*", NODE_KEY), "explode(sequence(0, nvl(n_shares, 1) - 1))")
-    return own.join(copies.hint("merge"), ["node", "share_no"]).drop("node", "share_no")
+    share, keys = 1 + n_models // (_SHARES_PER_TASK * tasks), ["node"]
+    if most > share:
+        # Fewer nodes than there are shares can have more than a share each.
+        crowded = F.broadcast(sizes.where(f"count > {share}").selectExpr("node", f"ceil(count / {share}) AS n_shares"))
+
+        def dealt(rows: DataFrame, share_no: str) -> DataFrame:
+            return rows.join(crowded, "node", "left").selectExpr(*rows.columns, f"{share_no} AS share_no")
+
+        own = dealt(own, "pmod(hash(model_id), nvl(n_shares, 1))")
+        copies = dealt(copies, "explode(sequence(0, nvl(n_shares, 1) - 1))")
+        keys.append("share_no")
+    return own.repartition(tasks, *keys).join(copies.repartition(tasks, *keys).hint("merge"), keys).drop(*keys)
 
 
 def weighted_mean(weeks: str, value: str, weight: str = "1") -> str:

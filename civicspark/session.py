@@ -84,11 +84,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def compute_partitions(spark: SparkSession, work: float) -> int:
-    """How many tasks a stage gets that has ``work`` times what suits one task: that many, but one per core at least.
+    """How many tasks a stage gets that has ``work`` times what suits one task: that many, in whole waves of cores.
 
     Adaptive execution sizes tasks by their input's bytes, and would put all model fits of a small table on one core.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(work / cores))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

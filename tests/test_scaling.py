@@ -123,7 +123,8 @@ def test_tuning_grows_in_tasks_and_moves_no_history_per_fit(spark, monkeypatch,
         nodes = family.histories(series_of(spark, **{str(n): range(8) for n in range(n_nodes)}))
         family.tune(nodes).explain("formatted")
         exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", capsys.readouterr().out)
-        assert all(f"{n_nodes})" in partitioning for _, partitioning in exchanges)
+        (tasks,) = {int(re.search(r"(\d+)\), ", partitioning)[1]) for _, partitioning in exchanges}
+        assert n_nodes <= tasks < n_nodes + spark.sparkContext.defaultParallelism
         assert sorted(("weeks#" in columns, "_yhat#" in columns) for columns, _ in exchanges) == [
             (False, True),
             *[(True, False)] * 2,
