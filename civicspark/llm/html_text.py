@@ -25,8 +25,10 @@ from civicspark.llm.rows import whole_text
 MIN_REGION_SHARE = 0.25
 # The density sum of the container that sets text under a headline counts this many times, so that a short story wins.
 HEADLINE_WEIGHT = 4
-# A container of several links that make up this share of its text is a menu, also within the main content.
-MENU_LINK_SHARE = 0.8
+# And this many times more if that container declares itself as the article.
+ARTICLE_WEIGHT = 8
+# A box with a menu is a sidebar if links make up this share of its text.
+SIDEBAR_LINK_SHARE = 0.2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def main_text(html: str) -> str:
         if inner.has_title:
             break
         for child in outer.children:
-            if child is inner or not child.chars:
+            if child is inner or not child.chars or _is_sidebar(child):
                 continue
             is_prose = child.tag not in CONTAINERS and not child.has_blocks
             if child.has_title and not child.links or is_prose and outer.has_title and outer is not body:
@@ -89,6 +91,7 @@ def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Elem
     """Each element's density and density sum, and the container of the largest sum in its subtree, if it has one."""
     share = elements[0].link_chars / max(elements[0].chars, 1)
     density, sums, densest = {}, {}, {}
+    stories = _stories(elements)
     for element in reversed(elements):
         density[element] = composite_density(element.chars, element.tags, element.link_chars, element.links, share)
         # The text that stands between the child blocks counts as one more block.
@@ -98,21 +101,37 @@ def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Elem
             chars, tags = chars - block.chars, tags - block.tags - 1
             link_chars, links = link_chars - block.link_chars, links - block.links
         sums[element] = sum(map(density.get, blocks)) + composite_density(chars, tags, link_chars, links, share)
-        if element.has_title and _heads_text(element):
-            sums[element] *= HEADLINE_WEIGHT
 
-        candidates = [element] if element.tag in CONTAINERS else []
-        candidates += [densest[child] for child in blocks if child in densest]
-        if candidates:
+        parts = [densest[child] for child in blocks if child in densest]
+        if element in stories:
+            # Wrappers around its paragraphs must not thin a story out.
+            whole = max(sums[element], sum(map(sums.get, parts)))
+            sums[element] = whole * HEADLINE_WEIGHT * (ARTICLE_WEIGHT if element.tag == "article" else 1)
+        if candidates := [element, *parts] if element.tag in CONTAINERS else parts:
             densest[element] = max(candidates, key=sums.get)
     return density, sums, densest
 
 
-def _heads_text(element: Element) -> bool:
-    """Whether a headline stands directly in an element, and so does most of its other text."""
-    headline = sum(child.chars for child in element.children if child.has_title and child.tag in ("h1", "header"))
-    nested = sum(child.chars for child in element.children if child.has_blocks and child.tag != "header")
-    return headline > 0 and 2 * (nested + element.link_chars) < element.chars - headline
+def _stories(elements: list[Element]) -> set[Element]:
+    """The elements in which a headline first meets other text, but for those that merely wrap the parts of a page."""
+    stories, heads = set(), set()
+    for element in reversed(elements):
+        if not element.has_title:
+            continue
+        titled = [child for child in element.children if child.has_title]
+        text = element.chars - sum(child.chars for child in titled if child in heads)
+        if not titled or not text or element.is_header:
+            heads.add(element)
+        elif not heads.isdisjoint(titled):
+            nested = sum(child.chars for child in element.children if child.has_blocks and child not in heads)
+            may_wrap = element.parent is None or element.has_frame and element.tag != "article"
+            if not may_wrap or 2 * (nested + element.link_chars) < text:
+                stories.add(element)
+    return stories
+
+
+def _is_sidebar(element: Element) -> bool:
+    return element.has_frame and not element.has_title and element.link_chars >= SIDEBAR_LINK_SHARE * element.chars
 
 
 def _joined(regions: list[Element]) -> str:
@@ -126,13 +145,8 @@ def _pieces(region: Element) -> Iterator[str]:
         node = pending.pop()
         if isinstance(node, str):
             yield node
-        elif not _is_menu(node):
+        elif not node.is_menu:
             gap = " " if node.tag in BLOCKS or node.tag == "br" else ""
             pending += [gap, *reversed(node.content), gap]
         else:
             yield " "
-
-
-def _is_menu(element: Element) -> bool:
-    lists_links = element.tag in CONTAINERS or element.tag in ("ul", "ol")
-    return lists_links and element.links > 1 and element.link_chars >= MENU_LINK_SHARE * element.chars

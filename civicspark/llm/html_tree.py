@@ -12,6 +12,7 @@ BLOCKS = CONTAINERS | frozenset(
     """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6
     header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
+_HEADINGS = ("h1", "h2", "h3")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, and those beyond which it doesn't look for them.
 _IMPLIED_ENDS = {
@@ -41,15 +42,21 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-social" say what an element goes with, not what it is.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _MAX_BYLINE_CHARS = 40
+# A list or box whose links make up this share of its text is a menu or an advert, also within the main content.
+_MENU_LINK_SHARE = 0.8
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Numbers of thousands of digits are refused by the decoder. Any of eight digits is beyond Unicode all the same.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """A node of the tree. The counts cover its subtree; ``tags`` leaves out the element itself."""
+    """A node of the tree. The counts cover its subtree; ``tags`` leaves out the element itself.
 
-    furniture = suspect = in_link = has_blocks = has_title = has_main = False
+    ``has_frame`` says that it holds a menu or a page's header or footer, and so is more than a story.
+    """
+
+    furniture = suspect = in_link = is_header = in_masthead = False
+    has_blocks = has_title = has_main = has_frame = False
     chars = link_chars = tags = links = 0
 
     def __init__(self, tag: str, parent: Element | None, position: int) -> None:
@@ -57,6 +64,14 @@ class Element:
         self.content: list[Element | str] = []
         self.children: list[Element] = []
 
+    @property
+    def is_menu(self) -> bool:
+        if self.links > 1:
+            may_be = self.tag in CONTAINERS or self.tag in ("ul", "ol")
+        else:
+            may_be = self.links == 1 and self.tag == "div" and not self.has_title
+        return may_be and self.link_chars >= _MENU_LINK_SHARE * self.chars
+
 
 def parse(html: str) -> list[Element]:
     """The elements that aren't furniture, in page order. The first is the body, which is always there."""
@@ -64,6 +79,8 @@ def parse(html: str) -> list[Element]:
     # The space flushes the last text. Closing the parser would also turn a cut-off tag or comment into text.
     builder.feed(_LONG_REFERENCE.sub(r"&#\1", html) + " ")
     body = builder.elements[0]
+    for headline in _headlines(builder.headings, "".join(builder.title)):
+        headline.has_title = True
 
     for element in reversed(builder.elements):
         element.chars += sum(len(text.strip()) for text in element.content if isinstance(text, str))
@@ -72,8 +89,11 @@ def parse(html: str) -> list[Element]:
             # A form or a telling name may also stand on a wrapper of the story.
             is_story = element.has_title and (element.tag == "article" or 5 * element.chars > builder.chars)
             element.furniture |= not (is_story or element.has_main)
+        is_masthead = element.is_header and element.in_masthead
+        element.furniture |= is_masthead and (element.parent is body or element.has_frame or not element.has_title)
         if element.furniture:
             element.content = []
+            element.parent.has_frame |= is_masthead or element.has_frame or element.tag in ("nav", "footer")
         elif parent := element.parent:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
@@ -82,6 +102,7 @@ def parse(html: str) -> list[Element]:
             parent.has_blocks |= element.has_blocks or element.tag in BLOCKS
             parent.has_title |= element.has_title
             parent.has_main |= element.has_main
+            parent.has_frame |= element.has_frame or element.links > 1 and element.is_menu
 
     kept = [body]
     for element in builder.elements[1:]:
@@ -92,6 +113,18 @@ def parse(html: str) -> list[Element]:
     return kept
 
 
+def _headlines(headings: dict[Element, list[str]], title: str) -> list[Element]:
+    """The heading that makes up most of the page's title, unless an ``h1`` follows it. Otherwise every ``h1``."""
+    first_rank = [heading for heading in headings if heading.tag == "h1" and not heading.in_masthead]
+    title = " ".join(title.split())
+    for heading, pieces in headings.items():
+        text = " ".join("".join(pieces).split())
+        is_last = not first_rank or heading.position >= first_rank[-1].position
+        if is_last and 2 * len(text) > len(title) and text in title:
+            return [heading]
+    return first_rank
+
+
 def _is_thread(element: Element) -> bool:
     """Whether an element is mostly a series of boxes that each open with a byline, as readers' comments are."""
     if not element.has_blocks or element.parent is None:
@@ -104,7 +137,7 @@ def _is_post(box: Element) -> bool:
     parts = _filled_children(box)
     if box.tag not in ("article", "div", "li", "section") or len(parts) < 2:
         return False
-    may_be_prose = parts[0].tag in ("h1", "h2", "h3") or parts[0].tag in ("h4", "p") and not parts[0].links
+    may_be_prose = parts[0].tag in _HEADINGS or parts[0].tag in ("h4", "p") and not parts[0].links
     return parts[0].chars <= _MAX_BYLINE_CHARS and not may_be_prose
 
 
@@ -121,6 +154,8 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.elements = [Element("body", None, 0)]
         self.chars = 0
+        self.title: list[str] = []
+        self.headings: dict[Element, list[str]] = defaultdict(list)
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -148,9 +183,14 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].furniture:
-            self._open[-1].content.append(data)
+        element = self._open[-1]
+        if not element.furniture:
+            element.content.append(data)
             self.chars += len(data.strip())
+            if depth := self._innermost(_HEADINGS):
+                self.headings[self._open[depth]].append(data)
+        elif element.tag == "title" and not element.parent.furniture:
+            self.title.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """HTML takes ``<![ ... >`` for a comment, where the base class raises on unknown keywords."""
@@ -160,10 +200,10 @@ class _TreeBuilder(HTMLParser):
         tag = element.tag
         element.links = int(tag == "a" and "href" in attrs)
         element.in_link = element.parent.in_link or bool(element.links)
-        element.has_title, element.has_main = tag == "h1", tag == "main" or attrs.get("role") == "main"
+        element.has_main = tag == "main" or attrs.get("role") == "main"
         element.furniture = element.parent.furniture or tag in _FURNITURE_TAGS
         element.suspect = tag == "form"
-        is_header = tag == "header"
+        element.is_header = tag == "header"
         if attrs:
             hidden = "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style", "")) is not None
             element.furniture |= hidden or attrs.get("role", "").lower() in _FURNITURE_ROLES
@@ -171,9 +211,10 @@ class _TreeBuilder(HTMLParser):
             words = {word.lower() for word in _NAME_WORD.findall(names)}
             in_code = self._depths["pre"] or self._depths["code"]
             element.suspect |= not in_code and not words.isdisjoint(_FURNITURE_WORDS)
-            is_header |= "header" in words and tag in CONTAINERS
-        # The header of an article holds its title; that of the page is furniture.
-        element.furniture |= is_header and not (self._depths["article"] or self._depths["main"])
+            element.is_header |= "header" in words and tag in CONTAINERS
+        # A header outside any article is taken for the page's, unless it turns out to hold the headline.
+        in_story = self._depths["article"] or self._depths["main"]
+        element.in_masthead = element.parent.in_masthead or element.is_header and not in_story
 
     def _end(self, tags: tuple[str, ...], barriers: tuple[str, ...]) -> None:
         """End the innermost open element among ``tags`` and all within it, unless one of ``barriers`` lies between."""
