@@ -90,11 +90,17 @@ def conversation_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and passages that occurred earlier in the corpus, and where they stood."""
+    """Every document without the stretches of 32 or more words that occurred earlier, and where they stood."""
     cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_removed_words", "n_removed_chars", "removed_spans", "text")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without any line that occurred earlier, however short, which also strips boilerplate."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_words=1, within_lines=False)
+    return cleaned.select("doc_id", "n_removed_words", "n_removed_chars", "removed_spans", "text")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the strong findings, and all findings as ``kind:start:end``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -180,6 +186,15 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
 FROM texts LEFT JOIN repeats USING (doc_id)
 """
 
+REPEATED_LINE_WORDS_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(lines, 1) AS place,
+        regexp_extract_all(lower(unnest(lines)), '[^\x20\x09-\x0D]+') AS words
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY words ORDER BY doc_id, place) AS occurrence FROM lines)
+SELECT doc_id, sum(IF(occurrence > 1, len(words), 0))::BIGINT AS n_removed_words FROM ranked GROUP BY doc_id
+"""
+
 SHINGLE_CONTAINMENT_SQL = rf"""
 WITH texts AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
