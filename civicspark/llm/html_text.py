@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civicspark.llm.batches import with_computed
-from civicspark.llm.html_tree import BLOCKS, CONTAINERS, Element, parse
+from civicspark.llm.html_tree import BLOCKS, CONTAINERS, MAX_BYLINE_CHARS, Element, parse
 from civicspark.llm.rows import whole_text
 
 # A region beside the densest one needs this share of its density sum. Lone notices and teasers stay below.
@@ -62,6 +62,7 @@ def main_text(html: str) -> str:
     regions = [path[0]]
     for inner, outer in pairwise(path):
         if inner.has_title:
+            regions += _other_sections(inner) or [box for box in _after_lead(inner) if density[box] >= threshold]
             break
         for child in outer.children:
             if child is inner or not child.chars or _is_sidebar(child):
@@ -130,6 +131,28 @@ def _stories(elements: list[Element]) -> set[Element]:
     return stories
 
 
+def _other_sections(story: Element) -> list[Element]:
+    """The sections beside that of the headline, if they share a box of their own."""
+    box = story.parent
+    if story.tag != "section" or box.parent is None or box.has_frame and box.tag != "main":
+        return []
+    return [child for child in box.children if child.tag == "section" and child is not story and not _is_sidebar(child)]
+
+
+def _after_lead(story: Element) -> list[Element]:
+    """The boxes of paragraphs that directly follow a headline which has no more than a lead in its own box."""
+    texts = [child for child in story.children if child.chars > MAX_BYLINE_CHARS and not child.has_title]
+    if len(texts) > 1 or any(text.has_blocks for text in texts):
+        return []
+
+    def carries_on(box: Element) -> bool:
+        opening = next((child for child in box.children if child.chars), box)
+        return "p" in (box.tag, opening.tag) and not _is_sidebar(box)
+
+    following = (box for box in story.parent.children if box.position > story.position and box.chars)
+    return [*takewhile(carries_on, following)]
+
+
 def _is_sidebar(element: Element) -> bool:
     return element.has_frame and not element.has_title and element.link_chars >= SIDEBAR_LINK_SHARE * element.chars
 

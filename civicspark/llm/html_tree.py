@@ -41,7 +41,7 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-social" say what an element goes with, not what it is.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
-_MAX_BYLINE_CHARS = 40
+MAX_BYLINE_CHARS = 40
 # A list or box whose links make up this share of its text is a menu or an advert, also within the main content.
 _MENU_LINK_SHARE = 0.8
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -138,7 +138,7 @@ def _is_post(box: Element) -> bool:
     if box.tag not in ("article", "div", "li", "section") or len(parts) < 2:
         return False
     may_be_prose = parts[0].tag in _HEADINGS or parts[0].tag in ("h4", "p") and not parts[0].links
-    return parts[0].chars <= _MAX_BYLINE_CHARS and not may_be_prose
+    return parts[0].chars <= MAX_BYLINE_CHARS and not may_be_prose
 
 
 def _filled_children(element: Element) -> list[Element]:
