@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,6 +37,8 @@ _EMPTY_FILE = "part-00000-empty.parquet"
 _CSV_OUTPUT = "_normalized.parquet"
 # A different ending for other names keeps the outputs of "june" and "june.csv" apart.
 _OTHER_OUTPUT = ".normalized.parquet"
+# Object stores, unlike these, can't rename a folder.
+_RENAMING_SYSTEMS = ("local", "hdfs")
 
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _ENCODED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -96,15 +98,19 @@ class SourceStore:
 
         # A dynamic overwrite passes over the outputs that got no rows. They still have their old files, or none.
         outdated = f"file = earlier_file AND NOT (required AND file = '{_EMPTY_FILE}')"
-        passed_over = self._with_first_file(outputs).where(f"{outdated} OR required AND file IS NULL")
-        archive = f"{self.root}/{SUPERSEDED}/{uuid.uuid4().hex}"
-        for output in passed_over.hint("rebalance").toLocalIterator():
-            folder = _folder(output.zone, output.name)
-            if output.file:
-                files.make_folder(self.spark, f"{archive}/zone={output.zone}")
-                files.move(self.spark, f"{self.root}/{folder}", f"{archive}/{folder}")
-            if output.required:
-                files.write_bytes(self.spark, f"{self.root}/{folder}/{_EMPTY_FILE}", self._empty_file())
+        self._settle(self._with_first_file(outputs).where(f"{outdated} OR required AND file IS NULL"))
+
+    def _settle(self, passed_over: DataFrame) -> None:
+        """Have the executors archive or empty these outputs, however many there are."""
+        root, load, empty = files.qualify(self.spark, self.root), uuid.uuid4().hex, self._empty_file()
+
+        def settle(output: dict) -> Iterator[dict]:
+            folder = _folder(output["zone"], output["name"])
+            content = empty if output["required"] else None
+            supersede(*files.arrow_location(root), folder, output["file"], load, content)
+            yield output
+
+        for_each_row(passed_over.hint("rebalance"), settle, "name string").write.save(format="noop", mode="append")
 
     def _with_first_file(self, outputs: DataFrame) -> DataFrame:
         """Look into each output's folder for a ``file``. The one found before becomes ``earlier_file``."""
@@ -130,6 +136,28 @@ class SourceStore:
         return rows if "output_name" in rows.columns else rows.withColumn("output_name", output_name())
 
 
+def supersede(system: FileSystem, root: str, folder: str, old_file: str | None, load: str, empty: bytes | None) -> None:
+    """Archive an output that still holds ``old_file``, and put the ``empty`` file in its place if there is one.
+
+    A task that is lost at any point can repeat this: ``old_file`` moves last, and the new file appears whole.
+    """
+    output, archived = f"{root}/{folder}", f"{root}/{SUPERSEDED}/{load}/{folder}"
+    if old_file and system.get_file_info(f"{output}/{old_file}").is_file:
+        if system.type_name in _RENAMING_SYSTEMS:
+            system.create_dir(archived.rpartition("/")[0])
+            system.move(output, archived)
+        else:
+            system.create_dir(archived)
+            names = {entry.base_name for entry in system.get_file_info(FileSelector(output))}
+            for name in (*(names - {old_file}), old_file):
+                system.move(f"{output}/{name}", f"{archived}/{name}")
+    if empty:
+        system.create_dir(output)
+        with system.open_output_stream(hidden := f"{output}/.{uuid.uuid4().hex}") as file:
+            file.write(empty)
+        system.move(hidden, f"{output}/{_EMPTY_FILE}")
+
+
 def _folder(zone: str, name: str) -> str:
     encoded = _ENCODED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", name)
     return f"zone={zone}/output_name={encoded}"
