@@ -9,14 +9,22 @@ from tests.llm.corpus import ODD_ROWS, documents, library_encoding, prose, with_
 ITEM = prose("item", 20)
 
 
-@pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    path = tmp_path_factory.mktemp("corpus")
+def with_benchmark(spark, path):
     documents(spark, [(0, ITEM)]).toDF("item_id", "text").write.parquet(str(path / "benchmark.parquet"))
     return str(path)
 
 
-def test_every_stage_takes_effect(spark, folder, tmp_path):
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    return with_benchmark(spark, tmp_path_factory.mktemp("corpus"))
+
+
+@pytest.mark.parametrize("findings", ["broadcast", "shuffled"])
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, setting, findings):
+    if findings == "shuffled":
+        monkeypatch.setattr("civicspark.llm.rows._LOOKUP_BYTES", 0)
+        setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = with_benchmark(spark, tmp_path / "tables")
     # The token is made up for the test.
     clean, secret = prose("clean", 3000), f"{prose('secret', 30)} token = made-up-0001"
     rows = [(1, "too short"), (2, clean), (3, f"{clean} too"), (4, f"{prose(4, 90)} {ITEM}"), (5, secret)]
