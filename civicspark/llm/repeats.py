@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.functions.reuse import computed_once
 from civicspark.llm import batches
-from civicspark.llm.rows import DOCUMENT_KEY, keyed_texts, whole_text, with_findings
+from civicspark.llm.rows import DOCUMENT_KEY, as_lookup, keyed_texts, whole_text, with_findings
 from civicspark.operators.joins import join_null_safe
 from civicspark.session import scratch_folder
 from civicspark.sources.tables import store_table
@@ -50,15 +51,12 @@ def remove_repeats(docs: DataFrame, min_words: int = PIECE_WORDS, within_lines:
     Every row stays, if only with an empty text, which is also what a null text becomes. Null ids rank last. Rows of
     the same id tie and don't count as earlier than each other, so repeated rows get the same result.
     """
-    repeated = repeated_units(docs, within_lines)
-    per_document = repeated.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("first_word", "n_words")))
-    marked, units_name = with_findings(docs, per_document)
+    marked, runs_name = with_findings(docs, as_lookup(_runs(repeated_units(docs, within_lines), min_words)))
 
-    def compute(texts: pa.Array, units: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), units, strict=True)
-        return [*zip(*(_without(text, of_text.values, min_words) for text, of_text in rows), strict=True)]
+    def compute(texts: pa.Array, runs: pa.Array) -> list:
+        return [*zip(*map(_without, texts.to_pylist(), runs.to_pylist()), strict=True)]
 
-    return batches.with_computed(marked, compute, _RESULT_SCHEMA, whole_text(), F.col(units_name)).drop(units_name)
+    return batches.with_computed(marked, compute, _RESULT_SCHEMA, whole_text(), F.col(runs_name)).drop(runs_name)
 
 
 def repeated_units(docs: DataFrame, within_lines: bool = True) -> DataFrame:
@@ -135,24 +133,31 @@ def _sliding(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _without(text: str, units: pa.StructArray | None, min_words: int) -> tuple[str, list[tuple[int, int]], int, int]:
-    """One row of the result, for a text and its repeated units."""
-    runs = [] if units is None else [(first, end) for first, end in _runs(units) if end - first >= min_words]
+def _runs(units: DataFrame, min_words: int) -> DataFrame:
+    """Per document that has any, the ``runs`` of ``min_words`` or more that overlapping or adjoining units cover.
+
+    With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
+    """
+    bounds = F.struct(F.col("first_word").alias("first"), (F.col("first_word") + F.col("n_words")).alias("end"))
+    firsts = F.filter("firsts", lambda first, at: F.coalesce(first > F.get("ends", at - 1), F.lit(True)))
+    ends = F.filter("ends", lambda end, at: F.coalesce(F.get("firsts", at + 1) > end, F.lit(True)))
+    runs = F.arrays_zip(firsts.alias("first"), ends.alias("end"))
+    long_runs = F.filter(runs, lambda run: run["end"] - run["first"] >= min_words)
+    return (
+        units.groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set(bounds).alias("units"))
+        .withColumns({f"{side}s": computed_once(F.sort_array(f"units.{side}")) for side in ("first", "end")})
+        .select(*DOCUMENT_KEY, computed_once(long_runs).alias("runs"))
+        .where(F.size("runs") > 0)
+    )
+
+
+def _without(text: str, runs: list[dict[str, int]] | None) -> tuple[str, list[tuple[int, int]], int, int]:
+    """One row of the result, for a text and the ``first`` word and exclusive ``end`` of each run to cut."""
     if not runs:
         return text, [], 0, 0
     offsets = [*(word.start() for word in _WORD.finditer(text)), len(text)]
-    spans = [(offsets[first], offsets[end]) for first, end in runs]
+    spans = [(offsets[run["first"]], offsets[run["end"]]) for run in runs]
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-    return kept, spans, sum(end - first for first, end in runs), len(text) - len(kept)
-
-
-def _runs(units: pa.StructArray) -> list[list[int]]:
-    """The first and exclusive last word of each stretch that overlapping or adjoining units cover."""
-    runs: list[list[int]] = []
-    for first, length in sorted(zip(*(field.to_numpy().tolist() for field in units.flatten()), strict=True)):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], first + length)
-        else:
-            runs.append([first, first + length])
-    return runs
+    return kept, spans, sum(run["end"] - run["first"] for run in runs), len(text) - len(kept)
