@@ -4,16 +4,19 @@ Every line is normalised to its lower-case words and digested. Digests are group
 occurrence of the smallest id and offset stays, and the others are marked. Only digests and word positions are grouped,
 by partial aggregation, so a line that a third of all documents have costs no more than any other.
 
-A passage that was pasted into the middle of a line changes that line's digest. So there is a second kind of unit that
-goes the same way: pieces of ``PIECE_WORDS`` words, starting where the words themselves say (winnowing; Schleimer,
-Wilkerson and Aiken, 2003). Any repeated passage of more than 50 words holds a whole piece. Pieces cover it but for
-fewer than ``PIECE_STRIDE`` words at either end.
+A passage that was pasted into the middle of a line changes that line's digest. So every window of ``WINDOW_WORDS``
+words that occurred earlier is marked too, which covers a repeated passage from its first word to its last.
+
+Few windows need a digest of their own. A window's seed is the phrase in it that hashes lowest (winnowing; Schleimer,
+Wilkerson and Aiken, 2003), so equal windows have equal seeds. Neighbouring windows with one seed make up a piece. If
+all pieces of a seed are equal, their windows repeat just where the pieces do. Only the others are compared by window.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +32,21 @@ from civicspark.operators.joins import join_null_safe
 from civicspark.session import scratch_folder
 from civicspark.sources.tables import store_table
 
-PIECE_WORDS = 32
+WINDOW_WORDS = 32
+# The most windows in a piece. It bears on the cost only, not on what is found.
 PIECE_STRIDE = 20
 
 _WORD = re.compile(r"[^ \t-\r]+")
-_NO_PIECE = np.iinfo(np.uint64).max
-_UNITS_SCHEMA = "doc_id long, text_hash long, digest long, first_word int, n_words int, again boolean"
+_SEED_WORDS = WINDOW_WORDS - PIECE_STRIDE + 1
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_LINE, _PASSAGE = range(2)
+_UNITS_SCHEMA = "doc_id long, text_hash long, digest long, seed long, first_word int, n_words int, again boolean"
 _RESULT_SCHEMA = (
     "text string, removed_spans array<struct<start: long, end: long>>, n_removed_words long, n_removed_chars long"
 )
 
 
-def remove_repeats(docs: DataFrame, min_words: int = PIECE_WORDS, within_lines: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = WINDOW_WORDS, within_lines: bool = True) -> DataFrame:
     """Cut from each ``text`` what a document of smaller id, or the text itself, has said before.
 
     Adjoining repeats go together if they have ``min_words`` words, and take the white space after them along. Shorter
@@ -64,14 +70,25 @@ def repeated_units(docs: DataFrame, within_lines: bool = True) -> DataFrame:
 
     Digests have 64 bits, so among a trillion different units about one in twenty million is taken for another.
     """
+    texts = keyed_texts(docs)
+    units = _stored_units(texts, partial(_units, within_lines=within_lines))
+    if not within_lines:
+        return _all_but_first(units)
+    marked, pieces_name = with_findings(texts, as_lookup(_differing_pieces(units)))
+    pending = marked.withColumnRenamed(pieces_name, "pieces").where("pieces IS NOT NULL")
+    return _all_but_first(units).unionByName(_all_but_first(_stored_units(pending, _windows)))
+
 
+def _stored_units(texts: DataFrame, units_of: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
     def digested(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arriving:
             for part in batches.slices(batch["text"]):
-                yield _units(batch[part], within_lines)
+                yield from units_of(batch[part])
+
+    return store_table(texts.mapInArrow(digested, _UNITS_SCHEMA), scratch_folder(texts.sparkSession, "units"))
 
-    units = keyed_texts(docs).mapInArrow(digested, _UNITS_SCHEMA)
-    units = store_table(units, scratch_folder(docs.sparkSession, "units"))
+
+def _all_but_first(units: DataFrame) -> DataFrame:
     firsts = units.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
     return (
         join_null_safe(units, firsts, ["digest"])
@@ -80,28 +97,66 @@ def repeated_units(docs: DataFrame, within_lines: bool = True) -> DataFrame:
     )
 
 
-def _units(batch: pa.RecordBatch, within_lines: bool) -> pa.RecordBatch:
-    """The units of some documents. ``again`` marks one that its own document has had before."""
-    lines, line_docs = batches.split_lines(batch["text"])
+def _differing_pieces(units: DataFrame) -> DataFrame:
+    """Per document that has any, the ``pieces`` whose seed also stands in a piece of other words."""
+    pieces = units.where("seed IS NOT NULL")
+    seeds = pieces.groupBy("seed").agg((F.min("digest") != F.max("digest")).alias("differ")).where("differ")
+    return (
+        pieces.join(as_lookup(seeds.select("seed")), "seed", "semi")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_set(F.array("first_word", "n_words"))).alias("pieces"))
+    )
+
+
+def _units(batch: pa.RecordBatch, within_lines: bool) -> Iterator[pa.RecordBatch]:
+    """The lines of some documents and, with ``within_lines``, their pieces."""
+    words, word_lines, word_docs = _hashed_words(batch["text"])
+    starts = np.flatnonzero(np.diff(word_lines, prepend=-1))
+    yield _digested(batch, words, word_docs, _LINE, starts, np.diff(starts, append=len(words)))
+    if within_lines and len(words) >= WINDOW_WORDS:
+        yield _digested(batch, words, word_docs, _PASSAGE, *_pieces(words, word_docs))
+
+
+def _windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Every window in the ``pieces`` of some documents, which are pairs of a first word and a length, in order."""
+    words, _, word_docs = _hashed_words(batch["text"])
+    firsts, lengths = batch["pieces"].flatten().flatten().to_numpy().reshape(-1, 2).T
+    firsts = firsts + np.searchsorted(word_docs, pc.list_parent_indices(batch["pieces"]).to_numpy())
+    steps = np.arange(PIECE_STRIDE)
+    starts = (firsts[:, None] + steps)[steps + WINDOW_WORDS <= lengths[:, None]]
+    yield _digested(batch, words, word_docs, _PASSAGE, starts, np.full(len(starts), WINDOW_WORDS))
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word in lower case, and the positions of its line and of its text."""
+    lines, line_docs = batches.split_lines(texts)
     vocabulary, codes, word_lines = batches.split_words(lines)
     lowered = batches.as_bytes(pc.utf8_lower(vocabulary))
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), "<u8", len(lowered))[codes]
-    word_docs = line_docs[word_lines]
+    return words, word_lines, line_docs[word_lines]
 
-    starts = np.flatnonzero(np.diff(word_lines, prepend=-1))
-    lengths = np.diff(starts, append=len(words))
-    if within_lines:
-        pieces = np.setdiff1d(_piece_starts(words, word_docs), starts[lengths == PIECE_WORDS], assume_unique=True)
-        places = np.searchsorted(starts, pieces)
-        starts, lengths = np.insert(starts, places, pieces), np.insert(lengths, places, PIECE_WORDS)
 
+def _digested(
+    batch: pa.RecordBatch,
+    words: np.ndarray,
+    word_docs: np.ndarray,
+    kind: int,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    seeds: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """Rows for units of one ``kind``. ``again`` marks one that its own document has had before.
+
+    The kind is part of the digest, or a piece that is just a line would count as that line's repeat.
+    """
     content, bounds = words.tobytes(), zip((8 * starts).tolist(), (8 * (starts + lengths)).tolist(), strict=True)
-    digests = np.array([xxhash.xxh3_64_intdigest(content[start:end]) for start, end in bounds], np.uint64)
+    digests = np.array([xxhash.xxh3_64_intdigest(content[start:end], kind) for start, end in bounds], np.uint64)
     owners = word_docs[starts]
     return pa.record_batch(
         {
             **{name: batch[name].take(owners) for name in DOCUMENT_KEY},
             "digest": digests.view(np.int64),
+            "seed": pa.nulls(len(starts), pa.int64()) if seeds is None else seeds.view(np.int64),
             "first_word": (starts - np.searchsorted(word_docs, owners)).astype(np.int32),
             "n_words": lengths.astype(np.int32),
             "again": batches.seen_before(batches.pair_codes(owners, batches.value_codes(digests))),
@@ -109,27 +164,26 @@ def _units(batch: pa.RecordBatch, within_lines: bool) -> pa.RecordBatch:
     )
 
 
-def _piece_starts(words: np.ndarray, word_docs: np.ndarray) -> np.ndarray:
-    """The places whose score is the lowest of some ``PIECE_STRIDE`` places in a row.
+def _pieces(words: np.ndarray, word_docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, length and seed of each piece. Every window of a document belongs to exactly one."""
+    phrases = np.zeros(len(words) - _SEED_WORDS + 1, np.uint64)
+    for step in range(_SEED_WORDS):
+        phrases += words[step : step + len(phrases)]
+        phrases *= _MIXER
+    # With its place in the lower half of each score, the minimum tells where it stands, and ties go to the first.
+    scores = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64)
+    windows = np.flatnonzero(word_docs[: 1 - WINDOW_WORDS] == word_docs[WINDOW_WORDS - 1 :])
+    places = (_sliding_minimum(scores)[windows] & 0xFFFFFFFF).astype(np.int64)
+    opening = np.flatnonzero(np.diff(places, prepend=-1))
+    return windows[opening], np.diff(opening, append=len(windows)) + WINDOW_WORDS - 1, phrases[places[opening]]
 
-    A score depends only on the words of its piece, so equal passages are cut alike wherever they stand.
-    """
-    n_places = len(words) - PIECE_WORDS + 1
-    if n_places < 1:
-        return np.zeros(0, np.int64)
-    scores = words[:n_places] + 3 * words[1 : n_places + 1] + 5 * words[-n_places:]
-    scores[word_docs[:n_places] != word_docs[-n_places:]] = _NO_PIECE
-    margin = np.full(PIECE_STRIDE - 1, _NO_PIECE, np.uint64)
-    lowest = _sliding(np.minimum, np.concatenate([margin, scores, margin]))
-    return np.flatnonzero((_sliding(np.maximum, lowest) == scores) & (scores != _NO_PIECE))
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """The extreme of every ``PIECE_STRIDE`` values in a row."""
+
+def _sliding_minimum(values: np.ndarray) -> np.ndarray:
+    """The lowest of every ``PIECE_STRIDE`` values in a row."""
     width = 1
     while width < PIECE_STRIDE:
         step = min(width, PIECE_STRIDE - width)
-        values, width = extreme(values[:-step], values[step:]), width + step
+        values, width = np.minimum(values[:-step], values[step:]), width + step
     return values
 
 
