@@ -90,7 +90,10 @@ def conversation_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the stretches of 32 or more words that occurred earlier, and where they stood."""
+    """Every document without the stretches of 32 or more words that occurred earlier, and where they stood.
+
+    A document that holds nothing but repeats is emptied, however short.
+    """
     cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_removed_words", "n_removed_chars", "removed_spans", "text")
 

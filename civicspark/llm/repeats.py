@@ -40,7 +40,9 @@ _WORD = re.compile(r"[^ \t-\r]+")
 _SEED_WORDS = WINDOW_WORDS - PIECE_STRIDE + 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LINE, _PASSAGE = range(2)
-_UNITS_SCHEMA = "doc_id long, text_hash long, digest long, seed long, first_word int, n_words int, again boolean"
+_UNITS_SCHEMA = (
+    "doc_id long, text_hash long, digest long, seed long, first_word int, n_words int, ends_text boolean, again boolean"
+)
 _RESULT_SCHEMA = (
     "text string, removed_spans array<struct<start: long, end: long>>, n_removed_words long, n_removed_chars long"
 )
@@ -50,9 +52,9 @@ def remove_repeats(docs: DataFrame, min_words: int = WINDOW_WORDS, within_lines:
     """Cut from each ``text`` what a document of smaller id, or the text itself, has said before.
 
     Adjoining repeats go together if they have ``min_words`` words, and take the white space after them along. Shorter
-    ones stay, as short lines recur by chance; with ``min_words=1`` every repeated line goes. Without ``within_lines``
-    only whole lines are compared. Adds ``removed_spans``, in code points of the original text with exclusive ends,
-    ``n_removed_words`` and ``n_removed_chars``.
+    ones stay, as short lines recur by chance, unless they are the whole text; with ``min_words=1`` every repeated line
+    goes. Without ``within_lines`` only whole lines are compared. Adds ``removed_spans``, in code points of the original
+    text with exclusive ends, ``n_removed_words`` and ``n_removed_chars``.
 
     Every row stays, if only with an empty text, which is also what a null text becomes. Null ids rank last. Rows of
     the same id tie and don't count as earlier than each other, so repeated rows get the same result.
@@ -68,6 +70,8 @@ def remove_repeats(docs: DataFrame, min_words: int = WINDOW_WORDS, within_lines:
 def repeated_units(docs: DataFrame, within_lines: bool = True) -> DataFrame:
     """Every unit but the first of its digest: ``DOCUMENT_KEY``, ``first_word``, ``n_words`` and ``first_doc_id``.
 
+    ``ends_text`` marks a unit that holds its document's last word.
+
     Digests have 64 bits, so among a trillion different units about one in twenty million is taken for another.
     """
     texts = keyed_texts(docs)
@@ -93,7 +97,7 @@ def _all_but_first(units: DataFrame) -> DataFrame:
     return (
         join_null_safe(units, firsts, ["digest"])
         .where("again OR NOT doc_id <=> first_doc_id")
-        .select(*DOCUMENT_KEY, "first_word", "n_words", "first_doc_id")
+        .select(*DOCUMENT_KEY, "first_word", "n_words", "ends_text", "first_doc_id")
     )
 
 
@@ -159,6 +163,7 @@ def _digested(
             "seed": pa.nulls(len(starts), pa.int64()) if seeds is None else seeds.view(np.int64),
             "first_word": (starts - np.searchsorted(word_docs, owners)).astype(np.int32),
             "n_words": lengths.astype(np.int32),
+            "ends_text": starts + lengths == np.searchsorted(word_docs, owners, "right"),
             "again": batches.seen_before(batches.pair_codes(owners, batches.value_codes(digests))),
         }
     )
@@ -190,16 +195,17 @@ def _sliding_minimum(values: np.ndarray) -> np.ndarray:
 def _runs(units: DataFrame, min_words: int) -> DataFrame:
     """Per document that has any, the ``runs`` of ``min_words`` or more that overlapping or adjoining units cover.
 
-    With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
+    A run that is its whole document counts at any length. With starts and ends sorted apart, a gap lies wherever a
+    start exceeds the end before it.
     """
     bounds = F.struct(F.col("first_word").alias("first"), (F.col("first_word") + F.col("n_words")).alias("end"))
     firsts = F.filter("firsts", lambda first, at: F.coalesce(first > F.get("ends", at - 1), F.lit(True)))
     ends = F.filter("ends", lambda end, at: F.coalesce(F.get("firsts", at + 1) > end, F.lit(True)))
     runs = F.arrays_zip(firsts.alias("first"), ends.alias("end"))
-    long_runs = F.filter(runs, lambda run: run["end"] - run["first"] >= min_words)
+    long_runs = F.filter(runs, lambda run: run["end"] - run["first"] >= F.least(F.lit(min_words), "text_words"))
     return (
         units.groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set(bounds).alias("units"))
+        .agg(F.collect_set(bounds).alias("units"), F.max(F.when(F.col("ends_text"), bounds["end"])).alias("text_words"))
         .withColumns({f"{side}s": computed_once(F.sort_array(f"units.{side}")) for side in ("first", "end")})
         .select(*DOCUMENT_KEY, computed_once(long_runs).alias("runs"))
         .where(F.size("runs") > 0)
