@@ -2,7 +2,7 @@
 
 A credential has a secret and what it unlocks: an identifier or an endpoint. Some parts give themselves away and are
 always reported. Weak ones, such as a user name or a random-looking word, are reported only when the complementary part
-stands near them in the same paragraph.
+stands anywhere in the same paragraph.
 
 Texts are matched where they are read. Only kinds and offsets are shuffled, never the secrets.
 """
@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from civicspark.functions.reuse import computed_once
 from civicspark.llm.rows import DOCUMENT_KEY, as_lookup, keyed_texts, unused_name, with_findings
-from civicspark.session import materialize
 
-MAX_GAP = 300
 PLACEHOLDER = "[REDACTED]"
 
 
@@ -72,35 +70,26 @@ _SCOPE_END = Kind("blank_line", "scope", False, r"(\n[ \t\r]*\n)")
 _BLOCK_CHARS = 1024
 
 
-def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS, max_gap: int = MAX_GAP) -> DataFrame:
+def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """One row per finding in a whole ``text``: ``DOCUMENT_KEY``, ``kind``, ``role``, ``weak``, ``start`` and ``end``.
 
     Offsets are code points from 0, end exclusive. Matches are leftmost and don't overlap within a kind, and
-    ``kind_no`` is the kind's position in ``kinds``. A weak part needs a complementary one, weak or not, at most
-    ``max_gap`` characters away, with no blank line between, and is left out where a strong finding covers it anyway.
+    ``kind_no`` is the kind's position in ``kinds``. A weak part needs a complementary one, weak or not, before or after
+    it at any distance with no blank line between, and is left out where a strong finding covers it anyway.
     Null and empty texts have no findings, and repeated rows share theirs.
     """
-    parts = materialize(_parts(docs, kinds))
-    width = max(max_gap, 1)
-
-    def bins(margin: int) -> str:
-        return f"explode(sequence(greatest(start - {margin}, 0) DIV {width}, (end + {margin}) DIV {width})) AS bin"
-
-    # An interval join by bins: a part meets only those around it, however many its document has.
-    weak = parts.where("weak").selectExpr("*", bins(0))
-    around = parts.selectExpr("*", bins(max_gap))
-    around = around.toDF(*(f"other_{name}" for name in around.columns))
-    meets = " AND ".join(f"{name} <=> other_{name}" for name in (*DOCUMENT_KEY, "scope", "bin"))
-    gap = "greatest(start - other_end, other_start - end)"
-    completed = f"(role = 'secret') != (other_role = 'secret') AND {gap} BETWEEN 0 AND {max_gap}"
-    covered = "NOT other_weak AND other_start <= start AND end <= other_end"
-    linked = (
-        weak.join(around, F.expr(meets))
-        .groupBy(*parts.columns)
-        .agg(F.expr(f"bool_or({completed}) AND NOT bool_or({covered}) AS reported"))
-        .where("reported")
-    )
-    return parts.where("NOT weak").unionByName(linked.drop("reported")).drop("scope")
+    paragraph = Window.partitionBy(*DOCUMENT_KEY, "scope")
+    start, end, weak, is_secret = F.col("start"), F.col("end"), F.col("weak"), F.col("role") == "secret"
+
+    # The first end and the last start of a role tell if any of its parts lies clear of this one, so no pairs are made.
+    def beside(wanted: Column) -> Column:
+        first_end, last_start = F.min(F.when(wanted, end)), F.max(F.when(wanted, start))
+        return (first_end.over(paragraph) <= start) | (last_start.over(paragraph) >= end)
+
+    completed = F.when(is_secret, beside(~is_secret)).otherwise(beside(is_secret))
+    covered = F.max(F.when(~weak, end).otherwise(-1)).over(paragraph.orderBy("start")) >= end
+    judged = _parts(docs, kinds).withColumn("reported", ~weak | completed & ~covered)
+    return judged.where("reported").drop("reported", "scope")
 
 
 def secret_spans(findings: DataFrame) -> DataFrame:
@@ -117,11 +106,9 @@ def secret_spans(findings: DataFrame) -> DataFrame:
     )
 
 
-def redact_secrets(
-    docs: DataFrame, placeholder: str = PLACEHOLDER, kinds: Sequence[Kind] = KINDS, max_gap: int = MAX_GAP
-) -> DataFrame:
+def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """All rows and columns, with ``placeholder`` in the ``text`` for each run of findings. A null text stays null."""
-    marked, spans_name = with_findings(docs, as_lookup(secret_spans(find_secrets(docs, kinds, max_gap))))
+    marked, spans_name = with_findings(docs, as_lookup(secret_spans(find_secrets(docs, kinds))))
     blocks_name = unused_name(marked, "_blocks")
     spans, blocks = F.col(spans_name), F.col(blocks_name)
 

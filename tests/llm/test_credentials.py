@@ -38,7 +38,7 @@ def test_strong_findings_equal_a_plain_scan(spark, tmp_path, sample_texts):
     assert sorted(found, key=repr) == sorted(((doc_id, *plain_summary(text)) for doc_id, text in rows), key=repr)
 
 
-def test_weak_parts_need_their_complement_nearby(spark):
+def test_weak_parts_need_their_complement_in_the_paragraph(spark):
     cases = {
         f"just {KEY} here": [],
         "user: alice, host = db.example.test": [],
@@ -46,7 +46,7 @@ def test_weak_parts_need_their_complement_nearby(spark):
         f"😀 {ACCESS}\n{KEY}": [("access", ACCESS), ("random_word", KEY)],
         f"{ACCESS}\n \n{KEY}": [("access", ACCESS)],
         f"{KEY}{' ' * 300}{ACCESS}": [("random_word", KEY), ("access", ACCESS)],
-        f"{KEY}{' ' * 301}{ACCESS}": [("access", ACCESS)],
+        f"{KEY}{' ' * 301}{ACCESS}": [("random_word", KEY), ("access", ACCESS)],
         "login=alice pwd='ab!3'": [("account", "alice"), ("passphrase", "ab!3")],
         "user: bob password: made-up-1": [("account", "bob"), ("assign", "made-up-1")],
         "mysql://bob:x1@db.example.test:3306/a": [
@@ -64,6 +64,18 @@ def test_weak_parts_need_their_complement_nearby(spark):
     assert found == cases
 
 
+def test_a_weak_secret_is_redacted_at_any_distance_within_its_paragraph(spark):
+    far = " and so on\n" * 2000
+    cases = {
+        f"{ACCESS}{far}{KEY}": f"*{far}*",
+        f"pwd=ab!3{far}host=db.example.test": f"pwd=*{far}host=*",
+        f"{ACCESS}{far}\n{KEY}": f"*{far}\n{KEY}",
+        f"user={'MadeUp00' * 5}": f"user={'MadeUp00' * 5}",
+    }
+    redacted = credentials.redact_secrets(documents(spark, enumerate(cases)), "*")
+    assert column_of(redacted, "text", by="doc_id") == list(cases.values())
+
+
 def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
     cases = {
         None: None,
