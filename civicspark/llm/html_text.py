@@ -54,15 +54,16 @@ def main_text(html: str) -> str:
     path = [densest[body]]
     while path[-1] is not body:
         path.append(path[-1].parent)
-    # An article's densest part stands for all of it, and what lies outside is no part of it.
-    if article := next((element for element in path if element.tag == "article"), None):
-        return _joined([article])
-
     threshold, least_sum = min(density[element] for element in path), MIN_REGION_SHARE * sums[path[0]]
+    story = next((element for element in path if element.has_title), body)
+    # An article's densest part stands for all of it, so the search for other regions starts from there.
+    path = path[next((step for step, element in enumerate(path) if element.tag == "article"), 0) :]
+
     regions = [path[0]]
     for inner, outer in pairwise(path):
         if inner.has_title:
-            regions += _other_sections(inner) or [box for box in _after_lead(inner) if density[box] >= threshold]
+            boxes = _other_articles(inner) + (_after_lead(inner) if _is_lead(story) and _is_lead(inner) else [])
+            regions += _other_sections(inner) or {box for box in boxes if density[box] >= threshold}
             break
         for child in outer.children:
             if child is inner or not child.chars or _is_sidebar(child):
@@ -139,17 +140,45 @@ def _other_sections(story: Element) -> list[Element]:
     return [child for child in box.children if child.tag == "section" and child is not story and not _is_sidebar(child)]
 
 
-def _after_lead(story: Element) -> list[Element]:
-    """The boxes of paragraphs that directly follow a headline which has no more than a lead in its own box."""
-    texts = [child for child in story.children if child.chars > MAX_BYLINE_CHARS and not child.has_title]
-    if len(texts) > 1 or any(text.has_blocks for text in texts):
+def _other_articles(story: Element) -> list[Element]:
+    """The articles beside that of the headline, but for teasers, which open with a link."""
+    if story.tag != "article":
         return []
 
+    def carries_on(box: Element) -> bool:
+        opening = [box]
+        while child := next((child for child in opening[-1].children if child.chars), None):
+            opening.append(child)
+        is_article = any(part.tag == "article" and part.chars == box.chars for part in opening)
+        is_teaser = any(part.tag in BLOCKS and part.link_chars == part.chars for part in opening)
+        return is_article and not is_teaser and not _is_sidebar(box)
+
+    own = _with_wrappers(story)
+    return [box for box in own.parent.children if box is not own and carries_on(box)]
+
+
+def _with_wrappers(story: Element) -> Element:
+    """The outermost box that holds nothing but an article, short of the page's main part. Any other story as it is."""
+    box = story
+    while story.tag == "article" and box.parent.parent and not box.parent.has_main and box.parent.chars == box.chars:
+        box = box.parent
+    return box
+
+
+def _is_lead(story: Element) -> bool:
+    """Whether a headline has no more than a lead in its own box."""
+    texts = [child for child in story.children if child.chars > MAX_BYLINE_CHARS and not child.has_title]
+    return len(texts) <= 1 and not any(text.has_blocks for text in texts)
+
+
+def _after_lead(story: Element) -> list[Element]:
+    """The boxes of paragraphs that directly follow that of a headline and its lead."""
+
     def carries_on(box: Element) -> bool:
         opening = next((child for child in box.children if child.chars), box)
         return "p" in (box.tag, opening.tag) and not _is_sidebar(box)
 
-    following = (box for box in story.parent.children if box.position > story.position and box.chars)
+    following = (box for box in _with_wrappers(story).parent.children if box.position > story.position and box.chars)
     return [*takewhile(carries_on, following)]
 
 
