@@ -77,6 +77,8 @@ def find_secrets(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     ``kind_no`` is the kind's position in ``kinds``. A weak part needs a complementary one, weak or not, before or after
     it at any distance with no blank line between, and is left out where a strong finding covers it anyway.
     Null and empty texts have no findings, and repeated rows share theirs.
+
+    ``start`` is that of the part itself. ``match_start`` is that of its whole match, such as an assignment's name.
     """
     paragraph = Window.partitionBy(*DOCUMENT_KEY, "scope")
     start, end, weak, is_secret = F.col("start"), F.col("end"), F.col("weak"), F.col("role") == "secret"
@@ -164,13 +166,14 @@ def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
             of_kind("weak").alias("weak"),
             (F.col("end") - F.col("chars")).alias("start"),
             "end",
+            (F.col("end") - F.col("match_chars")).alias("match_start"),
             "scope",
         )
     )
 
 
 def _matches(kind: Kind, number: int) -> Column:
-    """Per match, the part's length and how far its end lies beyond that of the match before.
+    """Per match, its length, the part's length and how far its end lies beyond that of the match before.
 
     No built-in function gives the offsets of all matches, but splitting gives the gaps between them.
     """
@@ -182,8 +185,13 @@ def _matches(kind: Kind, number: int) -> Column:
     )
 
     def measured(piece: Column) -> Column:
-        advance, chars = F.length(piece["gap"]) + F.length(piece["match"]), F.length(piece["part"])
-        return F.struct(F.lit(number).alias("kind_no"), advance.alias("advance"), chars.alias("chars"))
+        match_chars, chars = F.length(piece["match"]), F.length(piece["part"])
+        return F.struct(
+            F.lit(number).alias("kind_no"),
+            (F.length(piece["gap"]) + match_chars).alias("advance"),
+            match_chars.alias("match_chars"),
+            chars.alias("chars"),
+        )
 
     matched = F.filter(pieces, lambda piece: piece["match"].isNotNull())
     has_clue = reduce(operator.or_, map(F.col("text").contains, kind.clues), F.lit(not kind.clues))

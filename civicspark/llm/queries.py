@@ -105,9 +105,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the strong findings, and all findings as ``kind:start:end``."""
+    """Per document: counts and a digest of the strong findings, and all findings as ``kind:start:end``.
+
+    A strong finding spans its whole match, so an assignment starts at its name. A weak one spans only the part.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    span = F.struct("start", "kind_no", "kind", "weak", F.concat_ws(":", "kind", "start", "end").alias("label"))
+    start = F.when(F.col("weak"), F.col("start")).otherwise(F.col("match_start"))
+    label = F.concat_ws(":", "kind", start, "end")
+    span = F.struct(start.alias("start"), "kind_no", "kind", "weak", label.alias("label"))
     found = credentials.find_secrets(docs).groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list(span)).alias("found"))
     spans = F.coalesce("found", F.array())
     strong = F.filter(spans, lambda span: ~span["weak"])

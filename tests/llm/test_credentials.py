@@ -18,7 +18,7 @@ STRONG = [
 
 def plain_summary(text):
     found = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, min_chars) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_chars
@@ -38,6 +38,17 @@ def test_strong_findings_equal_a_plain_scan(spark, tmp_path, sample_texts):
     assert sorted(found, key=repr) == sorted(((doc_id, *plain_summary(text)) for doc_id, text in rows), key=repr)
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}"'), (2, "user=bob password: made-up-1")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_findings(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == [
+        (1, sha256(b"assign:2:35,hex:11:35").hexdigest(), "assign:2:35,hex:11:35"),
+        (2, sha256(b"assign:9:28").hexdigest(), "account:5:8,assign:9:28"),
+    ]
+    redacted = credentials.redact_secrets(docs, "*")
+    assert column_of(redacted, "text", by="doc_id") == ['😀 Token = "*"', "user=* password: *"]
+
+
 def test_weak_parts_need_their_complement_in_the_paragraph(spark):
     cases = {
         f"just {KEY} here": [],
