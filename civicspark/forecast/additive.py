score_saved_models: pack each history in the task that scores it

Symptom: score_saved_models and evaluate_saved_models each shuffled 60 MB to apply 16,000 models to 597,459 weekly counts.
Evidence: The series moved three times: 24 MB to be summed, 23 MB to be packed into histories and, after a checkpoint, 11 MB to meet the models.
Fix: The models are shared out first and the weekly sums go straight to their tasks, where they are packed and joined without a checkpoint or a further shuffle; a node with many models is still spread over tasks.
Effect: at 1 GB of input CPU 367 -> 332 s, shuffle 0.63 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1178 -> 935 s, shuffle 3.88 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 429 -> 346 s, shuffle 0.63 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -19,6 +19,7 @@ from civicspark.forecast.histories import (
     NODE_KEY,
     TEST_WEEKS,
     TRAINING_WEEKS,
+    Shares,
     array_rmse,
     attach_histories,
     each_week,
@@ -70,9 +71,9 @@ _ROUNDING_NOISE = 1 / 12
 _MIN_NOISE = 1e-8
 
 
-def histories(series: DataFrame) -> DataFrame:
-    """The form in which this family takes its series."""
-    return node_histories(series)
+def histories(series: DataFrame, shares: Shares | None = None) -> DataFrame:
+    """The form in which this family takes its series: stored, or packed for one use in the ``shares`` of its models."""
+    return node_histories(series, shares=shares)
 
 
 def inputs_of(models: DataFrame) -> tuple[str, ...]:
@@ -113,15 +114,18 @@ def backtest(nodes: DataFrame, flexibility: float = FLEXIBILITY) -> DataFrame:
     return predict_weeks(fitted.repartition(tasks, *NODE), [*NODE, "fold"])
 
 
-def predict(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Apply each usable stored model to the weeks of its node, carrying along the model's ``keep`` columns."""
+def predict(models: DataFrame, nodes: DataFrame, keep: Sequence[str] = (), shares: Shares | None = None) -> DataFrame:
+    """Apply each usable stored model to the weeks of its node, carrying along the model's ``keep`` columns.
+
+    ``shares`` are those that the histories were packed in, if any.
+    """
     usable = usable_models(models).select("model_id", *LEAF, *MODEL_COLUMNS, *keep)
-    return predict_weeks(attach_histories(usable, nodes), ["model_id", *NODE, *keep])
+    return predict_weeks(attach_histories(usable, nodes, shares), ["model_id", *NODE, *keep])
 
 
-def score(models: DataFrame, nodes: DataFrame) -> DataFrame:
+def score(models: DataFrame, nodes: DataFrame, shares: Shares | None = None) -> DataFrame:
     """Each model with its node's history and ``all_yhat`` for its weeks, or else a ``skip_reason``."""
-    rows = attach_histories(_without_gaps(models).select("model_id", *LEAF, *MODEL_COLUMNS), nodes)
+    rows = attach_histories(_without_gaps(models).select("model_id", *LEAF, *MODEL_COLUMNS), nodes, shares)
     judged = rows.withColumn("skip_reason", F.expr(f"IF({_IS_FITTED}, NULL, 'no fit')"))
     return judged.withColumn("all_yhat", computed_once(F.expr(_predictions("weeks"))))
 

@@ -6,12 +6,14 @@ few thousand entries. Weeks that have ``n_cells`` stand for that many leaves, an
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from civicspark.operators.hierarchy import LEAF, MIN_WEEKS, NODE
+from civicspark.operators.hierarchy import LEAF, MIN_WEEKS, NODE, node_level
 from civicspark.operators.series import with_lag_mean
 from civicspark.operators.splits import N_FOLDS, fold_size, training_size
 from civicspark.session import compute_partitions, materialize
@@ -27,15 +29,76 @@ NODE_KEY = f"struct({', '.join(LEAF)}) AS node"
 MODELS_PER_TASK = 5000
 
 _SHARES_PER_TASK = 8
+# Models are counted by this. Nodes of equal hash are counted together, which at worst gives them needless shares.
+_NODE_HASH = "xxhash64(string(category), string(neighbourhood)) AS node_hash"
 
 
-def node_histories(series: DataFrame, *, lagged: bool = False) -> DataFrame:
-    """Pack each node's series into one stored row. With ``lagged``, its weeks also carry their ``lag_mean``."""
-    # Packing before the shuffle would shrink nothing.
-    weeks = with_lag_mean(series) if lagged else series.repartition(*NODE)
+@dataclass(frozen=True)
+class Shares:
+    """How a table of models is spread evenly over ``tasks``, even if one node has most of them.
+
+    A ``crowded`` node's models are dealt into shares several times smaller than a task. Any other node is one share.
+    """
+
+    tasks: int
+    crowded: DataFrame | None
+
+    @property
+    def keys(self) -> list[str]:
+        return ["node"] if self.crowded is None else ["node", "share_no"]
+
+    def deal(self, models: DataFrame) -> DataFrame:
+        """Send each model to the task of its share."""
+        return self._partitioned(models, "pmod(hash(model_id), nvl(n_shares, 1))")
+
+    def supply(self, rows: DataFrame) -> DataFrame:
+        """Send a node's rows to the task of each of its shares."""
+        return self._partitioned(rows, "explode(sequence(0, nvl(n_shares, 1) - 1))")
+
+    def _partitioned(self, rows: DataFrame, share_no: str) -> DataFrame:
+        by = [F.struct(*LEAF)]
+        if self.crowded is not None:
+            counted = rows.selectExpr("*", _NODE_HASH).join(self.crowded, "node_hash", "left")
+            rows = counted.selectExpr("*", f"{share_no} AS share_no").drop(*self.crowded.columns)
+            by.append("share_no")
+        # The names take less room in the shuffle than their struct would.
+        return rows.repartition(self.tasks, *by).selectExpr("*", NODE_KEY).drop(*LEAF)
+
+
+def model_shares(models: DataFrame, *, packing: bool = False) -> Shares:
+    """Count each node's models, and share them out among as many tasks as they need.
+
+    Tasks that also do the ``packing`` of histories get whole series, so they are no fewer than in any other shuffle.
+    """
+    spark, seen = models.sparkSession, Observation()
+    totals = F.expr("nvl(sum(count), 0) AS n_models"), F.expr("nvl(max(count), 0) AS most")
+    sizes = materialize(models.groupBy(F.expr(_NODE_HASH)).count().observe(seen, *totals))
+    n_models, most = seen.get["n_models"], seen.get["most"]
+    tasks = compute_partitions(spark, n_models / MODELS_PER_TASK)
+    share = 1 + n_models // (_SHARES_PER_TASK * tasks)
+    if packing:
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if most <= share:
+        return Shares(tasks, None)
+    # Fewer nodes than there are shares can have more than a share each.
+    crowded = sizes.where(f"count > {share}").selectExpr("node_hash", f"ceil(count / {share}) AS n_shares")
+    return Shares(tasks, F.broadcast(crowded))
+
+
+def node_histories(series: DataFrame, *, lagged: bool = False, shares: Shares | None = None) -> DataFrame:
+    """Pack each node's series into one stored row. With ``lagged``, its weeks also carry their ``lag_mean``.
+
+    Given ``shares``, it is packed in the task of each share instead, and not stored. That is for one use only, by
+    ``attach_histories`` with the same shares.
+    """
+    weeks = with_lag_mean(series) if lagged else series
     values = [name for name in weeks.columns if name not in (*NODE, "ds")]
-    packed = F.sort_array(F.collect_list(F.struct("ds", *values))).alias("weeks")
-    return materialize(weeks.groupBy(*NODE).agg(F.expr("count(*) AS n_weeks"), packed))
+    packed = F.expr("count(*) AS n_weeks"), F.sort_array(F.collect_list(F.struct("ds", *values))).alias("weeks")
+    # Packing before the shuffle would shrink nothing.
+    if shares:
+        named = shares.supply(weeks).groupBy(*shares.keys).agg(*packed).select("node.*", "*")
+        return named.select(node_level(), "*")
+    return materialize((weeks if lagged else weeks.repartition(*NODE)).groupBy(*NODE).agg(*packed))
 
 
 def week_fields(histories: DataFrame) -> list[str]:
@@ -90,28 +153,18 @@ def each_week(rows: DataFrame, weeks: str = "weeks") -> DataFrame:
     return repeated.selectExpr(*rows.columns, "week", "n_entries - position AS weeks_left")
 
 
-def attach_histories(models: DataFrame, histories: DataFrame) -> DataFrame:
+def attach_histories(models: DataFrame, histories: DataFrame, shares: Shares | None = None) -> DataFrame:
     """Give each model its node's history, spreading the models evenly even if one node has most of them.
 
-    A crowded node's models are dealt into shares several times smaller than a task. A history is shuffled once per
-    share of its node, which for all but crowded nodes is once.
+    Histories that were packed in ``shares`` stay where they are. A stored one is shuffled once per share of its node,
+    which for all but crowded nodes is once.
     """
-    own, copies = models.selectExpr("*", NODE_KEY).drop(*LEAF), histories.selectExpr("*", NODE_KEY)
-    sizes = own.groupBy("node").count()
-    n_models, most = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").collect()[0]
-    tasks = compute_partitions(models.sparkSession, n_models / MODELS_PER_TASK)
-    share, keys = 1 + n_models // (_SHARES_PER_TASK * tasks), ["node"]
-    if most > share:
-        # Fewer nodes than there are shares can have more than a share each.
-        crowded = F.broadcast(sizes.where(f"count > {share}").selectExpr("node", f"ceil(count / {share}) AS n_shares"))
-
-        def dealt(rows: DataFrame, share_no: str) -> DataFrame:
-            return rows.join(crowded, "node", "left").selectExpr(*rows.columns, f"{share_no} AS share_no")
-
-        own = dealt(own, "pmod(hash(model_id), nvl(n_shares, 1))")
-        copies = dealt(copies, "explode(sequence(0, nvl(n_shares, 1) - 1))")
-        keys.append("share_no")
-    return own.repartition(tasks, *keys).join(copies.repartition(tasks, *keys).hint("merge"), keys).drop(*keys)
+    if shares:
+        # With the histories on the left, a task has finished packing before it sorts its models.
+        return histories.hint("merge").join(shares.deal(models), shares.keys).drop(*shares.keys)
+    shares = model_shares(models)
+    copies = shares.supply(histories).select("*", "node.*")
+    return shares.deal(models).join(copies.hint("merge"), shares.keys).drop(*shares.keys)
 
 
 def weighted_mean(weeks: str, value: str, weight: str = "1") -> str:

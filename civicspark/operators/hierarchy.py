@@ -112,6 +112,17 @@ def distinct_nodes(panel: DataFrame) -> DataFrame:
     return aggregate_levels(panel, [])
 
 
+def node_level() -> Column:
+    """A node's ``level``, told from the names that it has."""
+    return F.expr("""
+        CASE
+            WHEN category IS NULL AND neighbourhood IS NULL THEN 'global'
+            WHEN category IS NULL THEN 'neighbourhood'
+            WHEN neighbourhood IS NULL THEN 'category'
+            ELSE 'leaf'
+        END AS level""")
+
+
 def node_key() -> Column:
     """A node's label for people. Labels can collide, so joins use the node's three columns instead."""
     return F.expr("""

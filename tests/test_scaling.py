@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicspark.forecast import additive, boosted
-from civicspark.forecast.histories import attach_histories
+from civicspark.forecast.families import evaluate, for_scoring_once
+from civicspark.forecast.histories import attach_histories, model_shares
 from civicspark.operators.features import weekly_features
 from civicspark.operators.joins import broadcast_if_small
 from civicspark.operators.metrics import actual_vs_predicted, forecast_metrics
@@ -25,6 +26,7 @@ from civicspark.queries import (
     stored_models,
 )
 from civicspark.session import scratch_folder
+from civicspark.sources.tables import read_table, store_table
 from tests.building import series_of
 from tests.comparing import rows_of
 
@@ -140,6 +142,42 @@ def test_the_models_of_a_crowded_node_are_spread_over_tasks(spark):
     assert max(per_task) < 3000 / spark.sparkContext.defaultParallelism
 
 
+def judge_saved_models(spark, data_dir):
+    models = read_table(spark, data_dir, "saved_models")
+    family = for_scoring_once(additive, models)
+    return evaluate(models, family.histories(inputs.node_series(spark, data_dir)), family)
+
+
+@pytest.mark.parametrize("query", [stored_models.score_saved_models, judge_saved_models])
+def test_scoring_shuffles_no_packed_history(spark, data_dir, capsys, query):
+    query(spark, data_dir).explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert not any("weeks#" in columns for columns in exchanged)
+    # The weekly counts to be summed, their sums and the models.
+    assert len(exchanged) == 3
+
+
+@pytest.mark.parametrize("n_crowded", [0, 990])
+def test_histories_packed_in_shares_meet_evenly_spread_models_without_moving(spark, tmp_path, n_crowded):
+    names = ("'Other' AS category", f"string(IF(id < {n_crowded}, 0, id % 500)) AS neighbourhood")
+    models = store_table(spark.range(1000).selectExpr("id AS model_id", *names), str(tmp_path / "models"))
+    shares = model_shares(models, packing=True)
+    nodes = additive.histories(series_of(spark, **{str(n): [1, 2] for n in range(500)}), shares)
+    attached = attach_histories(models, nodes, shares)
+    assert shuffles(final_plan(attached)) == 2
+    per_task = [count for _, count in attached.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000
+    assert max(per_task) < 3000 / spark.sparkContext.defaultParallelism
+
+
+def test_packing_tasks_grow_with_the_models_and_with_the_shuffles(spark, setting, monkeypatch):
+    models = spark.range(1000).selectExpr("'Other' AS category", "string(id) AS neighbourhood")
+    setting("spark.sql.shuffle.partitions", "700")
+    assert model_shares(models, packing=True).tasks == 700
+    monkeypatch.setattr("civicspark.forecast.histories.MODELS_PER_TASK", 1)
+    assert model_shares(models, packing=True).tasks >= 1000
+
+
 def test_alerts_read_only_the_latest_years(spark, data_dir, setting):
     setting("spark.sql.maxMetadataStringLength", "2000")
     assert "GreaterThanOrEqual(year,2025)" in final_plan(alerts.trend_deltas(spark, data_dir))
