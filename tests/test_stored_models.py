@@ -1,11 +1,15 @@
 """Applying stored additive models to odd tables. All rows are made up for the tests."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from civicspark.forecast import additive
 from civicspark.forecast.histories import model_shares
+from civicspark.plans import evaluation
 from civicspark.queries import inputs
-from civicspark.sources.tables import read_table
+from civicspark.session import cached
+from civicspark.sources.tables import read_metrics, read_table
 from tests.awkward_tables import write_table
 from tests.building import monday, tallies
 from tests.comparing import rows_of
@@ -41,3 +45,63 @@ def test_histories_packed_in_shares_predict_as_stored_ones_do(spark, tmp_path, m
     predicted = rows_of(additive.predict(stored, additive.histories(series, shares), shares=shares))
     assert predicted == rows_of(additive.predict(stored, additive.histories(series)))
     assert len(predicted) == n_rows
+
+
+def evaluated(spark, folder, models, counts):
+    paths = write_table(folder, "saved_models", models), write_table(folder, "weekly_counts", counts)
+    return evaluation.evaluate_models(spark, *paths, str(folder / "out"))
+
+
+def test_odd_models_are_judged_listed_and_reported(spark, tmp_path, caplog):
+    verdicts = evaluated(spark, tmp_path, MODELS, COUNTS)
+    assert rows_of(verdicts, "model_id", "level", "n_weeks", "passed") == [
+        (1, "leaf", 3, True),
+        (2, "category", 3, True),
+        (3, "neighbourhood", 2, True),
+        *[(4, "global", 3, True)] * 2,
+        (8, "leaf", 2, False),
+    ]
+    volumes = [(1, [8, 10, 12]), (2, [8, 10, 12]), (3, [9, 8]), *[(4, [17, 18, 12])] * 2]
+    series = spark.read.parquet(f"{tmp_path}/out/actual_vs_predicted")
+    expected = sorted((model_id, monday(week), y) for model_id, ys in volumes for week, y in enumerate(ys))
+    assert rows_of(series, "model_id", "ds", "y") == expected
+    metrics = read_metrics(spark, f"{tmp_path}/out/metrics.json", "model_id bigint")
+    assert rows_of(metrics, "model_id") == [(1,), (2,), (3,), (4,), (4,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/skipped")) == [(7, "leaf", "a", "x", "no fit")]
+    assert "1 models fail" in caplog.text
+    assert "1 models are unusable" in caplog.text
+
+
+@pytest.mark.parametrize(("models", "counts"), [([], COUNTS), (MODELS, [])], ids=["no models", "no counts"])
+def test_an_evaluation_of_nothing_leaves_empty_tables_and_no_warning(spark, tmp_path, caplog, models, counts):
+    assert evaluated(spark, tmp_path, models, counts).isEmpty()
+    assert all(spark.read.parquet(f"{tmp_path}/out/{name}").isEmpty() for name in ("actual_vs_predicted", "skipped"))
+    assert "models" not in caplog.text
+
+
+def test_scores_are_cached_compactly_and_read_only_to_be_written(spark, tmp_path, monkeypatch):
+    context, sizes, plans = spark.sparkContext, [], []
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def cached_bytes():
+        return {info.id(): info.memSize() + info.diskSize() for info in context._jsc.sc().getRDDStorageInfo()}
+
+    def last_query():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    @contextmanager
+    def watched(rows):
+        first, others = last_query() + 1, cached_bytes()
+        with cached(rows) as kept:
+            yield kept
+            plans.extend(store.execution(n).get().physicalPlanDescription() for n in range(first, last_query() + 1))
+            sizes.extend(size for key, size in cached_bytes().items() if key not in others)
+
+    monkeypatch.setattr(evaluation, "cached", watched)
+    n_passing, n_weeks = 20, 1000
+    models = [model(n, "a", "x", intercept=10.0 if n < n_passing else 5000.0) for n in range(40)]
+    assert evaluated(spark, tmp_path, models, tallies("a", "x", [25] * n_weeks)).where("passed").count() == n_passing
+    assert ["WriteFiles" in plan for plan in plans] == [True] * 4
+    # A date, a count and a prediction make 20 bytes.
+    assert 20 <= sum(sizes) / (n_passing * n_weeks) < 30
