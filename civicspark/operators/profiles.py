@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.normalize import DECIMAL_NUMBER
 
+_FIELD = ("file_name", "field_no")
 _WHOLE_NUMBER = r"^ *[+-]?\d++ *\z"
 
 
@@ -14,14 +15,16 @@ def column_profiles(records: DataFrame, fields: DataFrame) -> DataFrame:
     """For each header field of each file, its ``inferred_type`` and its present, missing, distinct and numeric values.
 
     ``records`` has the ``field_values`` of each ``file_name``. Equal values are counted before they are shuffled, so a
-    large file is spread over as many tasks as it has different values.
+    large file is spread over as many tasks as it has different values. Each travels with a short key for its field.
     """
-    field = ["file_name", "field_no"]
+    field_key = _field_key(fields).alias("field_key")
     counts = (
-        records.selectExpr("file_name", "posexplode(field_values) AS (position, value)")
-        .groupBy("file_name", F.expr("position + 1 AS field_no"), "value")
+        records.where("file_name IS NOT NULL")
+        .selectExpr("file_name", "posexplode(field_values) AS (position, value)")
+        .withColumn("field_no", F.expr("position + 1"))
+        .groupBy("value", field_key)
         .count()
-        .groupBy(*field)
+        .groupBy("field_key")
         .agg(
             F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS n_values"),
             F.expr("sum(count) FILTER (WHERE value IS NULL) AS n_missing"),
@@ -31,7 +34,14 @@ def column_profiles(records: DataFrame, fields: DataFrame) -> DataFrame:
         )
     )
     kind = "CASE n_values WHEN 0 THEN 'empty' WHEN n_whole THEN 'integer' WHEN n_numeric THEN 'decimal' ELSE 'text' END"
-    described = fields.join(counts, field, "left").fillna(0).withColumn("inferred_type", F.expr(kind))
-    return described.select(
-        *field, "header", "column_name", "inferred_type", "n_values", "n_missing", "n_distinct", "n_numeric"
+    counted = fields.select("*", field_key).join(counts, "field_key", "left").fillna(0)
+    return counted.withColumn("inferred_type", F.expr(kind)).select(
+        *_FIELD, "header", "column_name", "inferred_type", "n_values", "n_missing", "n_distinct", "n_numeric"
     )
+
+
+def _field_key(fields: DataFrame) -> Column:
+    """What tells a field from all others: a short hash, or its file's name and its number if two share a hash."""
+    short = F.xxhash64("file_name", F.col("field_no").cast("int"))
+    clashes = fields.groupBy(short).count().where("count > 1")
+    return short if clashes.isEmpty() else F.struct(*_FIELD)
